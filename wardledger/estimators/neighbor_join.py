@@ -1,17 +1,19 @@
-"""An exact nearest-neighbour join between two arms, made of equi-joins.
-
-The points of each arm are sorted along a Z-order curve and cut into runs of equal length, the
-runs are bundled into longer runs, and so on. Each run knows the box around its points, and its
-first point. A query starts at the longest runs and is joined down one level at a time. The nearest
-first point seen so far bounds its distance, and runs whose box lies beyond the bound are dropped.
-
-No true neighbour or tie is ever dropped, yet a query visits only a few runs per level. Runs are cut
-by rank, so a dense cluster makes no run larger. The work is about n log n for a few covariates;
-like any exact search, it loses its edge as they become many.
+"""An exact nearest-neighbour join between two arms, made of a sort and a few equi-joins.
+
+1. All points are sorted along a Z-order curve, which mostly keeps near points together. The next
+   points of the other arm along the curve give each point a first bound on its distance.
+2. The curve is cut into runs of equal length, those into shorter runs, and so on down to single
+   points. Each run knows the box around its points of either arm.
+3. Every point is joined down these levels. A run whose box lies beyond the bound is dropped, and
+   the first points of the others tighten the bound.
+
+No true neighbour or tie is ever dropped, yet a point visits only a few runs per level. Runs are cut
+by rank, so a dense cluster makes none larger. The work is about n log n for a few covariates; like
+any exact search, it loses its edge as they become many.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -21,11 +23,13 @@ from wardledger.functions.sql import double_literal, named
 from wardledger.operators.joins import MAX_BROADCAST_ROWS, lookup
 from wardledger.operators.ordering import with_position
 
-MAX_FAN_OUT = 64
+MAX_FAN_OUT = 100
 
-# Far more than the rounding error of a coordinate or the width of a tie, so neither loses a match.
-_WITHIN_BOUND = "bound * (1 + 1e-6D) + 1e-9D"
 _CURVE_BITS = 62
+# The first bound looks for the other arm within stretches of this many points.
+_STRETCH = 1024
+# Far more than the rounding error of a coordinate or the width of a tie, so neither loses a match.
+_LOOSE_BOUND = "bound.distance * (1 + 1e-6D) + 1e-9D"
 
 
 @dataclass(frozen=True)
@@ -56,107 +60,128 @@ def neighbor_candidates(
     """
     if neighbors < 1 or (neighbors > 1 and slack != EXACT):
         raise ValueError("Ask for at least one neighbour, and for exactly one if approximate")
+    curve, size = with_position(_with_curve(points, axes), [*blocks, "curve", *axes], "position")
+    fan_out, depth = _shape(size, max_fan_out)
     side = [*blocks, "arm"]
-    on_curve = points.withColumn("curve", F.expr(_z_order(axes)))
-    leaves, size = with_position(on_curve, [*side, "curve", *axes], "position")
-    # A run must have enough parts to bound the distance of the last neighbour asked for.
-    fan_out, depth = _shape(size, max(max_fan_out, 2 * neighbors), 2 * neighbors)
-    sides = leaves.select(*side).distinct().count() if blocks and size > MAX_BROADCAST_ROWS else 2
+    sides = curve.select(*side).distinct().count() if blocks and size > MAX_BROADCAST_ROWS else 2
 
-    frontier = leaves.selectExpr(
+    frontier = curve.selectExpr(
         *blocks,
         "1 - arm AS arm",
         "position AS query",
         "point",
         *axes,
+        f"{_first_bound(axes, blocks, neighbors)} AS bound",
         "0L AS run",
-        "double('inf') AS bound",
     )
-    for level in reversed(range(depth)):
-        length = fan_out**level
-        runs = _runs(leaves, side, axes, length, fan_out)
-        if size // length + 2 * sides <= MAX_BROADCAST_ROWS:
-            runs = F.broadcast(runs)
-        visits = lookup(frontier, runs, [*side, "run"], "inner").drop("run")
-        frontier = _descend(visits, axes, neighbors, slack, into_points=level == 0)
+    for length in (fan_out**level for level in reversed(range(depth))):
+        parts = _parts(curve, side, axes, length, fan_out)
+        if min(size, 2 * (size // length + sides)) <= MAX_BROADCAST_ROWS:
+            parts = F.broadcast(parts)
+        visits = lookup(frontier, parts, [*side, "run"], "inner")
+        frontier = _promising(visits, frontier.columns, axes, length, neighbors, slack)
     return frontier.select("query", "point", "match")
 
 
-def _shape(size: int, most: int, least: int) -> tuple[int, int]:
-    """The fewest levels that hold `size` points, and the smallest fan-out that fills them."""
+def _shape(size: int, max_fan_out: int) -> tuple[int, int]:
+    """The smallest fan-out that holds `size` points in the fewest levels, and that many levels."""
     depth = 1
-    while most**depth < size:
+    while max_fan_out**depth < size:
         depth += 1
-    return next(parts for parts in range(least, most + 1) if parts**depth >= size), depth
+    return next(parts for parts in range(2, max_fan_out + 1) if parts**depth >= size), depth
 
 
-def _z_order(axes: Sequence[str]) -> str:
-    """SQL that interleaves the bits of the coordinates, each squeezed into (0, 1) first."""
-    axes = axes[:_CURVE_BITS]
-    bits = min(_CURVE_BITS // len(axes), 48)
+def _with_curve(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Add `curve`: the interleaved bits of the coordinates, each squeezed into (0, 1) first."""
+    cells = {f"cell_{axis}": axis for axis in axes[:_CURVE_BITS]}
+    bits = min(_CURVE_BITS // len(cells), 32)
     scale = double_literal((2**bits - 1) / math.pi)
-    cells = [f"bigint((atan({axis}) + pi() / 2) * {scale})" for axis in axes]
-    digit = " + ".join(
-        f"shiftleft(bigint(getbit(cell[{index}], bit)), bit * {len(axes)} + {index})"
-        for index in range(len(axes))
+    kept = points.columns
+    points = points.selectExpr(
+        "*", *[f"bigint((atan({x}) + pi() / 2) * {scale}) AS {cell}" for cell, x in cells.items()]
     )
-    interleaved = f"aggregate(sequence(0, {bits - 1}), 0L, (curve, bit) -> curve + {digit})"
-    return f"transform(array(array({', '.join(cells)})), cell -> {interleaved})[0]"
-
-
-def _runs(
-    leaves: DataFrame, side: Sequence[str], axes: Sequence[str], length: int, fan_out: int
+    # Move the bits of each cell apart, in groups of 16, 8, 4, 2 and at last singly.
+    for group in (16, 8, 4, 2, 1):
+        if group < bits:
+            mask = sum(1 << (bit - bit % group) * len(cells) + bit % group for bit in range(bits))
+            shift = group * (len(cells) - 1)
+            spread = [f"({cell} | shiftleft({cell}, {shift})) & {mask}L AS {cell}" for cell in cells]
+            points = points.selectExpr(*kept, *spread)
+    woven = " | ".join(f"shiftleft({cell}, {index})" for index, cell in enumerate(cells))
+    return points.selectExpr(*kept, f"{woven} AS curve")
+
+
+def _length(differences: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'({gap}) * ({gap})' for gap in differences)})"
+
+
+def _bound(distance: str, position: str) -> str:
+    """SQL for a bound: the distance of a real point, and its position on the curve."""
+    return f"struct(coalesce({distance}, double('inf')) AS distance, {position} AS position)"
+
+
+def _first_bound(axes: Sequence[str], blocks: Sequence[str], neighbors: int) -> str:
+    """SQL for the bound that the other arm's points before and after on the curve give."""
+    stretch = ", ".join([*blocks, f"position DIV {_STRETCH}"])
+    along = f"IGNORE NULLS OVER (PARTITION BY {stretch} ORDER BY position)"
+    located = f"struct(position, {', '.join(axes)})"
+    bounds = []
+    for direction in ("lag", "lead"):
+        for steps in range(1, neighbors + 1):
+            control, treated = (
+                f"{direction}(if(arm = {arm}, {located}, NULL), {steps}) {along}" for arm in (0, 1)
+            )
+            other = f"if(arm = 1, {control}, {treated})"
+            distance = _length(f"{other}.{axis} - {axis}" for axis in axes)
+            bounds.append(_bound(distance, f"{other}.position"))
+    return f"sort_array(array({', '.join(bounds)}))[{neighbors - 1}]"
+
+
+def _parts(
+    curve: DataFrame, side: Sequence[str], axes: Sequence[str], length: int, fan_out: int
 ) -> DataFrame:
-    """One row per run, with its at most `fan_out` `parts`: shorter runs of `length`, or points."""
+    """Per arm, the runs of `length` points, each as a `part` of the next longer `run`."""
     if length == 1:
-        parts = leaves.selectExpr(*side, "position AS run", *axes, "point AS match")
-        fields = ["match", *axes]
+        own = [f"{axis} AS first_{axis}" for axis in ("position", *axes)]
+        parts = curve.selectExpr(*side, "position AS part", *own, "point AS match")
     else:
-        outline = {}
+        outline = {"first_position": "min(position)"}
         for axis in axes:
-            outline[axis] = f"min_by({axis}, position)"
+            outline[f"first_{axis}"] = f"min_by({axis}, position)"
             outline[f"low_{axis}"] = f"min({axis})"
             outline[f"high_{axis}"] = f"max({axis})"
-        run = F.expr(f"position DIV {length}L").alias("run")
-        parts = leaves.groupBy(*side, run).agg(*named(**outline))
-        fields = ["run", *outline]
-    whole = F.expr(f"run DIV {fan_out}").alias("run")
-    return parts.groupBy(*side, whole).agg(F.collect_list(F.struct(*fields)).alias("parts"))
+        parts = curve.groupBy(*side, *named(part=f"position DIV {length}L")).agg(*named(**outline))
+    return parts.selectExpr("*", f"part DIV {fan_out} AS run")
 
 
-def _descend(
-    visits: DataFrame, axes: Sequence[str], neighbors: int, slack: Slack, into_points: bool
+def _promising(
+    visits: DataFrame,
+    columns: Sequence[str],
+    axes: Sequence[str],
+    length: int,
+    neighbors: int,
+    slack: Slack,
 ) -> DataFrame:
-    """Replace each visited run by those of its parts that may still hold a neighbour."""
-
-    def length(differences: list[str]) -> str:
-        return f"sqrt({' + '.join(f'({d}) * ({d})' for d in differences)})"
-
-    to_first = length([f"part.{axis} - {axis}" for axis in axes])
-    distances = f"transform(parts, part -> {to_first})"
-    if neighbors == 1:
-        assured = f"array_min({distances})"
-    else:
-        assured = f"get(sort_array({distances}), {neighbors - 1})"
-
-    if into_points:
-        nearest_possible, target = to_first, "part.match AS match"
-    else:
-        to_box = length([f"greatest(part.low_{a} - {a}, {a} - part.high_{a}, 0D)" for a in axes])
-        # With slack, a box counts as farther than it is, but never as farther than its first
-        # point. That point is also the first of the box's first part, so one path always survives.
-        stretch, margin = double_literal(1 + slack.relative), double_literal(slack.absolute)
-        nearest_possible = f"least({to_first}, {to_box} * {stretch} + {margin})"
-        target = "part.run AS run"
-
-    carried = [column for column in visits.columns if column not in ("parts", "bound")]
-    promising = f"nearest_possible <= {_WITHIN_BOUND}"
+    """The visited parts that may hold a neighbour, as the runs of the next level."""
+    to_first = _length(f"first_{axis} - {axis}" for axis in axes)
+    to_box = _length(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in axes)
+    carried = [column for column in columns if column != "run"]
+    if length == 1:
+        to_box, carried = to_first, [*carried, "match"]
+
+    # Slack makes a box count as farther than it is, but the bound's own point must stay in reach.
+    farther = f"gap * {double_literal(1 + slack.relative)} + {double_literal(slack.absolute)}"
+    in_reach = f"{farther} <= {_LOOSE_BOUND} OR run = bound.position DIV {length}L"
+    by_nearness = (
+        Window.partitionBy("query")
+        .orderBy("offer")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    offer = _bound(to_first, "first_position")
     return (
-        visits.selectExpr(*carried, "parts", f"least(bound, {assured}) AS bound")
-        .selectExpr(*carried, "bound", "explode(parts) AS part")
-        .selectExpr(*carried, "bound", target, f"{nearest_possible} AS nearest_possible")
-        .where(promising)
-        .withColumn("bound", F.min("bound").over(Window.partitionBy("query")))
-        .where(promising)
-        .drop("nearest_possible")
+        visits.selectExpr(*carried, "part AS run", f"{to_box} AS gap", f"{offer} AS offer")
+        .where(in_reach)
+        .withColumn("bound", F.least("bound", F.nth_value("offer", neighbors).over(by_nearness)))
+        .where(in_reach)
+        .drop("gap", "offer")
     )

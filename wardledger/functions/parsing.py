@@ -19,9 +19,10 @@ def to_measure(column: str) -> Column:
     """The finite decimal number in a text column, or null for anything else."""
     text = quoted(column)
     number = f"try_cast({text} AS DOUBLE)"
-    return F.expr(
-        f"if(abs({number}) < double('inf') AND {text} RLIKE r'{DECIMAL_NUMBER}', {number}, NULL)"
-    )
+    # Nearly every cell starts with 1-9 and ends in a digit. If it casts, it needs no pattern match.
+    plain = f"{text} >= '1' AND {text} < ':' AND contains('0123456789', substring({text}, -1))"
+    decimal = f"(({plain}) OR {text} RLIKE r'{DECIMAL_NUMBER}')"
+    return F.expr(f"if(abs({number}) < double('inf') AND {decimal}, {number}, NULL)")
 
 
 def parse_date(column: str) -> Column:

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardledger.functions.parsing import parse_date
+from wardledger.functions.sql import quoted
+
 
 def fiscal_year(period_end: str = "fy_end") -> Column:
     """A report belongs to the calendar year in which its period ends."""
@@ -14,8 +17,19 @@ def period_days(period_start: str = "fy_start", period_end: str = "fy_end") -> C
     return F.datediff(period_end, period_start)
 
 
-def in_years(column: str, years: range) -> Column:
-    """True where the column's year lies in an unbroken range of years."""
+def _first_and_last(years: range) -> tuple[int, int]:
     if years.step != 1:
         raise ValueError(f"The years must be consecutive, not {years}")
-    return F.col(column).between(years.start, years.stop - 1)
+    return years.start, years.stop - 1
+
+
+def in_years(column: str, years: range) -> Column:
+    """True where the column's year lies in an unbroken range of years."""
+    return F.col(column).between(*_first_and_last(years))
+
+
+def ends_in_years(period_end_text: str, years: range) -> Column:
+    """True where a raw period end is a date of these years. Other years' dates aren't parsed."""
+    first, last = _first_and_last(years)
+    same_digits = F.expr(f"right({quoted(period_end_text)}, 4) BETWEEN '{first:04d}' AND '{last:04d}'")
+    return same_digits & parse_date(period_end_text).isNotNull()

@@ -30,19 +30,32 @@ def variable_coverage(filings: Filings, variable_map: VariableMap) -> DataFrame:
 
 
 def address_catalog(numeric_cells: DataFrame, variable_map: VariableMap) -> DataFrame:
-    """Every numeric address in use: its cells, its distinct reports, its range and its variable."""
-    catalog = (
+    """Every numeric address in use: its cells, its distinct reports, its range and its variable.
+
+    Reports are counted exactly, as bits in words of 64 consecutive report numbers. Words combine
+    on the map side, where `count(DISTINCT ...)` would shuffle every cell.
+    """
+    address = ("form_version", *CELL_ADDRESS)
+    words = (
         numeric_cells.withColumn("value", to_measure("itm_val_num"))
-        .groupBy("form_version", *CELL_ADDRESS)
+        .groupBy(*address, "folder_year", F.shiftright("rpt_rec_num", 6))
         .agg(
             *named(
                 cells="count(*)",
-                reports="count(DISTINCT folder_year, rpt_rec_num)",
+                reports="bit_or(shiftleft(1L, int(rpt_rec_num & 63)))",
                 min_value="min(value)",
                 max_value="max(value)",
             )
         )
     )
+    catalog = words.groupBy(*address).agg(
+        *named(
+            cells="sum(cells)",
+            reports="sum(bit_count(reports))",
+            min_value="min(min_value)",
+            max_value="max(max_value)",
+        )
+    )
     return with_variable_name(catalog, variable_map)
 
 

@@ -8,7 +8,7 @@ map side and in streaming state, and they are equal exactly if all copies of a c
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.forms import Form
@@ -39,26 +39,32 @@ def report_header(headers: DataFrame, key: Sequence[str] = REPORT_KEY) -> DataFr
     return headers.withColumnRenamed("rpt_rec_num", "report").select(*key, *fields)
 
 
+def cell_value(source: str) -> Column:
+    """A raw cell's value: a finite number or its exact text, by its source; else null."""
+    return to_measure("itm_val_num") if source == NUMERIC else empty_to_null("itm_val_num")
+
+
 def mapped_cells(cells: DataFrame, variable_map: VariableMap, source: str) -> DataFrame:
-    """The cells of one source that the map names, with `variable_name` and a typed `value`."""
+    """The cells of one source that the map names, with their map entry and a typed `value`."""
     wanted = variable_map.for_source(source)
     # The join alone would do, but only these lists reach the scan and let it skip row groups.
     for code in CELL_ADDRESS:
         listed = sorted({text_literal(getattr(entry, code)) for entry in wanted.entries})
         cells = cells.where(f"{code} IN ({', '.join(listed) or 'NULL'})")
     addresses = wanted.to_frame(cells.sparkSession).drop("cell_source")
-    read_value = to_measure if source == NUMERIC else empty_to_null
     return (
         cells.join(addresses, ["form_version", *CELL_ADDRESS])
         .withColumnRenamed("rpt_rec_num", "report")
-        .withColumn("value", read_value("itm_val_num"))
+        .withColumn("value", cell_value(source))
     )
 
 
 def _value_ranges(cells: DataFrame, names: Sequence[str], key: Sequence[str]) -> DataFrame:
     """Per key, a struct of the `low` and `high` value of each variable."""
-    values = {name: f"if(variable_name = {text_literal(name)}, value, NULL)" for name in names}
-    ranges = {name: f"struct(min({v}) AS low, max({v}) AS high)" for name, v in values.items()}
+    ranges = {}
+    for index, name in enumerate(names):
+        own = f"FILTER (WHERE variable_index = {index})"
+        ranges[name] = f"struct(min(value) {own} AS low, max(value) {own} AS high)"
     return cells.groupBy(*key).agg(*named(**ranges))
 
 

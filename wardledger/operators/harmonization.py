@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.forms import Form
+from wardledger.forms import Form, study_folders
 from wardledger.functions.parsing import parse_date
-from wardledger.functions.periods import fiscal_year
+from wardledger.functions.periods import ends_in_years, fiscal_year
 from wardledger.functions.sql import quoted
+from wardledger.operators.extraction import report_header
 from wardledger.schemas import DATES, REPORT_COLUMNS
+from wardledger.sources.tables import in_folders
 
 # Deductions, which hospitals file with either sign. The quality payment's sign has a meaning.
 UNSIGNED = ("tot_discounts", "hrrp_payment")
@@ -34,6 +36,14 @@ def type_dates(reports: DataFrame) -> DataFrame:
     return typed.withColumn("fyear", fiscal_year())
 
 
+def dated_headers(headers: DataFrame, years: range | None = None) -> DataFrame:
+    """The raw headers of the study's folders with typed dates, optionally of some fiscal years."""
+    reports = report_header(headers.where(in_folders(study_folders())))
+    if years is not None:
+        reports = reports.where(ends_in_years("fy_end", years))
+    return type_dates(reports)
+
+
 def normalize_signs(reports: DataFrame) -> DataFrame:
     """Make the deductions positive, so that they don't cancel out when reports are summed."""
     present = [column for column in UNSIGNED if column in reports.columns]

@@ -1,22 +1,25 @@
 """Checks on the raw filings: what extraction would silently lose or turn into null."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.errors import DataQualityError
 from wardledger.forms import FORMS, Form, study_folders
-from wardledger.functions.parsing import empty_to_null, parse_date, to_measure
+from wardledger.functions.parsing import parse_date, to_measure
 from wardledger.functions.sql import named
-from wardledger.operators.extraction import HEADER_FIELDS
+from wardledger.operators.extraction import HEADER_FIELDS, cell_value
+from wardledger.operators.joins import broadcast_if_small
 from wardledger.schemas import CELL_ADDRESS, DATES, FOLDER_KEY, REPORT_KEY
+from wardledger.session import run_together
 from wardledger.sources.inline import inline_table
 from wardledger.sources.tables import ALPHA, NUMERIC, Filings
 from wardledger.sources.variable_map import VariableMap
 
 ROW_COUNTS = ("header_rows", "numeric_rows", "alpha_rows")
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def tagged_rows(filings: Filings) -> DataFrame:
@@ -64,22 +67,28 @@ def orphan_cells(filings: Filings) -> DataFrame:
 def repeated_cells(filings: Filings) -> DataFrame:
     """The addresses filed more than once in a report, and whether their values `conflict`.
 
-    Numbers are compared as numbers and text exactly; nulls and junk are no values.
+    Numbers are compared as numbers and text exactly; nulls and junk are no values. Repeats are
+    rare, so a first pass looks only for repeated hashes, and just those cells are compared in full.
     """
     cell = (*REPORT_KEY, *CELL_ADDRESS)
 
-    def repeats(source: str, read_value) -> DataFrame:
+    def repeats(source: str) -> DataFrame:
+        cells = filings.cells(source).withColumnRenamed("rpt_rec_num", "report")
+        hashed = cells.withColumn("cell_hash", F.xxhash64(*cell))
+        suspects = hashed.groupBy("cell_hash").count().where("count > 1").drop("count")
         return (
-            filings.cells(source)
-            .withColumnRenamed("rpt_rec_num", "report")
-            .withColumn("value", read_value("itm_val_num"))
+            hashed.join(broadcast_if_small(suspects, MAX_BROADCAST_HASHES), "cell_hash", "semi")
+            .withColumn("value", cell_value(source))
             .groupBy(*cell)
             .agg(*named(copies="count(*)", distinct_values="count(DISTINCT value)"))
             .where("copies > 1")
             .selectExpr(f"'{source}' AS cell_source", "*", "distinct_values > 1 AS conflict")
         )
 
-    return repeats(NUMERIC, to_measure).unionByName(repeats(ALPHA, empty_to_null))
+    numeric, alpha = run_together(
+        filings.headers.sparkSession, partial(repeats, NUMERIC), partial(repeats, ALPHA)
+    )
+    return numeric.unionByName(alpha)
 
 
 def with_variable_name(cells: DataFrame, variable_map: VariableMap) -> DataFrame:

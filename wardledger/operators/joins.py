@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.sql import quoted
+from wardledger.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with at most one row per key. Null keys match each other.
+    """Join rows to a table with one or a few rows per key. Null keys match each other.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
     straight from a shuffle, which a plain join to an aggregate of the same key prevents. The
@@ -27,6 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*aliases.values())
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a table of narrow rows once, and have joins broadcast it if it turns out small.
+
+    Adaptive execution would find that out too, but only after shuffling the large side.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def attach_summary(
     rows: DataFrame,
     summary: DataFrame,

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.forms import study_folders
-from wardledger.functions.periods import in_years, period_days
+from wardledger.functions.periods import period_days
 from wardledger.functions.sql import named
-from wardledger.operators.extraction import attach_variables, report_header
-from wardledger.operators.harmonization import normalize_signs, type_dates
+from wardledger.operators.extraction import attach_variables
+from wardledger.operators.harmonization import dated_headers, normalize_signs
 from wardledger.operators.joins import lookup
 from wardledger.operators.ordering import sort_rows, with_row_number
 from wardledger.schemas import (
@@ -34,6 +34,7 @@ from wardledger.schemas import (
     REPORT_KEY,
     VARIABLES,
 )
+from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import Filings
 from wardledger.sources.variable_map import VariableMap
 
@@ -167,8 +168,12 @@ def resolve_reports(classified: DataFrame, rules: PanelRules = STRICT) -> DataFr
 
 
 def build_panel(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
-    """The hospital-year panel of harmonized reports, in no particular order."""
-    return resolve_reports(classify_reports(reports, rules), rules)
+    """The hospital-year panel of harmonized reports, in no particular order.
+
+    The reports are classified once and kept, with all the columns they come with, so that the
+    passing and the merging reports don't each need a shuffle of their own.
+    """
+    return resolve_reports(materialize(classify_reports(reports, rules)), rules)
 
 
 def panel_from_filings(
@@ -182,13 +187,12 @@ def panel_from_filings(
     The narrow headers are classified before they get their variables. With `years`, cells are
     read only from the folders that hold a report of those fiscal years.
     """
-    filings = filings.within(study_folders())
-    headers = type_dates(report_header(filings.headers))
+    headers = materialize(dated_headers(filings.headers, years).drop("npi", "status"))
+    folders = study_folders()
     if years is not None:
-        headers = headers.where(in_years("fyear", years))
-        if variable_map.entries:
-            filings = filings.within(headers.select(*FOLDER_KEY).distinct().collect())
-    reports = attach_variables(classify_reports(headers, rules), filings, variable_map)
+        folders = headers.select(*FOLDER_KEY).distinct().take(len(folders))
+    classified = classify_reports(headers, rules)
+    reports = attach_variables(classified, filings.within(folders), variable_map)
     return resolve_reports(normalize_signs(reports), rules)
 
 

@@ -1,5 +1,6 @@
 """Hospital prices, penalties and bed-size quartiles: from the panel to the analysis sample."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,19 +46,15 @@ class PriceLimits:
     max_price: float = 100_000
     min_beds: float = 30
 
-    def outcome(self) -> Column:
-        """'kept', or the first plausibility filter that removes the row."""
-        discharges = double_literal(self.min_discharges + _DISCHARGE_TOLERANCE)
-        return F.expr(
-            f"""
-            CASE WHEN price_num IS NULL OR price_denom IS NULL OR beds IS NULL THEN 'missing'
-                 WHEN price_denom <= {discharges} THEN 'few_discharges'
-                 WHEN price_num <= 0 THEN 'no_revenue'
-                 WHEN price >= {double_literal(self.max_price)} THEN 'high_price'
-                 WHEN beds <= {double_literal(self.min_beds)} THEN 'few_beds'
-                 ELSE 'kept' END
-            """
-        )
+    def filters(self) -> dict[str, str]:
+        """SQL for each condition that a row must meet, by the name of failing it."""
+        discharges = self.min_discharges + _DISCHARGE_TOLERANCE
+        return {
+            "few_discharges": f"price_denom > {double_literal(discharges)}",
+            "no_revenue": "price_num > 0",
+            "high_price": f"price < {double_literal(self.max_price)}",
+            "few_beds": f"beds > {double_literal(self.min_beds)}",
+        }
 
 
 STUDY_LIMITS = PriceLimits()
@@ -92,16 +89,18 @@ def penalty_flags(panel: DataFrame) -> DataFrame:
 
 def valid_prices(panel: DataFrame, limits: PriceLimits = STUDY_LIMITS) -> DataFrame:
     """The panel rows with a plausible price, with that price and the penalty flags."""
-    return penalty_flags(estimate_price(panel).where(limits.outcome() == "kept"))
+    return penalty_flags(estimate_price(panel).where(" AND ".join(limits.filters().values())))
 
 
 def filter_attrition(panel: DataFrame, limits: PriceLimits = STUDY_LIMITS) -> DataFrame:
     """Per year, how many panel rows each plausibility filter removes, and their share."""
-    counts = (
-        estimate_price(panel)
-        .groupBy("year", limits.outcome().alias("outcome"))
-        .agg(*named(n="count(*)"))
-    )
+    failures = [f"WHEN NOT {test} THEN '{name}'" for name, test in limits.filters().items()]
+    outcome = f"""
+        CASE WHEN price_num IS NULL OR price_denom IS NULL OR beds IS NULL THEN 'missing'
+             {" ".join(failures)}
+             ELSE 'kept' END
+    """
+    counts = estimate_price(panel).groupBy("year", *named(outcome=outcome)).agg(*named(n="count(*)"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("year")))
 
 
@@ -111,11 +110,13 @@ def penalty_share_by_year(prices: DataFrame) -> DataFrame:
     return prices.groupBy("year").agg(*shares)
 
 
-def with_bed_quartile(prices: DataFrame, *, drop_largest: bool = False) -> DataFrame:
-    """Add the cuts of the row's year and its `bed_quart`, which is null if it is in no quartile.
+def with_bed_quartile(
+    prices: DataFrame, by: Sequence[str] = ("year",), *, drop_largest: bool = False
+) -> DataFrame:
+    """Add the cuts of the row's group and its `bed_quart`, which is null if it is in no quartile.
 
     By the study's definition the top quartile starts above the third cut, so a hospital exactly
-    on that cut is in none. With `drop_largest`, neither are the year's largest hospitals.
+    on that cut is in none. With `drop_largest`, neither are the group's largest hospitals.
     """
     below_top = "beds < beds_q4" if drop_largest else "true"
     quartile = f"""
@@ -124,7 +125,7 @@ def with_bed_quartile(prices: DataFrame, *, drop_largest: bool = False) -> DataF
              WHEN beds < beds_q3 THEN 3
              WHEN beds > beds_q3 AND {below_top} THEN 4 END
     """
-    with_cuts = with_group_percentiles(prices, "beds", QUARTILE_CUTS, ["year"])
+    with_cuts = with_group_percentiles(prices, "beds", QUARTILE_CUTS, by)
     return with_cuts.withColumn("bed_quart", F.expr(quartile))
 
 
@@ -149,9 +150,9 @@ def analysis_sample(
     carry along. The panel is computed once here, so the sample is cheap to read again.
     """
     prices = valid_prices(panel.where(F.col("year") == year), limits)
-    prices = materialize(prices.select("year", *SAMPLE_COLUMNS, *keep))
-    placed = with_bed_quartile(prices, drop_largest=drop_largest).where("bed_quart IS NOT NULL")
-    sample = placed.select(*SAMPLE_COLUMNS, *keep, "bed_quart")
+    prices = materialize(prices.select(*SAMPLE_COLUMNS, *keep))
+    placed = with_bed_quartile(prices, by=(), drop_largest=drop_largest)
+    sample = placed.where("bed_quart IS NOT NULL").drop(*QUARTILE_CUTS)
     return one_hot(sample, "bed_quart", dict(zip(QUARTILE_DUMMIES, QUARTILES, strict=True)))
 
 

@@ -51,11 +51,13 @@ def approx_percentiles(
 
 def approx_worksheet_profile(numeric_cells: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per form and worksheet, its valid numbers, their estimated reports and percentiles."""
-    values = numeric_cells.withColumn("value", to_measure("itm_val_num")).where("value IS NOT NULL")
-    return values.groupBy("form_version", "wksht_cd").agg(
+    values = numeric_cells.withColumn("value", to_measure("itm_val_num"))
+    filers = f"{_distinct_sketch('folder_year', 'rpt_rec_num')} FILTER (WHERE value IS NOT NULL)"
+    worksheets = values.groupBy("form_version", "wksht_cd").agg(
         *named(
-            n="count(*)",
-            reports=f"hll_sketch_estimate({_distinct_sketch('folder_year', 'rpt_rec_num')})",
+            n="count(value)",
+            reports=f"hll_sketch_estimate({filers})",
             **_percentile_estimates("value", accuracy),
         )
     )
+    return worksheets.where("n > 0")

@@ -12,8 +12,7 @@ from wardledger.operators.panel import STRICT, PanelRules, build_panel, sort_pan
 from wardledger.plans.extraction import run_extraction, wide_table
 from wardledger.schemas import DATES
 from wardledger.session import run_together
-from wardledger.sources.scratch import materialize
-from wardledger.sources.store import CSV, PARQUET, SavedTable, Store
+from wardledger.sources.store import PARQUET, SavedTable, Store
 from wardledger.sources.tables import Filings
 from wardledger.sources.variable_map import VariableMap
 
@@ -53,15 +52,12 @@ def save_panel(store: Store, rules: PanelRules = STRICT, file_format: str = PARQ
     its year. A rerun replaces both tables.
     """
     wide = read_wide_tables(store, file_format)
-    if file_format == CSV:
-        # The build reads the reports several times, and CSV is parsed whole on every read.
-        wide = materialize(wide)
-    panel = sort_panel(build_panel(harmonize(wide), rules))
-    saved, _ = run_together(
-        store.spark,
-        lambda: panel_table(store, rules).save(panel, file_format=file_format),
-        lambda: _report_unreadable_dates(wide, store),
-    )
+
+    def build() -> DataFrame:
+        panel = sort_panel(build_panel(harmonize(wide), rules))
+        return panel_table(store, rules).save(panel, file_format=file_format)
+
+    saved, _ = run_together(store.spark, build, lambda: _report_unreadable_dates(wide, store))
     return saved
 
 

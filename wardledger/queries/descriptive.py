@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.functions.periods import in_years
 from wardledger.operators import counts, distributions, prices, sketches
 from wardledger.operators.panel import build_panel
 from wardledger.operators.prices import PRICE_INPUTS, SAMPLE_YEAR, STUDY_YEARS
 from wardledger.plans.analysis import LENIENT_STUDY, STRICT_STUDY
 from wardledger.queries.loading import study_headers, study_panel, study_prices, study_sample
-from wardledger.schemas import PANEL_KEY
+from wardledger.schemas import HOSPITAL_YEAR, PANEL_KEY
 from wardledger.sources.scratch import materialize
 
 
-def _headers_of_study_years(spark: SparkSession, folder: str) -> DataFrame:
-    return study_headers(spark, folder).where(in_years("fyear", STUDY_YEARS))
+def _panel_without_variables(spark: SparkSession, folder: str) -> DataFrame:
+    periods = study_headers(spark, folder, STUDY_YEARS).select(*HOSPITAL_YEAR, "fy_start", "fy_end")
+    return build_panel(periods)
 
 
 def version_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,22 +28,22 @@ def reports_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_reports_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per study year, the reports of hospitals that filed more than one."""
-    return counts.duplicate_reports_per_year(_headers_of_study_years(spark, folder))
+    return counts.duplicate_reports_per_year(study_headers(spark, folder, STUDY_YEARS))
 
 
 def duplicate_hospitals_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per study year, the hospitals that filed more than one report."""
-    return counts.duplicate_hospitals_per_year(_headers_of_study_years(spark, folder))
+    return counts.duplicate_hospitals_per_year(study_headers(spark, folder, STUDY_YEARS))
 
 
 def hospitals_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per study year, the panel's hospitals once multiple reports are resolved."""
-    return counts.hospitals_per_year(build_panel(_headers_of_study_years(spark, folder)))
+    return counts.hospitals_per_year(_panel_without_variables(spark, folder))
 
 
 def distinct_providers(spark: SparkSession, folder: str) -> DataFrame:
     """The exact number of hospitals in the panel over the study's years."""
-    return counts.distinct_providers(build_panel(_headers_of_study_years(spark, folder)))
+    return counts.distinct_providers(_panel_without_variables(spark, folder))
 
 
 def approx_distinct_providers(spark: SparkSession, folder: str) -> DataFrame:

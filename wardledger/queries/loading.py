@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.forms import study_folders
 from wardledger.functions.parsing import normalize_state
-from wardledger.operators.extraction import extract_wide, report_header
-from wardledger.operators.harmonization import harmonize, type_dates
+from wardledger.operators.extraction import extract_wide
+from wardledger.operators.harmonization import dated_headers, harmonize
 from wardledger.operators.panel import STRICT, PanelRules, panel_from_filings
 from wardledger.operators.prices import (
     PRICE_INPUTS,
@@ -20,7 +20,7 @@ from wardledger.plans.analysis import STRICT_STUDY, Variant
 from wardledger.schemas import VARIABLES
 from wardledger.sources.scratch import new_scratch_folder
 from wardledger.sources.store import Store
-from wardledger.sources.tables import Filings, in_folders, read_filings, read_table
+from wardledger.sources.tables import Filings, read_filings, read_table
 from wardledger.sources.variable_map import read_variable_map
 
 
@@ -34,10 +34,9 @@ def study_filings(spark: SparkSession, folder: str) -> Filings:
     return read_filings(spark, folder).within(study_folders())
 
 
-def study_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The study's reports with typed dates and fiscal year, but without variables."""
-    headers = read_table(spark, folder, "report_headers").where(in_folders(study_folders()))
-    return type_dates(report_header(headers))
+def study_headers(spark: SparkSession, folder: str, years: range | None = None) -> DataFrame:
+    """The study's reports without variables, of all fiscal years or of the given ones."""
+    return dated_headers(read_table(spark, folder, "report_headers"), years)
 
 
 def study_reports(

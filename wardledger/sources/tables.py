@@ -1,7 +1,6 @@
 """The raw input as Parquet tables: `<folder>/<table>.parquet`, each a file or a directory."""
 
 import posixpath
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -41,12 +40,15 @@ class Filings:
 
 def in_folders(folders: Iterable[Folder]) -> Column:
     """True for rows of these folders, in a shape that Parquet scans can skip data by."""
-    years = defaultdict(list)
-    for version, year in folders:
-        years[version].append(str(int(year)))
+    spans = []
+    for version, year in sorted(set(map(tuple, folders))):
+        if spans and spans[-1][0] == version and spans[-1][2] == year - 1:
+            spans[-1][2] = year
+        else:
+            spans.append([version, year, year])
     tests = [
-        f"(form_version = {text_literal(version)} AND folder_year IN ({', '.join(listed)}))"
-        for version, listed in years.items()
+        f"(form_version = {text_literal(version)} AND folder_year BETWEEN {first:d} AND {last:d})"
+        for version, first, last in spans
     ]
     return F.expr(" OR ".join(tests) or "false")
 

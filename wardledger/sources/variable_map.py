@@ -80,9 +80,11 @@ class VariableMap:
         return VariableMap(entry for entry in self.entries if entry.cell_source == source)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The map as a table that joins broadcast."""
-        schema = ", ".join(f"{field} STRING" for field in MappedCell._fields)
-        return F.broadcast(inline_table(spark, self.entries, schema))
+        """The map as a table that joins broadcast; `variable_index` is the place in `names`."""
+        indexes = {name: index for index, name in enumerate(self.names())}
+        rows = [(*entry, indexes[entry.variable_name]) for entry in self.entries]
+        schema = "".join(f"{field} STRING, " for field in MappedCell._fields) + "variable_index INT"
+        return F.broadcast(inline_table(spark, rows, schema))
 
 
 def read_variable_map(spark: SparkSession, folder: str) -> VariableMap:

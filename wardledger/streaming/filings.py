@@ -15,7 +15,7 @@ from wardledger.forms import study_folders
 from wardledger.functions.periods import period_days
 from wardledger.functions.sql import named
 from wardledger.operators.extraction import pivot_cells, report_header
-from wardledger.operators.harmonization import harmonize, type_dates
+from wardledger.operators.harmonization import dated_headers, harmonize
 from wardledger.operators.joins import lookup
 from wardledger.operators.panel import STRICT, PanelRules
 from wardledger.operators.restatement import resolve_touched
@@ -23,7 +23,7 @@ from wardledger.schemas import HOSPITAL_YEAR, PANEL_KEY, REPORT_KEY
 from wardledger.session import run_together
 from wardledger.sources.scratch import materialize
 from wardledger.sources.store import Store
-from wardledger.sources.tables import NUMERIC, Filings, in_folders
+from wardledger.sources.tables import NUMERIC, Filings
 from wardledger.sources.variable_map import VariableMap
 from wardledger.streaming.sinks import start, start_upserts
 
@@ -37,9 +37,9 @@ def flag_duplicate_filings(
     headers: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `duplicate_filings` at the hospital-years that have more than one report so far."""
-    reports = type_dates(report_header(headers.where(in_folders(study_folders()))))
     flagged = (
-        reports.dropna(subset=list(HOSPITAL_YEAR))
+        dated_headers(headers)
+        .dropna(subset=list(HOSPITAL_YEAR))
         .withColumn("days", period_days())
         .groupBy(*HOSPITAL_YEAR)
         .agg(
