@@ -163,17 +163,19 @@ def _merged(column: str, rules: PanelRules) -> str:
 
 
 def resolve_reports(classified: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
-    """The panel rows of classified reports. Only those that are merged are shuffled again."""
-    return pass_reports(classified).unionByName(merge_reports(classified, rules))
+    """The panel rows of classified reports. Only those that are merged are shuffled again.
 
+    The reports are computed once here, not once for passing and once more for merging.
+    """
+    decision = (*HOSPITAL_YEAR, *REPORT_KEY, "rule", "days", "total_days")
+    used = classified.where(f"rule NOT IN ('{SUPERSEDED}', '{UNDATED}')")
+    used = materialize(used.selectExpr(*decision, *_value_columns(classified)))
+    return pass_reports(used).unionByName(merge_reports(used, rules))
 
-def build_panel(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
-    """The hospital-year panel of harmonized reports, in no particular order.
 
-    The reports are classified once and kept, with all the columns they come with, so that the
-    passing and the merging reports don't each need a shuffle of their own.
-    """
-    return resolve_reports(materialize(classify_reports(reports, rules)), rules)
+def build_panel(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
+    """The hospital-year panel of harmonized reports, in no particular order."""
+    return resolve_reports(classify_reports(reports, rules), rules)
 
 
 def panel_from_filings(
@@ -187,7 +189,7 @@ def panel_from_filings(
     The narrow headers are classified before they get their variables. With `years`, cells are
     read only from the folders that hold a report of those fiscal years.
     """
-    headers = materialize(dated_headers(filings.headers, years).drop("npi", "status"))
+    headers = dated_headers(filings.headers, years)
     folders = study_folders()
     if years is not None:
         folders = headers.select(*FOLDER_KEY).distinct().take(len(folders))

@@ -41,12 +41,13 @@ def take_in(lines: DataFrame, variable_map: VariableMap, store: Store) -> DataFr
 
     The `delivered_folders` table shows which year folders came without one of their files.
     """
-    run_together(
+    reports, _, _ = run_together(
         store.spark,
+        lambda: materialize(restatement.delivered_reports(lines, variable_map)),
         lambda: quarantine_lines(lines, store),
         lambda: _report_incomplete_folders(lines, store),
     )
-    return restatement.delivered_reports(lines, variable_map)
+    return reports
 
 
 def _report_incomplete_folders(lines: DataFrame, store: Store) -> None:
@@ -59,17 +60,18 @@ def _report_incomplete_folders(lines: DataFrame, store: Store) -> None:
 def start_report_table(reports: DataFrame, store: Store) -> None:
     """Save harmonized reports as the table that deliveries are merged into, unless it exists."""
     table = store.table(REPORTS)
-    if table.latest() is None:
+    if table.version() is None:
         table.save(restatement.as_first_filed(reports))
 
 
 def merge_deliveries(delivered: DataFrame, store: Store) -> DataFrame:
     """Let each report's latest delivery replace its saved rows, and return the whole table.
 
-    Only the winning rows are written. Deliveries may come in any order, or twice.
+    `delivered` is what `take_in` returns. Only the winning rows are written, and deliveries may
+    come in any order, or twice.
     """
     table = store.table(REPORTS)
-    changes = materialize(restatement.newer_reports(table.read(), materialize(delivered)))
+    changes = materialize(restatement.newer_reports(table.read(), delivered))
     if not changes.isEmpty():
         table.upsert(changes, REPORT_KEY)
     return table.read()
@@ -83,13 +85,14 @@ def refresh_panel(store: Store, rules: PanelRules = STRICT) -> DataFrame:
     so does a call with other rules.
     """
     reports, panel = store.table(REPORTS), store.table(PANEL)
-    current = reports.read()
-    notes = {"reports_version": reports.latest().version, "rules": asdict(rules)}
+    version = reports.version()
+    current = reports.read(version)
+    notes = {"reports_version": version, "rules": asdict(rules)}
     if panel.note("rules") != notes["rules"]:
         return panel.save(build_panel(current, rules), notes=notes)
 
     reflected = panel.note("reports_version")
-    if reflected != notes["reports_version"]:
+    if reflected != version:
         earlier = reports.read(reflected)
         changes = restatement.changes_between(earlier, current)
         touched = materialize(restatement.touched_years(earlier, changes))

@@ -43,13 +43,13 @@ class Stage:
         def record(version: int) -> str:
             return f"{self.name}-{inputs}-{version}.finished"
 
-        saved = self.output.latest()
-        if saved and progress.contains(record(saved.version)):
+        version = self.output.version()
+        if version and progress.contains(record(version)):
             logger.info("Stage %s has already finished", self.name)
-            return saved.version
+            return version
         logger.info("Running stage %s", self.name)
         self.run()
-        version = self.output.latest().version
+        version = self.output.version()
         progress.publish_text(record(version), self.output.path)
         return version
 
@@ -101,7 +101,7 @@ def run_study(
         lambda: save_effect_table(sample_table.read(), store),
     )
 
-    raw = (input_fingerprint(filings), sorted(variable_map.entries))
+    raw = (input_fingerprint(spark, input_path), sorted(variable_map.entries))
     wide_versions = run_together(
         spark, *[partial(stage.complete, progress, raw) for stage in extractions]
     )

@@ -6,7 +6,9 @@ from wardledger.operators import restatement
 from wardledger.operators.panel_audits import restatements
 from wardledger.plans import deliveries as jobs
 from wardledger.queries.loading import scratch_store, study_reports
+from wardledger.session import run_together
 from wardledger.sources import deliveries
+from wardledger.sources.store import Store
 from wardledger.sources.tables import read_table
 from wardledger.sources.variable_map import read_variable_map
 
@@ -15,8 +17,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "delivery_lines")
 
 
-def _delivered_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return restatement.delivered_reports(_lines(spark, folder), read_variable_map(spark, folder))
+def _take_in(spark: SparkSession, folder: str, store: Store) -> DataFrame:
+    return jobs.take_in(_lines(spark, folder), read_variable_map(spark, folder), store)
 
 
 def scan_report_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,23 +48,30 @@ def folder_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_delivered_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Typed wide reports from the raw lines, delivery by delivery; bad lines are quarantined."""
-    variable_map = read_variable_map(spark, folder)
-    return jobs.take_in(_lines(spark, folder), variable_map, scratch_store(spark))
+    return _take_in(spark, folder, scratch_store(spark))
 
 
 def upsert_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The saved report table after restated and late reports are merged into it."""
     store = scratch_store(spark)
-    jobs.start_report_table(study_reports(spark, folder), store)
-    return jobs.merge_deliveries(_delivered_reports(spark, folder), store)
+    _, delivered = run_together(
+        spark,
+        lambda: jobs.start_report_table(study_reports(spark, folder), store),
+        lambda: _take_in(spark, folder, store),
+    )
+    return jobs.merge_deliveries(delivered, store)
 
 
 def refresh_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The saved panel after all deliveries, with only the touched hospital-years rewritten."""
     store = scratch_store(spark)
-    jobs.start_report_table(study_reports(spark, folder), store)
-    jobs.refresh_panel(store)
-    jobs.merge_deliveries(_delivered_reports(spark, folder), store)
+
+    def save_first_panel() -> None:
+        jobs.start_report_table(study_reports(spark, folder), store)
+        jobs.refresh_panel(store)
+
+    _, delivered = run_together(spark, save_first_panel, lambda: _take_in(spark, folder, store))
+    jobs.merge_deliveries(delivered, store)
     return jobs.refresh_panel(store)
 
 

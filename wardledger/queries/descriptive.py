@@ -7,15 +7,10 @@ from wardledger.operators.panel import build_panel
 from wardledger.operators.prices import PRICE_INPUTS, SAMPLE_YEAR, STUDY_YEARS
 from wardledger.plans.analysis import LENIENT_STUDY, STRICT_STUDY
 from wardledger.queries.loading import study_headers, study_panel, study_prices, study_sample
-from wardledger.schemas import HOSPITAL_YEAR, PANEL_KEY
+from wardledger.schemas import PANEL_KEY
 from wardledger.sources.scratch import materialize
 
 
-def _panel_without_variables(spark: SparkSession, folder: str) -> DataFrame:
-    periods = study_headers(spark, folder, STUDY_YEARS).select(*HOSPITAL_YEAR, "fy_start", "fy_end")
-    return build_panel(periods)
-
-
 def version_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Reports per folder year on each form, which shows the change-over between them."""
     return counts.version_overlap(study_headers(spark, folder))
@@ -38,12 +33,12 @@ def duplicate_hospitals_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def hospitals_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per study year, the panel's hospitals once multiple reports are resolved."""
-    return counts.hospitals_per_year(_panel_without_variables(spark, folder))
+    return counts.hospitals_per_year(build_panel(study_headers(spark, folder, STUDY_YEARS)))
 
 
 def distinct_providers(spark: SparkSession, folder: str) -> DataFrame:
     """The exact number of hospitals in the panel over the study's years."""
-    return counts.distinct_providers(_panel_without_variables(spark, folder))
+    return counts.distinct_providers(build_panel(study_headers(spark, folder, STUDY_YEARS)))
 
 
 def approx_distinct_providers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries that build the hospital-year panel and account for what went into it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.operators import panel, panel_audits
@@ -8,6 +10,7 @@ from wardledger.operators.prices import STUDY_YEARS
 from wardledger.plans.panel import load_snapshot, run_panel_build, save_snapshot
 from wardledger.queries.loading import scratch_store, study_headers, study_panel, study_reports
 from wardledger.schemas import HOSPITAL_YEAR, REPORT_KEY
+from wardledger.session import run_together
 from wardledger.sources.scratch import materialize
 from wardledger.sources.store import CSV
 from wardledger.sources.tables import read_filings
@@ -45,9 +48,7 @@ def classify_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every report and its charges accounted for on the way into the panel, by year and rule."""
-    reports = study_reports(spark, folder, ["tot_charges"])
-    needed = reports.select(*HOSPITAL_YEAR, "fy_start", "fy_end", "tot_charges")
-    classified = materialize(panel.classify_reports(needed))
+    classified = materialize(panel.classify_reports(study_reports(spark, folder, ["tot_charges"])))
     return panel_audits.reconcile(classified, panel.resolve_reports(classified))
 
 
@@ -59,9 +60,8 @@ def panel_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
 def panel_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
     """The hospital-years where the strict and the lenient panel differ in rows or missing values."""
     reports = materialize(study_reports(spark, folder))
-    return panel_audits.rule_differences(
-        panel.build_panel(reports, STRICT), panel.build_panel(reports, LENIENT)
-    )
+    builds = [partial(panel.build_panel, reports, rules) for rules in (STRICT, LENIENT)]
+    return panel_audits.rule_differences(*run_together(spark, *builds))
 
 
 def cross_form_filings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Opening an input location, whichever of the two layouts it has."""
 
+import posixpath
+
 from pyspark.sql import SparkSession
 
 from wardledger.forms import FORMS
@@ -8,16 +10,19 @@ from wardledger.sources.tables import Filings, read_filings
 from wardledger.sources.variable_map import STANDARD_MAP, VariableMap, read_variable_map
 from wardledger.sources.year_folders import scan_year_folders
 
+_TABLE_FILES = ("report_headers.parquet", "numeric_cells.parquet", "alpha_cells.parquet")
+_FORM_FOLDERS = tuple(form.version for form in FORMS)
+
 
 def open_input(spark: SparkSession, path: str) -> tuple[Filings, VariableMap]:
     """The filings under `path`, as Parquet tables or as year folders of CSV files, and their map."""
     directory = Directory(spark, path)
-    if directory.contains("report_headers.parquet"):
+    if any(map(directory.contains, _TABLE_FILES)):
         filings = read_filings(spark, path)
-    elif any(directory.contains(form.version) for form in FORMS):
+    elif any(map(directory.contains, _FORM_FOLDERS)):
         filings = scan_year_folders(spark, path)
     else:
-        raise FileNotFoundError(f"{path} holds neither report_headers.parquet nor year folders")
+        raise FileNotFoundError(f"{path} holds neither input tables nor year folders")
     return filings, open_variable_map(spark, path)
 
 
@@ -27,9 +32,11 @@ def open_variable_map(spark: SparkSession, path: str) -> VariableMap:
     return read_variable_map(spark, path) if has_own else STANDARD_MAP
 
 
-def input_fingerprint(filings: Filings) -> int | None:
-    """A hash of the input files' names, sizes and times of change. No content is read."""
-    tables = (filings.headers, filings.numeric_cells, filings.alpha_cells)
-    paths = [path for table in tables for path in table.inputFiles()]
-    files = filings.headers.sparkSession.read.format("binaryFile").load(paths)
+def input_fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and times of change of the filings' files. No content is read."""
+    directory = Directory(spark, path)
+    parts = [name for name in (*_TABLE_FILES, *_FORM_FOLDERS) if directory.contains(name)]
+    files = spark.read.load(
+        [posixpath.join(path, name) for name in parts], "binaryFile", recursiveFileLookup=True
+    )
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

@@ -57,26 +57,26 @@ class SavedTable:
         self.path = path
         self._commits = Directory(spark, posixpath.join(path, "commits"))
 
-    def latest(self) -> Commit | None:
-        """The newest finished version, or None if no write has finished."""
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return self._load(names[-1]) if names else None
+    def version(self) -> int | None:
+        """The number of the newest finished version, or None if no write has finished."""
+        commit = self._latest()
+        return commit.version if commit else None
 
     def note(self, name: str) -> Any:
         """One note of the newest version, or None."""
-        commit = self.latest()
+        commit = self._latest()
         return commit.notes.get(name) if commit else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the newest version or of an earlier one. Later writes don't change them."""
-        commit = self.latest() if version is None else self._load(_commit_name(version))
+        commit = self._latest() if version is None else self._load(_commit_name(version))
         if commit is None:
             raise TableNotSavedError(f"No finished table at {self.path}")
         return self._rows(commit)
 
     def data_folders(self) -> list[str]:
         """The folders that the newest version needs. The others under `data` are history."""
-        commit = self.latest()
+        commit = self._latest()
         folders = [commit.base, *commit.additions, *commit.replaced_keys] if commit else []
         return [self._locate(folder) for folder in folders if folder]
 
@@ -91,7 +91,7 @@ class SavedTable:
         """Replace the whole table, and return its rows as read back."""
         if file_format not in (PARQUET, CSV) or (file_format == CSV and partition_by):
             raise ValueError("A table is saved as Parquet, or as CSV without partitions")
-        previous = self.latest()
+        previous = self._latest()
         folder = _new_folder()
         if file_format == CSV:
             write_csv(rows, self._locate(folder))
@@ -136,7 +136,7 @@ class SavedTable:
             self.save(self._rows(commit), file_format=commit.file_format, notes=commit.notes)
 
     def _with_addition(self, rows: DataFrame, notes: Mapping[str, Any] | None) -> Commit:
-        previous = self.latest() or Commit(0, rows.schema.jsonValue())
+        previous = self._latest() or Commit(0, rows.schema.jsonValue())
         saved = StructType.fromJson(previous.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in saved}:
             raise ValueError(f"The new rows don't have the columns and types of {self.path}")
@@ -183,6 +183,10 @@ class SavedTable:
     def _locate(self, folder: str) -> str:
         return posixpath.join(self.path, folder)
 
+    def _latest(self) -> Commit | None:
+        names = [name for name in self._commits.names() if name.endswith(".json")]
+        return self._load(names[-1]) if names else None
+
     def _load(self, name: str) -> Commit:
         return Commit(**json.loads(self._commits.read_text(name)))
 
