@@ -17,8 +17,9 @@ from wardledger.operators.panel import (
     WEIGHTED,
     PanelRules,
     build_panel,
+    classify_filings,
     classify_reports,
-    panel_from_filings,
+    resolve_reports,
     with_report_number,
 )
 from wardledger.sources.scratch import materialize
@@ -130,6 +131,6 @@ def test_classification_explains_the_reports_that_reach_no_row(reports):
 
 
 def test_building_some_years_from_raw_filings_gives_the_same_rows(raw, reports):
-    direct = panel_from_filings(raw, VARIABLE_MAP, years=range(2012, 2013))
+    direct = resolve_reports(classify_filings(raw, VARIABLE_MAP, years=range(2012, 2013)))
     assert_same_rows(direct, build_panel(reports.repartition(7)).where("year = 2012"))
-    assert panel_from_filings(raw, VARIABLE_MAP, years=range(1990, 1991)).collect() == []
+    assert classify_filings(raw, VARIABLE_MAP, years=range(1990, 1991)).collect() == []

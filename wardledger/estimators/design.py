@@ -10,6 +10,9 @@ from wardledger.functions.sql import double_literal, named, quoted
 
 CONTROL, TREATED = ARMS = (0, 1)
 
+# A spread below this share of the mean is the rounding error of averaging a constant.
+_ROUNDING = 1e-13
+
 
 @dataclass(frozen=True)
 class Design:
@@ -62,9 +65,11 @@ class CovariateMoments:
         )
         moments = cls(np.zeros(2), np.zeros((2, size)), np.zeros((2, size, size)))
         for arm in arms.collect():
+            covariances = np.reshape(arm.covariances, (size, size))
+            varies = np.diag(covariances) > np.square(_ROUNDING * np.array(arm.means))
             moments.counts[arm.arm] = arm.n
             moments.arm_means[arm.arm] = arm.means
-            moments.arm_covariances[arm.arm] = np.reshape(arm.covariances, (size, size))
+            moments.arm_covariances[arm.arm] = covariances * np.outer(varies, varies)
         return moments
 
     @property
@@ -86,8 +91,7 @@ class CovariateMoments:
     def covariance(self) -> np.ndarray:
         """The covariates' sample covariance matrix over both arms."""
         gap = self.arm_means[TREATED] - self.arm_means[CONTROL]
-        # The two means of a constant covariate can differ by rounding alone.
-        gap[np.abs(gap) <= 1e-13 * np.abs(self.mean)] = 0
+        gap[np.abs(gap) <= _ROUNDING * np.abs(self.mean)] = 0
         within = np.tensordot(self.counts, self.arm_covariances, axes=1)
         between = np.outer(gap, gap) * self.counts.prod() / max(self.n, 1)
         return (within + between) / max(self.n - 1, 1)

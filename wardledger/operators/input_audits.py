@@ -19,7 +19,6 @@ from wardledger.sources.tables import ALPHA, NUMERIC, Filings
 from wardledger.sources.variable_map import VariableMap
 
 ROW_COUNTS = ("header_rows", "numeric_rows", "alpha_rows")
-MAX_BROADCAST_HASHES = 2_000_000
 
 
 def tagged_rows(filings: Filings) -> DataFrame:
@@ -77,7 +76,7 @@ def repeated_cells(filings: Filings) -> DataFrame:
         hashed = cells.withColumn("cell_hash", F.xxhash64(*cell))
         suspects = hashed.groupBy("cell_hash").count().where("count > 1").drop("count")
         return (
-            hashed.join(broadcast_if_small(suspects, MAX_BROADCAST_HASHES), "cell_hash", "semi")
+            hashed.join(broadcast_if_small(suspects), "cell_hash", "semi")
             .withColumn("value", cell_value(source))
             .groupBy(*cell)
             .agg(*named(copies="count(*)", distinct_values="count(DISTINCT value)"))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from wardledger.functions.sql import quoted
 from wardledger.sources.scratch import materialize
 
+# Limits for rows of a few numbers each, and for bare keys; either stays near 100 MB at most.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,13 +30,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*aliases.values())
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of narrow rows once, and have joins broadcast it if it turns out small.
+def broadcast_if_small(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Compute a table of keys once, and have joins broadcast it if it turns out small.
 
     Adaptive execution would find that out too, but only after shuffling the large side.
     """
-    table = materialize(table)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= max_keys else keys
 
 
 def attach_summary(

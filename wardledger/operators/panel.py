@@ -123,6 +123,25 @@ def classify_reports(reports: DataFrame, rules: PanelRules = STRICT) -> DataFram
     return classified.withColumn("weight", F.expr(weight))
 
 
+def classify_filings(
+    filings: Filings,
+    variable_map: VariableMap,
+    rules: PanelRules = STRICT,
+    years: range | None = None,
+) -> DataFrame:
+    """Classified reports straight from raw filings, with the map's variables.
+
+    The narrow headers are classified before they get their variables. With `years`, only reports
+    of those fiscal years are returned, and cells are read only from the folders that hold one.
+    """
+    headers = dated_headers(filings.headers, years)
+    folders = study_folders()
+    if years is not None:
+        folders = headers.select(*FOLDER_KEY).distinct().take(len(folders))
+    classified = classify_reports(headers, rules)
+    return normalize_signs(attach_variables(classified, filings.within(folders), variable_map))
+
+
 def _value_columns(reports: DataFrame) -> list[str]:
     present = set(reports.columns)
     return [column for column in (*DATES, *VARIABLES) if column in present]
@@ -174,28 +193,12 @@ def resolve_reports(classified: DataFrame, rules: PanelRules = STRICT) -> DataFr
 
 
 def build_panel(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
-    """The hospital-year panel of harmonized reports, in no particular order."""
-    return resolve_reports(classify_reports(reports, rules), rules)
-
-
-def panel_from_filings(
-    filings: Filings,
-    variable_map: VariableMap,
-    rules: PanelRules = STRICT,
-    years: range | None = None,
-) -> DataFrame:
-    """The panel straight from raw filings, for the map's variables and optionally a few years.
+    """The hospital-year panel of harmonized reports, in no particular order.
 
-    The narrow headers are classified before they get their variables. With `years`, cells are
-    read only from the folders that hold a report of those fiscal years.
+    The reports are read twice, so they should be saved or materialized. From raw filings, resolve
+    the result of `classify_filings` instead.
     """
-    headers = dated_headers(filings.headers, years)
-    folders = study_folders()
-    if years is not None:
-        folders = headers.select(*FOLDER_KEY).distinct().take(len(folders))
-    classified = classify_reports(headers, rules)
-    reports = attach_variables(classified, filings.within(folders), variable_map)
-    return resolve_reports(normalize_signs(reports), rules)
+    return resolve_reports(classify_reports(reports, rules), rules)
 
 
 def sort_panel(panel: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from wardledger.operators.joins import attach_summary
 from wardledger.operators.ordering import with_position
 
 # Spark's own `percentile` holds all distinct values of a group in one task.
-MAX_DISTINCT_PER_TASK = 500_000
+MAX_DISTINCT_PER_TASK = 200_000
 
 
 def group_percentiles(

@@ -1,4 +1,8 @@
-"""Restated and late reports: which saved rows they replace, and which hospital-years they touch."""
+"""Restated and late reports: which saved rows they replace, and which hospital-years they touch.
+
+A delivery is usually small beside the saved reports. Its keys are then broadcast, and the saved
+table is scanned but not shuffled.
+"""
 
 from functools import partial
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.sql import named
 from wardledger.operators.extraction import extract_wide
 from wardledger.operators.harmonization import harmonize
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import broadcast_if_small, lookup
 from wardledger.operators.panel import STRICT, PanelRules, build_panel
 from wardledger.schemas import HOSPITAL_YEAR, REPORT_KEY
 from wardledger.session import run_together
@@ -20,11 +24,12 @@ KEPT = "kept"
 REPLACED = "replaced"
 INSERTED = "inserted"
 
+_DELIVERED_REPORT = ("delivered_on", *REPORT_KEY)
+
 
 def delivered_reports(lines: DataFrame, variable_map: VariableMap) -> DataFrame:
     """Harmonized reports from delivered lines. Cells serve only the headers of their delivery."""
-    wide = extract_wide(delivered_filings(lines), variable_map, ("delivered_on", *REPORT_KEY))
-    reports = harmonize(wide)
+    reports = harmonize(extract_wide(delivered_filings(lines), variable_map, _DELIVERED_REPORT))
     return reports.select("delivered_on", *reports.drop("delivered_on").columns)
 
 
@@ -41,7 +46,7 @@ def newer_reports(saved: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     latest = delivered.groupBy(*REPORT_KEY).agg(F.max("delivered_on").alias("latest"))
     held = (
-        lookup(saved, latest, REPORT_KEY, "semi")
+        lookup(saved, broadcast_if_small(latest.drop("latest")), REPORT_KEY, "semi")
         .groupBy(*REPORT_KEY)
         .agg(*named(held="max(delivered_on)", first_filed=f"bool_or(action <> '{INSERTED}')"))
     )
@@ -54,36 +59,29 @@ def newer_reports(saved: DataFrame, delivered: DataFrame) -> DataFrame:
             f"if(first_filed, '{REPLACED}', '{INSERTED}') AS action",
         )
     )
-    winning = lookup(delivered, winners, [*REPORT_KEY, "delivered_on"], "inner")
-    return winning.select(*saved.columns)
-
-
-def rows_of_reports(reports: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of `reports` whose report occurs in `listed`."""
-    return lookup(reports, listed.select(*REPORT_KEY).distinct(), REPORT_KEY, "semi")
-
-
-def replace_reports(saved: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table with all rows of each changed report swapped for its new rows."""
-    unchanged = lookup(saved, changes.select(*REPORT_KEY).distinct(), REPORT_KEY, "anti")
-    return unchanged.unionByName(changes)
+    return lookup(delivered, winners, _DELIVERED_REPORT, "inner")
 
 
 def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The rows that deliveries brought into a report table between two of its states."""
-    version = [*REPORT_KEY, "delivered_on"]
-    known = earlier.where("delivered_on IS NOT NULL").select(*version).distinct()
-    return lookup(later.where("delivered_on IS NOT NULL"), known, version, "anti")
+    known = earlier.where("delivered_on IS NOT NULL").select(*_DELIVERED_REPORT).distinct()
+    return lookup(later.where("delivered_on IS NOT NULL"), known, _DELIVERED_REPORT, "anti")
+
+
+def _report_keys(changes: DataFrame) -> DataFrame:
+    return broadcast_if_small(changes.select(*REPORT_KEY).distinct())
 
 
 def touched_years(saved: DataFrame, changes: DataFrame) -> DataFrame:
     """The hospital-years that changed reports leave or enter; a restatement may move a report."""
-    left = rows_of_reports(saved, changes).select(*HOSPITAL_YEAR)
-    return left.unionByName(changes.select(*HOSPITAL_YEAR)).distinct()
+    left = lookup(saved, _report_keys(changes), REPORT_KEY, "semi").select(*HOSPITAL_YEAR)
+    return broadcast_if_small(left.unionByName(changes.select(*HOSPITAL_YEAR)).distinct())
 
 
-def resolve_touched(reports: DataFrame, touched: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
-    """The panel rows of the touched hospital-years alone."""
+def resolve_touched(
+    reports: DataFrame, touched: DataFrame, rules: PanelRules = STRICT
+) -> DataFrame:
+    """The panel rows of the touched hospital-years alone, from one scan of the reports."""
     return build_panel(materialize(lookup(reports, touched, HOSPITAL_YEAR, "semi")), rules)
 
 
@@ -96,10 +94,8 @@ def touched_panels(
         spark, partial(materialize, as_first_filed(reports)), partial(materialize, delivered)
     )
     changes = materialize(newer_reports(saved, delivered))
-    touched = materialize(touched_years(saved, changes))
-    before, after = run_together(
-        spark,
-        partial(resolve_touched, saved, touched, rules),
-        partial(resolve_touched, replace_reports(saved, changes), touched, rules),
-    )
+    restated = lookup(saved, _report_keys(changes), REPORT_KEY, "anti").unionByName(changes)
+    touched = touched_years(saved, changes)
+    builds = [partial(resolve_touched, table, touched, rules) for table in (saved, restated)]
+    before, after = run_together(spark, *builds)
     return before, after

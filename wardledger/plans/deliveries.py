@@ -94,8 +94,8 @@ def refresh_panel(store: Store, rules: PanelRules = STRICT) -> DataFrame:
     reflected = panel.note("reports_version")
     if reflected != version:
         earlier = reports.read(reflected)
-        changes = restatement.changes_between(earlier, current)
-        touched = materialize(restatement.touched_years(earlier, changes))
+        changes = materialize(restatement.changes_between(earlier, current))
+        touched = restatement.touched_years(earlier, changes)
         panel.upsert(
             restatement.resolve_touched(current, touched, rules),
             PANEL_KEY,

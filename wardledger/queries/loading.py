@@ -8,7 +8,7 @@ from wardledger.forms import study_folders
 from wardledger.functions.parsing import normalize_state
 from wardledger.operators.extraction import extract_wide
 from wardledger.operators.harmonization import dated_headers, harmonize
-from wardledger.operators.panel import STRICT, PanelRules, panel_from_filings
+from wardledger.operators.panel import STRICT, PanelRules, classify_filings, resolve_reports
 from wardledger.operators.prices import (
     PRICE_INPUTS,
     SAMPLE_YEAR,
@@ -56,7 +56,8 @@ def study_panel(
 ) -> DataFrame:
     """The panel with the given variables, for the given fiscal years or, with None, for all."""
     variable_map = read_variable_map(spark, folder).only(variables)
-    return panel_from_filings(read_filings(spark, folder), variable_map, rules, years)
+    classified = classify_filings(read_filings(spark, folder), variable_map, rules, years)
+    return resolve_reports(classified, rules)
 
 
 def study_prices(spark: SparkSession, folder: str) -> DataFrame:

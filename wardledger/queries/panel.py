@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardledger.operators import panel, panel_audits
 from wardledger.operators.panel import LENIENT, STRICT, PanelRules
@@ -46,9 +47,51 @@ def classify_reports(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select(*HOSPITAL_YEAR, "report_number", *REPORT_KEY, *explanation)
 
 
+def _taken_by(spark: SparkSession, folder: str, rule: str) -> DataFrame:
+    reports = panel.classify_filings(read_filings(spark, folder), read_variable_map(spark, folder))
+    return reports.where(F.col("rule") == rule)
+
+
+def resolve_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel rows of the first rule: hospital-years with a single report."""
+    return panel.pass_reports(_taken_by(spark, folder, panel.UNIQUE))
+
+
+def resolve_total(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel rows of the second rule: parts of one year, summed."""
+    return panel.merge_reports(_taken_by(spark, folder, panel.TOTAL))
+
+
+def resolve_primary(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel rows of the third rule: a full-year report that stands for several."""
+    return panel.pass_reports(_taken_by(spark, folder, panel.PRIMARY))
+
+
+def resolve_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel rows of the fourth rule: changed fiscal years, averaged by days covered."""
+    return panel.merge_reports(_taken_by(spark, folder, panel.WEIGHTED))
+
+
+def _averaged_reports(spark: SparkSession, folder: str, rules: PanelRules) -> DataFrame:
+    classified = panel.classify_reports(study_headers(spark, folder), rules)
+    averaged = classified.where(F.col("rule") == panel.WEIGHTED)
+    return averaged.select(*HOSPITAL_YEAR, *REPORT_KEY, "days", "total_days", "weight")
+
+
+def groups_without_primary(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that the strict rules average, because their year has no primary report."""
+    return _averaged_reports(spark, folder, STRICT)
+
+
+def rows_not_primary(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that the lenient rules average, which include a primary report's siblings."""
+    return _averaged_reports(spark, folder, LENIENT)
+
+
 def panel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every report and its charges accounted for on the way into the panel, by year and rule."""
-    classified = materialize(panel.classify_reports(study_reports(spark, folder, ["tot_charges"])))
+    charges = read_variable_map(spark, folder).only(["tot_charges"])
+    classified = materialize(panel.classify_filings(read_filings(spark, folder), charges))
     return panel_audits.reconcile(classified, panel.resolve_reports(classified))
 
 

@@ -1,19 +1,9 @@
--- uses: harmonize_reports
-WITH ruled AS (
-    SELECT *, coalesce(sum(days) OVER w, 0)::BIGINT AS total_days,
-           CASE WHEN count(*) OVER w = 1 THEN 'unique reports'
-                WHEN total_days < 370 THEN 'total for year'
-                WHEN days = max(days) OVER w AND days > 360 AND fy_end = max(fy_end) OVER w
-                THEN 'primary report'
-                ELSE 'weighted_average' END AS rule
-    FROM (SELECT *, fy_end - fy_start AS days FROM harmonize_reports)
-    WHERE provider_number IS NOT NULL AND fyear IS NOT NULL
-    WINDOW w AS (PARTITION BY provider_number, fyear)
-), merging AS (
+-- uses: leniently_ruled_reports
+WITH merging AS (
     SELECT *, (form_version, folder_year, report) AS filed,
            if(rule = 'weighted_average', days, 1) AS part,
            if(rule = 'weighted_average', total_days, 1) AS whole
-    FROM ruled
+    FROM leniently_ruled_reports
     WHERE rule IN ('total for year', 'weighted_average')
 )
 SELECT provider_number, fyear AS year, fy_start, fy_end, date_processed, date_created, beds,
@@ -21,7 +11,7 @@ SELECT provider_number, fyear AS year, fy_start, fy_end, date_processed, date_cr
        tot_discharges, mcare_discharges, mcaid_discharges, tot_mcare_payment,
        secondary_mcare_payment, hvbp_payment, hrrp_payment, street, city, state, zip, county,
        rule AS source
-FROM ruled
+FROM leniently_ruled_reports
 WHERE rule IN ('unique reports', 'primary report')
 UNION ALL
 SELECT provider_number, fyear,

@@ -12,7 +12,7 @@ from wardledger.schemas import CELL_FILE, HEADER_FILE
 from wardledger.sources.filesystem import Directory
 from wardledger.sources.tables import Filings
 
-_FOLDER_IN_PATH = r"([^/]+)/HospitalFY([0-9]{4})/[^/]+$"
+_FOLDER_IN_PATH = r"([^/]+)/HospitalFY([0-9]{4})/[^/]+\.CSV"
 
 
 def folder_columns(path: Column | str) -> dict[str, Column]:
@@ -32,6 +32,7 @@ def scan_year_folders(
     reports it. A line that does not fit its schema fails the scan; for files known to be damaged,
     use `deliveries.read_delivery`, whose bad lines can be quarantined.
 
+    A file may also be a directory of parts under the file's name.
     Set `multiline` if quoted text cells hold line breaks. Spark then cannot split those files.
     """
     directory = Directory(spark, root)

@@ -16,7 +16,7 @@ from wardledger.functions.periods import period_days
 from wardledger.functions.sql import named
 from wardledger.operators.extraction import pivot_cells, report_header
 from wardledger.operators.harmonization import dated_headers, harmonize
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import broadcast_if_small, lookup
 from wardledger.operators.panel import STRICT, PanelRules
 from wardledger.operators.restatement import resolve_touched
 from wardledger.schemas import HOSPITAL_YEAR, PANEL_KEY, REPORT_KEY
@@ -104,7 +104,8 @@ def maintain_panel(
             arrived = harmonize(wide).withColumn("batch_id", F.lit(batch_id).cast("long"))
             reports.append(arrived, notes={"batch_id": batch_id})
         seen = reports.read()
-        touched = seen.where(F.col("batch_id") == batch_id).select(*HOSPITAL_YEAR).distinct()
+        in_batch = seen.where(F.col("batch_id") == batch_id)
+        touched = broadcast_if_small(in_batch.select(*HOSPITAL_YEAR).distinct())
         panel.upsert(
             resolve_touched(seen, touched, rules), PANEL_KEY, touched=touched.toDF(*PANEL_KEY)
         )
