@@ -15,6 +15,7 @@ from wardledger.operators.extraction import (
     report_header,
 )
 from wardledger.operators.harmonization import count_unreadable_dates, harmonize, union_forms
+from wardledger.schemas import PAYMENTS
 from wardledger.sources.variable_map import STANDARD_MAP, MappedCell, VariableMap
 
 # The junk and the contradictions are made up for the test.
@@ -91,9 +92,9 @@ def test_saved_form_tables_harmonize_into_one_typed_table(spark):
     ]
     wide = extract_wide(filings(spark, rows), STANDARD_MAP)
     tables = {form: form_table(wide, form) for form in FORMS}
-    tables[FORM_1996] = tables[FORM_1996].drop("hvbp_payment", "hrrp_payment")
+    tables[FORM_1996] = tables[FORM_1996].drop(*PAYMENTS)
     appended = union_forms(tables)
-    columns = ("provider_number", "fyear", "fy_start", "tot_discounts", "hvbp_payment", "hrrp_payment")
+    columns = ("provider_number", "fyear", "fy_start", "tot_discounts", *PAYMENTS)
     assert_same_rows(
         harmonize(appended).select(*columns),
         [
@@ -107,8 +108,8 @@ def test_saved_form_tables_harmonize_into_one_typed_table(spark):
 def test_folders_that_lack_a_kind_of_rows_are_listed(spark):
     rows = [header(1), cell(1, "beds", "1"), cell(1, "zip", "1"), header(2, folder=2013)]
     gaps = input_audits.folder_gaps(filings(spark, rows), [FORM_2010])
-    expected = [("v2010", year, int(year == 2013), 0, 0) for year in FORM_2010.years if year != 2012]
-    assert_same_rows(gaps, expected)
+    years = set(FORM_2010.years) - {2012}
+    assert_same_rows(gaps, [("v2010", year, int(year == 2013), 0, 0) for year in years])
 
 
 def test_strict_number_check_fails_only_on_mapped_junk(spark):

@@ -96,7 +96,9 @@ class TestDeliveries:
         *(header(number, name) for number, name in [(1, "kept"), (2, "left"), (2, "left")]),
         *(cell(number, "tot_charges", "10") for number in (1, 2)),
     ]
-    EARLY = delivery("2020-01-17", [header(2, "passing"), header(3, "new"), cell(2, "tot_charges", "20")])
+    EARLY = delivery(
+        "2020-01-17", [header(2, "passing"), header(3, "new"), cell(2, "tot_charges", "20")]
+    )
     LATE = delivery("2020-04-16", [header(2, "entered"), header(3, "new"), header(3, "new")])
 
     @pytest.fixture
@@ -111,7 +113,9 @@ class TestDeliveries:
         return deliveries.merge_deliveries(delivered, store)
 
     @pytest.mark.parametrize(
-        "batches", [[EARLY, LATE], [LATE, EARLY, LATE], [EARLY + LATE]], ids=["in order", "not", "once"]
+        "batches",
+        [[EARLY, LATE], [LATE, EARLY, LATE], [EARLY + LATE]],
+        ids=["in order", "out of order and twice", "at once"],
     )
     def test_the_latest_delivery_wins_in_any_order(self, started, batches):
         for lines in batches:
@@ -156,9 +160,10 @@ class TestCommandLine:
     def test_a_study_can_be_reported_on_and_restated(self, spark, store, tmp_path, capsys):
         raw = write_year_folders(tmp_path / "raw", self.ROWS)
         late = write_year_folders(tmp_path / "late", [header(1, "c")])
-        cli.main(["study", "--input", raw, "--output", store.root])
-        cli.main(["report", "--output", store.root])
-        cli.main(["deliver", "--input", late, "--delivered-on", "2020-01-17", "--output", store.root])
+        output = ["--output", store.root]
+        cli.main(["study", "--input", raw, *output])
+        cli.main(["report", *output])
+        cli.main(["deliver", "--input", late, "--delivered-on", "2020-01-17", *output])
         assert "hospitals_per_year" in capsys.readouterr().out
         saved = [row.provider_number for row in panel_table(store).read().collect()]
         assert saved == ["a", "a", "b", None]

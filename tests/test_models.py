@@ -39,7 +39,8 @@ def test_logistic_fit_skips_incomplete_rows_and_survives_saving(spark, store, un
 
 
 def test_a_ridge_penalty_fits_even_separated_arms_and_constant_covariates(spark):
-    separated = Units(np.zeros(4), np.array([0, 0, 0, 1]), np.array([[1.0, 7], [2, 7], [3, 7], [9, 7]]))
+    x = np.array([[1.0, 7], [2, 7], [3, 7], [9, 7]])
+    separated = Units(np.zeros(4), np.array([0, 0, 0, 1]), x)
     model = fit_propensity(as_table(spark, separated), DESIGN.treatment, DESIGN.covariates, ridge=2)
     assert model.estimates == approx(brute_force.logit(separated, ridge=2)[0], abs=1e-9)
 

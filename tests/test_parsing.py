@@ -29,7 +29,8 @@ def test_anything_else_is_no_number(spark):
 
 def test_every_short_string_is_read_as_the_grammar_says(spark):
     grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
-    texts = ["".join(chars) for n in range(6) for chars in itertools.product("01.e- \txpd", repeat=n)]
+    alphabet = "01.e- \txpd"
+    texts = ["".join(chars) for n in range(6) for chars in itertools.product(alphabet, repeat=n)]
     expected = {text: float(text) if grammar.fullmatch(text) else None for text in texts}
     assert evaluate(spark, to_measure, texts) == expected
 

@@ -58,13 +58,13 @@ def test_a_header_repeated_for_a_third_of_all_rows_is_split_over_tasks(spark, as
             "if(id % 3 = 0, 7, id) AS rpt_rec_num",
             *[f"string(id) AS {name}" for name in ("prvdr_num", "npi", "rpt_stus_cd", "proc_dt")],
             *[f"'' AS {name}" for name in ("fy_bgn_dt", "fy_end_dt", "fi_creat_dt")],
-            "'S300001' AS wksht_cd",
-            "'01400' AS line_num",
-            "'00200' AS clmn_num",
+            "if(id % 2 = 0, 'S300001', 'S200001') AS wksht_cd",
+            "if(id % 2 = 0, '01400', '00200') AS line_num",
+            "if(id % 2 = 0, '00200', '00300') AS clmn_num",
             "'50' AS itm_val_num",
         )
     )
-    wide = extract_wide(Filings(rows, rows, rows), STANDARD_MAP.only(["beds"]))
+    wide = extract_wide(Filings(rows, rows, rows), STANDARD_MAP.only(["beds", "zip"]))
     assert largest_task_share(wide) < 0.1
 
 

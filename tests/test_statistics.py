@@ -74,7 +74,8 @@ def test_density_follows_its_formula(spark):
 @pytest.mark.parametrize("limit", [100, 1], ids=["broadcast", "shuffle"])
 def test_a_summary_reaches_its_rows_whatever_its_size(spark, limit):
     rows = grouped(spark, {"a": [1, 3], None: [5]})
-    attached = attach_summary(rows, rows.groupBy("name").count(), ["name"], max_broadcast_rows=limit)
+    sizes = rows.groupBy("name").count()
+    attached = attach_summary(rows, sizes, ["name"], max_broadcast_rows=limit)
     assert_same_rows(attached, [("a", 1.0, 2), ("a", 3.0, 2), (None, 5.0, 1)])
 
 

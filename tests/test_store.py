@@ -30,7 +30,9 @@ def test_saving_again_replaces_the_table_and_keeps_its_history(store, rows, file
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(store, rows):
     table = store.table("t")
-    failing = store.spark.range(9).selectExpr("'b' AS key", "if(id < 8, 1, raise_error('x')) AS value")
+    failing = store.spark.range(9).selectExpr(
+        "'b' AS key", "if(id < 8, 1, raise_error('x')) AS value"
+    )
     with pytest.raises(Exception, match="USER_RAISED"):
         table.save(failing)
     with pytest.raises(TableNotSavedError):

@@ -111,12 +111,14 @@ def test_a_single_neighbour_is_the_one_with_the_least_provider(spark):
 
 def test_bootstrap_agrees_with_the_formula_even_if_most_rows_are_copies(spark):
     draw = np.random.default_rng(2)
-    units = sample(spark, {cell: draw.choice(prices, 80).tolist() for cell, prices in CELLS.items()})
+    cells = {cell: draw.choice(prices, 80).tolist() for cell, prices in CELLS.items()}
+    units = sample(spark, cells)
 
     def bootstrap(rows):
         return strata.bootstrap_effect(rows, PENALTY_ON_PRICE, "bed_quart", 4, ["provider"]).first()
 
-    formula, resampled = strata.stratified_effects(quartile_moments(units), 4).first(), bootstrap(units)
+    formula = strata.stratified_effects(quartile_moments(units), 4).first()
+    resampled = bootstrap(units)
     assert (resampled.n, resampled.ate) == approx((640, formula.ate))
     assert resampled.se_bootstrap == approx(formula.se_weighting_robust, rel=0.2)
     assert bootstrap(units.repartition(5)) == approx(tuple(resampled), rel=1e-12)

@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_rows
-from tests.building import cell, header, write_tables
+from tests.building import cell, frame, header, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
 from wardledger import cli
-from wardledger.schemas import INPUT_TABLES
+from wardledger.schemas import FOLDER_KEY, INPUT_TABLES
 from wardledger.sources.store import Store
 from wardledger.streaming import filings, lines
 
@@ -76,3 +76,10 @@ def test_cells_may_arrive_while_there_is_no_header_at_all(store, tmp_path):
     write_tables(tmp_path, [cell(1, "beds", "10")])
     catch_up("measures", tmp_path, store)
     assert store.table(filings.REPORT_MEASURES).read().collect() == []
+
+
+def test_a_table_partitioned_by_folder_can_be_streamed(spark, store, tmp_path):
+    headers = frame(spark, "report_headers", [header(1), header(2, folder=2013)])
+    headers.write.partitionBy(*FOLDER_KEY).parquet(str(tmp_path / "report_headers.parquet"))
+    catch_up("duplicates", tmp_path, store)
+    assert store.table(filings.DUPLICATE_FILINGS).read().first().total_reports == 2

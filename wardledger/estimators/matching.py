@@ -140,7 +140,8 @@ class Matching:
     def _onto_units(self, patterns: DataFrame, columns: dict[str, str]) -> DataFrame:
         """The matched units, each with the named SQL expressions over its pattern's row."""
         key = {f"_{name}": sql for name, sql in self._pattern_key.items()}
-        values = patterns.select(*named(**{f"_{name}": name for name in self._pattern_key}, **columns))
+        same_key = {f"_{name}": name for name in self._pattern_key}
+        values = patterns.select(*named(**same_key, **columns))
         return lookup(self._units.select("*", *named(**key)), values, list(key), "inner").drop(*key)
 
     def units(self) -> DataFrame:
@@ -215,7 +216,9 @@ class Matching:
         """Per arm, the outcome's slopes on the covariates, each unit counted once per user."""
         terms = ["1D", *self._moments.centered(list(self._xs))]
         weight = "(units * times_used)"
-        sums = named(zz=sum_outer_products(terms, weight), zy=sum_terms(terms, f"{weight} * y_mean"))
+        sums = named(
+            zz=sum_outer_products(terms, weight), zy=sum_terms(terms, f"{weight} * y_mean")
+        )
         slopes = {}
         for arm in patterns.groupBy("arm").agg(*sums).collect():
             solver = inverse(from_triangle(arm.zz, len(terms)))

@@ -103,10 +103,10 @@ def _with_curve(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     # Move the bits of each cell apart, in groups of 16, 8, 4, 2 and at last singly.
     for group in (16, 8, 4, 2, 1):
         if group < bits:
-            mask = sum(1 << (bit - bit % group) * len(cells) + bit % group for bit in range(bits))
+            mask = sum(1 << ((bit - bit % group) * len(cells) + bit % group) for bit in range(bits))
             shift = group * (len(cells) - 1)
-            spread = [f"({cell} | shiftleft({cell}, {shift})) & {mask}L AS {cell}" for cell in cells]
-            points = points.selectExpr(*kept, *spread)
+            spread = {cell: f"({cell} | shiftleft({cell}, {shift})) & {mask}L" for cell in cells}
+            points = points.select(*kept, *named(**spread))
     woven = " | ".join(f"shiftleft({cell}, {index})" for index, cell in enumerate(cells))
     return points.selectExpr(*kept, f"{woven} AS curve")
 

@@ -63,9 +63,8 @@ def overlap(
         control, treated = (
             f"coalesce(sum(n{arm}) FILTER (WHERE {quoted(stratum)} = {level:d}), 0)" for arm in ARMS
         )
-        return (
-            f"struct({level:d} AS {quoted(stratum)}, {control} AS n_control, {treated} AS n_treated)"
-        )
+        sizes = f"{control} AS n_control, {treated} AS n_treated"
+        return f"struct({level:d} AS {quoted(stratum)}, {sizes})"
 
     return (
         moments.groupBy(*by)

@@ -46,7 +46,7 @@ def ate_ipw(rows: DataFrame, design: Design, score: str = "ps") -> DataFrame:
 
 
 def ate_ipw_regression(rows: DataFrame, design: Design, score: str = "ps") -> DataFrame:
-    """One row: the weighted regression of the outcome on the treatment, with its classical error."""
+    """One row: the weighted regression on the treatment alone, with its classical error."""
     units = _weighted_units(rows, design, score)
     effect = least_squares(units, design.y, {"treatment": design.arm}, "_weight")["treatment"]
     return inline_table(rows.sparkSession, [(units.count(), effect.estimate, effect.se)], _ESTIMATE)

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardledger.functions.parsing import parse_date
-from wardledger.functions.sql import quoted
 
 
 def fiscal_year(period_end: str = "fy_end") -> Column:
@@ -31,5 +30,5 @@ def in_years(column: str, years: range) -> Column:
 def ends_in_years(period_end_text: str, years: range) -> Column:
     """True where a raw period end is a date of these years. Other years' dates aren't parsed."""
     first, last = _first_and_last(years)
-    same_digits = F.expr(f"right({quoted(period_end_text)}, 4) BETWEEN '{first:04d}' AND '{last:04d}'")
-    return same_digits & parse_date(period_end_text).isNotNull()
+    in_range = F.substring(period_end_text, -4, 4).between(f"{first:04d}", f"{last:04d}")
+    return in_range & parse_date(period_end_text).isNotNull()

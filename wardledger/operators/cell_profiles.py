@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.parsing import to_measure
 from wardledger.functions.sql import named, quoted
-from wardledger.operators.extraction import attach_variables, report_header
-from wardledger.operators.input_audits import sum_row_counts, tagged_rows, with_variable_name
+from wardledger.operators.extraction import attach_variables, pivot_cells, report_header
+from wardledger.operators.input_audits import (
+    possibly_repeated,
+    sum_row_counts,
+    tagged_rows,
+    with_variable_name,
+)
 from wardledger.operators.joins import lookup
-from wardledger.schemas import CELL_ADDRESS, FOLDER_KEY, REPORT_KEY
+from wardledger.schemas import CELL_ADDRESS, CELL_KEY, FOLDER_KEY, REPORT_KEY
 from wardledger.sources.tables import Filings
 from wardledger.sources.variable_map import VariableMap
 
@@ -18,7 +23,7 @@ def variable_coverage(filings: Filings, variable_map: VariableMap) -> DataFrame:
     names = variable_map.names()
     reports = report_header(filings.headers).select(*REPORT_KEY).distinct()
     counts = (
-        attach_variables(reports, filings, variable_map)
+        attach_variables(reports, pivot_cells(filings, variable_map))
         .groupBy(*FOLDER_KEY)
         .agg(*named(_reports="count(*)", **{name: f"count({quoted(name)})" for name in names}))
         .unpivot([*FOLDER_KEY, "_reports"], list(map(quoted, names)), "variable_name", "filled")
@@ -69,7 +74,7 @@ def cell_totals(numeric_cells: DataFrame, reports: DataFrame) -> DataFrame:
     values = (
         numeric_cells.withColumnRenamed("rpt_rec_num", "report")
         .withColumn("value", to_measure("itm_val_num"))
-        .groupBy(*REPORT_KEY, *CELL_ADDRESS)
+        .groupBy(*CELL_KEY)
         .agg(*named(value="min(value)", highest="max(value)"))
         .where("value = highest")
     )
@@ -81,9 +86,22 @@ def cell_totals(numeric_cells: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def report_sizes(filings: Filings) -> DataFrame:
-    """Per report with a header, its rows in each table and its distinct worksheets and addresses."""
-    addresses = sum_row_counts(tagged_rows(filings), [*REPORT_KEY, *CELL_ADDRESS])
+    """Per report with a header, its rows in each table, and its distinct worksheets and addresses.
+
+    Addresses are counted as cells less surplus copies, which spares grouping every cell by itself.
+    """
+    rows = tagged_rows(filings)
+    worksheets = sum_row_counts(rows, [*REPORT_KEY, "wksht_cd"])
+    surplus = (
+        possibly_repeated(rows.where("header_rows = 0"))
+        .groupBy(*CELL_KEY)
+        .agg(*named(surplus="count(*) - 1"))
+        .drop(*CELL_ADDRESS)
+    )
     sizes = sum_row_counts(
-        addresses, REPORT_KEY, worksheets="count(DISTINCT wksht_cd)", addresses="count(wksht_cd)"
+        worksheets.unionByName(surplus, allowMissingColumns=True),
+        REPORT_KEY,
+        worksheets="count(wksht_cd)",
+        addresses="sum(numeric_rows + alpha_rows) - coalesce(sum(surplus), 0)",
     )
     return sizes.where("header_rows > 0")

@@ -50,10 +50,8 @@ def kernel_density(
         )
     )
     scale = double_literal(math.sqrt(2 * math.pi))
-    density = (
-        "avg(exp(-0.5D * (grid_value - _value) * (grid_value - _value) / (_bandwidth * _bandwidth)))"
-        f" / (max(_bandwidth) * {scale})"
-    )
+    gap = "((grid_value - _value) / _bandwidth)"
+    density = f"avg(exp(-0.5D * {gap} * {gap})) / (max(_bandwidth) * {scale})"
     return (
         attach_summary(values, shapes, by)
         .where("_high > _low AND _bandwidth > 0")

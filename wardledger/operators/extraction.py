@@ -6,7 +6,7 @@ map side and in streaming state, and they are equal exactly if all copies of a c
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from wardledger.forms import Form
 from wardledger.functions.parsing import empty_to_null, to_measure
 from wardledger.functions.sql import named, quoted, text_literal
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import ids_first, lookup
 from wardledger.schemas import ADDRESS, CELL_ADDRESS, REPORT_KEY
-from wardledger.session import run_together
 from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import NUMERIC, Filings
 from wardledger.sources.variable_map import VariableMap
@@ -47,25 +46,38 @@ def cell_value(source: str) -> Column:
 def mapped_cells(cells: DataFrame, variable_map: VariableMap, source: str) -> DataFrame:
     """The cells of one source that the map names, with their map entry and a typed `value`."""
     wanted = variable_map.for_source(source)
-    # The join alone would do, but only these lists reach the scan and let it skip row groups.
-    for code in CELL_ADDRESS:
+
+    def is_listed(code: str) -> str:
         listed = sorted({text_literal(getattr(entry, code)) for entry in wanted.entries})
-        cells = cells.where(f"{code} IN ({', '.join(listed) or 'NULL'})")
-    addresses = wanted.to_frame(cells.sparkSession).drop("cell_source")
+        return f"{code} IN ({', '.join(listed) or 'NULL'})"
+
+    # The join alone would do, but only the lists reach the scan and let it skip row groups.
     return (
-        cells.join(addresses, ["form_version", *CELL_ADDRESS])
+        cells.where(" AND ".join(map(is_listed, CELL_ADDRESS)))
+        .join(wanted.to_frame(cells.sparkSession), ["form_version", *CELL_ADDRESS])
         .withColumnRenamed("rpt_rec_num", "report")
         .withColumn("value", cell_value(source))
     )
 
 
-def _value_ranges(cells: DataFrame, names: Sequence[str], key: Sequence[str]) -> DataFrame:
+def _value_ranges(
+    filings: Filings, variable_map: VariableMap, key: Sequence[str], **further_keys: str
+) -> DataFrame:
     """Per key, a struct of the `low` and `high` value of each variable."""
-    ranges = {}
-    for index, name in enumerate(names):
-        own = f"FILTER (WHERE variable_index = {index})"
-        ranges[name] = f"struct(min(value) {own} AS low, max(value) {own} AS high)"
-    return cells.groupBy(*key).agg(*named(**ranges))
+    if not variable_map.entries:
+        raise ValueError("The variable map is empty")
+
+    def of_source(source: str) -> DataFrame:
+        ranges = {}
+        for index, name in enumerate(variable_map.for_source(source).names()):
+            own = f"FILTER (WHERE variable_index = {index})"
+            ranges[name] = f"struct(min(value) {own} AS low, max(value) {own} AS high)"
+        cells = mapped_cells(filings.cells(source), variable_map, source)
+        return cells.groupBy(*ids_first(cells, key), *named(**further_keys)).agg(*named(**ranges))
+
+    # Both aggregates are partitioned alike, so joining them takes no shuffle.
+    per_source = map(of_source, variable_map.sources())
+    return reduce(lambda left, right: left.join(right, [*key, *further_keys], "full"), per_source)
 
 
 def _agreed_values(ranges: DataFrame, names: Sequence[str], key: Sequence[str]) -> DataFrame:
@@ -74,35 +86,24 @@ def _agreed_values(ranges: DataFrame, names: Sequence[str], key: Sequence[str])
 
 
 def pivot_cells(
-    cells: DataFrame, variable_map: VariableMap, source: str, key: Sequence[str] = REPORT_KEY
+    filings: Filings, variable_map: VariableMap, key: Sequence[str] = REPORT_KEY
 ) -> DataFrame:
-    """One row per report with a mapped cell, and one column per variable of this source.
+    """One row per report with a mapped cell, and one column per variable.
 
     Nulls and junk are ignored, and equal copies of a cell count once. Copies that differ give
-    null, since nothing says which is right. `cells` may be a stream.
+    null, since nothing says which is right. A cell table that the map doesn't use is not read; if
+    it uses just one, that may be a stream.
     """
-    names = variable_map.for_source(source).names()
-    ranges = _value_ranges(mapped_cells(cells, variable_map, source), names, key)
-    return _agreed_values(ranges, names, key)
-
-
-def _check_names_are_free(reports: DataFrame, variable_map: VariableMap) -> None:
-    if taken := set(reports.columns) & set(variable_map.names()):
-        raise ValueError(f"Variables may not be named like report columns: {sorted(taken)}")
+    return _agreed_values(_value_ranges(filings, variable_map, key), variable_map.names(), key)
 
 
 def attach_variables(
-    reports: DataFrame,
-    filings: Filings,
-    variable_map: VariableMap,
-    key: Sequence[str] = REPORT_KEY,
+    reports: DataFrame, variables: DataFrame, key: Sequence[str] = REPORT_KEY
 ) -> DataFrame:
-    """Add a column per mapped variable. A cell table that the map doesn't use is not read."""
-    _check_names_are_free(reports, variable_map)
-    for source in variable_map.sources():
-        values = pivot_cells(filings.cells(source), variable_map, source, key)
-        reports = lookup(reports, values, key)
-    return reports
+    """Add the columns of `pivot_cells` to reports. A report without cells stays, with nulls."""
+    if taken := set(reports.columns) & set(variables.columns) - set(key):
+        raise ValueError(f"Variables may not be named like report columns: {sorted(taken)}")
+    return lookup(reports, variables, key)
 
 
 def extract_wide(
@@ -110,9 +111,10 @@ def extract_wide(
 ) -> DataFrame:
     """One row per header row, repeats included, with the map's variables.
 
-    A report without cells stays, with nulls. Cells without a header or a mapping are ignored.
+    Cells without a header or a mapping are ignored.
     """
-    return attach_variables(report_header(filings.headers, key), filings, variable_map, key)
+    reports = report_header(filings.headers, key)
+    return attach_variables(reports, pivot_cells(filings, variable_map, key), key)
 
 
 def extract_with_quarantine(
@@ -123,39 +125,23 @@ def extract_with_quarantine(
     The quarantine has the report, variable and address of each such cell, and a `reason`. For
     'junk', `filed` is the text. For 'conflict', `filed` and `also_filed` are the extreme values.
     """
-    if not variable_map.entries:
-        raise ValueError("The variable map is empty")
-    wide = report_header(filings.headers)
-    _check_names_are_free(wide, variable_map)
-    sources = variable_map.sources()
-    scans = [partial(_ranges_and_junk, filings, variable_map, source) for source in sources]
-
-    disputes = []
-    for source, ranges in zip(sources, run_together(wide.sparkSession, *scans), strict=True):
-        names = variable_map.for_source(source).names()
-        values = _agreed_values(ranges.where("junk_text IS NULL"), names, REPORT_KEY)
-        wide = lookup(wide, values, REPORT_KEY)
-        disputes.append(_disputed_cells(ranges, names))
-
-    quarantine = reduce(DataFrame.unionByName, disputes).join(
+    # Each junk text forms a group of its own, beside the one group of its report's other cells.
+    is_junk = "value IS NULL AND itm_val_num <> ''"
+    junk = {
+        "junk_variable": f"if({is_junk}, variable_name, '')",
+        "junk_text": f"if({is_junk}, itm_val_num, '')",
+    }
+    ranges = materialize(_value_ranges(filings, variable_map, REPORT_KEY, **junk))
+
+    variables = _agreed_values(ranges.where("junk_text = ''"), variable_map.names(), REPORT_KEY)
+    wide = attach_variables(report_header(filings.headers), variables)
+    quarantine = _disputed_cells(ranges, variable_map.names()).join(
         variable_map.to_frame(wide.sparkSession), ["form_version", "variable_name"]
     )
     described = ("variable_name", "cell_source", *CELL_ADDRESS, "reason", "filed", "also_filed")
     return wide, quarantine.select(*REPORT_KEY, *described)
 
 
-def _ranges_and_junk(filings: Filings, variable_map: VariableMap, source: str) -> DataFrame:
-    """Value ranges per report, plus a row of its own for each junk text that a report holds."""
-    is_junk = "value IS NULL AND itm_val_num <> ''"
-    cells = mapped_cells(filings.cells(source), variable_map, source).selectExpr(
-        "*",
-        f"if({is_junk}, variable_name, NULL) AS junk_variable",
-        f"if({is_junk}, itm_val_num, NULL) AS junk_text",
-    )
-    names = variable_map.for_source(source).names()
-    return materialize(_value_ranges(cells, names, [*REPORT_KEY, "junk_variable", "junk_text"]))
-
-
 def _disputed_cells(ranges: DataFrame, names: Sequence[str]) -> DataFrame:
     def dispute(variable: str, reason: str, filed: str, also_filed: str = "NULL") -> str:
         return (
@@ -163,7 +149,7 @@ def _disputed_cells(ranges: DataFrame, names: Sequence[str]) -> DataFrame:
             f" 'filed', string({filed}), 'also_filed', string({also_filed}))"
         )
 
-    cases = {"junk_text IS NOT NULL": dispute("junk_variable", "junk", "junk_text")}
+    cases = {"junk_text <> ''": dispute("junk_variable", "junk", "junk_text")}
     for name in names:
         low, high = f"{quoted(name)}.low", f"{quoted(name)}.high"
         cases[f"{low} <> {high}"] = dispute(text_literal(name), "conflict", low, high)

@@ -23,7 +23,9 @@ def center_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def treatment_interactions(rows: DataFrame, treatment: str, columns: Mapping[str, str]) -> DataFrame:
+def treatment_interactions(
+    rows: DataFrame, treatment: str, columns: Mapping[str, str]
+) -> DataFrame:
     """Add each named column: its source column for treated rows, and 0 for the others.
 
     With centred sources, the treatment's own coefficient in a regression is the average effect.

@@ -24,10 +24,10 @@ def union_forms(form_tables: Mapping[Form, DataFrame]) -> DataFrame:
     In the years when both forms were in use, the rows of both stay.
     """
     tagged = [
-        table.withColumnRenamed("year", "folder_year").withColumn("form_version", F.lit(form.version))
-        for form, table in form_tables.items()
+        table.withColumn("form_version", F.lit(form.version)) for form, table in form_tables.items()
     ]
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
+    appended = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
+    return appended.withColumnRenamed("year", "folder_year")
 
 
 def type_dates(reports: DataFrame) -> DataFrame:

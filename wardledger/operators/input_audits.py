@@ -12,7 +12,7 @@ from wardledger.functions.parsing import parse_date, to_measure
 from wardledger.functions.sql import named
 from wardledger.operators.extraction import HEADER_FIELDS, cell_value
 from wardledger.operators.joins import broadcast_if_small
-from wardledger.schemas import CELL_ADDRESS, DATES, FOLDER_KEY, REPORT_KEY
+from wardledger.schemas import CELL_ADDRESS, CELL_KEY, DATES, FOLDER_KEY, REPORT_KEY
 from wardledger.session import run_together
 from wardledger.sources.inline import inline_table
 from wardledger.sources.tables import ALPHA, NUMERIC, Filings
@@ -63,22 +63,29 @@ def orphan_cells(filings: Filings) -> DataFrame:
     return counts.where("header_rows = 0").drop("header_rows")
 
 
+def possibly_repeated(cells: DataFrame) -> DataFrame:
+    """All rows of every cell that is filed more than once, and any that share a hash with another.
+
+    Repeats are rare. Finding them by hash shuffles eight bytes per cell, and leaves few rows for
+    the caller to group by their real key.
+    """
+    hashed = cells.withColumn("cell_hash", F.xxhash64(*CELL_KEY))
+    suspects = hashed.groupBy("cell_hash").count().where("count > 1").drop("count")
+    return hashed.join(broadcast_if_small(suspects), "cell_hash", "semi").drop("cell_hash")
+
+
 def repeated_cells(filings: Filings) -> DataFrame:
     """The addresses filed more than once in a report, and whether their values `conflict`.
 
-    Numbers are compared as numbers and text exactly; nulls and junk are no values. Repeats are
-    rare, so a first pass looks only for repeated hashes, and just those cells are compared in full.
+    Numbers are compared as numbers and text exactly; nulls and junk are no values.
     """
-    cell = (*REPORT_KEY, *CELL_ADDRESS)
 
     def repeats(source: str) -> DataFrame:
         cells = filings.cells(source).withColumnRenamed("rpt_rec_num", "report")
-        hashed = cells.withColumn("cell_hash", F.xxhash64(*cell))
-        suspects = hashed.groupBy("cell_hash").count().where("count > 1").drop("count")
         return (
-            hashed.join(broadcast_if_small(suspects), "cell_hash", "semi")
+            possibly_repeated(cells)
             .withColumn("value", cell_value(source))
-            .groupBy(*cell)
+            .groupBy(*CELL_KEY)
             .agg(*named(copies="count(*)", distinct_values="count(DISTINCT value)"))
             .where("copies > 1")
             .selectExpr(f"'{source}' AS cell_source", "*", "distinct_values > 1 AS conflict")

@@ -17,6 +17,15 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def ids_first(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys with any 64-bit id in front.
+
+    Spark's sorts are quick only while the first key tells rows apart, and a form or year doesn't.
+    """
+    types = dict(rows.dtypes)
+    return sorted(keys, key=lambda key: types[key] != "bigint")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one or a few rows per key. Null keys match each other.
 
@@ -24,7 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     straight from a shuffle, which a plain join to an aggregate of the same key prevents. The
     null-safe condition hashes differently from the aggregate, so here the split does happen.
     """
-    aliases = {key: f"_lookup_key{position}" for position, key in enumerate(keys)}
+    aliases = {key: f"_lookup_key{index}" for index, key in enumerate(ids_first(table, keys))}
     same_key = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how)
     return joined.drop(*aliases.values())

@@ -45,7 +45,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Dat
 def with_row_number(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Number the rows of each group 1, 2, ... with nulls last; tied rows get consecutive numbers."""
+    """Number each group's rows 1, 2, ... with nulls last; tied rows get consecutive numbers."""
     positioned, _ = with_position(rows, [*by, *order], name)
     starts = positioned.groupBy(*by).agg(F.min(name).alias("_start"))
     numbered = lookup(positioned, starts, by).withColumn(name, F.col(name) - F.col("_start") + 1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardledger.forms import study_folders
 from wardledger.functions.periods import period_days
 from wardledger.functions.sql import named
-from wardledger.operators.extraction import attach_variables
+from wardledger.operators.extraction import attach_variables, pivot_cells
 from wardledger.operators.harmonization import dated_headers, normalize_signs
 from wardledger.operators.joins import lookup
 from wardledger.operators.ordering import sort_rows, with_row_number
@@ -138,8 +138,8 @@ def classify_filings(
     folders = study_folders()
     if years is not None:
         folders = headers.select(*FOLDER_KEY).distinct().take(len(folders))
-    classified = classify_reports(headers, rules)
-    return normalize_signs(attach_variables(classified, filings.within(folders), variable_map))
+    variables = pivot_cells(filings.within(folders), variable_map)
+    return normalize_signs(attach_variables(classify_reports(headers, rules), variables))
 
 
 def _value_columns(reports: DataFrame) -> list[str]:

@@ -128,7 +128,10 @@ def fiscal_period_breaks(reports: DataFrame) -> DataFrame:
     periods = ends.selectExpr(
         "provider_number", "fy_end", "earlier_end", "posexplode(starts) AS (place, fy_start)"
     ).selectExpr(
-        "provider_number", "fy_start", "fy_end", "if(place = 0, earlier_end, fy_end) AS previous_end"
+        "provider_number",
+        "fy_start",
+        "fy_end",
+        "if(place = 0, earlier_end, fy_end) AS previous_end",
     )
     return periods.selectExpr(
         "*",

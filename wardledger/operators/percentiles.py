@@ -40,7 +40,9 @@ def group_percentiles(
     return _by_distributed_sort(values, fractions, by)
 
 
-def _by_aggregate(values: DataFrame, fractions: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+def _by_aggregate(
+    values: DataFrame, fractions: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
     cuts = f"percentile(_value, array({', '.join(map(double_literal, fractions.values()))}))"
     columns = {name: f"{cuts}[{index}]" for index, name in enumerate(fractions)}
     return values.groupBy(*by).agg(*named(n="count(*)", **columns))

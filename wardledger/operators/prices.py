@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.sql import double_literal, named
@@ -100,7 +100,8 @@ def filter_attrition(panel: DataFrame, limits: PriceLimits = STUDY_LIMITS) -> Da
              {" ".join(failures)}
              ELSE 'kept' END
     """
-    counts = estimate_price(panel).groupBy("year", *named(outcome=outcome)).agg(*named(n="count(*)"))
+    outcomes = estimate_price(panel).withColumn("outcome", F.expr(outcome))
+    counts = outcomes.groupBy("year", "outcome").agg(*named(n="count(*)"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("year")))
 
 

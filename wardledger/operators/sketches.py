@@ -44,7 +44,7 @@ def approx_distinct_providers(reports: DataFrame) -> DataFrame:
 def approx_percentiles(
     rows: DataFrame, column: str, by: Sequence[str], accuracy: int = 10_000
 ) -> DataFrame:
-    """Per group, the exact count `n` and `p01`, `p50` and `p99`, off by n / accuracy ranks at most."""
+    """Per group, the count `n`, and `p01`, `p50` and `p99` to within n / accuracy ranks."""
     estimates = named(n="count(*)", **_percentile_estimates(column, accuracy))
     return rows.dropna(subset=column).groupBy(*by).agg(*estimates)
 

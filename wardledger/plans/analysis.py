@@ -112,7 +112,9 @@ def effect_table(sample: DataFrame, variant: Variant = STRICT_STUDY) -> DataFram
     return strata.effect_table(effects, variant.standard_errors)
 
 
-def save_effect_table(sample: DataFrame, store: Store, variant: Variant = STRICT_STUDY) -> DataFrame:
+def save_effect_table(
+    sample: DataFrame, store: Store, variant: Variant = STRICT_STUDY
+) -> DataFrame:
     """Save the effect table among the report's results, and return it as saved."""
     return variant.result_table(store, variant.effect_table).save(effect_table(sample, variant))
 
@@ -140,7 +142,7 @@ def run_analysis(
     A rerun replaces all results.
     """
     reports = harmonize(read_wide_tables(store, variant.file_format))
-    recent_reports = reports.where(in_years("fyear", years))
+    in_study = reports.where(in_years("fyear", years))
     panel = panel_table(store, variant.rules).read().where(in_years("year", years))
     if variant.file_format == CSV:
         panel = materialize(panel.select("provider_number", "year", *prices.PRICE_INPUTS))
@@ -155,8 +157,8 @@ def run_analysis(
     def describe() -> None:
         save_results(
             version_overlap=lambda: counts.version_overlap(reports),
-            duplicate_reports_per_year=lambda: counts.duplicate_reports_per_year(recent_reports),
-            duplicate_hospitals_per_year=lambda: counts.duplicate_hospitals_per_year(recent_reports),
+            duplicate_reports_per_year=lambda: counts.duplicate_reports_per_year(in_study),
+            duplicate_hospitals_per_year=lambda: counts.duplicate_hospitals_per_year(in_study),
             distinct_providers=lambda: counts.distinct_providers(panel),
             hospitals_per_year=lambda: counts.hospitals_per_year(panel),
             charge_distribution=lambda: summarize(trim_charges(panel), "log_charge"),

@@ -1,4 +1,4 @@
-"""The whole study in one call, from raw filings to the saved effect table; it resumes after a stop."""
+"""The whole study, from raw filings to the saved effect table. It resumes after a stop."""
 
 import hashlib
 import logging
@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardledger.forms import FORMS
-from wardledger.functions.sql import named, text_literal
+from wardledger.functions.sql import named
 from wardledger.operators.panel import STRICT, PanelRules
 from wardledger.operators.prices import SAMPLE_YEAR, analysis_sample
 from wardledger.plans.analysis import STRICT_STUDY, save_effect_table
@@ -56,7 +57,7 @@ class Stage:
     def summary(self) -> DataFrame:
         """One row with the saved output's size and control total."""
         totals = named(row_count="count(*)", control_total=f"sum({self.control_column})")
-        return self.output.read().agg(*totals).selectExpr(f"{text_literal(self.name)} AS stage", "*")
+        return self.output.read().agg(F.lit(self.name).alias("stage"), *totals)
 
 
 def run_study(

@@ -57,7 +57,7 @@ def attach_variable(spark: SparkSession, folder: str, name: str = "tot_charges")
 
 
 def harmonize_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The reports of both forms in one table, with real dates, positive deductions and fiscal year."""
+    """Both forms' reports in one table, with real dates, positive deductions and fiscal year."""
     return study_reports(spark, folder)
 
 

@@ -79,4 +79,5 @@ def study_sample(
 
 def study_sample_with_state(spark: SparkSession, folder: str) -> DataFrame:
     """The cross-section with each hospital's state, spelled uniformly."""
-    return study_sample(spark, folder, keep=("state",)).withColumn("state", normalize_state("state"))
+    sample = study_sample(spark, folder, keep=("state",))
+    return sample.withColumn("state", normalize_state("state"))

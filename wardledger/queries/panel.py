@@ -101,7 +101,7 @@ def panel_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def panel_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """The hospital-years where the strict and the lenient panel differ in rows or missing values."""
+    """The hospital-years where the strict and the lenient panel differ in rows or in nulls."""
     reports = materialize(study_reports(spark, folder))
     builds = [partial(panel.build_panel, reports, rules) for rules in (STRICT, LENIENT)]
     return panel_audits.rule_differences(*run_together(spark, *builds))

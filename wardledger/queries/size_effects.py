@@ -45,7 +45,9 @@ def nearest_neighbors(spark: SparkSession, folder: str, design: Design = BY_SIZE
     return Matching(units, design).units().select(*units.columns, *summary)
 
 
-def approx_nearest_neighbors(spark: SparkSession, folder: str, design: Design = BY_SIZE) -> DataFrame:
+def approx_nearest_neighbors(
+    spark: SparkSession, folder: str, design: Design = BY_SIZE
+) -> DataFrame:
     """Every hospital with one match that is at most 9% plus 0.009 farther than its closest."""
     return Matching(_units(spark, folder, design), design).approximate_matches(NEARLY_CLOSEST)
 
@@ -67,7 +69,9 @@ def ate_match_mahalanobis(spark: SparkSession, folder: str, design: Design = BY_
     return _matching_estimate(study_sample(spark, folder), design, Metric.MAHALANOBIS)
 
 
-def ate_match_bias_adjusted(spark: SparkSession, folder: str, design: Design = BY_SIZE) -> DataFrame:
+def ate_match_bias_adjusted(
+    spark: SparkSession, folder: str, design: Design = BY_SIZE
+) -> DataFrame:
     """Both matching estimates, corrected by regression for the gap left in each match."""
     sample = study_sample(spark, folder)
 
@@ -93,7 +97,8 @@ def covariate_balance(spark: SparkSession, folder: str, design: Design = BY_SIZE
     """How alike the arms are in size: unadjusted, weighted by quartile propensity, and matched."""
     sample = study_sample(spark, folder)
     scored = strata.with_stratum_propensity(sample, design.treatment, "bed_quart")
-    units = Matching(scored, design).units().withColumn("ipw", weighting.ipw_weight(design.treatment))
+    weighted = scored.withColumn("ipw", weighting.ipw_weight(design.treatment))
+    units = Matching(weighted, design).units()
     weights = {"none": "1", "weighted": "ipw", "matched": "1 + use_count"}
     return weighting.covariate_balance(units, design.treatment, design.covariates, weights)
 

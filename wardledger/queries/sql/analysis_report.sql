@@ -18,7 +18,8 @@ WITH results (result, row_key, measures, figures) AS (
            [hosp_count]::DOUBLE[]
     FROM hospitals_per_year
     UNION ALL
-    SELECT 'charge_distribution', year::VARCHAR, ['n', 'min_log_charge', 'median_log_charge', 'max_log_charge'],
+    SELECT 'charge_distribution', year::VARCHAR,
+           ['n', 'min_log_charge', 'median_log_charge', 'max_log_charge'],
            [n, min_log_charge, median_log_charge, max_log_charge]::DOUBLE[]
     FROM charge_distribution
     UNION ALL

@@ -5,6 +5,7 @@ WITH means AS (
            sum(ipw * price) FILTER (penalty = 1) / sum(ipw) FILTER (penalty = 1) AS treated
     FROM propensity_scores
 )
-SELECT if(overlapping, control, NULL) AS mean_control, if(overlapping, treated, NULL) AS mean_treated,
+SELECT if(overlapping, control, NULL) AS mean_control,
+       if(overlapping, treated, NULL) AS mean_treated,
        mean_treated - mean_control AS ate
 FROM means

@@ -1,2 +1,2 @@
--- uses: estimate = ate_match_inverse_variance with mahalanobis_distances for inverse_variance_distances
-SELECT * FROM estimate
+-- uses: fit = ate_match_inverse_variance with mahalanobis_distances for inverse_variance_distances
+SELECT * FROM fit

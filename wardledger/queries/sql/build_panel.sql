@@ -30,7 +30,8 @@ SELECT provider_number, fyear,
        if(bool_or(mcare_discharges IS NULL), NULL, sum(mcare_discharges * part) / whole),
        if(bool_or(mcaid_discharges IS NULL), NULL, sum(mcaid_discharges * part) / whole),
        if(bool_or(tot_mcare_payment IS NULL), NULL, sum(tot_mcare_payment * part) / whole),
-       if(bool_or(secondary_mcare_payment IS NULL), NULL, sum(secondary_mcare_payment * part) / whole),
+       if(bool_or(secondary_mcare_payment IS NULL), NULL,
+          sum(secondary_mcare_payment * part) / whole),
        sum(coalesce(hvbp_payment, 0) * part) / whole,
        sum(coalesce(hrrp_payment, 0) * part) / whole,
        first(street ORDER BY filed),

@@ -9,7 +9,8 @@ WITH weighted AS (
            unnest([1, ipw, 1 + use_count]) AS weight
     FROM weighted
 ), covariates AS (
-    SELECT *, unnest(['beds', 'mcare_discharges']) AS covariate, unnest([beds, mcare_discharges]) AS x
+    SELECT *, unnest(['beds', 'mcare_discharges']) AS covariate,
+           unnest([beds, mcare_discharges]) AS x
     FROM adjustments
 )
 SELECT covariate, adjustment,

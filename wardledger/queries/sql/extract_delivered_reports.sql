@@ -24,7 +24,8 @@ WITH cells AS (
            max(amount) FILTER (variable_name = 'mcare_discharges') AS mcare_discharges,
            max(amount) FILTER (variable_name = 'mcaid_discharges') AS mcaid_discharges,
            max(amount) FILTER (variable_name = 'tot_mcare_payment') AS tot_mcare_payment,
-           max(amount) FILTER (variable_name = 'secondary_mcare_payment') AS secondary_mcare_payment,
+           max(amount) FILTER (variable_name = 'secondary_mcare_payment')
+               AS secondary_mcare_payment,
            max(amount) FILTER (variable_name = 'hvbp_payment') AS hvbp_payment,
            max(amount) FILTER (variable_name = 'hrrp_payment') AS hrrp_payment,
            max(content) FILTER (variable_name = 'street') AS street,

@@ -4,7 +4,8 @@ WITH periods AS (
     FROM harmonize_reports
     WHERE provider_number IS NOT NULL AND fy_start <= fy_end
 ), chained AS (
-    SELECT *, lag(fy_end) OVER (PARTITION BY provider_number ORDER BY fy_end, fy_start) AS previous_end
+    SELECT *,
+           lag(fy_end) OVER (PARTITION BY provider_number ORDER BY fy_end, fy_start) AS previous_end
     FROM periods
 )
 SELECT *, (fy_start - previous_end - 1)::INT AS gap_days,

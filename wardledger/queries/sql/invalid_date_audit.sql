@@ -4,7 +4,8 @@ WITH fields AS (
     FROM (SELECT *, row_number() OVER () AS header FROM report_headers)
 ), dated AS (
     SELECT *,
-           CASE WHEN raw_text SIMILAR TO '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}' AND raw_text NOT LIKE '%/0000'
+           CASE WHEN raw_text SIMILAR TO '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'
+                 AND raw_text NOT LIKE '%/0000'
                 THEN try_strptime(raw_text, '%m/%d/%Y') END AS parsed
     FROM fields
 ), judged AS (

@@ -11,7 +11,8 @@ WITH folders AS (
 ), split AS (
     SELECT *,
            [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
-            FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
+            FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
+               AS fields
     FROM delivery_lines LEFT JOIN files USING (file_path)
 )
 SELECT *,

@@ -8,9 +8,11 @@ WITH sorted AS (
 ), cuts AS (
     -- `low` and `high` are positions in hundredths, so that a cut on a value is exactly that value.
     SELECT year,
-           v[low // 100 + 1] + (v[(low + 99) // 100 + 1] - v[low // 100 + 1]) * (low % 100) / 100
+           v[low // 100 + 1]
+               + (v[(low + 99) // 100 + 1] - v[low // 100 + 1]) * (low % 100) / 100
                AS tot_charges_low,
-           v[high // 100 + 1] + (v[(high + 99) // 100 + 1] - v[high // 100 + 1]) * (high % 100) / 100
+           v[high // 100 + 1]
+               + (v[(high + 99) // 100 + 1] - v[high // 100 + 1]) * (high % 100) / 100
                AS tot_charges_high
     FROM sorted
 )

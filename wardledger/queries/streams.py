@@ -1,4 +1,4 @@
-"""Queries that run a stream over all that has arrived in an input table, and return what it saved."""
+"""Queries that stream all that has arrived in an input table, and return what was saved."""
 
 from dataclasses import replace
 

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql.types import (
     DataType,
     DateType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -17,6 +16,7 @@ from pyspark.sql.types import (
 FOLDER_KEY = ("form_version", "folder_year")
 REPORT_KEY = (*FOLDER_KEY, "report")
 CELL_ADDRESS = ("wksht_cd", "line_num", "clmn_num")
+CELL_KEY = (*REPORT_KEY, *CELL_ADDRESS)
 
 # The fiscal year is `fyear` on a report and `year` in the panel.
 HOSPITAL_YEAR = ("provider_number", "fyear")

@@ -24,11 +24,14 @@ class Directory:
         """Whether a file or folder lies at this relative path."""
         return self._fs.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries."""
-        if not self.contains("."):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(".")))
+    def contains_file(self, name: str) -> bool:
+        """Whether a plain file lies at this relative path."""
+        return self.contains(name) and self._fs.getFileStatus(self._child(name)).isFile()
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a pattern such as '*.json', or None."""
+        entries = self._fs.globStatus(self._child(pattern))
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -15,7 +15,7 @@ _FORM_FOLDERS = tuple(form.version for form in FORMS)
 
 
 def open_input(spark: SparkSession, path: str) -> tuple[Filings, VariableMap]:
-    """The filings under `path`, as Parquet tables or as year folders of CSV files, and their map."""
+    """The filings under `path`, whether Parquet tables or CSV year folders, and their map."""
     directory = Directory(spark, path)
     if any(map(directory.contains, _TABLE_FILES)):
         filings = read_filings(spark, path)

@@ -59,10 +59,10 @@ def _readings(column: str) -> dict[str, Column]:
         return F.expr(f"if({text} RLIKE r'{pattern}', try_cast({text} AS {data_type}), NULL)")
 
     return {
-        "boolean": cast_if(_TRUTH_VALUE, "BOOLEAN"),
         "bigint": cast_if(_WHOLE_NUMBER, "BIGINT"),
         "double": cast_if(_ANY_NUMBER, "DOUBLE"),
         "date": F.coalesce(cast_if(_ISO_DATE, "DATE"), parse_date(column)),
+        "boolean": cast_if(_TRUTH_VALUE, "BOOLEAN"),
     }
 
 
@@ -72,20 +72,17 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     Unlike Spark's `inferSchema`, this keeps zero-padded codes as text and knows month/day/year
     dates. A column without any value stays text.
     """
-    counts = [
-        F.struct(
-            F.count(quoted(column)).alias("filled"),
-            *[F.count(value).alias(data_type) for data_type, value in _readings(column).items()],
-        )
-        for column in text.columns
-    ]
-    types = {}
-    for column, fitting in zip(text.columns, text.agg(*counts).first(), strict=True):
-        fitting = fitting.asDict()
-        filled = fitting.pop("filled")
-        candidates = (data_type for data_type, count in fitting.items() if 0 < count == filled)
-        types[column] = next(candidates, "string")
-    return types
+    flags = {"bigint": 1, "double": 3, "date": 4, "boolean": 8, "string": 16}
+
+    def kinds_of_values(column: str) -> Column:
+        fits = [F.when(value.isNotNull(), flags[kind]) for kind, value in _readings(column).items()]
+        narrowest = F.coalesce(*fits, F.lit(flags["string"]))
+        return F.bit_or(F.when(F.isnotnull(quoted(column)), narrowest))
+
+    # A double's flag includes a whole number's. Any other mix of flags names no type.
+    found = text.agg(*map(kinds_of_values, text.columns)).first()
+    types = {flag: kind for kind, flag in flags.items()}
+    return {name: types.get(flag, "string") for name, flag in zip(text.columns, found, strict=True)}
 
 
 def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -184,8 +184,8 @@ class SavedTable:
         return posixpath.join(self.path, folder)
 
     def _latest(self) -> Commit | None:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return self._load(names[-1]) if names else None
+        name = self._commits.last_name("*.json")
+        return self._load(name) if name else None
 
     def _load(self, name: str) -> Commit:
         return Commit(**json.loads(self._commits.read_text(name)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardledger.forms import Folder
 from wardledger.functions.sql import text_literal
 from wardledger.schemas import INPUT_TABLES
+from wardledger.sources.filesystem import Directory
 
 NUMERIC = "numeric"
 ALPHA = "alpha"
@@ -62,10 +63,12 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = 64 * 2**30
 ) -> DataFrame:
     """One input table as a stream of the files that appear in it."""
-    # A file stream takes a plain path for a directory; a pattern matches a single file too.
-    pattern = posixpath.join(folder, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    table = f"{name}.parquet"
+    if Directory(spark, folder).contains_file(table):
+        # A file stream takes a plain path only for a directory, so match a lone file by pattern.
+        table = f"{{{table}}}"
+    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
+    return reader.schema(INPUT_TABLES[name]).parquet(posixpath.join(folder, table))
 
 
 def read_filings(spark: SparkSession, folder: str) -> Filings:

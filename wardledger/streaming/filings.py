@@ -5,8 +5,6 @@ watermark: their state is one small row per report or hospital-year, kept for go
 one the RocksDB state store (`spark.sql.streaming.stateStore.providerClass`).
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,13 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wardledger.forms import study_folders
 from wardledger.functions.periods import period_days
 from wardledger.functions.sql import named
-from wardledger.operators.extraction import pivot_cells, report_header
+from wardledger.operators.extraction import attach_variables, pivot_cells, report_header
 from wardledger.operators.harmonization import dated_headers, harmonize
 from wardledger.operators.joins import broadcast_if_small, lookup
 from wardledger.operators.panel import STRICT, PanelRules
 from wardledger.operators.restatement import resolve_touched
 from wardledger.schemas import HOSPITAL_YEAR, PANEL_KEY, REPORT_KEY
-from wardledger.session import run_together
 from wardledger.sources.scratch import materialize
 from wardledger.sources.store import Store
 from wardledger.sources.tables import NUMERIC, Filings
@@ -64,7 +61,7 @@ def assemble_measures(
     """
     filings = filings.within(study_folders())
     known = materialize(report_header(filings.headers).select(*REPORT_KEY).distinct())
-    measures = pivot_cells(filings.numeric_cells, variable_map, NUMERIC)
+    measures = pivot_cells(filings, variable_map.for_source(NUMERIC))
     return start_upserts(
         measures,
         REPORT_KEY,
@@ -89,19 +86,14 @@ def maintain_panel(
     instead of per-key state lets a chain's year spread over many tasks.
     """
     filings = filings.within(study_folders())
-    pivots = [
-        partial(materialize, pivot_cells(filings.cells(source), variable_map, source))
-        for source in variable_map.sources()
-    ]
-    variables = run_together(store.spark, *pivots)
+    variables = materialize(pivot_cells(filings, variable_map))
     reports, panel = store.table(LIVE_REPORTS), store.table(LIVE_PANEL)
 
-    def take_batch(wide: DataFrame, batch_id: int) -> None:
+    def take_batch(headers: DataFrame, batch_id: int) -> None:
         # A batch is replayed if the stream stopped before its end, and must not be added twice.
         if reports.note("batch_id") != batch_id:
-            for values in variables:
-                wide = lookup(wide, values, REPORT_KEY)
-            arrived = harmonize(wide).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            arrived = harmonize(attach_variables(headers, variables))
+            arrived = arrived.withColumn("batch_id", F.lit(batch_id).cast("long"))
             reports.append(arrived, notes={"batch_id": batch_id})
         seen = reports.read()
         in_batch = seen.where(F.col("batch_id") == batch_id)
