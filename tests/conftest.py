@@ -1,10 +1,12 @@
 """One small local session for all tests, and the folders of shared test tables."""
 
+import functools
 import os
 from pathlib import Path
 
 import pytest
 
+from wardledger.queries import loading
 from wardledger.session import create_session
 from wardledger.sources.store import Store
 
@@ -38,6 +40,14 @@ def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def shared_panels():
+    """Let queries that start from the same panel compute it once between them."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loading, "study_panel", functools.cache(loading.study_panel))
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

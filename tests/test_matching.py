@@ -5,7 +5,7 @@ from pytest import approx
 from tests import brute_force
 from tests.brute_force import Units
 from tests.comparing import assert_same_rows
-from wardledger.estimators.design import Design
+from wardledger.estimators.design import CovariateMoments, Design
 from wardledger.estimators.matching import Matching, Metric
 from wardledger.estimators.neighbor_join import Slack, neighbor_candidates
 from wardledger.sources.inline import inline_table
@@ -116,6 +116,14 @@ def test_nothing_is_matched_without_a_second_arm_or_an_invertible_metric(spark):
     assert collinear.estimate().first() == (0, 30, None, None)
 
 
+def test_a_constant_covariate_is_singular_despite_rounding_in_its_mean(spark):
+    table, design = as_table(spark, layout("constant covariate"))
+    for partitions in (3, 7, 11):
+        moments = CovariateMoments.of(table.repartition(partitions), design)
+        assert Metric.MAHALANOBIS.scaling(moments) is None
+        assert Metric.MAHALANOBIS_WITHIN_ARMS.scaling(moments) is None
+
+
 def test_bias_adjustment_needs_enough_distinct_matches(spark):
     matching = Matching(*as_table(spark, layout("rare arm", 30)))
     assert matching.conservative_estimate().first() == (None, None)

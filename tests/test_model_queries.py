@@ -13,6 +13,8 @@ from tests.comparing import assert_same_rows, connect
 from wardledger.queries import audits, descriptive, extraction, quartile_effects, size_effects
 from wardledger.queries.statements import statement
 
+pytestmark = pytest.mark.usefixtures("shared_panels")
+
 
 @pytest.fixture(scope="module")
 def select(small_tables):

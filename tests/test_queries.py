@@ -20,6 +20,8 @@ from wardledger.queries import (
 )
 from wardledger.queries.statements import has_statement
 
+pytestmark = pytest.mark.usefixtures("shared_panels")
+
 
 def stated_queries(*modules) -> list:
     return [

@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from wardledger.operators.distributions import kernel_density, sample_per_group
-from wardledger.operators.joins import attach_summary
+from wardledger.operators.joins import attach_summary, broadcast_if_small
 from wardledger.operators.ordering import sort_rows, with_position, with_row_number
 from wardledger.operators.percentiles import group_percentiles, trim_outliers
 from wardledger.sources.inline import inline_table
@@ -79,6 +79,15 @@ def test_a_summary_reaches_its_rows_whatever_its_size(spark, limit):
     assert_same_rows(attached, [("a", 1.0, 2), ("a", 3.0, 2), (None, 5.0, 1)])
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_up_to_the_limit(spark, settings, capsys, limit, is_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = spark.range(10).join(broadcast_if_small(spark.range(3), limit), "id", "semi")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert joined.count() == 3
+
+
 def test_row_numbers_run_through_a_group_that_spans_many_tasks(spark):
     groups = {"hot": [1.0] * 700 + list(map(float, range(300))) + [None], None: [2.0, 1.0]}
     expected = [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.sql import quoted
 from wardledger.sources.scratch import materialize
 
-# Limits for rows of a few numbers each, and for bare keys; either stays near 100 MB at most.
+# Limits for rows of a few numbers each, and for bare keys; neither goes much over 100 MB.
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -48,6 +48,11 @@ def broadcast_if_small(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> D
     return F.broadcast(keys) if keys.count() <= max_keys else keys
 
 
+def rows_matching(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in `wanted`. Few keys need no shuffle."""
+    return lookup(table, broadcast_if_small(wanted.select(*keys).distinct()), keys, "semi")
+
+
 def attach_summary(
     rows: DataFrame,
     summary: DataFrame,

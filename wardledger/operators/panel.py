@@ -9,7 +9,7 @@ The first of four rules that applies decides, and becomes the panel row's `sourc
 4. 'weighted_average': otherwise the hospital changed its fiscal year, and its reports are
    averaged by the days that each covers.
 
-The rules need only the headers. Every step works with whichever variables the reports carry.
+The rules need only the headers. The panel gets whichever of the study's variables are present.
 """
 
 from dataclasses import dataclass

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.sql import named
 from wardledger.operators.extraction import extract_wide
 from wardledger.operators.harmonization import harmonize
-from wardledger.operators.joins import broadcast_if_small, lookup
+from wardledger.operators.joins import broadcast_if_small, lookup, rows_matching
 from wardledger.operators.panel import STRICT, PanelRules, build_panel
 from wardledger.schemas import HOSPITAL_YEAR, REPORT_KEY
 from wardledger.session import run_together
@@ -46,7 +46,7 @@ def newer_reports(saved: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     latest = delivered.groupBy(*REPORT_KEY).agg(F.max("delivered_on").alias("latest"))
     held = (
-        lookup(saved, broadcast_if_small(latest.drop("latest")), REPORT_KEY, "semi")
+        rows_matching(saved, delivered, REPORT_KEY)
         .groupBy(*REPORT_KEY)
         .agg(*named(held="max(delivered_on)", first_filed=f"bool_or(action <> '{INSERTED}')"))
     )
@@ -68,13 +68,9 @@ def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return lookup(later.where("delivered_on IS NOT NULL"), known, _DELIVERED_REPORT, "anti")
 
 
-def _report_keys(changes: DataFrame) -> DataFrame:
-    return broadcast_if_small(changes.select(*REPORT_KEY).distinct())
-
-
 def touched_years(saved: DataFrame, changes: DataFrame) -> DataFrame:
     """The hospital-years that changed reports leave or enter; a restatement may move a report."""
-    left = lookup(saved, _report_keys(changes), REPORT_KEY, "semi").select(*HOSPITAL_YEAR)
+    left = rows_matching(saved, changes, REPORT_KEY).select(*HOSPITAL_YEAR)
     return broadcast_if_small(left.unionByName(changes.select(*HOSPITAL_YEAR)).distinct())
 
 
@@ -94,8 +90,11 @@ def touched_panels(
         spark, partial(materialize, as_first_filed(reports)), partial(materialize, delivered)
     )
     changes = materialize(newer_reports(saved, delivered))
-    restated = lookup(saved, _report_keys(changes), REPORT_KEY, "anti").unionByName(changes)
-    touched = touched_years(saved, changes)
-    builds = [partial(resolve_touched, table, touched, rules) for table in (saved, restated)]
-    before, after = run_together(spark, *builds)
+    affected = materialize(lookup(saved, touched_years(saved, changes), HOSPITAL_YEAR, "semi"))
+    unchanged = lookup(affected, changes.select(*REPORT_KEY).distinct(), REPORT_KEY, "anti")
+    before, after = run_together(
+        spark,
+        partial(build_panel, affected, rules),
+        partial(build_panel, unchanged.unionByName(changes), rules),
+    )
     return before, after

@@ -1,7 +1,7 @@
 """The analysis job: the saved wide tables and panel in, every table of the study's report out."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -18,6 +18,7 @@ from wardledger.operators.harmonization import harmonize
 from wardledger.operators.panel import LENIENT, STRICT, PanelRules
 from wardledger.operators.prices import QUARTILES, SAMPLE_YEAR, STUDY_YEARS
 from wardledger.plans.panel import panel_table, read_wide_tables
+from wardledger.schemas import PANEL_KEY
 from wardledger.session import run_together
 from wardledger.sources.scratch import materialize
 from wardledger.sources.store import CSV, PARQUET, SavedTable, Store
@@ -42,6 +43,15 @@ RESULT_KEYS = {
     "ate_table": "estimator",
     "ate_table_robust": "estimator",
 }
+_COMMON_RESULTS = (
+    "version_overlap",
+    "distinct_providers",
+    "hospitals_per_year",
+    "charge_distribution",
+    "price_distribution",
+    "mean_price_by_penalty",
+    "price_pivot",
+)
 
 
 @dataclass(frozen=True)
@@ -54,12 +64,12 @@ class Variant:
     drop_largest: bool
     effect_table: str
     standard_errors: Mapping[str, str]
-    omitted: tuple[str, ...]
+    own_results: tuple[str, ...]
 
     @property
     def results(self) -> list[str]:
         """The names of the result tables that this variant's report has."""
-        return [name for name in RESULT_KEYS if name not in self.omitted]
+        return [*_COMMON_RESULTS, *self.own_results, self.effect_table]
 
     def result_table(self, store: Store, result: str) -> SavedTable:
         """Where one result of this variant is saved."""
@@ -73,7 +83,7 @@ STRICT_STUDY = Variant(
     drop_largest=False,
     effect_table="ate_table",
     standard_errors=strata.CLASSICAL_ERRORS,
-    omitted=("duplicate_hospitals_per_year", "ate_table_robust"),
+    own_results=("duplicate_reports_per_year", "penalty_share_by_year", "ate_ipw"),
 )
 LENIENT_STUDY = Variant(
     name="lenient",
@@ -82,7 +92,7 @@ LENIENT_STUDY = Variant(
     drop_largest=True,
     effect_table="ate_table_robust",
     standard_errors=strata.ROBUST_ERRORS,
-    omitted=("duplicate_reports_per_year", "penalty_share_by_year", "ate_ipw", "ate_table"),
+    own_results=("duplicate_hospitals_per_year",),
 )
 
 
@@ -137,45 +147,38 @@ def run_analysis(
     years: range = STUDY_YEARS,
     sample_year: int = SAMPLE_YEAR,
 ) -> DataFrame:
-    """Save each result as a table under its name, and return `read_results`.
+    """Save each of the variant's results as a table under its name, and return `read_results`.
 
     A rerun replaces all results.
     """
     reports = harmonize(read_wide_tables(store, variant.file_format))
-    in_study = reports.where(in_years("fyear", years))
-    panel = panel_table(store, variant.rules).read().where(in_years("year", years))
+    whole_panel = panel_table(store, variant.rules).read()
     if variant.file_format == CSV:
-        panel = materialize(panel.select("provider_number", "year", *prices.PRICE_INPUTS))
-
-    def save_results(**builders: Callable[[], DataFrame]) -> None:
-        def save(name: str) -> None:
-            variant.result_table(store, name).save(builders[name]())
-
-        wanted = [name for name in builders if name in variant.results]
-        run_together(store.spark, *[partial(save, name) for name in wanted])
-
-    def describe() -> None:
-        save_results(
-            version_overlap=lambda: counts.version_overlap(reports),
-            duplicate_reports_per_year=lambda: counts.duplicate_reports_per_year(in_study),
-            duplicate_hospitals_per_year=lambda: counts.duplicate_hospitals_per_year(in_study),
-            distinct_providers=lambda: counts.distinct_providers(panel),
-            hospitals_per_year=lambda: counts.hospitals_per_year(panel),
-            charge_distribution=lambda: summarize(trim_charges(panel), "log_charge"),
-            price_distribution=lambda: summarize(prices.valid_prices(panel), "price"),
-            penalty_share_by_year=lambda: prices.penalty_share_by_year(prices.valid_prices(panel)),
-        )
-
-    def estimate() -> None:
-        sample = prices.analysis_sample(panel, sample_year, drop_largest=variant.drop_largest)
-        save_results(
-            mean_price_by_penalty=lambda: prices.mean_price(sample, "penalty"),
-            price_pivot=lambda: prices.price_pivot(sample),
-            ate_ipw=lambda: weighted_means(sample),
-            **{variant.effect_table: lambda: effect_table(sample, variant)},
-        )
-
-    run_together(store.spark, describe, estimate)
+        # CSV is parsed in full on every read, so the few columns in use are parsed just once.
+        whole_panel = materialize(whole_panel.select(*PANEL_KEY, *prices.PRICE_INPUTS))
+    in_study = reports.where(in_years("fyear", years))
+    panel = whole_panel.where(in_years("year", years))
+    sample = prices.analysis_sample(whole_panel, sample_year, drop_largest=variant.drop_largest)
+
+    builders = {
+        "version_overlap": lambda: counts.version_overlap(reports),
+        "duplicate_reports_per_year": lambda: counts.duplicate_reports_per_year(in_study),
+        "duplicate_hospitals_per_year": lambda: counts.duplicate_hospitals_per_year(in_study),
+        "distinct_providers": lambda: counts.distinct_providers(panel),
+        "hospitals_per_year": lambda: counts.hospitals_per_year(panel),
+        "charge_distribution": lambda: summarize(trim_charges(panel), "log_charge"),
+        "price_distribution": lambda: summarize(prices.valid_prices(panel), "price"),
+        "penalty_share_by_year": lambda: prices.penalty_share_by_year(prices.valid_prices(panel)),
+        "mean_price_by_penalty": lambda: prices.mean_price(sample, "penalty"),
+        "price_pivot": lambda: prices.price_pivot(sample),
+        "ate_ipw": lambda: weighted_means(sample),
+        variant.effect_table: lambda: effect_table(sample, variant),
+    }
+
+    def save(result: str) -> None:
+        variant.result_table(store, result).save(builders[result]())
+
+    run_together(store.spark, *[partial(save, result) for result in variant.results])
     return read_results(store, variant)
 
 

@@ -50,14 +50,14 @@ def study_reports(
 def study_panel(
     spark: SparkSession,
     folder: str,
-    variables: Sequence[str] = VARIABLES,
+    variables: Sequence[str],
     years: range | None = STUDY_YEARS,
     rules: PanelRules = STRICT,
 ) -> DataFrame:
-    """The panel with the given variables, for the given fiscal years or, with None, for all."""
+    """The panel's periods and given variables, for the given fiscal years or, with None, all."""
     variable_map = read_variable_map(spark, folder).only(variables)
     classified = classify_filings(read_filings(spark, folder), variable_map, rules, years)
-    return resolve_reports(classified, rules)
+    return resolve_reports(classified.drop("date_processed", "date_created"), rules)
 
 
 def study_prices(spark: SparkSession, folder: str) -> DataFrame:

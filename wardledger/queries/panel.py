@@ -30,10 +30,14 @@ def build_panel_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return run_panel_build(filings, variable_map, scratch_store(spark), LENIENT, CSV)
 
 
+def _classified(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.classify_filings(read_filings(spark, folder), read_variable_map(spark, folder))
+
+
 def panel_snapshot_years(spark: SparkSession, folder: str, years: range = STUDY_YEARS) -> DataFrame:
     """The study's years, loaded from a copy of the whole panel that is stored by year."""
     store = scratch_store(spark)
-    save_snapshot(study_panel(spark, folder, years=None), store)
+    save_snapshot(panel.resolve_reports(_classified(spark, folder)), store)
     return load_snapshot(store, years)
 
 
@@ -48,8 +52,7 @@ def classify_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _taken_by(spark: SparkSession, folder: str, rule: str) -> DataFrame:
-    reports = panel.classify_filings(read_filings(spark, folder), read_variable_map(spark, folder))
-    return reports.where(F.col("rule") == rule)
+    return _classified(spark, folder).where(F.col("rule") == rule)
 
 
 def resolve_unique(spark: SparkSession, folder: str) -> DataFrame:

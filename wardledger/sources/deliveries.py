@@ -17,7 +17,7 @@ from wardledger.functions.parsing import to_measure
 from wardledger.functions.sql import named, text_literal
 from wardledger.schemas import CELL_ADDRESS, CELL_FILE, FOLDER_KEY, HEADER_FILE
 from wardledger.sources.tables import Filings
-from wardledger.sources.year_folders import folder_columns
+from wardledger.sources.year_folders import folder_year
 
 # Possessive quantifiers keep matching linear and off the stack, however long a remark is.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -55,6 +55,13 @@ def read_delivery(spark: SparkSession, root: str, delivered_on: datetime.date) -
     )
 
 
+def _folder_columns() -> dict[str, Column]:
+    return {
+        "form_version": F.substring_index("file_path", "/", 1),
+        "folder_year": folder_year("file_path"),
+    }
+
+
 def _in_files(kinds: Sequence[str]) -> Column:
     paths = [form.file_path(year, kind) for form in FORMS for year in form.years for kind in kinds]
     return F.expr(f"file_path IN ({', '.join(map(text_literal, paths))})")
@@ -65,7 +72,7 @@ def _scan(lines: DataFrame, kind: str, good_line: str, schema: StructType) -> Da
     report_number, *text_fields = schema.names
     return (
         lines.where(_in_files([kind]) & F.col("line_text").rlike(good_line))
-        .withColumns({**folder_columns("file_path"), "fields": F.expr(_SPLIT_FIELDS)})
+        .withColumns({**_folder_columns(), "fields": F.expr(_SPLIT_FIELDS)})
         .selectExpr(
             *carried,
             *FOLDER_KEY,
@@ -134,7 +141,7 @@ def folder_manifest(lines: DataFrame) -> DataFrame:
         for kind in FILE_KINDS
     }
     return (
-        per_file.withColumns(folder_columns("file_path"))
+        per_file.withColumns(_folder_columns())
         .groupBy("delivered_on", *FOLDER_KEY)
         .agg(*named(**line_counts))
         .withColumn("complete", F.least(*line_counts) > 0)

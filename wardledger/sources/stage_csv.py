@@ -72,17 +72,19 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     Unlike Spark's `inferSchema`, this keeps zero-padded codes as text and knows month/day/year
     dates. A column without any value stays text.
     """
-    flags = {"bigint": 1, "double": 3, "date": 4, "boolean": 8, "string": 16}
-
-    def kinds_of_values(column: str) -> Column:
-        fits = [F.when(value.isNotNull(), flags[kind]) for kind, value in _readings(column).items()]
-        narrowest = F.coalesce(*fits, F.lit(flags["string"]))
-        return F.bit_or(F.when(F.isnotnull(quoted(column)), narrowest))
-
-    # A double's flag includes a whole number's. Any other mix of flags names no type.
-    found = text.agg(*map(kinds_of_values, text.columns)).first()
-    types = {flag: kind for kind, flag in flags.items()}
-    return {name: types.get(flag, "string") for name, flag in zip(text.columns, found, strict=True)}
+    values = text.unpivot([], list(map(quoted, text.columns)), "name", "value").dropna()
+    fits = [F.when(value.isNotNull(), kind) for kind, value in _readings("value").items()]
+    narrowest = values.select("name", F.coalesce(*fits, F.lit("string"))).distinct()
+    kinds = {name: set() for name in text.columns}
+    for name, kind in narrowest.collect():
+        kinds[name].add(kind)
+    return {name: _common_type(found) for name, found in kinds.items()}
+
+
+def _common_type(kinds: set[str]) -> str:
+    if kinds == {"bigint", "double"}:
+        return "double"
+    return min(kinds) if len(kinds) == 1 else "string"
 
 
 def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:

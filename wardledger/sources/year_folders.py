@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,42 +13,41 @@ from wardledger.schemas import CELL_FILE, HEADER_FILE
 from wardledger.sources.filesystem import Directory
 from wardledger.sources.tables import Filings
 
-_FOLDER_IN_PATH = r"([^/]+)/HospitalFY([0-9]{4})/[^/]+\.CSV"
 
-
-def folder_columns(path: Column | str) -> dict[str, Column]:
-    """`form_version` and `folder_year`, as the path of a file in a year folder gives them."""
-    return {
-        "form_version": F.regexp_extract(path, _FOLDER_IN_PATH, 1),
-        "folder_year": F.regexp_extract(path, _FOLDER_IN_PATH, 2).try_cast("int"),
-    }
+def folder_year(path: str) -> Column:
+    """The year of the folder that a column of file paths points into."""
+    return F.substring(F.substring_index(path, "/HospitalFY", -1), 1, 4).try_cast("int")
 
 
 def scan_year_folders(
     spark: SparkSession, root: str, forms: Sequence[Form] = FORMS, *, multiline: bool = False
 ) -> Filings:
-    """Read the study's year folders under `root`, with one scan per kind of file.
+    """Read the study's year folders under `root`, with one scan per form and kind of file.
 
     Codes stay text and nothing is inferred. An absent file gives no rows, and the extraction job
     reports it. A line that does not fit its schema fails the scan; for files known to be damaged,
     use `deliveries.read_delivery`, whose bad lines can be quarantined.
 
-    A file may also be a directory of parts under the file's name.
-    Set `multiline` if quoted text cells hold line breaks. Spark then cannot split those files.
+    A file may also be a directory of parts. Set `multiline` if quoted text cells hold line breaks;
+    Spark then cannot split those files.
     """
     directory = Directory(spark, root)
 
-    def scan(kind: str, schema: StructType) -> DataFrame:
-        expected = [form.file_path(year, kind) for form in forms for year in form.years]
-        paths = [posixpath.join(root, path) for path in expected if directory.contains(path)]
+    def scan_form(form: Form, kind: str, schema: StructType) -> DataFrame:
+        expected = [form.file_path(year, kind) for year in form.years]
         rows = spark.read.csv(
-            paths,
+            [posixpath.join(root, path) for path in expected if directory.contains(path)],
             schema=schema,
             escape='"',
             mode="FAILFAST",
             multiLine=multiline and kind == ALPHA_KIND,
         )
-        return rows.withColumns(folder_columns("_metadata.file_path"))
+        return rows.withColumns(
+            {"form_version": F.lit(form.version), "folder_year": folder_year("_metadata.file_path")}
+        )
+
+    def scan(kind: str, schema: StructType) -> DataFrame:
+        return reduce(DataFrame.unionByName, (scan_form(form, kind, schema) for form in forms))
 
     return Filings(
         headers=scan(HEADER_KIND, HEADER_FILE),

@@ -14,7 +14,7 @@ from wardledger.functions.periods import period_days
 from wardledger.functions.sql import named
 from wardledger.operators.extraction import attach_variables, pivot_cells, report_header
 from wardledger.operators.harmonization import dated_headers, harmonize
-from wardledger.operators.joins import broadcast_if_small, lookup
+from wardledger.operators.joins import broadcast_if_small, lookup, rows_matching
 from wardledger.operators.panel import STRICT, PanelRules
 from wardledger.operators.restatement import resolve_touched
 from wardledger.schemas import HOSPITAL_YEAR, PANEL_KEY, REPORT_KEY
@@ -92,7 +92,8 @@ def maintain_panel(
     def take_batch(headers: DataFrame, batch_id: int) -> None:
         # A batch is replayed if the stream stopped before its end, and must not be added twice.
         if reports.note("batch_id") != batch_id:
-            arrived = harmonize(attach_variables(headers, variables))
+            own_variables = rows_matching(variables, headers, REPORT_KEY)
+            arrived = harmonize(attach_variables(headers, own_variables))
             arrived = arrived.withColumn("batch_id", F.lit(batch_id).cast("long"))
             reports.append(arrived, notes={"batch_id": batch_id})
         seen = reports.read()
