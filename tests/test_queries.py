@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from tests.awkward import awkward_rows
-from tests.building import write_tables
+from tests.building import write_tables, write_year_folders
 from tests.comparing import assert_matches_statement
 from wardledger.queries import (
     audits,
@@ -47,3 +47,14 @@ def test_on_the_shared_tables(spark, small_tables, query):
 @pytest.mark.parametrize("query", stated_queries(extraction, audits, deliveries, panel))
 def test_on_awkward_input(spark, awkward_tables, query):
     assert_matches_statement(query(spark, awkward_tables), query.__name__, awkward_tables)
+
+
+@pytest.mark.parametrize("query", [extraction.extract_v1996, descriptive.estimated_prices])
+def test_on_year_folders(spark, tmp_path, query):
+    rows = [
+        row
+        for row in awkward_rows()
+        if row["table"] != "delivery_lines" and "\n" not in (row.get("itm_val_num") or "")
+    ]
+    result = query(spark, write_year_folders(tmp_path / "folders", rows))
+    assert_matches_statement(result, query.__name__, write_tables(tmp_path / "tables", rows))

@@ -1,14 +1,18 @@
 """Properties of the physical plans that decide whether the jobs hold up on a cluster."""
 
+import threading
+
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.comparing import assert_matches_statement
 from wardledger.forms import study_folders
 from wardledger.operators.extraction import extract_wide
 from wardledger.operators.panel import classify_reports
-from wardledger.queries import audits, descriptive, size_effects
+from wardledger.queries import audits, descriptive, panel, size_effects
+from wardledger.sources.inputs import read_filings
 from wardledger.sources.scratch import materialize
-from wardledger.sources.tables import Filings, read_filings
+from wardledger.sources.tables import Filings
 from wardledger.sources.variable_map import STANDARD_MAP
 
 
@@ -91,3 +95,23 @@ def test_plans_pair_rows_only_by_key_and_stay_in_the_jvm(spark, tiny_tables, que
     plan = executed_plan(query(spark, tiny_tables))
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow"):
         assert operator not in plan
+
+
+@pytest.mark.parametrize("query", [panel.classify_reports, panel.build_panel])
+def test_results_stay_whole_when_shuffle_files_are_lost(spark, as_if_large, tiny_tables, query):
+    """Forgetting an executor's map outputs is what the scheduler does when it loses one."""
+    environment = spark._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose_executor_three_times() -> None:
+        for _ in range(3):
+            finished.wait(0.7)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    losses = threading.Thread(target=lose_executor_three_times)
+    losses.start()
+    try:
+        assert_matches_statement(query(spark, tiny_tables), query.__name__, tiny_tables)
+    finally:
+        finished.set()
+        losses.join()

@@ -9,15 +9,9 @@ from tests.comparing import assert_same_rows
 from wardledger.forms import FORM_2010
 from wardledger.sources import deliveries
 from wardledger.sources.inline import inline_table
-from wardledger.sources.inputs import input_fingerprint, open_input
+from wardledger.sources.inputs import input_fingerprint, open_input, read_variable_map
 from wardledger.sources.stage_csv import read_csv, write_csv
-from wardledger.sources.variable_map import (
-    MAX_MAP_ENTRIES,
-    STANDARD_MAP,
-    MappedCell,
-    VariableMap,
-    read_variable_map,
-)
+from wardledger.sources.variable_map import MAX_MAP_ENTRIES, STANDARD_MAP, MappedCell, VariableMap
 from wardledger.sources.year_folders import scan_year_folders
 
 ALPHA_FILE = FORM_2010.file_path(2012, "ALPHA")

@@ -19,7 +19,7 @@ from wardledger.plans.panel import read_wide_tables, run_panel_build
 from wardledger.plans.study import run_study
 from wardledger.session import create_session
 from wardledger.sources.deliveries import read_delivery
-from wardledger.sources.inputs import open_input, open_variable_map
+from wardledger.sources.inputs import open_input, read_variable_map
 from wardledger.sources.store import Store
 from wardledger.sources.tables import read_table, stream_table
 from wardledger.streaming import filings as filing_streams
@@ -72,7 +72,7 @@ def deliver(options: argparse.Namespace, store: Store) -> None:
     else:
         lines = read_table(store.spark, options.input, "delivery_lines")
     deliveries.start_report_table(harmonize(read_wide_tables(store)), store)
-    delivered = deliveries.take_in(lines, open_variable_map(store.spark, options.input), store)
+    delivered = deliveries.take_in(lines, read_variable_map(store.spark, options.input), store)
     deliveries.merge_deliveries(delivered, store)
     deliveries.refresh_panel(store, _with_limits(STRICT, options))
 

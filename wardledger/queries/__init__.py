@@ -1,6 +1,7 @@
-"""Ready-made queries. Each takes a session and the folder of input tables, and returns a table.
+"""Ready-made queries. Each takes a session and the input folder, and returns a table.
 
-They start from the raw tables every time, and read only the variables and years they need. Those
-that save something do so in a new folder under `spark.checkpoint.dir`; to keep outputs, call the
-jobs in `wardledger.plans` and `wardledger.streaming` with a store of your own.
+The folder may hold Parquet tables or year folders of CSV files. Queries start from it every time,
+and read only the variables and years they need. Those that save something do so in a new folder
+under `spark.checkpoint.dir`; to keep outputs, call the jobs in `wardledger.plans` and
+`wardledger.streaming` with a store of your own.
 """

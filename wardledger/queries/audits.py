@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.operators import cell_profiles, input_audits, sketches
 from wardledger.operators.extraction import extract_with_quarantine
 from wardledger.queries.loading import study_filings, study_headers
-from wardledger.sources.tables import read_filings, read_table
-from wardledger.sources.variable_map import read_variable_map
+from wardledger.sources.inputs import read_filings, read_raw_table, read_variable_map
 
 
 def variable_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,7 +16,7 @@ def variable_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_address_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric address in use with its reach and range, for choosing new variables."""
-    cells = read_table(spark, folder, "numeric_cells")
+    cells = read_raw_table(spark, folder, "numeric_cells")
     return cell_profiles.address_catalog(cells, read_variable_map(spark, folder))
 
 
@@ -34,7 +33,7 @@ def report_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_worksheet_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated filers and value percentiles of every worksheet, from one pass over all cells."""
-    return sketches.approx_worksheet_profile(read_table(spark, folder, "numeric_cells"))
+    return sketches.approx_worksheet_profile(read_raw_table(spark, folder, "numeric_cells"))
 
 
 def orphan_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,13 +48,14 @@ def repeated_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_measure_audit(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """The numeric cells that hold no number. With `strict`, a mapped one raises an error."""
-    cells = read_table(spark, folder, "numeric_cells")
+    cells = read_raw_table(spark, folder, "numeric_cells")
     return input_audits.invalid_measures(cells, read_variable_map(spark, folder), strict=strict)
 
 
 def invalid_date_audit(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """The missing, unreadable and reversed dates. With `strict`, an unreadable one raises."""
-    return input_audits.invalid_dates(read_table(spark, folder, "report_headers"), strict=strict)
+    headers = read_raw_table(spark, folder, "report_headers")
+    return input_audits.invalid_dates(headers, strict=strict)
 
 
 def quarantined_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ from wardledger.plans import deliveries as jobs
 from wardledger.queries.loading import scratch_store, study_reports
 from wardledger.session import run_together
 from wardledger.sources import deliveries
+from wardledger.sources.inputs import read_variable_map
 from wardledger.sources.store import Store
 from wardledger.sources.tables import read_table
-from wardledger.sources.variable_map import read_variable_map
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

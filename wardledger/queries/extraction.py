@@ -13,10 +13,11 @@ from wardledger.operators.extraction import (
 from wardledger.plans.extraction import run_extraction
 from wardledger.queries.loading import scratch_store, study_filings, study_reports
 from wardledger.schemas import REPORT_KEY
+from wardledger.sources.inputs import open_input, read_filings, read_variable_map
 from wardledger.sources.scratch import new_scratch_folder
 from wardledger.sources.stage_csv import read_csv, write_csv
-from wardledger.sources.tables import NUMERIC, read_filings
-from wardledger.sources.variable_map import MappedCell, VariableMap, read_variable_map
+from wardledger.sources.tables import NUMERIC
+from wardledger.sources.variable_map import MappedCell, VariableMap
 
 # The first ten lines of the balance sheet, in the column of the general fund.
 BALANCE_SHEET_MAP = VariableMap(
@@ -27,7 +28,7 @@ BALANCE_SHEET_MAP = VariableMap(
 
 
 def _extract_and_save(spark: SparkSession, folder: str, form: Form) -> DataFrame:
-    filings, variable_map = read_filings(spark, folder), read_variable_map(spark, folder)
+    filings, variable_map = open_input(spark, folder)
     return run_extraction(filings, variable_map, form, scratch_store(spark))
 
 

@@ -18,10 +18,10 @@ from wardledger.operators.prices import (
 )
 from wardledger.plans.analysis import STRICT_STUDY, Variant
 from wardledger.schemas import VARIABLES
+from wardledger.sources.inputs import read_filings, read_raw_table, read_variable_map
 from wardledger.sources.scratch import new_scratch_folder
 from wardledger.sources.store import Store
-from wardledger.sources.tables import Filings, read_filings, read_table
-from wardledger.sources.variable_map import read_variable_map
+from wardledger.sources.tables import Filings
 
 
 def scratch_store(spark: SparkSession) -> Store:
@@ -36,7 +36,7 @@ def study_filings(spark: SparkSession, folder: str) -> Filings:
 
 def study_headers(spark: SparkSession, folder: str, years: range | None = None) -> DataFrame:
     """The study's reports without variables, of all fiscal years or of the given ones."""
-    return dated_headers(read_table(spark, folder, "report_headers"), years)
+    return dated_headers(read_raw_table(spark, folder, "report_headers"), years)
 
 
 def study_reports(

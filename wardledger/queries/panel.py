@@ -12,26 +12,25 @@ from wardledger.plans.panel import load_snapshot, run_panel_build, save_snapshot
 from wardledger.queries.loading import scratch_store, study_headers, study_panel, study_reports
 from wardledger.schemas import HOSPITAL_YEAR, REPORT_KEY
 from wardledger.session import run_together
+from wardledger.sources.inputs import open_input, read_filings, read_variable_map
 from wardledger.sources.scratch import materialize
 from wardledger.sources.store import CSV
-from wardledger.sources.tables import read_filings
-from wardledger.sources.variable_map import read_variable_map
 
 
 def build_panel(spark: SparkSession, folder: str, rules: PanelRules = STRICT) -> DataFrame:
     """The saved panel: both forms extracted, and each hospital-year resolved by the four rules."""
-    filings, variable_map = read_filings(spark, folder), read_variable_map(spark, folder)
+    filings, variable_map = open_input(spark, folder)
     return run_panel_build(filings, variable_map, scratch_store(spark), rules)
 
 
 def build_panel_lenient(spark: SparkSession, folder: str) -> DataFrame:
     """The panel by the lenient rules, which skip nulls; its stages hand over CSV files."""
-    filings, variable_map = read_filings(spark, folder), read_variable_map(spark, folder)
+    filings, variable_map = open_input(spark, folder)
     return run_panel_build(filings, variable_map, scratch_store(spark), LENIENT, CSV)
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    return panel.classify_filings(read_filings(spark, folder), read_variable_map(spark, folder))
+    return panel.classify_filings(*open_input(spark, folder))
 
 
 def panel_snapshot_years(spark: SparkSession, folder: str, years: range = STUDY_YEARS) -> DataFrame:

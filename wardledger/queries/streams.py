@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.queries.loading import scratch_store
-from wardledger.sources.tables import read_filings, stream_table
-from wardledger.sources.variable_map import read_variable_map
+from wardledger.sources.inputs import read_filings, read_variable_map
+from wardledger.sources.tables import stream_table
 from wardledger.streaming import filings, lines
 from wardledger.streaming.sinks import wait_for
 

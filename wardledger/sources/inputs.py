@@ -1,42 +1,55 @@
-"""Opening an input location, whichever of the two layouts it has."""
+"""Opening an input location, whether it holds Parquet tables or year folders of CSV files."""
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.forms import FORMS
+from wardledger.forms import ALPHA_KIND, FORMS, HEADER_KIND, NUMERIC_KIND
 from wardledger.sources.filesystem import Directory
-from wardledger.sources.tables import Filings, read_filings
-from wardledger.sources.variable_map import STANDARD_MAP, VariableMap, read_variable_map
-from wardledger.sources.year_folders import scan_year_folders
-
-_TABLE_FILES = ("report_headers.parquet", "numeric_cells.parquet", "alpha_cells.parquet")
+from wardledger.sources.tables import Filings, read_table
+from wardledger.sources.variable_map import STANDARD_MAP, VariableMap
+from wardledger.sources.year_folders import scan_files
+
+# The kind of file that holds each raw table's rows in a year folder.
+_RAW_TABLES = {
+    "report_headers": HEADER_KIND,
+    "numeric_cells": NUMERIC_KIND,
+    "alpha_cells": ALPHA_KIND,
+}
 _FORM_FOLDERS = tuple(form.version for form in FORMS)
 
 
-def open_input(spark: SparkSession, path: str) -> tuple[Filings, VariableMap]:
-    """The filings under `path`, whether Parquet tables or CSV year folders, and their map."""
+def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The headers, numeric cells or alpha cells under `path`."""
     directory = Directory(spark, path)
-    if any(map(directory.contains, _TABLE_FILES)):
-        filings = read_filings(spark, path)
-    elif any(map(directory.contains, _FORM_FOLDERS)):
-        filings = scan_year_folders(spark, path)
-    else:
-        raise FileNotFoundError(f"{path} holds neither input tables nor year folders")
-    return filings, open_variable_map(spark, path)
+    if directory.contains(f"{name}.parquet"):
+        return read_table(spark, path, name)
+    if any(map(directory.contains, _FORM_FOLDERS)):
+        return scan_files(spark, path, _RAW_TABLES[name])
+    raise FileNotFoundError(f"{path} holds neither {name}.parquet nor year folders")
+
+
+def read_filings(spark: SparkSession, path: str) -> Filings:
+    """The headers and both kinds of cells under `path`."""
+    return Filings(*(read_raw_table(spark, path, name) for name in _RAW_TABLES))
 
 
-def open_variable_map(spark: SparkSession, path: str) -> VariableMap:
+def read_variable_map(spark: SparkSession, path: str) -> VariableMap:
     """The input's own `variable_map.parquet` if it has one, else the standard map."""
-    has_own = Directory(spark, path).contains("variable_map.parquet")
-    return read_variable_map(spark, path) if has_own else STANDARD_MAP
+    if not Directory(spark, path).contains("variable_map.parquet"):
+        return STANDARD_MAP
+    return VariableMap.from_frame(read_table(spark, path, "variable_map"))
+
+
+def open_input(spark: SparkSession, path: str) -> tuple[Filings, VariableMap]:
+    """The filings under `path`, and the map to extract them by."""
+    return read_filings(spark, path), read_variable_map(spark, path)
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> int | None:
     """A hash of the names, sizes and times of change of the filings' files. No content is read."""
     directory = Directory(spark, path)
-    parts = [name for name in (*_TABLE_FILES, *_FORM_FOLDERS) if directory.contains(name)]
-    files = spark.read.load(
-        [posixpath.join(path, name) for name in parts], "binaryFile", recursiveFileLookup=True
-    )
+    candidates = (*(f"{name}.parquet" for name in _RAW_TABLES), *_FORM_FOLDERS)
+    parts = [posixpath.join(path, name) for name in candidates if directory.contains(name)]
+    files = spark.read.load(parts, "binaryFile", recursiveFileLookup=True)
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

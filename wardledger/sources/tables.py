@@ -69,12 +69,3 @@ def stream_table(
         table = f"{{{table}}}"
     reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.schema(INPUT_TABLES[name]).parquet(posixpath.join(folder, table))
-
-
-def read_filings(spark: SparkSession, folder: str) -> Filings:
-    """The header table and both cell tables."""
-    return Filings(
-        read_table(spark, folder, "report_headers"),
-        read_table(spark, folder, "numeric_cells"),
-        read_table(spark, folder, "alpha_cells"),
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardledger.schemas import VARIABLES
 from wardledger.sources.inline import inline_table
-from wardledger.sources.tables import CELL_SOURCES, read_table
+from wardledger.sources.tables import CELL_SOURCES
 
 # A map is configuration. This limit is what makes it safe to collect and to broadcast.
 MAX_MAP_ENTRIES = 10_000
@@ -87,11 +87,6 @@ class VariableMap:
         return F.broadcast(inline_table(spark, rows, schema))
 
 
-def read_variable_map(spark: SparkSession, folder: str) -> VariableMap:
-    """The map that lies beside the input tables."""
-    return VariableMap.from_frame(read_table(spark, folder, "variable_map"))
-
-
 # Worksheet, line and column of the study's variables on the 1996 form and on the 2010 form.
 _STANDARD_ADDRESSES = (
     ("beds", "numeric", "S300001 01200 0100", "S300001 01400 00200"),

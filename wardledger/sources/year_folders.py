@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardledger.forms import ALPHA_KIND, FORMS, HEADER_KIND, NUMERIC_KIND, Form
 from wardledger.schemas import CELL_FILE, HEADER_FILE
@@ -19,38 +18,46 @@ def folder_year(path: str) -> Column:
     return F.substring(F.substring_index(path, "/HospitalFY", -1), 1, 4).try_cast("int")
 
 
-def scan_year_folders(
-    spark: SparkSession, root: str, forms: Sequence[Form] = FORMS, *, multiline: bool = False
-) -> Filings:
-    """Read the study's year folders under `root`, with one scan per form and kind of file.
+def scan_files(
+    spark: SparkSession,
+    root: str,
+    kind: str,
+    forms: Sequence[Form] = FORMS,
+    *,
+    multiline: bool = False,
+) -> DataFrame:
+    """One kind of file from all the study's year folders, tagged with form and folder year.
 
-    Codes stay text and nothing is inferred. An absent file gives no rows, and the extraction job
-    reports it. A line that does not fit its schema fails the scan; for files known to be damaged,
-    use `deliveries.read_delivery`, whose bad lines can be quarantined.
+    Codes stay text and nothing is inferred. A file may also be a directory of parts. An absent
+    one gives no rows, and the extraction job reports it. A line that does not fit its schema fails
+    the scan; for damaged files, use `deliveries.read_delivery`, whose bad lines are quarantined.
 
-    A file may also be a directory of parts. Set `multiline` if quoted text cells hold line breaks;
-    Spark then cannot split those files.
+    Set `multiline` if quoted values hold line breaks. Spark then cannot split the files.
     """
     directory = Directory(spark, root)
 
-    def scan_form(form: Form, kind: str, schema: StructType) -> DataFrame:
+    def scan_form(form: Form) -> DataFrame:
         expected = [form.file_path(year, kind) for year in form.years]
         rows = spark.read.csv(
             [posixpath.join(root, path) for path in expected if directory.contains(path)],
-            schema=schema,
+            schema=HEADER_FILE if kind == HEADER_KIND else CELL_FILE,
             escape='"',
             mode="FAILFAST",
-            multiLine=multiline and kind == ALPHA_KIND,
+            multiLine=multiline,
         )
         return rows.withColumns(
             {"form_version": F.lit(form.version), "folder_year": folder_year("_metadata.file_path")}
         )
 
-    def scan(kind: str, schema: StructType) -> DataFrame:
-        return reduce(DataFrame.unionByName, (scan_form(form, kind, schema) for form in forms))
+    return reduce(DataFrame.unionByName, map(scan_form, forms))
+
 
+def scan_year_folders(
+    spark: SparkSession, root: str, forms: Sequence[Form] = FORMS, *, multiline: bool = False
+) -> Filings:
+    """All three kinds of file under `root`. `multiline` applies to the text cells alone."""
     return Filings(
-        headers=scan(HEADER_KIND, HEADER_FILE),
-        numeric_cells=scan(NUMERIC_KIND, CELL_FILE),
-        alpha_cells=scan(ALPHA_KIND, CELL_FILE),
+        headers=scan_files(spark, root, HEADER_KIND, forms),
+        numeric_cells=scan_files(spark, root, NUMERIC_KIND, forms),
+        alpha_cells=scan_files(spark, root, ALPHA_KIND, forms, multiline=multiline),
     )
