@@ -85,6 +85,8 @@ def neighbor_candidates(
 
 def _shape(size: int, max_fan_out: int) -> tuple[int, int]:
     """The smallest fan-out that holds `size` points in the fewest levels, and that many levels."""
+    if max_fan_out < 2:
+        raise ValueError("A run must be allowed at least two parts")
     depth = 1
     while max_fan_out**depth < size:
         depth += 1

@@ -94,6 +94,8 @@ def stratified_effects(moments: DataFrame, strata: int, by: Sequence[str] = ())
     estimate the effect for another population.
     """
     cells = moments.selectExpr("*", "double(n0 + n1) AS size", "mean1 - mean0 AS delta")
+    # A unit's weight is size / (its arm's n), and it is used as a match K = weight - 1 times.
+    # `reuse` sums K^2 + 2K - K / (its arm's n) over the units, and `noise` their squared residuals.
     sums = {
         "n": "coalesce(sum(n0 + n1), 0)",
         "n_treated": "coalesce(sum(n1), 0)",

@@ -31,7 +31,8 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for a result that is read several times."""
+    folder = shared_folder(frame.sparkSession)
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+        context.setCheckpointDir(folder)
     return frame.checkpoint()
