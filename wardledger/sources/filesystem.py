@@ -12,13 +12,22 @@ class Directory:
     """A folder on a Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = str(path)
+        self.path = str(path)
         self._jvm = spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self._path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @classmethod
+    def temporary(cls, spark: SparkSession, parent: str, prefix: str) -> "Directory":
+        """Make a folder of a new name in `parent`. It is removed when the application ends."""
+        folder = cls(spark, posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}"))
+        made = folder._hadoop_path(folder.path)
+        folder._fs.mkdirs(made)
+        folder._fs.deleteOnExit(made)
+        return folder
 
     def _child(self, name: str):
-        return self._hadoop_path(posixpath.join(self._path, name))
+        return self._hadoop_path(posixpath.join(self.path, name))
 
     def contains(self, name: str) -> bool:
         """Whether a file or folder lies at this relative path."""
@@ -41,13 +50,17 @@ class Directory:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a new file that readers see either whole or not at all."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a new file."""
+        stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.contains(name) or not self._fs.rename(draft, self._child(name)):
-            raise ConcurrentWriteError(f"{name} already exists in {self._path}")
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a new file that readers see either whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft, text.encode())
+        if self.contains(name) or not self._fs.rename(self._child(draft), self._child(name)):
+            raise ConcurrentWriteError(f"{name} already exists in {self.path}")
