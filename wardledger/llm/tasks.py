@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,15 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardledger.llm.arrays import weighted_slices
+from wardledger.llm import arrays
+from wardledger.llm.texts import Texts
+from wardledger.operators.joins import lookup
 from wardledger.sources.filesystem import Directory
 from wardledger.sources.scratch import shared_folder
 
 # Tasks work on this much text at a time, which bounds the arrays that they derive from it.
 CHUNK_BYTES = 2**21
 
+# Stands for a null doc_id inside operators, so that such rows sort last.
+NULL_ID = 2**63 - 1
+
 Columns = Mapping[str, object]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -44,7 +51,10 @@ def map_batches(
 
 
 def map_groups(
-    frame: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table], Columns],
+    schema: str | StructType,
 ) -> DataFrame:
     """`applyInArrow` for a function that returns arrays by column name.
 
@@ -61,13 +71,33 @@ def map_groups(
     return spread.groupBy(*keys).applyInArrow(run, schema)
 
 
+def parcels(buckets: np.ndarray, **records: np.ndarray) -> Columns:
+    """A row per bucket with the raw bytes of its records, which spares Spark a row per record."""
+    order = arrays.stable_order(buckets.view(np.uint64) << 24)
+    bounds = arrays.run_offsets(buckets[order])
+    packed = {name: arrays.to_binary(values.take(order), bounds) for name, values in records.items()}
+    return {"bucket": buckets[order[bounds[:-1]]]} | packed
+
+
+def map_buckets(
+    frame: DataFrame, buckets: int, compute: Callable[[pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Give each bucket's parcels to a task of its own. The caller sizes the buckets."""
+
+    def run(batches):
+        if batches := list(batches):
+            yield from compute(pa.Table.from_batches(batches))
+
+    return map_batches(frame.repartitionById(buckets, "bucket"), run, schema)
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", budget: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about `budget` bytes in one column. No row is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for rows in weighted_slices(sizes + 64, budget):
+        for rows in arrays.weighted_slices(sizes + 64, budget):
             yield batch[rows]
 
 
@@ -97,6 +127,37 @@ def with_computed(
     return map_batches(needed, run, schema).toDF(*kept, *fields.names)
 
 
+class CarriedRows:
+    """Documents that wait for findings about their texts, while only `texts` is worked on.
+
+    `texts` has `id, digest, text`. The digest tells apart texts with one id, and unlike a
+    generated row number it is the same each time that the input is read.
+    """
+
+    def __init__(self, docs: DataFrame, keep: Sequence[str] | None, added: str):
+        self._added = _parsed(added)
+        self._kept = carried(docs, keep, self._added.names)
+        self._rows = docs.select(
+            *(named(name).alias(f"_{number}") for number, name in enumerate(self._kept)),
+            F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("id"),
+            F.hash("text").alias("digest"),
+            F.col("text").alias("text"),
+        )
+        self.texts = self._rows.select("id", "digest", "text")
+
+    def finish(self, found: DataFrame, compute: Callable[[Texts, pa.Array], Columns]) -> DataFrame:
+        """Join `id, digest, found` to the rows, and compute the added columns from both."""
+
+        def run(batches):
+            for batch in chunks(batches):
+                added = compute(Texts.of(batch["text"]), batch["found"])
+                yield dict(zip(batch.column_names, batch.columns), **added)
+
+        schema = StructType([*self._rows.schema[: len(self._kept)], *self._added])
+        rows = map_batches(lookup(self._rows, found, ["id", "digest"]), run, schema)
+        return rows.toDF(*self._kept, *self._added.names)
+
+
 def carried(frame: DataFrame, keep: Sequence[str] | None, added: Iterable[str]) -> list[str]:
     """The input columns that a result carries: `keep`, or else all, less those that it replaces."""
     replaced = {name.lower() for name in added}
@@ -109,14 +170,20 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def save_scratch(frame: DataFrame, purpose: str) -> DataFrame:
+def save_scratch(frame: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
     """Compute the rows once into Parquet in the shared folder, where no executor's loss hurts.
 
-    Unlike a checkpoint, the table is compressed and lets later scans skip columns.
+    Unlike a checkpoint, the table is compressed and lets later scans skip columns. The shuffle
+    files that led to it are released at once.
     """
     spark = frame.sparkSession
     path = posixpath.join(_application_folder(spark, purpose).path, "rows")
-    frame.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.options(compression="zstd", maxRecordsPerFile=rows_per_file).parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
