@@ -49,3 +49,13 @@ def as_tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def smallest_reachable(count: int, links) -> list[int]:
+    """For each of `count` rows, the first row that the links connect it with."""
+    labels = list(range(count))
+    for left, right in links:
+        low, high = sorted((labels[left], labels[right]))
+        if low != high:
+            labels = [low if label == high else label for label in labels]
+    return labels

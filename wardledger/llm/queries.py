@@ -9,13 +9,27 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.llm import bpe, packing, url_filter
+from wardledger.llm import (
+    bpe,
+    embedding_dedup,
+    exact_repeats,
+    jaccard_join,
+    near_passages,
+    packing,
+    quality,
+    search,
+    toxicity,
+    url_filter,
+)
+from wardledger.llm.training import is_held_out, training_labels
 from wardledger.llm.url_filter import ALLOW, BLOCK, Rule
 from wardledger.llm.vocabulary import tokenizer_file
 
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
 TRAINING_PACKING = packing.Packing(end_id=1, sequence_length=2048)
+GOOD_FROM = 0.7
+TOXIC_FROM = 0.3
 URL_RULES = (
     Rule(ALLOW, "org/"),
     Rule(BLOCK, "example.org/es/"),
@@ -47,6 +61,34 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(pages, URL_RULES, keep=["page_id"])
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 matches among all documents, for the whole text of every fiftieth."""
+    docs = read_corpus_table(spark, folder, "documents")
+    asked = docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(search.build_index(docs), asked, k=10)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, by a model that never saw the held-out labels."""
+    docs = read_corpus_table(spark, folder, "documents")
+    labels = training_labels(read_corpus_table(spark, folder, "labels"), "quality")
+    model = quality.fit_quality(docs, labels)
+    return _predictions(quality.score_quality(docs, model, keep=["doc_id"]), GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, by a model that never saw the held-out labels."""
+    docs = read_corpus_table(spark, folder, "documents")
+    labels = training_labels(read_corpus_table(spark, folder, "labels"), "toxic")
+    model = toxicity.fit_toxicity(docs, labels)
+    return _predictions(toxicity.score_toxicity(docs, model, keep=["doc_id"]), TOXIC_FROM)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and class among those of its label, at a cosine of 0.98."""
+    return embedding_dedup.embedding_components(read_corpus_table(spark, folder, "embeddings"), 0.98)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences that all have the corpus's source mix."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -55,3 +97,27 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "source"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that nearly repeat an earlier one."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return near_passages.remove_near_passages(docs, keep=["doc_id"])
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 on 5-word shingles."""
+    return jaccard_join.jaccard_components(read_corpus_table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when 400-byte repeats go."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return exact_repeats.remove_exact_repeats(docs, 400, keep=["doc_id"]).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
