@@ -13,7 +13,7 @@ from wardledger.llm.training import Adam, Weights, sigmoid
 
 SAMPLE_ROWS = 20_000
 _NEIGHBOUR_GAPS = (1, 2)
-_FEATURES = 2 * DIMENSIONS + len(_NEIGHBOUR_GAPS) + 3
+_FEATURES = 2 * DIMENSIONS + 2 * len(_NEIGHBOUR_GAPS) + 3
 _HIDDEN_UNITS = 32
 _STEPS = 2000
 _BATCH_ROWS = 128
@@ -68,8 +68,11 @@ def score_quality(
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text: the mean and spread of its word vectors, how alike nearby ones are, the length of
-    the mean, and the logarithms of how many words and how many distinct ones were pooled."""
+    """A row per text, with the mean and the spread of its word vectors.
+
+    A few overall figures follow: how alike and how often equal nearby vectors are, the length of
+    the mean, and the logarithms of their number and of the share that are distinct.
+    """
     slots, offsets = word_slots(texts)
     pooled = np.zeros((len(texts), _FEATURES), np.float32)
     for row in np.flatnonzero(np.diff(offsets)):
@@ -78,6 +81,7 @@ def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
         mean = share @ words
         words -= mean
         alike = [np.vdot(words[gap:], words[:-gap]) / len(own) for gap in _NEIGHBOUR_GAPS]
+        alike += [np.count_nonzero(own[gap:] == own[:-gap]) / len(own) for gap in _NEIGHBOUR_GAPS]
         distinct = 1 + np.count_nonzero(np.diff(np.sort(own.astype(np.uint32))))
         overall = [*alike, np.sqrt(mean @ mean), np.log(len(own)), np.log(distinct / len(own))]
         pooled[row] = np.concatenate([mean, np.sqrt(share @ (words * words)), overall])

@@ -17,7 +17,7 @@ from wardledger.llm import arrays
 
 BLOCK_DOCS = 16
 # A list with this share of the shard's documents is long, and is stored for probing by document.
-_LONG_LIST_SHARE = 1 / 24
+_LONG_LIST_SHARE = 1 / 16
 _MAX_LONG_LIST_CELLS = 2**23
 # Lagging lists may fill this much of the threshold. Any more leaves the block test little to prune.
 _LAGGING_SHARE = 0.6
