@@ -1,8 +1,8 @@
 """A toxicity classifier: a recurrent network reads every overlapping window of a document.
 
 A word enters the network as its own embedding beside the summed embeddings of its character
-n-grams, which carry over to unseen inflections and misspellings. Both tables are hashed to a fixed
-size. A document is as toxic as its worst window, so one insult in a long text is not diluted.
+n-grams, which carry over to unseen inflections and compounds. A document is as toxic as its worst
+window, so one insult in a long text is not diluted.
 """
 
 from collections.abc import Sequence
@@ -18,26 +18,79 @@ from wardledger.llm import arrays, gru, tasks, training
 from wardledger.llm.texts import PUNCTUATION_DROPPED, Texts, octets
 from wardledger.llm.training import Adam, Weights, sigmoid
 
-WINDOW_WORDS = 32
-WINDOW_STRIDE = 24
+WINDOW_WORDS = 64
+WINDOW_STRIDE = 48
 ROWS_PER_CLASS = 1500
-MAX_TRAINING_TEXT_BYTES = 2**15
-_SLOT_BITS = 18
+MAX_TRAINING_TEXT_BYTES = 2**14
+MAX_FEATURES = 2**16
 _EMBEDDING = 8
 _UNITS = 8
-_GRAM_BYTES = 5
+# N-grams of this length are taken all over a word, and of these lengths at its start.
+_GRAM_BYTES = 6
+_STEM_BYTES = (4, 5, 7, 8)
 _WINDOWS_PER_PASS = 512
-_STEPS = 600
+_BLAME_ROUNDS = 4
+# So many occurrences in clean documents halve a feature's blame.
+_TOLERATED = 2
+# So many occurrences in toxic documents may be chance, or a wrong label, and count for nothing.
+_COINCIDENCE = 3
+_NETWORK_RATE = 0.02
+_EMBEDDING_RATE = 0.1
+_SHRUNK_SHARE = 0.1
+_UNSEEN_SHARE = 0.25
+_STEPS = 210
+_ROUNDS = 3
 _BATCH_WINDOWS = 128
-_ROUNDS = 4
+
+
+class Windows:
+    """The overlapping windows of a batch of texts; `doc` is the text of each.
+
+    `words` are the hashes of the batch's distinct words, `sequence` is the distinct word at each
+    place, and `grams` are the distinct words' n-grams, by `gram_offsets`.
+    """
+
+    def __init__(self, column: pa.Array):
+        texts = Texts.lower_cased(column)
+        found = texts.words(PUNCTUATION_DROPPED, fold_case=False)
+        self.sequence, self.words = pd.factorize(found.hashes)
+        self.offsets = found.offsets
+        example = np.empty(len(self.words), np.int64)
+        example[self.sequence] = np.arange(len(self.sequence))
+        self.grams, self.gram_offsets = _grams(texts, found.starts[example], found.ends[example])
+
+        lengths = np.diff(self.offsets)
+        counts = (lengths > 0) - np.minimum(WINDOW_WORDS - lengths, 0) // WINDOW_STRIDE
+        self.doc = np.repeat(np.arange(len(texts)), counts)
+        self._first = self.offsets[self.doc] + WINDOW_STRIDE * arrays.ranges(0, counts)
+
+    def contents(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct word at each (step, window), and whether the text reaches that far."""
+        places = self._first[windows] + np.arange(WINDOW_WORDS)[:, None]
+        return self.sequence.take(places, mode="clip"), places < self.offsets[self.doc[windows] + 1]
+
+
+@dataclass(frozen=True)
+class Embeddings:
+    """A vector for each known feature. The last, which stays zero, stands for all others."""
+
+    features: pd.Index
+    vectors: np.ndarray
+
+    def look_up(self, features: np.ndarray) -> np.ndarray:
+        return self.vectors.take(self.features.get_indexer(features), axis=0)
+
+    def move(self, features: np.ndarray, steps: np.ndarray) -> None:
+        rows = self.features.get_indexer(features)
+        np.add.at(self.vectors, rows[rows >= 0], steps[rows >= 0])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Embedding tables of a fixed size, and the network's weights."""
+    """Up to MAX_FEATURES embeddings each of words and of n-grams, and the network's weights."""
 
-    words: np.ndarray
-    grams: np.ndarray
+    words: Embeddings
+    grams: Embeddings
     network: Weights
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -46,14 +99,13 @@ class ToxicityModel:
         np.maximum.at(worst, windows.doc, self.window_logits(windows))
         return sigmoid(worst)
 
-    def embed(self, windows: "Windows", words: np.ndarray) -> np.ndarray:
-        """The network's input for each of these distinct words."""
-        grams, offsets = windows.grams_of(words)
-        spelled = np.add.reduceat(self.grams.take(grams, axis=0), offsets[:-1])
-        return np.hstack([self.words.take(windows.slots[words], axis=0), spelled])
+    def embed(self, words: np.ndarray, grams: np.ndarray, gram_offsets: np.ndarray) -> np.ndarray:
+        """The network's input for each word."""
+        spelled = np.add.reduceat(self.grams.look_up(grams), gram_offsets[:-1])
+        return np.hstack([self.words.look_up(words), spelled])
 
-    def window_logits(self, windows: "Windows") -> np.ndarray:
-        embedded = self.embed(windows, np.arange(len(windows.slots)))
+    def window_logits(self, windows: Windows) -> np.ndarray:
+        embedded = self.embed(windows.words, windows.grams, windows.gram_offsets)
         logits = np.empty(len(windows.doc))
         for first in range(0, len(logits), _WINDOWS_PER_PASS):
             chosen = slice(first, first + _WINDOWS_PER_PASS)
@@ -74,10 +126,11 @@ def fit_toxicity(
     The sample is collected, so it is bounded: `rows_per_class` whole documents of each class, of
     at most `max_text_bytes` each. If it holds one class, scores are close to that; if none, to 0.
     """
-    clean, toxic = (training.draw(labels.where(F.col("label") == n), rows_per_class) for n in (0, 1))
+    clean, toxic = (training.draw(labels.where(f"label = {n}"), rows_per_class) for n in (0, 1))
     short = docs.where(F.octet_length("text") <= max_text_bytes)
     sample = training.with_texts(clean.union(toxic), short).toArrow().sort_by("doc_id")
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    toxic_share = labels.agg(F.avg("label")).first()[0]
+    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), toxic_share)
 
 
 def score_toxicity(
@@ -94,96 +147,81 @@ def score_toxicity(
     )
 
 
-class Windows:
-    """The windows that cover a batch of texts, over the batch's distinct words.
-
-    `doc` is each window's text, `sequence` the distinct word at each place, and `slots` the table
-    row of each distinct word.
-    """
-
-    def __init__(self, column: pa.Array):
-        texts = Texts.lower_cased(column)
-        words = texts.words(PUNCTUATION_DROPPED, fold_case=False)
-        self.sequence, hashes = pd.factorize(words.hashes)
-        self.slots, self.word_offsets = _slots(hashes), words.offsets
-
-        example = np.empty(len(hashes), np.int64)
-        example[self.sequence] = np.arange(len(self.sequence))
-        lengths = (words.ends - words.starts)[example]
-        # Zeros around each word mark its ends, and fill up the n-gram of a short one.
-        starts = arrays.offsets_of(lengths + _GRAM_BYTES)
-        spelled = np.zeros(starts[-1], np.uint8)
-        letters = texts.values[arrays.ranges(words.starts[example], lengths)]
-        spelled[arrays.ranges(starts[:-1] + 1, lengths)] = letters
-        self._gram_counts = np.maximum(lengths + 3 - _GRAM_BYTES, 1)
-        self._gram_starts = arrays.offsets_of(self._gram_counts)
-        grams = octets(spelled.tobytes())[arrays.ranges(starts[:-1], self._gram_counts)]
-        self._grams = _slots(arrays.mix(grams << 8 * (8 - _GRAM_BYTES)))
-
-        counts = np.diff(words.offsets)
-        later = -(-np.maximum(counts - WINDOW_WORDS, 0) // WINDOW_STRIDE)
-        self.doc = np.repeat(np.arange(len(texts)), later + (counts > 0))
-        self._first = words.offsets[self.doc] + WINDOW_STRIDE * arrays.ranges(0, later + (counts > 0))
-
-    def contents(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct word at each (step, window), and whether the text reaches that far."""
-        places = self._first[windows] + np.arange(WINDOW_WORDS)[:, None]
-        present = places < self.word_offsets[self.doc[windows] + 1]
-        return self.sequence.take(places, mode="clip"), present
-
-    def grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The table rows of these distinct words' n-grams, and their offsets by word."""
-        counts = self._gram_counts[words]
-        return self._grams[arrays.ranges(self._gram_starts[words], counts)], arrays.offsets_of(counts)
-
-
-def train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
+def train(texts: pa.Array, labels: np.ndarray, toxic_share: float) -> ToxicityModel:
     """Multiple-instance learning: a toxic document has a toxic window, a clean one has none.
 
-    Each round scores all windows, then trains on the worst window of every document and on random
-    windows of the clean ones.
+    Each round finds the worst window of every document, and trains on those and on random windows
+    of the clean ones. The first round goes by the embeddings' starting values. Batches are
+    half toxic, so in the end the odds are corrected to the corpus's `toxic_share`.
     """
-    rng = np.random.default_rng(0)
-    tables = np.zeros((2, 2**_SLOT_BITS, _EMBEDDING), np.float32)
-    model = ToxicityModel(*tables, gru.initial_weights(2 * _EMBEDDING, _UNITS, rng))
-    windows = Windows(texts)
+    rng, windows = np.random.default_rng(0), Windows(texts)
+    model = ToxicityModel(
+        _first_embeddings(windows, labels, windows.words, np.arange(len(windows.words) + 1)),
+        _first_embeddings(windows, labels, windows.grams, windows.gram_offsets),
+        gru.initial_weights(2 * _EMBEDDING, _UNITS, rng),
+    )
     toxic = labels[windows.doc] == 1
     if toxic.all() or not toxic.any():
-        model.network["output_bias"] += 10 if toxic.any() else -10
+        model.network["output_bias"] += 20 if toxic.any() else -20
         return model
 
-    _seed_embeddings(model, windows, labels)
     optimizer, all_clean = Adam(model.network), np.flatnonzero(~toxic)
-    lead = model.embed(windows, np.arange(len(windows.slots))).sum(axis=1)
     words, present = windows.contents(slice(None))
-    logits = (lead[words] * present).max(axis=0)
+    blame = model.embed(windows.words, windows.grams, windows.gram_offsets).sum(axis=1)
     for step in range(_STEPS):
         if step % (_STEPS // _ROUNDS) == 0:
-            logits = model.window_logits(windows) if step else logits
+            logits = model.window_logits(windows) if step else (blame[words] * present).max(axis=0)
             worst = np.lexsort((-logits, windows.doc))[arrays.run_heads(windows.doc)]
             pools = worst[toxic[worst]], worst[toxic[worst]], worst[~toxic[worst]], all_clean
         chosen = np.concatenate([rng.choice(pool, _BATCH_WINDOWS // len(pools)) for pool in pools])
         _learn(model, optimizer, windows, chosen, toxic[chosen], 1 - step / _STEPS, rng)
+    model.network["output_bias"] += np.log(toxic_share / (1 - toxic_share))
     return model
 
 
-def _seed_embeddings(model: ToxicityModel, windows: Windows, labels: np.ndarray) -> None:
-    """Start each embedding at how surely its feature favours toxic documents.
-
-    Labels do not say where in a document the offence lies; this points the first round to it.
+def _grams(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte n-grams of these words as integers, and their offsets by word."""
+    lengths = ends - starts
+    # Zeros around each word mark its ends, and fill up the n-grams of a short one.
+    places = arrays.offsets_of(lengths + 8)
+    spelled = np.zeros(places[-1], np.uint8)
+    spelled[arrays.ranges(places[:-1] + 1, lengths)] = texts.values[arrays.ranges(starts, lengths)]
+    counts = len(_STEM_BYTES) + np.maximum(lengths + 3 - _GRAM_BYTES, 1)
+    number = arrays.ranges(0, counts)
+    unused_bits = 64 - 8 * np.array([*_STEM_BYTES, _GRAM_BYTES], np.uint64)
+    places = np.repeat(places[:-1], counts) + np.maximum(number - len(_STEM_BYTES), 0)
+    grams = octets(spelled.tobytes())[places] << unused_bits.take(number, mode="clip")
+    return arrays.mix(grams), arrays.offsets_of(counts)
+
+
+def _first_embeddings(
+    windows: Windows, labels: np.ndarray, features: np.ndarray, offsets: np.ndarray
+) -> Embeddings:
+    """Embeddings of the distinct words' features, whose first value is the blame that they bear.
+
+    A label does not say where the offence lies. So each toxic document splits one unit of blame
+    among its features, over and over, by the blame that they hold per clean occurrence. It gathers
+    on the few that explain many documents, and drains from those that happen to be near them.
     """
-    pairs = np.unique(arrays.owners(windows.word_offsets) << 32 | windows.sequence, sorted=False)
-    doc, words = pairs >> 32, pairs & 0xFFFFFFFF
-    grams, offsets = windows.grams_of(words)
-    features = (doc, windows.slots[words]), (doc[arrays.owners(offsets)], grams)
-    for table, (doc, slots) in zip((model.words, model.grams), features):
-        pairs = np.sort(doc << _SLOT_BITS | slots)
-        doc, slots = np.divmod(pairs[arrays.run_heads(pairs)], len(table))
-        toxic, seen = np.bincount(slots, labels[doc], len(table)), np.bincount(slots, None, len(table))
-        share = toxic.sum() / seen.sum()
-        prior = 1 / min(share, 1 - share)
-        odds = (toxic + prior * share) / (seen - toxic + prior * (1 - share)) * (1 - share) / share
-        table[:, 0] = np.maximum(np.log(odds) - 1 / np.sqrt(toxic + 1), 0)
+    feature, distinct = pd.factorize(features)
+    word = arrays.owners(offsets)
+    pairs = pd.unique(arrays.owners(windows.offsets) << 32 | windows.sequence)
+    toxic = labels[pairs >> 32] == 1
+    toxic_doc, toxic_word = np.divmod(pairs[toxic], 1 << 32)
+
+    def by_feature(words: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(feature, np.bincount(words, values, len(windows.words))[word])
+
+    clean = by_feature(pairs[~toxic] % (1 << 32))
+    support, blame = by_feature(toxic_word), np.ones(len(distinct))
+    for _ in range(_BLAME_ROUNDS):
+        held = np.bincount(toxic_doc, np.bincount(word, blame[feature])[toxic_word])
+        blame *= by_feature(toxic_word, 1 / held[toxic_doc]) / (1 + clean / _TOLERATED)
+    blame *= np.clip(support / _COINCIDENCE - 1, 0, 1)
+    kept = np.lexsort((-clean - support, -blame.round(2)))[:MAX_FEATURES]
+    vectors = np.zeros((len(kept) + 1, _EMBEDDING), np.float32)
+    vectors[:-1, 0] = np.log1p(blame[kept])
+    return Embeddings(pd.Index(distinct[kept]), vectors)
 
 
 def _learn(
@@ -198,19 +236,22 @@ def _learn(
     """One step. Embeddings take plain gradient steps, so that rare words stay close to zero."""
     sequence, present = windows.contents(chosen)
     words, places = np.unique(sequence, return_inverse=True)
-    inputs = model.embed(windows, words).take(places, axis=0)
+    counts = windows.gram_offsets[words + 1] - windows.gram_offsets[words]
+    grams = windows.grams[arrays.ranges(windows.gram_offsets[words], counts)]
+    inputs = model.embed(windows.words[words], grams, arrays.offsets_of(counts)).take(places, axis=0)
+    # Some windows shrink around their most blamed word, so that short texts are learnt too.
+    centre = np.where(present, inputs.sum(axis=2), -np.inf).argmax(axis=0)
+    reach = np.where(rng.random(len(chosen)) < _SHRUNK_SHARE, rng.integers(0, 5, len(chosen)), WINDOW_WORDS)
+    present &= np.abs(np.arange(WINDOW_WORDS)[:, None] - centre) <= reach
+    # Others lose their word embeddings, as unseen words do, and must go by the characters alone.
+    known = rng.random((len(chosen), 1)) >= _UNSEEN_SHARE
+    inputs[:, :, :_EMBEDDING] *= known
     forward = gru.Pass(model.network, inputs.transpose(0, 2, 1), present)
     gradients, of_inputs = forward.gradients((sigmoid(forward.logits) - targets) / len(targets))
-    optimizer.step(gradients, 0.02 * pace)
-    moves = [np.bincount(places.ravel(), part.ravel()) for part in of_inputs.transpose(1, 0, 2)]
-    moves = (np.stack(moves, axis=1) * -pace * EMBEDDING_RATE).astype(np.float32)
-    grams, offsets = windows.grams_of(words)
-    np.add.at(model.words, windows.slots[words], moves[:, :_EMBEDDING])
-    np.add.at(model.grams, grams, moves[arrays.owners(offsets), _EMBEDDING:])
-
-
-EMBEDDING_RATE = 1.0
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 64 - _SLOT_BITS).view(np.int64)
+    optimizer.step(gradients, _NETWORK_RATE * pace)
+    of_inputs[:, :_EMBEDDING] *= known.T
+    of_words = [np.bincount(places.ravel(), part.ravel()) for part in of_inputs.transpose(1, 0, 2)]
+    damped = np.stack(of_words, axis=1) / np.sqrt(np.bincount(places.ravel()))[:, None]
+    steps = (-pace * _EMBEDDING_RATE * damped).astype(np.float32)
+    model.words.move(windows.words[words], steps[:, :_EMBEDDING])
+    model.grams.move(grams, np.repeat(steps[:, _EMBEDDING:], counts, axis=0))
