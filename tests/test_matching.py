@@ -119,9 +119,10 @@ def test_nothing_is_matched_without_a_second_arm_or_an_invertible_metric(spark):
 def test_a_constant_covariate_is_singular_despite_rounding_in_its_mean(spark):
     table, design = as_table(spark, layout("constant covariate"))
     for partitions in (3, 7, 11):
-        moments = CovariateMoments.of(table.repartition(partitions), design)
-        assert Metric.MAHALANOBIS.scaling(moments) is None
-        assert Metric.MAHALANOBIS_WITHIN_ARMS.scaling(moments) is None
+        units = table.repartition(partitions)
+        moments = CovariateMoments.of(units, design)
+        assert Metric.MAHALANOBIS.scaling(units, design, moments) is None
+        assert Metric.MAHALANOBIS_WITHIN_ARMS.scaling(units, design, moments) is None
 
 
 def test_bias_adjustment_needs_enough_distinct_matches(spark):

@@ -1,13 +1,17 @@
 """The logistic and the linear model on continuous covariates."""
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from tests import brute_force
 from tests.brute_force import Units
-from wardledger.estimators import propensity, regression, weighting
+from wardledger.errors import ConvergenceError
+from wardledger.estimators import propensity, regression, strata, weighting
 from wardledger.estimators.design import Design
+from wardledger.estimators.matching import Matching, Metric
 from wardledger.estimators.propensity import PropensityModel, fit_propensity
 from wardledger.sources.inline import inline_table
 
@@ -57,7 +61,7 @@ def test_a_ridge_penalty_fits_even_separated_arms_and_constant_covariates(spark)
             [0, 0, 1, 0, 1, 1],
             [1, 2, 2, 2, 2, 3],
             [5, 1, 2, 3, 4, 2],
-            {propensity.SINGULAR, propensity.STEP_LIMIT},
+            {propensity.SINGULAR, propensity.SEPARATED},
         ),
     ],
     ids=["no rows", "one arm", "constant", "collinear", "separated", "separated but for ties"],
@@ -87,3 +91,73 @@ def test_regression_is_null_for_collinear_regressors_or_too_few_rows(spark, unit
     assert regression.ate_ols(collinear, DESIGN).first() == (300, None, None, None)
     six = Units(units.y[:6], np.array([0, 1] * 3), units.x[:6])
     assert regression.ate_ols(as_table(spark, six), DESIGN).first() == (6, None, None, None)
+
+
+def test_a_fit_that_is_still_improving_is_an_error_not_a_null(spark, units):
+    with pytest.raises(ConvergenceError):
+        fit_propensity(as_table(spark, units), DESIGN.treatment, DESIGN.covariates, max_steps=3)
+
+
+def exact_fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Least squares with an intercept in rational arithmetic, by Gauss-Jordan elimination."""
+    data = np.vectorize(Fraction)(np.column_stack([np.ones(len(y)), x, y]))
+    system = (data.T @ data)[:-1]
+    for row in range(len(system)):
+        pivot = system[row] / system[row, row]
+        system -= np.outer(system[:, row], pivot)
+        system[row] = pivot
+    return system[:, -1].astype(float)
+
+
+@pytest.mark.parametrize("outlier", [1e10, 1e12])
+def test_one_huge_covariate_value_costs_no_accuracy(spark, units, outlier):
+    row, x = np.flatnonzero(units.d)[0], units.x.copy()
+    x[row, 0] = outlier
+    table = as_table(spark, units._replace(x=x))
+    control, treated = (exact_fit(x[units.d == arm], units.y[units.d == arm]) for arm in (0, 1))
+    expected = (treated - control) @ [1, *x.mean(axis=0)]
+    assert regression.ate_ols(table, DESIGN).first().ate == approx(expected, rel=1e-9)
+    # The outlier is treated for certain, and so adds nothing to the likelihood.
+    others = Units(*(np.delete(values, row, axis=0) for values in units))
+    model = fit_propensity(table, DESIGN.treatment, DESIGN.covariates)
+    assert model.estimates == approx(brute_force.logit(others)[0])
+
+
+class TestMillionsOfRows:
+    """Here the rounding error of plain sums is larger than any fixed cut-off for rank."""
+
+    DESIGN = Design("price", "penalty", ("beds", "discharges"))
+
+    @staticmethod
+    def sample(spark, rows: int, discharges: str):
+        return spark.range(0, rows, numPartitions=4).selectExpr(
+            "1 + pmod(xxhash64(id, 1), 4) AS bed_quart",
+            "int(pmod(xxhash64(id, 2), 3) = 0) AS penalty",
+            "5000 + pmod(xxhash64(id, 3), 9000) AS price",
+            "31.1D + pmod(xxhash64(id, 4), 7) AS beds",
+            f"{discharges} AS discharges",
+            "0.3D AS ps",
+        )
+
+    def test_an_empty_cell_makes_every_coefficient_null(self, spark):
+        sample = self.sample(spark, 2_000_000, "0").where("bed_quart > 1 OR penalty = 0")
+        moments = strata.stratum_moments(sample, self.DESIGN, "bed_quart")
+        fit = regression.saturated_regression(moments, "bed_quart", [1, 2, 3, 4])
+        assert fit == [(None, None, None)] * 8
+
+    def test_collinear_covariates_make_every_estimator_null(self, spark):
+        rows, design = 10_000_000, self.DESIGN
+        sample = self.sample(spark, rows, "13 * beds")
+        assert regression.ate_ols(sample, design).first() == (rows, None, None, None)
+        assert weighting.ate_doubly_robust(sample, design).first() == (rows, None, None)
+        assert fit_propensity(sample, "penalty", design.covariates).status == propensity.SINGULAR
+        assert Matching(sample, design, Metric.MAHALANOBIS).estimate().first().ate is None
+        assert Matching(sample, design).conservative_estimate().first() == (None, None)
+
+    def test_nearly_collinear_covariates_give_the_same_effect_as_plain_ones(self, spark):
+        noise = "pmod(xxhash64(id, 5), 10)"
+        plain, close = (
+            self.sample(spark, 3_000_000, x) for x in (noise, f"13 * beds + {noise} / 1e5")
+        )
+        expected = regression.ate_ols(plain, self.DESIGN).first()
+        assert tuple(regression.ate_ols(close, self.DESIGN).first()) == approx(tuple(expected))

@@ -5,6 +5,14 @@ class DataQualityError(ValueError):
     """A strict check found input that it was told not to accept."""
 
 
+class ConvergenceError(RuntimeError):
+    """A fit was still improving when it ran out of steps."""
+
+
+class StaleTableError(RuntimeError):
+    """A saved table rests on inputs that have been replaced since."""
+
+
 class TableNotSavedError(FileNotFoundError):
     """A job asked for a table that no earlier job has finished saving."""
 

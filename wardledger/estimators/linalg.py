@@ -1,30 +1,87 @@
-"""The little linear algebra that follows an aggregate: one row and column per regressor."""
+"""Orthonormal coordinates for regressors, found from aggregates with one cell per pair of them.
+
+A sum over many rows carries a rounding error that grows with their number, so a small eigenvalue of
+the cross-products proves nothing. Such a direction is therefore computed row by row and summed
+again, which measures it to full relative precision (as in Cholesky QR with reorthogonalisation).
+Regressors count as collinear only if a direction is lost in the rounding of the rows' own values,
+and that does not depend on how many rows there are.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame, Row
+
+from wardledger.functions.sql import linear_combination, named
+
+# With a unit diagonal, an eigenvalue of this size is far above the error of any sum.
+TRUSTED_EIGENVALUE = 1e-3
+# A combination that cancels to this share of its terms has about four digits left.
+COLLINEAR_BELOW = 1e-12
+
+
+@dataclass(frozen=True)
+class Basis:
+    """Axes `transform @ terms`. Once `settled`, they are orthonormal under the rows' weights."""
+
+    terms: tuple[str, ...]
+    transform: np.ndarray
+    settled: bool = False
+
+    @classmethod
+    def of(cls, terms: Sequence[str]) -> "Basis":
+        """The SQL terms themselves."""
+        return cls(tuple(terms), np.identity(len(terms)))
+
+    @property
+    def axes(self) -> list[str]:
+        """The columns that `project` adds."""
+        return [f"_axis{index}" for index in range(len(self.terms))]
+
+    def project(self, rows: DataFrame) -> DataFrame:
+        """Add each row's coordinates."""
+        values = (linear_combination(weights, self.terms) for weights in self.transform)
+        return rows.select("*", *named(**dict(zip(self.axes, values, strict=True))))
+
+    def sums(self, weight: str) -> dict[str, str]:
+        """The aggregates over projected rows that `refined` needs."""
+        squares = [f"({term}) * ({term})" for term in self.terms]
+        return {"gram": sum_outer_products(self.axes, weight), "norms": sum_terms(squares, weight)}
+
+    def refined(
+        self, sums: Row, vector: np.ndarray, ridge: np.ndarray | float = 0.0
+    ) -> tuple["Basis", np.ndarray] | None:
+        """A better basis, and sums along this one restated along it; None for collinear terms.
 
-# With a unit diagonal, a smaller eigenvalue cannot be told from the rounding error of the sums.
-SINGULAR_BELOW = 1e-12
+        `ridge` is added to each term's sum of squares.
+        """
+        gram = from_triangle(sums.gram, len(self.terms)) + self.transform * ridge @ self.transform.T
+        if not np.isfinite(gram).all() or (np.diag(gram) <= 0).any():
+            return None
+        scale = np.sqrt(np.diag(gram))
+        values, vectors = np.linalg.eigh(gram / np.outer(scale, scale))
+        change = (vectors / np.sqrt(values.clip(min=TRUSTED_EIGENVALUE))).T / scale
+        transform = change @ self.transform
+        if (np.abs(transform) @ np.sqrt(np.add(sums.norms, ridge))).max() * COLLINEAR_BELOW > 1:
+            return None
+        return Basis(self.terms, transform, values.min() >= TRUSTED_EIGENVALUE), change @ vector
 
 
-def inverse_root(matrix: np.ndarray) -> np.ndarray | None:
-    """A matrix R with R'R equal to the inverse of a symmetric matrix; None if that is singular.
+def orthonormalize(
+    rows: DataFrame, terms: Sequence[str], weight: str = "1D", outcome: str = "0D"
+) -> tuple[Basis, np.ndarray] | None:
+    """A settled basis, and the outcome's least-squares coefficients on it; None if there is none.
 
-    The matrix is scaled to a unit diagonal first, so units of measure never decide.
+    This takes one pass over the rows, and one or two more if the terms are nearly collinear.
     """
-    diagonal = np.diag(matrix)
-    if not np.isfinite(matrix).all() or (diagonal <= 0).any():
-        return None
-    scale = np.sqrt(diagonal)
-    values, vectors = np.linalg.eigh(matrix / np.outer(scale, scale))
-    if values.min() < SINGULAR_BELOW:
-        return None
-    return (vectors / np.sqrt(values)).T / scale
-
-
-def inverse(matrix: np.ndarray) -> np.ndarray | None:
-    """The inverse of a symmetric matrix of cross-products; None if its columns are collinear."""
-    root = inverse_root(matrix)
-    return None if root is None else root.T @ root
+    found = Basis.of(terms), None
+    while found and not found[0].settled:
+        basis = found[0]
+        sums = named(**basis.sums(weight), along=sum_terms(basis.axes, f"{weight} * {outcome}"))
+        sums = basis.project(rows).agg(*sums).first()
+        found = basis.refined(sums, np.array(sums.along, dtype=float))
+    return found
 
 
 def sum_outer_products(terms: list[str], weight: str) -> str:

@@ -13,13 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.estimators.design import ARMS, CONTROL, TREATED, CovariateMoments, Design
-from wardledger.estimators.linalg import (
-    from_triangle,
-    inverse,
-    inverse_root,
-    sum_outer_products,
-    sum_terms,
-)
+from wardledger.estimators.linalg import orthonormalize
 from wardledger.estimators.neighbor_join import EXACT, Slack, neighbor_candidates
 from wardledger.functions.sql import double_literal, linear_combination, named, quoted
 from wardledger.operators.joins import lookup
@@ -37,14 +31,21 @@ class Metric(Enum):
     MAHALANOBIS = "by the inverse of the whole sample's covariance matrix"
     MAHALANOBIS_WITHIN_ARMS = "by the inverse of the mean of the two arms' covariance matrices"
 
-    def scaling(self, moments: CovariateMoments) -> np.ndarray | None:
+    def scaling(
+        self, units: DataFrame, design: Design, moments: CovariateMoments
+    ) -> np.ndarray | None:
         """The linear map under which this distance is Euclidean; None if it is singular."""
         if self is Metric.INVERSE_VARIANCE:
             spread = np.sqrt(np.diag(moments.covariance))
             return np.diag(np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0))
         if self is Metric.MAHALANOBIS:
-            return inverse_root(moments.covariance)
-        return inverse_root(moments.arm_covariances.mean(axis=0))
+            means, weight = ["1D"], double_literal(1 / max(moments.n - 1, 1))
+        else:
+            means = [f"double({design.arm} = {arm})" for arm in ARMS]
+            weight = linear_combination(0.5 / moments.counts.clip(min=1), means)
+        # The covariates' block of the inverse cross-products is the inverse of their covariance.
+        found = orthonormalize(units, [*means, *design.xs], weight)
+        return found and np.linalg.qr(found[0].transform[:, len(means) :], mode="r")
 
 
 class Matching:
@@ -72,7 +73,7 @@ class Matching:
         self._neighbors = neighbors
         self._units = design.complete_cases(rows)
         self._moments = CovariateMoments.of(self._units, design)
-        self._scaling = metric.scaling(self._moments)
+        self._scaling = metric.scaling(self._units, design, self._moments)
         self._blocks = {f"block{index}": quoted(name) for index, name in enumerate(within)}
         self._xs = {f"x{index}": sql for index, sql in enumerate(design.xs)}
         self._pattern_key = {**self._blocks, "arm": design.arm, **self._xs}
@@ -214,17 +215,15 @@ class Matching:
 
     def _outcome_slopes(self, patterns: DataFrame) -> dict[int, np.ndarray] | None:
         """Per arm, the outcome's slopes on the covariates, each unit counted once per user."""
-        terms = ["1D", *self._moments.centered(list(self._xs))]
-        weight = "(units * times_used)"
-        sums = named(
-            zz=sum_outer_products(terms, weight), zy=sum_terms(terms, f"{weight} * y_mean")
-        )
         slopes = {}
-        for arm in patterns.groupBy("arm").agg(*sums).collect():
-            solver = inverse(from_triangle(arm.zz, len(terms)))
-            if solver is not None:
-                slopes[arm.arm] = (solver @ arm.zy)[1:]
-        return slopes if len(slopes) == len(ARMS) else None
+        for arm in ARMS:
+            own = patterns.where(F.col("arm") == arm)
+            fit = orthonormalize(own, ["1D", *self._xs], "(units * times_used)", "y_mean")
+            if fit is None:
+                return None
+            basis, coefficients = fit
+            slopes[arm] = (coefficients @ basis.transform)[1:]
+        return slopes
 
     def approximate_matches(self, slack: Slack) -> DataFrame:
         """The matched units, each with one real unit that is nearest up to the slack.

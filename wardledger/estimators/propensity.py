@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.estimators.design import CONTROL, TREATED, CovariateMoments, Design
-from wardledger.estimators.linalg import from_triangle, inverse, sum_outer_products, sum_terms
+from wardledger.errors import ConvergenceError
+from wardledger.estimators.design import Design
+from wardledger.estimators.linalg import Basis, sum_terms
 from wardledger.estimators.regression import INTERCEPT
 from wardledger.functions.sql import linear_combination, named, quoted
 from wardledger.sources.inline import inline_table
@@ -25,10 +26,11 @@ CONVERGED = "converged"
 EMPTY_ARM = "an arm is empty"
 SEPARATED = "the covariates separate the arms"
 SINGULAR = "the covariates are collinear, or separate part of the arms"
-STEP_LIMIT = "no maximum within the step limit"
 
-# Measured on covariates scaled to unit variance.
-_STEP_TOLERANCE = 1e-9
+# Newton's method doubles its digits with each step, so one more after a change this small is exact.
+_SETTLED_CHANGE = 1e-6
+# A step that costs no unit more than this share of another's gain could be repeated for ever.
+_NEGLIGIBLE_LOSS = 1e-12
 
 
 @dataclass(frozen=True)
@@ -78,12 +80,13 @@ def fit_propensity(
     covariates: Sequence[str],
     *,
     ridge: float = 0.0,
-    max_steps: int = 50,
+    max_steps: int = 200,
 ) -> PropensityModel:
     """Fit the treatment on an intercept and numeric covariates by maximum likelihood.
 
     `ridge` times half the sum of the squared slopes is taken off the log-likelihood; the
-    intercept is free. Rows with a missing value are left out.
+    intercept is free. Rows with a missing value are left out. A fit that is still improving after
+    `max_steps` passes raises `ConvergenceError`, since it may well have a maximum.
     """
     design = Design(treatment, treatment, tuple(covariates))
     model = _fit(design.complete_cases(rows), design, ridge, max_steps)
@@ -93,74 +96,65 @@ def fit_propensity(
 
 
 def _fit(units: DataFrame, design: Design, ridge: float, max_steps: int) -> PropensityModel:
-    moments = CovariateMoments.of(units, design)
-    if not moments.has_both_arms:
-        return PropensityModel(design.covariates, EMPTY_ARM)
-
-    spread = np.sqrt(np.diag(moments.covariance))
-    if not spread.all() and not ridge:
-        return PropensityModel(design.covariates, SINGULAR)
-    spread[spread == 0] = 1
-    scaled = [
-        linear_combination([1 / deviation], [x])
-        for x, deviation in zip(moments.centered(design.xs), spread, strict=True)
-    ]
-    terms = {f"z{index}": sql for index, sql in enumerate(["1D", *scaled])}
-    patterns = materialize(
-        units.select(*named(sign=f"2D * {design.arm} - 1", **terms)).groupBy("sign", *terms).count()
-    )
-
-    start = np.zeros(len(terms))
-    start[0] = np.log(moments.counts[TREATED] / moments.counts[CONTROL])
-    penalty = np.diag([0, *(ridge / spread**2)])
-    status, estimates, covariance = _maximize(patterns, list(terms), start, penalty, max_steps)
-    if status != CONVERGED:
-        return PropensityModel(design.covariates, status)
-
-    to_own_units = np.diag([1, *(1 / spread)])
-    to_own_units[0, 1:] = -moments.mean / spread
-    errors = np.sqrt(np.diag(to_own_units @ covariance @ to_own_units.T))
-    estimates = to_own_units @ estimates
-    return PropensityModel(
-        design.covariates, CONVERGED, tuple(estimates.tolist()), tuple(errors.tolist())
-    )
+    """Newton steps, halved when they overshoot.
 
+    Each is taken in axes that are orthonormal under its information matrix, so that neither
+    outliers nor many rows cost accuracy.
+    """
+    xs = {f"x{index}": sql for index, sql in enumerate(design.xs)}
+    patterns = units.select(*named(sign=f"2D * {design.arm} - 1", **xs))
+    patterns = materialize(patterns.groupBy("sign", *xs).count())
+    sizes = dict(patterns.groupBy("sign").sum("count").collect())
+    if len(sizes) < 2:
+        return PropensityModel(design.covariates, EMPTY_ARM)
 
-def _maximize(
-    patterns: DataFrame, terms: list[str], start: np.ndarray, penalty: np.ndarray, max_steps: int
-) -> tuple[str, np.ndarray | None, np.ndarray | None]:
-    """Newton steps, halved when they overshoot: the status, the maximum and its covariance."""
-    accepted, best, step = start, -np.inf, np.zeros_like(start)
+    basis, penalty = Basis.of(["1D", *xs]), np.array([0, *[ridge] * len(xs)])
+    accepted, step, best = np.zeros(len(penalty)), np.zeros(len(penalty)), -np.inf
+    accepted[0], is_full_step = np.log(sizes[1] / sizes[-1]), False
     for _ in range(max_steps):
         trial = accepted + step
-        sums = _likelihood_sums(patterns, terms, trial)
-        objective = sums.log_likelihood - trial @ penalty @ trial / 2
-        if objective < best - 1e-10 * abs(best):
-            step = step / 2
+        sums = _likelihood_sums(patterns, basis, trial, step)
+        objective = sums.log_likelihood - penalty @ trial**2 / 2
+        if objective < best - 1e-9 * abs(best):
+            step, is_full_step = step / 2, False
+            continue
+        endless = sums.least_gain > -_NEGLIGIBLE_LOSS * sums.greatest_gain
+        if not ridge and (sums.least_margin > 0 or endless):
+            return PropensityModel(design.covariates, SEPARATED)
+        refined = basis.refined(sums, sums.score - basis.transform @ (penalty * trial), penalty)
+        if refined is None:
+            return PropensityModel(design.covariates, SINGULAR)
+        basis, score = refined
+        if not basis.settled:
             continue
-        if sums.least_margin > 0 and not penalty.any():
-            return SEPARATED, None, None
-        covariance = inverse(from_triangle(sums.information, len(terms)) + penalty)
-        if covariance is None:
-            return SINGULAR, None, None
-        accepted, best = trial, objective
-        step = covariance @ (sums.score - penalty @ trial)
-        if np.abs(step).max() < _STEP_TOLERANCE * max(1, np.abs(trial).max()):
-            return CONVERGED, trial + step, covariance
-    return STEP_LIMIT, None, None
-
-
-def _likelihood_sums(patterns: DataFrame, terms: list[str], estimates: np.ndarray) -> Row:
-    """The log-likelihood and its derivatives, in a form that stays accurate near 0 and 1."""
-    margins = patterns.selectExpr("*", f"sign * {linear_combination(estimates, terms)} AS margin")
+        accepted, best, step = trial, objective, score @ basis.transform
+        if is_full_step and sums.change < _SETTLED_CHANGE:
+            values = np.array([accepted + step, np.linalg.norm(basis.transform, axis=0)])
+            return PropensityModel(design.covariates, CONVERGED, *map(tuple, values.tolist()))
+        is_full_step = True
+    raise ConvergenceError(f"The propensity model was still improving after {max_steps} steps")
+
+
+def _likelihood_sums(
+    patterns: DataFrame, basis: Basis, estimates: np.ndarray, step: np.ndarray
+) -> Row:
+    """The log-likelihood and its derivatives, and what the last step did to the units' margins.
+
+    A margin is the log-odds of the arm that the unit is in.
+    """
+    margin, gain = (f"sign * {linear_combination(b, basis.terms)}" for b in (estimates, step))
+    margins = basis.project(patterns).select("*", *named(margin=margin, gain=gain))
     chances = margins.selectExpr(
         "*", "1 / (1 + exp(-margin)) AS own_arm", "1 / (1 + exp(margin)) AS other_arm"
     )
     return chances.agg(
         *named(
+            **basis.sums("(count * own_arm * other_arm)"),
             log_likelihood="sum(count * (least(margin, 0) - log1p(exp(-abs(margin)))))",
-            score=sum_terms(terms, "(count * sign * other_arm)"),
-            information=sum_outer_products(terms, "(count * own_arm * other_arm)"),
+            score=sum_terms(basis.axes, "(count * sign * other_arm)"),
             least_margin="min(margin)",
+            least_gain="min(gain)",
+            greatest_gain="max(gain)",
+            change="max(abs(gain) / (1 + abs(margin)))",
         )
     ).first()

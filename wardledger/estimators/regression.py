@@ -4,15 +4,16 @@ MLlib's linear regression has no robust standard errors, and answers collinear r
 an arbitrary solution where an effect estimate has to be null.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.estimators.design import CovariateMoments, Design
-from wardledger.estimators.linalg import from_triangle, inverse, sum_outer_products, sum_terms
-from wardledger.functions.sql import linear_combination, named
+from wardledger.estimators.design import ARMS, Design
+from wardledger.estimators.linalg import orthonormalize
+from wardledger.functions.sql import double_literal, linear_combination, named
 from wardledger.sources.inline import inline_table
 
 INTERCEPT = "intercept"
@@ -27,37 +28,65 @@ class Coefficient(NamedTuple):
 
 
 def least_squares(
-    rows: DataFrame, outcome: str, regressors: Mapping[str, str], weight: str = "1D"
-) -> dict[str, Coefficient]:
-    """Fit the outcome on an intercept and the named regressors, minimising sum(weight * e^2).
-
-    Outcome, regressors and weight are SQL expressions without nulls. One pass over the rows
-    gives the estimates, and a second the residual sums. Everything is None for collinear
-    regressors, and the standard errors are None if no degree of freedom is left.
+    rows: DataFrame,
+    outcome: str,
+    terms: Sequence[str],
+    contrast: Sequence[float],
+    weight: str = "1D",
+) -> Coefficient:
+    """A linear combination of the terms' coefficients in the fit that minimises sum(weight * e^2).
+
+    Outcome, terms and weight are SQL expressions without nulls. Everything is None for collinear
+    terms, and the standard errors are None if no degree of freedom is left.
     """
-    names = [INTERCEPT, *regressors]
-    terms = [f"z{index}" for index in range(len(names))]
-    columns = dict(zip(terms, ["1", *regressors.values()], strict=True), y=outcome, w=weight)
-    data = rows.select(*named(**{name: f"double({sql})" for name, sql in columns.items()}))
-
-    sums = data.agg(
-        *named(n="count(*)", zz=sum_outer_products(terms, "w"), zy=sum_terms(terms, "w * y"))
+    fit = orthonormalize(rows, terms, weight, outcome)
+    if fit is None:
+        return Coefficient()
+    basis, coefficients = fit
+    along = basis.transform @ contrast
+    residuals = basis.project(rows).select(
+        *named(
+            w=weight,
+            e=f"{outcome} - {linear_combination(coefficients, basis.axes)}",
+            influence=linear_combination(along, basis.axes),
+        )
+    )
+    n, squares, robust = residuals.agg(
+        *named(n="count(*)", squares="sum(w * e * e)", robust="sum(pow(w * e * influence, 2))")
     ).first()
-    bread = inverse(from_triangle(sums.zz, len(terms)))
-    if bread is None:
-        return dict.fromkeys(names, Coefficient())
-    estimates = bread @ sums.zy
-    if sums.n <= len(terms):
-        return {name: Coefficient(b) for name, b in zip(names, estimates.tolist(), strict=True)}
-
-    residuals = data.selectExpr("*", f"y - {linear_combination(estimates, terms)} AS e")
-    errors = residuals.agg(
-        *named(squares="sum(w * e * e)", meat=sum_outer_products(terms, "(w * e * w * e)"))
-    ).first()
-    classical = np.diag(bread) * errors.squares / (sums.n - len(terms))
-    robust = np.diag(bread @ from_triangle(errors.meat, len(terms)) @ bread).clip(min=0)
-    table = np.column_stack([estimates, np.sqrt(classical), np.sqrt(robust)]).tolist()
-    return {name: Coefficient(*values) for name, values in zip(names, table, strict=True)}
+    estimate = float(along @ coefficients)
+    if n <= len(terms):
+        return Coefficient(estimate)
+    classical = along @ along * squares / (n - len(terms))
+    return Coefficient(estimate, math.sqrt(classical), math.sqrt(robust))
+
+
+def saturated_regression(
+    moments: DataFrame, stratum: str, levels: Sequence[int]
+) -> list[Coefficient]:
+    """The fit on a treatment, stratum dummies, and the treatment times each centred dummy.
+
+    The coefficients come in that order, after the intercept; the last level is the base. The model
+    fits the mean of every cell, so all follows from the rows of `strata.stratum_moments`, and
+    their counts decide exactly whether it is defined.
+    """
+    cells = {row[stratum]: row for row in moments.where(moments[stratum].isin(*levels)).collect()}
+    if not all(level in cells and cells[level].n0 and cells[level].n1 for level in levels):
+        return [Coefficient()] * (2 * len(levels))
+    n, mean, variance = (
+        np.array([cells[level][f"{name}{arm}"] for arm in ARMS for level in levels])
+        for name in ("n", "mean", "var")
+    )
+    control, treated = np.split(np.identity(len(n)), 2)
+    effects, shares = treated - control, (control + treated) @ n / n.sum()
+    contrasts = np.vstack(
+        [control[-1], shares @ effects, control[:-1] - control[-1], effects[:-1] - effects[-1]]
+    )
+    columns = [contrasts @ mean]
+    if n.sum() > len(n):
+        pooled = n @ variance / (n.sum() - len(n))
+        columns += [np.sqrt(contrasts**2 @ (spread / n)) for spread in (pooled, variance)]
+    return [Coefficient(*values) for values in np.column_stack(columns).tolist()]
 
 
 def coefficient_table(spark: SparkSession, fit: Mapping[str, Coefficient]) -> DataFrame:
@@ -73,13 +102,16 @@ def ate_ols(rows: DataFrame, design: Design) -> DataFrame:
     degree of freedom.
     """
     units = design.complete_cases(rows)
-    moments = CovariateMoments.of(units, design)
-    regressors = {"treatment": design.arm}
-    for index, x in enumerate(moments.centered(design.xs)):
-        regressors[f"x{index}"] = x
-        regressors[f"treated_x{index}"] = f"{design.arm} * {x}"
-    effect = least_squares(units, design.y, regressors)["treatment"]
+    at_mean = np.zeros(1 + len(design.xs))
+    # Averaging what the first pass leaves over takes the rounding error out of the means.
+    for _ in range(2):
+        rests = (f"avg({x} - {double_literal(m)})" for x, m in zip(("1D", *design.xs), at_mean))
+        n, *corrections = units.selectExpr("count(*)", *rests).first()
+        at_mean += np.array(corrections, dtype=float)
+    # That model is one regression per arm, and its effect is their gap at the mean covariates.
+    terms = [f"if({design.arm} = {arm}, {x}, 0D)" for arm in ARMS for x in ("1D", *design.xs)]
+    effect = least_squares(units, design.y, terms, [*-at_mean, *at_mean])
     if effect.se is None:
         effect = Coefficient()
     schema = "n BIGINT, ate DOUBLE, se DOUBLE, se_robust DOUBLE"
-    return inline_table(rows.sparkSession, [(moments.n, *effect)], schema)
+    return inline_table(rows.sparkSession, [(n, *effect)], schema)

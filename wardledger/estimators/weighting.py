@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.estimators.design import ARMS, CONTROL, TREATED, CovariateMoments, Design
+from wardledger.estimators.design import ARMS, CONTROL, TREATED, Design
 from wardledger.estimators.regression import least_squares
 from wardledger.functions.sql import named, quoted, text_literal
 from wardledger.sources.inline import inline_table
@@ -48,7 +48,7 @@ def ate_ipw(rows: DataFrame, design: Design, score: str = "ps") -> DataFrame:
 def ate_ipw_regression(rows: DataFrame, design: Design, score: str = "ps") -> DataFrame:
     """One row: the weighted regression on the treatment alone, with its classical error."""
     units = _weighted_units(rows, design, score)
-    effect = least_squares(units, design.y, {"treatment": design.arm}, "_weight")["treatment"]
+    effect = least_squares(units, design.y, ["1D", design.arm], [0, 1], "_weight")
     return inline_table(rows.sparkSession, [(units.count(), effect.estimate, effect.se)], _ESTIMATE)
 
 
@@ -59,13 +59,10 @@ def ate_doubly_robust(rows: DataFrame, design: Design, score: str = "ps") -> Dat
     so the effective weight is the square. The scores are treated as known.
     """
     units = _weighted_units(rows, design, score)
-    moments = CovariateMoments.of(units, design)
-    covariates = {f"x{index}": x for index, x in enumerate(moments.centered(design.xs))}
-    fit = least_squares(units, design.y, {"treatment": design.arm, **covariates}, "pow(_weight, 2)")
-    effect = fit["treatment"]
-    return inline_table(
-        rows.sparkSession, [(moments.n, effect.estimate, effect.se_robust)], _ESTIMATE
-    )
+    terms, contrast = ["1D", design.arm, *design.xs], [0, 1] + [0] * len(design.xs)
+    effect = least_squares(units, design.y, terms, contrast, "pow(_weight, 2)")
+    row = (units.count(), effect.estimate, effect.se_robust)
+    return inline_table(rows.sparkSession, [row], _ESTIMATE)
 
 
 def covariate_balance(
