@@ -118,3 +118,16 @@ def test_a_sample_is_repeatable_and_draws_repeated_rows_fairly(spark):
     assert sample["few", 1.0] == 2
     assert 200 < sample["large", 0.0] < 300
     assert sample <= Counter(rows.collect())
+
+
+def test_both_percentile_methods_agree_to_the_last_bit(spark):
+    draw = np.random.default_rng(2)
+    rows = grouped(spark, {str(n): draw.lognormal(9, 3, n).tolist() * 2 for n in range(1, 200, 7)})
+    fractions = {f"p{percent}": percent / 100 for percent in range(0, 101, 9)}
+    in_one_task, by_sort = (
+        sorted(
+            group_percentiles(rows, "value", fractions, ["name"], max_distinct_per_task=n).collect()
+        )
+        for n in (10**6, 0)
+    )
+    assert in_one_task == by_sort

@@ -29,7 +29,8 @@ def group_percentiles(
     """One row per group with a value: the count `n` and a column per named fraction.
 
     Nulls are ignored and repeats count. Fractions 0 and 1 give the extremes. `rows` is read
-    more than once, so materialize it first if it is costly.
+    more than once, so materialize it first if it is costly. `max_distinct_per_task` chooses
+    between two methods whose results are identical.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"Percentile fractions must lie from 0 to 1: {dict(fractions)}")
@@ -62,7 +63,10 @@ def _by_distributed_sort(
     def interpolated(position: str) -> str:
         below = f"max(if(_rank = floor({position}), _value, NULL))"
         above = f"max(if(_rank = ceil({position}), _value, NULL))"
-        return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
+        # This is the formula of Spark's `percentile`, so both methods agree to the last bit.
+        at = f"max({position})"
+        between = f"(ceil({at}) - {at}) * {below} + ({at} - floor({at})) * {above}"
+        return f"if({below} = {above}, {below}, {between})"
 
     around = ranked.where(" OR ".join(f"abs(_rank - {at}) < 1" for at in wanted.values()))
     columns = {name: interpolated(position) for name, position in wanted.items()}
