@@ -5,7 +5,7 @@ import pytest
 from tests.building import cell, filings, header
 from tests.comparing import assert_same_rows
 from wardledger.errors import DataQualityError
-from wardledger.forms import FORM_1996, FORM_2010, FORMS
+from wardledger.forms import FORM_1996, FORM_2010, FORMS, study_folders
 from wardledger.operators import cell_profiles, input_audits
 from wardledger.operators.extraction import (
     attach_cell_copies,
@@ -36,7 +36,7 @@ def test_equal_copies_count_once_and_differing_ones_give_null(spark):
 
 def test_the_quarantine_names_junk_and_conflicts_and_changes_no_value(spark):
     raw = filings(spark, REPEATS)
-    wide, quarantine = extract_with_quarantine(raw, STANDARD_MAP)
+    wide, quarantine, *_ = extract_with_quarantine(raw, STANDARD_MAP)
     assert_same_rows(wide, extract_wide(raw, STANDARD_MAP))
     assert_same_rows(
         quarantine.drop("form_version", "folder_year", "line_num", "clmn_num"),
@@ -82,6 +82,24 @@ def test_columns_follow_from_a_map_of_the_users_own(spark):
         extract_wide(raw, VariableMap([MappedCell("v2010", "status", *address)]))
 
 
+def test_a_wide_map_adds_no_work_per_cell(spark):
+    def line_map(size: int) -> VariableMap:
+        cells = ((f"v{n}", ("numeric", "alpha")[n % 2], "G000000", f"{n:05d}") for n in range(size))
+        return VariableMap(MappedCell("v2010", *described, "00100") for described in cells)
+
+    def extremes(wide) -> int:
+        return wide._jdf.queryExecution().optimizedPlan().toJSON().count("aggregate.Min")
+
+    rows = [header(1), header(2)]
+    for n in range(0, 400, 3):
+        codes = {"wksht_cd": "G000000", "line_num": f"{n:05d}", "clmn_num": "00100"}
+        rows.append(cell(1, ("beds", "city")[n % 2], str(n), **codes))
+    narrow, wide = (extract_wide(filings(spark, rows), line_map(size)) for size in (4, 400))
+    filled = [None if n % 3 else (float, str)[n % 2](n) for n in range(400)]
+    assert_same_rows(wide.select(line_map(400).names()), [filled, [None] * 400])
+    assert extremes(wide) == extremes(narrow) > 0
+
+
 def test_saved_form_tables_harmonize_into_one_typed_table(spark):
     rows = [
         header(1, " 10001", "7/1/2008", "06/30/2009", form="v1996", folder=2008),
@@ -107,7 +125,7 @@ def test_saved_form_tables_harmonize_into_one_typed_table(spark):
 
 def test_folders_that_lack_a_kind_of_rows_are_listed(spark):
     rows = [header(1), cell(1, "beds", "1"), cell(1, "zip", "1"), header(2, folder=2013)]
-    gaps = input_audits.folder_gaps(filings(spark, rows), [FORM_2010])
+    gaps = input_audits.folder_gaps(filings(spark, rows), study_folders([FORM_2010]))
     years = set(FORM_2010.years) - {2012}
     assert_same_rows(gaps, [("v2010", year, int(year == 2013), 0, 0) for year in years])
 

@@ -5,8 +5,8 @@ import inspect
 import pytest
 
 from tests.awkward import awkward_rows
-from tests.building import write_tables, write_year_folders
-from tests.comparing import assert_matches_statement
+from tests.building import cell, header, write_tables, write_year_folders
+from tests.comparing import assert_matches_statement, assert_same_rows
 from wardledger.queries import (
     audits,
     deliveries,
@@ -49,12 +49,36 @@ def test_on_awkward_input(spark, awkward_tables, query):
     assert_matches_statement(query(spark, awkward_tables), query.__name__, awkward_tables)
 
 
-@pytest.mark.parametrize("query", [extraction.extract_v1996, descriptive.estimated_prices])
-def test_on_year_folders(spark, tmp_path, query):
-    rows = [
-        row
-        for row in awkward_rows()
-        if row["table"] != "delivery_lines" and "\n" not in (row.get("itm_val_num") or "")
-    ]
-    result = query(spark, write_year_folders(tmp_path / "folders", rows))
-    assert_matches_statement(result, query.__name__, write_tables(tmp_path / "tables", rows))
+@pytest.fixture(scope="module")
+def both_layouts(tmp_path_factory) -> tuple[str, str]:
+    """The same rows as year folders and as tables, with dirt in folders outside the study too."""
+    rows = [row for row in awkward_rows() if row["table"] != "delivery_lines"]
+    rows += [header(1, end="PENDING", folder=2018), cell(2, "beds", "N/A", folder=2018)] * 2
+    root = tmp_path_factory.mktemp("layouts")
+    return write_year_folders(root / "folders", rows), write_tables(root / "tables", rows)
+
+
+@pytest.mark.parametrize(
+    "query", [extraction.extract_v1996, extraction.extract_v2010, descriptive.estimated_prices]
+)
+def test_on_year_folders(spark, both_layouts, query):
+    folders, tables = both_layouts
+    assert_matches_statement(query(spark, folders), query.__name__, tables)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        audits.cell_address_catalog,
+        audits.report_cell_profile,
+        audits.approx_worksheet_profile,
+        audits.orphan_cell_audit,
+        audits.repeated_cell_audit,
+        audits.invalid_measure_audit,
+        audits.invalid_date_audit,
+    ],
+)
+def test_audits_see_every_year_folder(spark, both_layouts, query):
+    # Estimated percentiles depend a little on the order of the rows; counts are compared exactly.
+    tolerance = 0.05 if query is audits.approx_worksheet_profile else 0
+    assert_same_rows(*(query(spark, layout) for layout in both_layouts), tolerance)

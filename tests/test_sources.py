@@ -30,9 +30,9 @@ RAW_ROWS = [
 
 class TestYearFolders:
     def test_files_read_like_the_tables(self, spark, tmp_path):
-        outside_the_study = [header(9, folder=2018), header(9, form="v1996", folder=1997)]
-        root = write_year_folders(tmp_path / "with space", RAW_ROWS + outside_the_study)
-        scanned, expected = scan_year_folders(spark, root), filings(spark, RAW_ROWS)
+        rows = [*RAW_ROWS, header(9, folder=2018), header(9, form="v1996", folder=1997)]
+        root = write_year_folders(tmp_path / "with space + 100%", rows)
+        scanned, expected = scan_year_folders(spark, root), filings(spark, rows)
         for table in ("headers", "numeric_cells", "alpha_cells"):
             assert getattr(scanned, table).dtypes == getattr(expected, table).dtypes
             assert_same_rows(getattr(scanned, table), getattr(expected, table))
@@ -41,16 +41,26 @@ class TestYearFolders:
         scanned = scan_year_folders(spark, write_year_folders(tmp_path, [header(1)]))
         assert scanned.alpha_cells.collect() == []
 
-    def test_line_breaks_in_text_need_multiline(self, spark, tmp_path):
-        root = write_year_folders(tmp_path, [cell(1, "street", "1 MAIN\nREAR")])
-        cells = scan_year_folders(spark, root, multiline=True).alpha_cells
-        assert [row.itm_val_num for row in cells.collect()] == ["1 MAIN\nREAR"]
+    def test_text_may_hold_line_breaks(self, spark, tmp_path):
+        texts = ["1 MAIN\nREAR", "2 MAIN\r\nREAR", "3 MAIN\rREAR"]
+        for index, first in enumerate(texts):
+            rows = [cell(1, "street", text) for text in [first, *texts]]
+            cells = scan_year_folders(spark, write_year_folders(tmp_path / str(index), rows))
+            assert [row.itm_val_num for row in cells.alpha_cells.collect()] == [first, *texts]
 
-    def test_a_malformed_line_fails_the_scan(self, spark, tmp_path):
+    def test_lines_may_end_in_a_carriage_return(self, spark, tmp_path):
         root = write_year_folders(tmp_path, [cell(1, "zip", "01234")])
-        (tmp_path / ALPHA_FILE).write_text("one,S200001,00200,00300,01234\n")
-        with pytest.raises(Exception, match="MALFORMED_RECORD"):
-            scan_year_folders(spark, root).alpha_cells.collect()
+        (tmp_path / ALPHA_FILE).write_bytes(b'1,S,1,1,A\r\n2,S,1,1,"B,\nC"\r\n3,S,1,1,\r\n')
+        cells = scan_year_folders(spark, root).alpha_cells
+        assert [row.itm_val_num for row in cells.collect()] == ["A", "B,\nC", None]
+
+    def test_a_bad_line_is_left_out_whichever_columns_are_read(self, spark, tmp_path):
+        root = write_year_folders(tmp_path, [cell(1, "zip", "01234")])
+        # Damaged lines, made up for the test.
+        (tmp_path / ALPHA_FILE).write_text("one,S,1,1,A\n2,S,1,1,B,C\n3,S,1\n4,S,1,1,D\n")
+        cells = scan_year_folders(spark, root).alpha_cells
+        assert cells.count() == 1
+        assert_same_rows(cells.select("itm_val_num"), [("D",)])
 
     def test_either_layout_is_recognised(self, spark, tmp_path):
         tables = write_tables(tmp_path / "tables", RAW_ROWS)
@@ -203,4 +213,7 @@ class TestVariableMap:
     def test_a_table_too_large_to_broadcast_is_refused(self, spark):
         columns = [f"string(id) AS {field}" for field in MappedCell._fields]
         with pytest.raises(ValueError, match="at most"):
-            VariableMap.from_frame(spark.range(MAX_MAP_ENTRIES + 1).selectExpr(*columns))
+            VariableMap.from_frame(entries := spark.range(MAX_MAP_ENTRIES + 1).selectExpr(*columns))
+        entries = entries.drop("cell_source").selectExpr("*", "'alpha' AS cell_source")
+        raised = VariableMap.from_frame(entries, max_entries=MAX_MAP_ENTRIES + 1)
+        assert raised.only(raised.names()).entries == raised.entries

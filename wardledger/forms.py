@@ -11,6 +11,8 @@ NUMERIC_KIND = "NMRC"
 ALPHA_KIND = "ALPHA"
 FILE_KINDS = (HEADER_KIND, NUMERIC_KIND, ALPHA_KIND)
 
+FOLDER_PREFIX = "HospitalFY"
+
 Folder = tuple[str, int]
 
 
@@ -22,10 +24,11 @@ class Form:
     file_prefix: str
     years: range
     variables: tuple[str, ...]
+    folder_prefix: str = FOLDER_PREFIX
 
     def file_path(self, year: int, kind: str) -> str:
         """The path of one file, relative to the root of the year folders."""
-        return f"{self.version}/HospitalFY{year}/{self.file_prefix}_{year}_{kind}.CSV"
+        return f"{self.version}/{self.folder_prefix}{year}/{self.file_prefix}_{year}_{kind}.CSV"
 
 
 FORM_1996 = Form("v1996", "hosp", range(1998, 2012), ("beds", *COMMON_FLOWS, *ADDRESS))

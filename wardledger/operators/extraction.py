@@ -1,12 +1,14 @@
 """From sparse worksheet cells to one wide row per report header.
 
-All variables of a cell table come out of one filtered scan and one aggregate, however many there
-are. The aggregate keeps each variable's least and greatest value per report. These combine on the
-map side and in streaming state, and they are equal exactly if all copies of a cell agree.
+All variables of a cell table come out of one filtered scan, at a cost per cell that does not depend
+on their number. An aggregate keeps the least and the greatest value per report and variable. These
+combine on the map side, and they are equal exactly if all copies of a cell agree. A second gathers
+each report's agreed values, of which there are no more than the map has variables.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,9 @@ from wardledger.forms import Form
 from wardledger.functions.parsing import empty_to_null, to_measure
 from wardledger.functions.sql import named, quoted, text_literal
 from wardledger.operators.joins import ids_first, lookup
-from wardledger.schemas import ADDRESS, CELL_ADDRESS, REPORT_KEY
+from wardledger.schemas import ADDRESS, CELL_ADDRESS, FOLDER_KEY, REPORT_KEY
 from wardledger.sources.scratch import materialize
-from wardledger.sources.tables import NUMERIC, Filings
+from wardledger.sources.tables import BAD_LINE, CELL_SOURCES, NUMERIC, Filings
 from wardledger.sources.variable_map import VariableMap
 
 # The header fields that the study uses, by their names in the wide tables.
@@ -44,17 +46,24 @@ def cell_value(source: str) -> Column:
 
 
 def mapped_cells(cells: DataFrame, variable_map: VariableMap, source: str) -> DataFrame:
-    """The cells of one source that the map names, with their map entry and a typed `value`."""
+    """The cells of one source that the map names, with their map entry and a typed `value`.
+
+    If the cells come with their bad lines, those stay, as rows without a map entry.
+    """
     wanted = variable_map.for_source(source)
 
     def is_listed(code: str) -> str:
         listed = sorted({text_literal(getattr(entry, code)) for entry in wanted.entries})
         return f"{code} IN ({', '.join(listed) or 'NULL'})"
 
+    is_bad = f"{BAD_LINE} IS NOT NULL" if BAD_LINE in cells.columns else "false"
+    entries = variable_map.to_frame(cells.sparkSession).where(F.col("cell_source") == source)
     # The join alone would do, but only the lists reach the scan and let it skip row groups.
     return (
-        cells.where(" AND ".join(map(is_listed, CELL_ADDRESS)))
-        .join(wanted.to_frame(cells.sparkSession), ["form_version", *CELL_ADDRESS])
+        cells.where(f"{' AND '.join(map(is_listed, CELL_ADDRESS))} OR {is_bad}")
+        .withColumns({c: F.expr(f"if({is_bad}, NULL, {c})") for c in ("wksht_cd", "itm_val_num")})
+        .join(entries, ["form_version", *CELL_ADDRESS], "left")
+        .where(f"variable_index IS NOT NULL OR {is_bad}")
         .withColumnRenamed("rpt_rec_num", "report")
         .withColumn("value", cell_value(source))
     )
@@ -63,26 +72,39 @@ def mapped_cells(cells: DataFrame, variable_map: VariableMap, source: str) -> Da
 def _value_ranges(
     filings: Filings, variable_map: VariableMap, key: Sequence[str], **further_keys: str
 ) -> DataFrame:
-    """Per key, a struct of the `low` and `high` value of each variable."""
+    """Per key and `variable_index`, the `low` and `high` value in a struct per source."""
     if not variable_map.entries:
         raise ValueError("The variable map is empty")
 
     def of_source(source: str) -> DataFrame:
-        ranges = {}
-        for index, name in enumerate(variable_map.for_source(source).names()):
-            own = f"FILTER (WHERE variable_index = {index})"
-            ranges[name] = f"struct(min(value) {own} AS low, max(value) {own} AS high)"
         cells = mapped_cells(filings.cells(source), variable_map, source)
-        return cells.groupBy(*ids_first(cells, key), *named(**further_keys)).agg(*named(**ranges))
+        grouped = cells.groupBy(*ids_first(cells, key), "variable_index", *named(**further_keys))
+        return grouped.agg(*named(**{source: "struct(min(value) AS low, max(value) AS high)"}))
 
-    # Both aggregates are partitioned alike, so joining them takes no shuffle.
     per_source = map(of_source, variable_map.sources())
-    return reduce(lambda left, right: left.join(right, [*key, *further_keys], "full"), per_source)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_source)
 
 
-def _agreed_values(ranges: DataFrame, names: Sequence[str], key: Sequence[str]) -> DataFrame:
-    agreed = [f"if({v}.low = {v}.high, {v}.low, NULL) AS {v}" for v in map(quoted, names)]
-    return ranges.selectExpr(*key, *agreed)
+def _gather(
+    ranges: DataFrame, variable_map: VariableMap, key: Sequence[str], **further: str
+) -> DataFrame:
+    """Per key and source, a map from `variable_index` to the value on which all copies agree."""
+    agreed = {
+        source: f"map_from_entries(collect_list(struct(variable_index, {source}.low))"
+        f" FILTER (WHERE {source}.low = {source}.high))"
+        for source in variable_map.sources()
+    }
+    # A report's variables lie in different partitions, so nothing would combine before the shuffle.
+    key = ids_first(ranges, key)
+    return ranges.repartition(*key).groupBy(*key).agg(*named(**agreed, **further))
+
+
+def _variable_columns(
+    gathered: DataFrame, variable_map: VariableMap, key: Sequence[str]
+) -> DataFrame:
+    source = {entry.variable_name: entry.cell_source for entry in variable_map.entries}
+    values = {name: f"{source[name]}[{index}]" for index, name in enumerate(variable_map.names())}
+    return gathered.select(*key, *named(**values))
 
 
 def pivot_cells(
@@ -91,10 +113,10 @@ def pivot_cells(
     """One row per report with a mapped cell, and one column per variable.
 
     Nulls and junk are ignored, and equal copies of a cell count once. Copies that differ give
-    null, since nothing says which is right. A cell table that the map doesn't use is not read; if
-    it uses just one, that may be a stream.
+    null, since nothing says which is right. A cell table that the map doesn't use is not read.
     """
-    return _agreed_values(_value_ranges(filings, variable_map, key), variable_map.names(), key)
+    gathered = _gather(_value_ranges(filings, variable_map, key), variable_map, key)
+    return _variable_columns(gathered, variable_map, key)
 
 
 def attach_variables(
@@ -117,45 +139,60 @@ def extract_wide(
     return attach_variables(reports, pivot_cells(filings, variable_map, key), key)
 
 
-def extract_with_quarantine(
-    filings: Filings, variable_map: VariableMap
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of `extract_wide`, and the mapped cells that gave no value, from a single scan.
+class Extraction(NamedTuple):
+    """The rows of `extract_wide`, and what went into none of their values.
 
-    The quarantine has the report, variable and address of each such cell, and a `reason`. For
-    'junk', `filed` is the text. For 'conflict', `filed` and `also_filed` are the extreme values.
+    `quarantine` has the report, variable and address of each mapped cell that gave no value, and a
+    `reason`. For 'junk', `filed` is the text. For 'conflict', `filed` and `also_filed` are the
+    extreme values. `bad_lines` has the folder and `line_text` of each distinct CSV line that does
+    not fit its file. `supplied` has the folders in which both kinds of cells gave some value.
     """
-    # Each junk text forms a group of its own, beside the one group of its report's other cells.
-    is_junk = "value IS NULL AND itm_val_num <> ''"
-    junk = {
-        "junk_variable": f"if({is_junk}, variable_name, '')",
-        "junk_text": f"if({is_junk}, itm_val_num, '')",
-    }
-    ranges = materialize(_value_ranges(filings, variable_map, REPORT_KEY, **junk))
 
-    variables = _agreed_values(ranges.where("junk_text = ''"), variable_map.names(), REPORT_KEY)
-    wide = attach_variables(report_header(filings.headers), variables)
-    quarantine = _disputed_cells(ranges, variable_map.names()).join(
-        variable_map.to_frame(wide.sparkSession), ["form_version", "variable_name"]
+    wide: DataFrame
+    quarantine: DataFrame
+    bad_lines: DataFrame
+    supplied: DataFrame
+
+
+def extract_with_quarantine(filings: Filings, variable_map: VariableMap) -> Extraction:
+    """Scan the cells once, now. Reading the results does not scan them again."""
+    # Each junk text or bad line is a group of its own, beside that of its report's other cells.
+    aside = f"""
+        CASE WHEN variable_index IS NULL THEN struct(NULL AS variable_index, {BAD_LINE} AS filed)
+             WHEN value IS NULL AND itm_val_num <> ''
+             THEN struct(variable_index, itm_val_num AS filed)
+        END
+    """
+    sources, as_read = variable_map.sources(), filings.with_bad_lines()
+
+    def of_own_source(value: str) -> str:
+        return f"coalesce({', '.join(value.format(source) for source in sources)})"
+
+    conflicts = (
+        f"collect_list(struct(variable_index, {of_own_source('string({}.low)')} AS filed,"
+        f" {of_own_source('string({}.high)')} AS also_filed))"
+        f" FILTER (WHERE {of_own_source('{0}.low <> {0}.high')})"
     )
+    ranges = _value_ranges(as_read, variable_map, REPORT_KEY, aside=aside)
+    gathered = _gather(ranges, variable_map, [*REPORT_KEY, "aside"], conflicts=conflicts)
+    gathered = materialize(gathered)
+    usable, set_aside = gathered.where("aside IS NULL"), gathered.where("aside IS NOT NULL")
+
+    junk = set_aside.selectExpr(*REPORT_KEY, "'junk' AS reason", "aside.*", "NULL AS also_filed")
+    conflicting = usable.selectExpr(*REPORT_KEY, "'conflict' AS reason", "inline(conflicts)")
+    entries = variable_map.to_frame(gathered.sparkSession)
+    disputed = conflicting.union(junk).join(entries, ["form_version", "variable_index"])
     described = ("variable_name", "cell_source", *CELL_ADDRESS, "reason", "filed", "also_filed")
-    return wide, quarantine.select(*REPORT_KEY, *described)
-
-
-def _disputed_cells(ranges: DataFrame, names: Sequence[str]) -> DataFrame:
-    def dispute(variable: str, reason: str, filed: str, also_filed: str = "NULL") -> str:
-        return (
-            f"named_struct('variable_name', {variable}, 'reason', '{reason}',"
-            f" 'filed', string({filed}), 'also_filed', string({also_filed}))"
-        )
-
-    cases = {"junk_text <> ''": dispute("junk_variable", "junk", "junk_text")}
-    for name in names:
-        low, high = f"{quoted(name)}.low", f"{quoted(name)}.high"
-        cases[f"{low} <> {high}"] = dispute(text_literal(name), "conflict", low, high)
-    listed = ", ".join(f"if({test}, {found}, NULL)" for test, found in cases.items())
-    disputed = ranges.where(" OR ".join(cases))
-    return disputed.selectExpr(*REPORT_KEY, f"inline(array_compact(array({listed})))")
+    bad_cells = set_aside.where("aside.variable_index IS NULL").select(*FOLDER_KEY, "aside.filed")
+    bad_headers = as_read.headers.where(F.col(BAD_LINE).isNotNull()).select(*FOLDER_KEY, BAD_LINE)
+    variables = _variable_columns(usable, variable_map, REPORT_KEY)
+    filled = [f"bool_or(size({s}) > 0)" if s in sources else "false" for s in CELL_SOURCES]
+    return Extraction(
+        wide=attach_variables(report_header(filings.headers), variables),
+        quarantine=disputed.select(*REPORT_KEY, *described),
+        bad_lines=bad_headers.distinct().union(bad_cells).toDF(*FOLDER_KEY, "line_text"),
+        supplied=usable.groupBy(*FOLDER_KEY).agg(*named(both=" AND ".join(filled))).where("both"),
+    )
 
 
 def select_cell(filings: Filings, variable_map: VariableMap, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.errors import DataQualityError
-from wardledger.forms import FORMS, Form, study_folders
+from wardledger.forms import Folder
 from wardledger.functions.parsing import parse_date, to_measure
 from wardledger.functions.sql import named
 from wardledger.operators.extraction import HEADER_FIELDS, cell_value
@@ -46,9 +46,8 @@ def sum_row_counts(rows: DataFrame, by: Sequence[str], **further: str) -> DataFr
     return rows.groupBy(*by).agg(*named(**totals, **further))
 
 
-def folder_gaps(filings: Filings, forms: Sequence[Form] = FORMS) -> DataFrame:
-    """The study's year folders that lack headers, numeric cells or alpha cells, with row counts."""
-    folders = study_folders(forms)
+def folder_gaps(filings: Filings, folders: Sequence[Folder]) -> DataFrame:
+    """Those of the folders that lack headers, numeric cells or alpha cells, with row counts."""
     expected = inline_table(
         filings.headers.sparkSession, folders, "form_version STRING, folder_year INT"
     )

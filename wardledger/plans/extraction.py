@@ -1,13 +1,17 @@
-"""The extraction job: one form's year folders in, one saved wide table of reports out."""
+"""The extraction job: year folders in, one saved wide table of reports per form out."""
 
+import functools
 import logging
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardledger.forms import Form, study_folders
-from wardledger.operators.extraction import extract_with_quarantine, form_table
+from wardledger.operators.extraction import Extraction, extract_with_quarantine, form_table
 from wardledger.operators.input_audits import ROW_COUNTS, folder_gaps, invalid_dates, refuse_any
+from wardledger.schemas import FOLDER_KEY
 from wardledger.session import run_together
 from wardledger.sources.store import CSV, PARQUET, SavedTable, Store
 from wardledger.sources.tables import Filings
@@ -21,45 +25,86 @@ def wide_table(store: Store, form: Form, file_format: str = PARQUET) -> SavedTab
     return store.table(f"wide_{form.version}" + ("_csv" if file_format == CSV else ""))
 
 
-def run_extraction(
-    filings: Filings,
-    variable_map: VariableMap,
-    form: Form,
-    store: Store,
-    *,
-    file_formats: Sequence[str] = (PARQUET, CSV),
-    strict: bool = False,
-) -> DataFrame:
-    """Extract one form and return its wide table as saved. A rerun replaces all outputs.
+class Extractor:
+    """Saves the tables of any of `forms` from one scan of the cells, made when first needed.
 
-    Beside the wide table, `quarantined_cells_<form>` lists the mapped cells that gave no value,
-    and `folder_gaps_<form>` the year folders that lack a kind of rows. With `strict`, a junk
-    number or an unreadable date raises `DataQualityError` before the wide table is replaced.
+    With `strict`, a bad line, a junk number or an unreadable date on any of the forms raises
+    `DataQualityError` before a table is replaced.
     """
-    filings = filings.within(study_folders([form]))
-
-    def save_wide(rows: DataFrame) -> None:
-        # Each further format is copied from the one just saved, not computed again.
-        for file_format in file_formats:
-            rows = wide_table(store, form, file_format).save(rows, file_format=file_format)
-
-    def extract() -> None:
-        wide, quarantine = extract_with_quarantine(filings, variable_map.for_form(form.version))
-        if strict:
-            refuse_any(quarantine.where("reason = 'junk'"), "A mapped cell holds no number")
-            invalid_dates(filings.headers, strict=True)
+
+    def __init__(
+        self,
+        filings: Filings,
+        variable_map: VariableMap,
+        forms: Sequence[Form],
+        store: Store,
+        *,
+        strict: bool = False,
+    ):
+        self._filings = filings.within(study_folders(forms))
+        self._variable_map = variable_map.for_form(*(form.version for form in forms))
+        self._store, self._strict, self._scanning = store, strict, threading.Lock()
+
+    @functools.cached_property
+    def _extraction(self) -> Extraction:
+        found = extract_with_quarantine(self._filings, self._variable_map)
+        if self._strict:
+            refuse_any(found.bad_lines, "A line does not fit its file")
+            refuse_any(found.quarantine.where("reason = 'junk'"), "A mapped cell holds no number")
+            invalid_dates(self._filings.headers, strict=True)
+        return found
+
+    def save(self, form: Form, file_formats: Sequence[str] = (PARQUET, CSV)) -> DataFrame:
+        """Save one form's wide table and return it as saved. A rerun replaces all outputs.
+
+        Beside it, `quarantined_cells_<form>` lists the mapped cells that gave no value,
+        `bad_lines_<form>` the CSV lines that do not fit their file, and `folder_gaps_<form>` the
+        year folders that lack a kind of rows.
+        """
+        with self._scanning:
+            own = F.col("form_version") == form.version
+            found = Extraction(*(table.where(own) for table in self._extraction))
+        names = self._variable_map.for_form(form.version).names()
+        wide = found.wide.drop(*set(self._variable_map.names()) - set(names))
+
+        def table(name: str) -> SavedTable:
+            return self._store.table(f"{name}_{form.version}")
+
+        def save_wide(rows: DataFrame) -> None:
+            # Each further format is copied from the one just saved, not computed again.
+            for kind in file_formats:
+                rows = wide_table(self._store, form, kind).save(rows, file_format=kind)
+
         run_together(
-            store.spark,
+            self._store.spark,
             lambda: save_wide(form_table(wide, form)),
-            lambda: store.table(f"quarantined_cells_{form.version}").save(quarantine),
+            lambda: table("quarantined_cells").save(found.quarantine),
+            lambda: table("bad_lines").save(found.bad_lines),
+            lambda: self._report_gaps(form, found.supplied, table("folder_gaps")),
         )
+        return wide_table(self._store, form, file_formats[0]).read()
 
-    run_together(store.spark, extract, lambda: _report_folder_gaps(filings, form, store))
-    return wide_table(store, form, file_formats[0]).read()
+    def _report_gaps(self, form: Form, supplied: DataFrame, table: SavedTable) -> None:
+        """Count the rows of only those folders that the extraction did not show to be complete."""
+        folders = study_folders([form])
+        headed = self._filings.within(folders).headers.select(*FOLDER_KEY).distinct()
+        complete = supplied.join(headed, list(FOLDER_KEY)).select(*FOLDER_KEY).collect()
+        doubtful = sorted(set(folders) - set(map(tuple, complete)))
+        for gap in table.save(folder_gaps(self._filings, doubtful)).take(len(doubtful)):
+            lacking = ", ".join(count for count in ROW_COUNTS if gap[count] == 0)
+            logger.warning("Folder %s of form %s has no %s", gap.folder_year, form.version, lacking)
 
 
-def _report_folder_gaps(filings: Filings, form: Form, store: Store) -> None:
-    gaps = store.table(f"folder_gaps_{form.version}").save(folder_gaps(filings, [form]))
-    for gap in gaps.take(len(form.years)):
-        lacking = ", ".join(count for count in ROW_COUNTS if gap[count] == 0)
-        logger.warning("Folder %s of form %s has no %s", gap.folder_year, form.version, lacking)
+def run_extraction(
+    filings: Filings,
+    variable_map: VariableMap,
+    forms: Sequence[Form],
+    store: Store,
+    *,
+    file_formats: Sequence[str] = (PARQUET, CSV),
+    strict: bool = False,
+) -> list[DataFrame]:
+    """Extract the forms from one scan, and return their wide tables as saved; see `Extractor`."""
+    extractor = Extractor(filings, variable_map, forms, store, strict=strict)
+    saves = [functools.partial(extractor.save, form, file_formats) for form in forms]
+    return run_together(store.spark, *saves)

@@ -1,11 +1,11 @@
 """The panel job: both forms' wide tables in, one saved hospital-year panel out."""
 
 import logging
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardledger.forms import FORMS
+from wardledger.forms import FORMS, Form
 from wardledger.functions.periods import in_years
 from wardledger.operators.harmonization import count_unreadable_dates, harmonize, union_forms
 from wardledger.operators.panel import STRICT, PanelRules, build_panel, sort_panel
@@ -35,13 +35,15 @@ def run_panel_build(
     store: Store,
     rules: PanelRules = STRICT,
     file_format: str = PARQUET,
+    *,
+    forms: Sequence[Form] = FORMS,
+    strict: bool = False,
 ) -> DataFrame:
-    """Extract both forms, then build the panel from their saved tables and return it as saved."""
-    extractions = [
-        partial(run_extraction, filings, variable_map, form, store, file_formats=[file_format])
-        for form in FORMS
-    ]
-    run_together(store.spark, *extractions)
+    """Extract both forms, then build the panel from their saved tables and return it as saved.
+
+    `forms` may give them other years. With `strict`, unreadable input stops the job.
+    """
+    run_extraction(filings, variable_map, forms, store, file_formats=[file_format], strict=strict)
     return save_panel(store, rules, file_format)
 
 

@@ -2,19 +2,19 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.forms import FORMS
+from wardledger.forms import FORMS, Form
 from wardledger.functions.sql import named
 from wardledger.operators.panel import STRICT, PanelRules
 from wardledger.operators.prices import SAMPLE_YEAR, analysis_sample
 from wardledger.plans.analysis import STRICT_STUDY, save_effect_table
-from wardledger.plans.extraction import run_extraction, wide_table
+from wardledger.plans.extraction import Extractor, wide_table
 from wardledger.plans.panel import panel_table, save_panel
 from wardledger.session import run_together
 from wardledger.sources.filesystem import Directory
@@ -66,24 +66,30 @@ def run_study(
     output_path: str,
     rules: PanelRules = STRICT,
     sample_year: int = SAMPLE_YEAR,
+    *,
+    forms: Sequence[Form] = FORMS,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the five stages, each on the saved outputs of earlier ones, and summarise them.
 
     After a stop, call it again with the same arguments: finished stages are not redone, and a
     half-written output is never read. The result has `stage`, `row_count` and `control_total`.
+    `forms` may give both forms other years and file names. With `strict`, unreadable input stops
+    the job.
     """
-    filings, variable_map = open_input(spark, input_path)
+    filings, variable_map = open_input(spark, input_path, forms)
     store = Store(spark, output_path)
     progress = Directory(spark, store.path("progress"))
+    extractor = Extractor(filings, variable_map, forms, store, strict=strict)
 
     extractions = [
         Stage(
             f"extract_{form.version}",
             wide_table(store, form),
             "tot_charges",
-            partial(run_extraction, filings, variable_map, form, store, file_formats=[PARQUET]),
+            partial(extractor.save, form, [PARQUET]),
         )
-        for form in FORMS
+        for form in forms
     ]
     panel = Stage(
         "build_panel", panel_table(store, rules), "tot_charges", lambda: save_panel(store, rules)
@@ -102,7 +108,7 @@ def run_study(
         lambda: save_effect_table(sample_table.read(), store),
     )
 
-    raw = (input_fingerprint(spark, input_path), sorted(variable_map.entries))
+    raw = (input_fingerprint(spark, input_path), sorted(variable_map.entries), *forms, strict)
     wide_versions = run_together(
         spark, *[partial(stage.complete, progress, raw) for stage in extractions]
     )

@@ -61,5 +61,4 @@ def invalid_date_audit(spark: SparkSession, folder: str, *, strict: bool = False
 def quarantined_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The mapped cells that extraction sets aside, as junk or because their copies differ."""
     filings, variable_map = study_filings(spark, folder), read_variable_map(spark, folder)
-    _, quarantine = extract_with_quarantine(filings, variable_map)
-    return quarantine
+    return extract_with_quarantine(filings, variable_map).quarantine

@@ -29,7 +29,7 @@ BALANCE_SHEET_MAP = VariableMap(
 
 def _extract_and_save(spark: SparkSession, folder: str, form: Form) -> DataFrame:
     filings, variable_map = open_input(spark, folder)
-    return run_extraction(filings, variable_map, form, scratch_store(spark))
+    return run_extraction(filings, variable_map, [form], scratch_store(spark))[0]
 
 
 def extract_v1996(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,10 @@ class Directory:
         """Whether a plain file lies at this relative path."""
         return self.contains(name) and self._fs.getFileStatus(self._child(name)).isFile()
 
+    def names(self, pattern: str) -> list[str]:
+        """The last components of the paths that match a pattern such as 'data/*', in order."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern))]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a pattern such as '*.json', or None."""
         entries = self._fs.globStatus(self._child(pattern))
@@ -50,9 +54,9 @@ class Directory:
         finally:
             stream.close()
 
-    def write_bytes(self, name: str, content: bytes) -> None:
-        """Create a new file."""
-        stream = self._fs.create(self._child(name), False)
+    def write_bytes(self, name: str, content: bytes, *, overwrite: bool = False) -> None:
+        """Create a file."""
+        stream = self._fs.create(self._child(name), overwrite)
         try:
             stream.write(bytearray(content))
         finally:

@@ -1,14 +1,15 @@
 """Opening an input location, whether it holds Parquet tables or year folders of CSV files."""
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.forms import ALPHA_KIND, FORMS, HEADER_KIND, NUMERIC_KIND
+from wardledger.forms import ALPHA_KIND, FORMS, HEADER_KIND, NUMERIC_KIND, Form
 from wardledger.sources.filesystem import Directory
 from wardledger.sources.tables import Filings, read_table
-from wardledger.sources.variable_map import STANDARD_MAP, VariableMap
-from wardledger.sources.year_folders import scan_files
+from wardledger.sources.variable_map import MAX_MAP_ENTRIES, STANDARD_MAP, VariableMap
+from wardledger.sources.year_folders import good_lines, scan_files, scan_year_folders
 
 # The kind of file that holds each raw table's rows in a year folder.
 _RAW_TABLES = {
@@ -19,31 +20,43 @@ _RAW_TABLES = {
 _FORM_FOLDERS = tuple(form.version for form in FORMS)
 
 
-def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The headers, numeric cells or alpha cells under `path`."""
+def _is_in_year_folders(spark: SparkSession, path: str, name: str) -> bool:
     directory = Directory(spark, path)
     if directory.contains(f"{name}.parquet"):
-        return read_table(spark, path, name)
+        return False
     if any(map(directory.contains, _FORM_FOLDERS)):
-        return scan_files(spark, path, _RAW_TABLES[name])
+        return True
     raise FileNotFoundError(f"{path} holds neither {name}.parquet nor year folders")
 
 
-def read_filings(spark: SparkSession, path: str) -> Filings:
-    """The headers and both kinds of cells under `path`."""
-    return Filings(*(read_raw_table(spark, path, name) for name in _RAW_TABLES))
+def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The headers, numeric cells or alpha cells under `path`, of all years."""
+    if _is_in_year_folders(spark, path, name):
+        return good_lines(scan_files(spark, path, _RAW_TABLES[name]))
+    return read_table(spark, path, name)
+
+
+def read_filings(spark: SparkSession, path: str, forms: Sequence[Form] = FORMS) -> Filings:
+    """The headers and both kinds of cells under `path`, of all years. `forms` name their files."""
+    if any(_is_in_year_folders(spark, path, name) for name in _RAW_TABLES):
+        return scan_year_folders(spark, path, forms)
+    return Filings(*(read_table(spark, path, name) for name in _RAW_TABLES))
 
 
-def read_variable_map(spark: SparkSession, path: str) -> VariableMap:
+def read_variable_map(
+    spark: SparkSession, path: str, max_entries: int = MAX_MAP_ENTRIES
+) -> VariableMap:
     """The input's own `variable_map.parquet` if it has one, else the standard map."""
     if not Directory(spark, path).contains("variable_map.parquet"):
         return STANDARD_MAP
-    return VariableMap.from_frame(read_table(spark, path, "variable_map"))
+    return VariableMap.from_frame(read_table(spark, path, "variable_map"), max_entries)
 
 
-def open_input(spark: SparkSession, path: str) -> tuple[Filings, VariableMap]:
+def open_input(
+    spark: SparkSession, path: str, forms: Sequence[Form] = FORMS
+) -> tuple[Filings, VariableMap]:
     """The filings under `path`, and the map to extract them by."""
-    return read_filings(spark, path), read_variable_map(spark, path)
+    return read_filings(spark, path, forms), read_variable_map(spark, path)
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> int | None:

@@ -1,7 +1,7 @@
 """The raw input as Parquet tables: `<folder>/<table>.parquet`, each a file or a directory."""
 
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,27 +15,39 @@ from wardledger.sources.filesystem import Directory
 NUMERIC = "numeric"
 ALPHA = "alpha"
 CELL_SOURCES = (NUMERIC, ALPHA)
+BAD_LINE = "bad_line"
 
 
 @dataclass(frozen=True)
 class Filings:
-    """Raw reports: one header row each, and their sparse numeric and text cells."""
+    """Raw reports: one header row each, and their sparse numeric and text cells.
+
+    For CSV input, `as_read` has the same tables before lines that do not fit were left out.
+    """
 
     headers: DataFrame
     numeric_cells: DataFrame
     alpha_cells: DataFrame
+    as_read: "Filings | None" = None
+
+    def with_bad_lines(self) -> "Filings":
+        """The tables with a column `BAD_LINE`, and with the rows in which it is not null."""
+        none = F.lit(None).cast("string")
+        tables = (self.headers, self.numeric_cells, self.alpha_cells)
+        return self.as_read or Filings(*(table.withColumn(BAD_LINE, none) for table in tables))
 
     def cells(self, source: str) -> DataFrame:
         """The cell table that a variable map calls 'numeric' or 'alpha'."""
         return {NUMERIC: self.numeric_cells, ALPHA: self.alpha_cells}[source]
 
-    def within(self, folders: Iterable[Folder]) -> "Filings":
+    def within(self, folders: Collection[Folder]) -> "Filings":
         """The filings of these year folders only."""
         wanted = in_folders(folders)
         return Filings(
             self.headers.where(wanted),
             self.numeric_cells.where(wanted),
             self.alpha_cells.where(wanted),
+            self.as_read and self.as_read.within(folders),
         )
 
 

@@ -1,7 +1,7 @@
 """Variable maps: which worksheet cell holds which named variable on each form."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +27,18 @@ class MappedCell(NamedTuple):
 
 
 class VariableMap:
-    """A checked list of mapped cells. Several variables may share an address."""
+    """A checked list of mapped cells. Several variables may share an address.
 
-    def __init__(self, entries: Iterable[MappedCell]):
+    A map of more than `max_entries` is refused, never cut. Raise that limit for a larger one.
+    """
+
+    def __init__(self, entries: Iterable[MappedCell], max_entries: int = MAX_MAP_ENTRIES):
         self.entries = tuple(dict.fromkeys(MappedCell(*entry) for entry in entries))
+        if len(self.entries) > max_entries:
+            raise ValueError(f"A variable map may have at most {max_entries} entries")
         self._check()
 
     def _check(self) -> None:
-        if len(self.entries) > MAX_MAP_ENTRIES:
-            raise ValueError(f"A variable map may have at most {MAX_MAP_ENTRIES} entries")
         sources = {}
         addresses = Counter((entry.form_version, entry.variable_name) for entry in self.entries)
         for entry in self.entries:
@@ -48,12 +51,12 @@ class VariableMap:
                 raise ValueError(f"{name} is numeric on one form and text on another")
 
     @classmethod
-    def from_frame(cls, frame: DataFrame) -> "VariableMap":
+    def from_frame(cls, frame: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> "VariableMap":
         """Load a map from a table with the columns of `MappedCell`; refuse an oversized one."""
-        rows = frame.select(*MappedCell._fields).take(MAX_MAP_ENTRIES + 1)
-        if len(rows) > MAX_MAP_ENTRIES:
-            raise ValueError(f"A variable map may have at most {MAX_MAP_ENTRIES} entries")
-        return cls(sorted(rows, key=str))
+        rows = frame.select(*MappedCell._fields).take(max_entries + 1)
+        if len(rows) > max_entries:
+            raise ValueError(f"A variable map may have at most {max_entries} entries")
+        return cls(sorted(rows, key=str), max_entries)
 
     def names(self) -> list[str]:
         """The distinct variable names: the study's own in their usual order, then any others."""
@@ -69,15 +72,18 @@ class VariableMap:
     def only(self, names: Iterable[str]) -> "VariableMap":
         """The entries of these variables."""
         wanted = set(names)
-        return VariableMap(entry for entry in self.entries if entry.variable_name in wanted)
+        return self._where(lambda entry: entry.variable_name in wanted)
 
-    def for_form(self, version: str) -> "VariableMap":
-        """The entries of one form."""
-        return VariableMap(entry for entry in self.entries if entry.form_version == version)
+    def for_form(self, *versions: str) -> "VariableMap":
+        """The entries of these forms."""
+        return self._where(lambda entry: entry.form_version in versions)
 
     def for_source(self, source: str) -> "VariableMap":
         """The entries that point into the numeric or the alpha cells."""
-        return VariableMap(entry for entry in self.entries if entry.cell_source == source)
+        return self._where(lambda entry: entry.cell_source == source)
+
+    def _where(self, wanted: Callable[[MappedCell], bool]) -> "VariableMap":
+        return VariableMap(filter(wanted, self.entries), len(self.entries))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The map as a table that joins broadcast; `variable_index` is the place in `names`."""

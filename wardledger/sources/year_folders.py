@@ -6,58 +6,70 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardledger.forms import ALPHA_KIND, FORMS, HEADER_KIND, NUMERIC_KIND, Form
+from wardledger.forms import ALPHA_KIND, FILE_KINDS, FOLDER_PREFIX, FORMS, HEADER_KIND, Form
 from wardledger.schemas import CELL_FILE, HEADER_FILE
 from wardledger.sources.filesystem import Directory
-from wardledger.sources.tables import Filings
+from wardledger.sources.tables import BAD_LINE, Filings
 
+_DIALECT = {
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": BAD_LINE,
+    # With its columns pruned, the parser would overlook a line that has too many.
+    "columnPruning": False,
+}
+# Left to guess the line ending, the parser would also rewrite it within values. A carriage return
+# at the end of a line is taken off afterwards instead.
+_MULTILINE = {"multiLine": True, "lineSep": "\n"}
 
-def folder_year(path: str) -> Column:
+
+def folder_year(path: Column | str, folder_prefix: str = FOLDER_PREFIX) -> Column:
     """The year of the folder that a column of file paths points into."""
-    return F.substring(F.substring_index(path, "/HospitalFY", -1), 1, 4).try_cast("int")
+    return F.substring(F.substring_index(path, folder_prefix, -1), 1, 4).try_cast("int")
 
 
 def scan_files(
-    spark: SparkSession,
-    root: str,
-    kind: str,
-    forms: Sequence[Form] = FORMS,
-    *,
-    multiline: bool = False,
+    spark: SparkSession, root: str, kind: str, forms: Sequence[Form] = FORMS
 ) -> DataFrame:
-    """One kind of file from all the study's year folders, tagged with form and folder year.
+    """One kind of file from every year folder there is, tagged with form and folder year.
 
-    Codes stay text and nothing is inferred. A file may also be a directory of parts. An absent
-    one gives no rows, and the extraction job reports it. A line that does not fit its schema fails
-    the scan; for damaged files, use `deliveries.read_delivery`, whose bad lines are quarantined.
+    A filter on those two keeps the other folders' files closed. Codes stay text and nothing is
+    inferred. A file may also be a directory of parts. A line that does not fit its schema is in
+    `BAD_LINE`, which is null for all others.
 
-    Set `multiline` if quoted values hold line breaks. Spark then cannot split the files.
+    Quoted text cells may hold line breaks, so each of their files is read by one task. Headers and
+    numeric cells may not, and their files are split.
     """
+    fields = HEADER_FILE if kind == HEADER_KIND else CELL_FILE
+    schema = StructType(list(fields)).add(BAD_LINE, "string")
     directory = Directory(spark, root)
 
     def scan_form(form: Form) -> DataFrame:
-        expected = [form.file_path(year, kind) for year in form.years]
-        rows = spark.read.csv(
-            [posixpath.join(root, path) for path in expected if directory.contains(path)],
-            schema=HEADER_FILE if kind == HEADER_KIND else CELL_FILE,
-            escape='"',
-            mode="FAILFAST",
-            multiLine=multiline,
-        )
-        return rows.withColumns(
-            {"form_version": F.lit(form.version), "folder_year": folder_year("_metadata.file_path")}
-        )
-
-    return reduce(DataFrame.unionByName, map(scan_form, forms))
-
-
-def scan_year_folders(
-    spark: SparkSession, root: str, forms: Sequence[Form] = FORMS, *, multiline: bool = False
-) -> Filings:
-    """All three kinds of file under `root`. `multiline` applies to the text cells alone."""
-    return Filings(
-        headers=scan_files(spark, root, HEADER_KIND, forms),
-        numeric_cells=scan_files(spark, root, NUMERIC_KIND, forms),
-        alpha_cells=scan_files(spark, root, ALPHA_KIND, forms, multiline=multiline),
-    )
+        folders = f"{form.version}/{form.folder_prefix}"
+        years = [int(name[-4:]) for name in directory.names(folders + "[0-9]" * 4)]
+        files = filter(directory.contains, (form.file_path(year, kind) for year in years))
+        reader = spark.read.options(**_DIALECT, **(_MULTILINE if kind == ALPHA_KIND else {}))
+        rows = reader.csv([posixpath.join(root, file) for file in files], schema)
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        year = folder_year(path, f"/{folders}")
+        return rows.withColumns({"form_version": F.lit(form.version), "folder_year": year})
+
+    rows = reduce(DataFrame.unionByName, map(scan_form, forms))
+    if kind == ALPHA_KIND:
+        text = F.regexp_replace("itm_val_num", r"\r\z", "")
+        rows = rows.withColumn("itm_val_num", F.nullif(text, F.lit("")))
+    unnumbered = F.when(F.isnull("rpt_rec_num"), F.to_csv(F.struct(*fields.names)))
+    return rows.withColumn(BAD_LINE, F.rtrim(F.coalesce(BAD_LINE, unnumbered), F.lit("\r\n")))
+
+
+def good_lines(scanned: DataFrame) -> DataFrame:
+    """The rows of `scan_files` that fit their schema."""
+    return scanned.where(F.col(BAD_LINE).isNull()).drop(BAD_LINE)
+
+
+def scan_year_folders(spark: SparkSession, root: str, forms: Sequence[Form] = FORMS) -> Filings:
+    """All three kinds of file under `root`. Bad lines are set aside for the quarantine."""
+    scanned = [scan_files(spark, root, kind, forms) for kind in FILE_KINDS]
+    return Filings(*map(good_lines, scanned), as_read=Filings(*scanned))
