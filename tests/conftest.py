@@ -17,8 +17,8 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
-    "spark.ui.retainedJobs": "50",
-    "spark.ui.retainedStages": "50",
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "500",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     "spark.log.level": "OFF",

@@ -62,14 +62,21 @@ def test_a_touched_key_without_rows_is_deleted_and_can_return(store, rows):
     assert_same_rows(table.read(), [("a", 3), ("b", 2), ("b", 4)])
 
 
-def test_many_changes_are_compacted_without_losing_rows_or_notes(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGES", 3)
+def test_many_changes_are_merged_without_rewriting_the_base(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGES", 2)
     table = store.table("t")
-    for step in range(3):
+    table.save(rows(("a", -1), ("base", 0), ("deleted", 0)))
+    [base] = table.data_folders()
+    table.upsert(rows(), ["key"], touched=rows(("deleted", None)))
+    table.append(rows(("a", -2), ("appended", 0)))
+    for step in range(5):
         table.upsert(rows(("a", step), (str(step), 0)), ["key"], notes={"step": step})
-    assert len(table.data_folders()) == 1
-    assert table.note("step") == 2
-    assert_same_rows(table.read(), [("a", 2), ("0", 0), ("1", 0), ("2", 0)])
+    # Seven changes are left as merges of four and of two, each with its keys, and the last one.
+    assert table.data_folders()[0] == base and len(table.data_folders()) == 6
+    assert table.note("step") == 4
+    assert_same_rows(
+        table.read(), [("a", 4), *((key, 0) for key in ["base", "appended", *"01234"])]
+    )
 
 
 def test_changes_must_fit_the_table(store, rows):

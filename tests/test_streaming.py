@@ -1,15 +1,21 @@
 """Each stream gets its table in shuffled pieces, with a restart and a replayed batch in between."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_rows
-from tests.building import cell, frame, header, write_tables
+from tests.building import cell, delivery, frame, header, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows
+from tests.measuring import records_read
 from wardledger import cli
+from wardledger.queries import streams
 from wardledger.schemas import FOLDER_KEY, INPUT_TABLES
+from wardledger.sources.inputs import read_filings
 from wardledger.sources.store import Store
+from wardledger.sources.tables import stream_table
+from wardledger.sources.variable_map import STANDARD_MAP
 from wardledger.streaming import filings, lines
 
 
@@ -53,8 +59,7 @@ def test_the_saved_table_ends_up_as_in_batch(store, tmp_path, stream, table, out
 def test_every_line_is_ingested_exactly_once(store, tmp_path):
     folder = feed_in_pieces("lines", "delivery_lines", tmp_path / "raw", store)
     statements = ["scan_report_files", "scan_numeric_files", "scan_alpha_files", "quarantine_lines"]
-    tables = [*lines.TYPED_TABLES.values(), lines.QUARANTINE]
-    for table, statement in zip(tables, statements, strict=True):
+    for table, statement in zip(lines.DESTINATIONS, statements, strict=True):
         assert_matches_statement(lines.read_ingested(store, table), statement, folder)
 
 
@@ -83,3 +88,54 @@ def test_a_table_partitioned_by_folder_can_be_streamed(spark, store, tmp_path):
     headers.write.partitionBy(*FOLDER_KEY).parquet(str(tmp_path / "report_headers.parquet"))
     catch_up("duplicates", tmp_path, store)
     assert store.table(filings.DUPLICATE_FILINGS).read().first().total_reports == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (streams.stream_ingest_lines, "stream_ingest_lines"),
+        (streams.stream_latest_headers, "stream_latest_headers"),
+        (streams.stream_duplicate_filings, "stream_duplicate_filings"),
+        (streams.stream_extract_measures, "stream_extract_measures"),
+        (streams.stream_panel, "build_panel"),
+    ],
+)
+def test_a_source_without_files_gives_an_empty_table(spark, tmp_path, query, statement):
+    for name in INPUT_TABLES.keys() - {"variable_map"}:
+        (tmp_path / "bare" / f"{name}.parquet").mkdir(parents=True)
+    result = query(spark, str(tmp_path / "bare"))
+    assert_matches_statement(result, statement, write_tables(tmp_path / "empty", []))
+
+
+def test_ingestion_reads_each_line_once(spark, store, tmp_path):
+    write_tables(tmp_path, delivery("2020-01-17", map(header, range(100))))
+    assert records_read(spark, lambda: catch_up("lines", tmp_path, store)) == 100
+
+
+@pytest.mark.parametrize(
+    ("job", "part", "table"),
+    [
+        (filings.maintain_panel, "headers", "report_headers"),
+        (filings.assemble_measures, "numeric_cells", "numeric_cells"),
+    ],
+)
+def test_a_small_batch_reads_little_of_the_history(spark, store, tmp_path, job, part, table):
+    history, template = 60_000, cell(0, "beds", "10")
+    rows = [
+        row for n in range(history) for row in (header(n, str(n)), template | {"rpt_rec_num": n})
+    ]
+    folder = write_tables(tmp_path, rows)
+    arriving = replace(read_filings(spark, folder), **{part: stream_table(spark, folder, table)})
+    stream = job(arriving, STANDARD_MAP.only(["beds"]), store, interval="50 milliseconds")
+
+    def one_more() -> None:
+        late = frame(spark, table, [header(7, "7"), cell(7, "beds", "11")]).coalesce(1)
+        late.write.mode("append").parquet(f"{folder}/{table}.parquet")
+        while stream.lastProgress.batchId < 1:
+            stream.processAllAvailable()
+
+    try:
+        stream.processAllAvailable()
+        assert 0 < records_read(spark, one_more) < history / 5
+    finally:
+        stream.stop()

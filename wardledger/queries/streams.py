@@ -14,7 +14,7 @@ from wardledger.streaming.sinks import wait_for
 def stream_ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file, the lines that streamed into the typed tables and into quarantine."""
     store = scratch_store(spark)
-    wait_for(*lines.ingest_lines(stream_table(spark, folder, "delivery_lines"), store))
+    wait_for(lines.ingest_lines(stream_table(spark, folder, "delivery_lines"), store))
     return lines.ingest_counts(store)
 
 

@@ -19,6 +19,8 @@ from wardledger.schemas import CELL_ADDRESS, CELL_FILE, FOLDER_KEY, HEADER_FILE
 from wardledger.sources.tables import Filings
 from wardledger.sources.year_folders import folder_year
 
+REJECTED = "rejected"
+
 # Possessive quantifiers keep matching linear and off the stack, however long a remark is.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?>{_QUOTED}|[^",]*+)'
@@ -69,22 +71,19 @@ def _in_files(kinds: Sequence[str]) -> Column:
 
 def _scan(lines: DataFrame, kind: str, good_line: str, schema: StructType) -> DataFrame:
     carried = [name for name in lines.columns if name not in ("file_path", "line_text")]
-    report_number, *text_fields = schema.names
     return (
         lines.where(_in_files([kind]) & F.col("line_text").rlike(good_line))
         .withColumns({**_folder_columns(), "fields": F.expr(_SPLIT_FIELDS)})
-        .selectExpr(
-            *carried,
-            *FOLDER_KEY,
-            f"try_cast(get(fields, 0) AS BIGINT) AS {report_number}",
-            *[
-                f"nullif(get(fields, {position}), '') AS {name}"
-                for position, name in enumerate(text_fields, start=1)
-            ],
-        )
+        .select(*carried, *FOLDER_KEY, *named(**_typed_fields(schema)))
     )
 
 
+def _typed_fields(schema: StructType) -> dict[str, str]:
+    """SQL for each column of a file, from the array `fields`."""
+    texts = {name: f"nullif(get(fields, {at}), '')" for at, name in enumerate(schema.names)}
+    return texts | {schema.names[0]: "try_cast(get(fields, 0) AS BIGINT)"}
+
+
 def scan_reports(lines: DataFrame) -> DataFrame:
     """The good lines of report files as typed headers; empty fields are null."""
     return _scan(lines, HEADER_KIND, _GOOD_HEADER, HEADER_FILE)
@@ -110,27 +109,57 @@ def delivered_filings(lines: DataFrame) -> Filings:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every line that none of the three scans returns, with the first `reason` that applies."""
+def _rejection() -> Column:
+    """The first reason for which none of the three scans returns a line, or null."""
     text = F.col("line_text")
     is_header = F.col("file_path").endswith(f"_{HEADER_KIND}.CSV")
 
     def matches(as_header: str, as_cell: str) -> Column:
         return F.when(is_header, text.rlike(as_header)).otherwise(text.rlike(as_cell))
 
-    known_file = _in_files(FILE_KINDS)
-    accepted = known_file & text.isNotNull() & matches(_GOOD_HEADER, _GOOD_CELL)
     right_width = matches(
         _line_of(*[_FIELD] * len(HEADER_FILE)), _line_of(*[_FIELD] * len(CELL_FILE))
     )
-    reason = (
-        F.when(~known_file, "path")
+    return (
+        F.when(~_in_files(FILE_KINDS), "path")
         .when(text.isNull() | (text == ""), "blank")
+        .when(matches(_GOOD_HEADER, _GOOD_CELL), None)
         .when(~text.rlike(_WELL_QUOTED_LINE), "quoting")
         .when(~right_width, "field_count")
         .otherwise("key")
     )
-    return lines.where(~accepted).withColumn("reason", reason)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Every line that none of the three scans returns, with the first `reason` that applies."""
+    return lines.withColumn("reason", _rejection()).dropna(subset="reason")
+
+
+def sort_lines(lines: DataFrame) -> DataFrame:
+    """Every line, checked and split once, with its `destination`: a kind of file, or REJECTED.
+
+    A row has the columns of its destination's scan, and nulls in those of the others. The value of
+    a numeric cell is in `number`.
+    """
+    kind = F.substring_index(F.substring_index("file_path", "_", -1), ".", 1)
+    good, destination = F.col("reason").isNull(), F.col("destination")
+    split = {
+        "destination": F.when(good, kind).otherwise(REJECTED),
+        "fields": F.when(good, F.expr(_SPLIT_FIELDS)),
+        "line_text": F.when(~good, F.col("line_text")),
+    }
+    parsed = lines.withColumn("reason", _rejection()).withColumns(_folder_columns() | split)
+    header, cell = _typed_fields(HEADER_FILE), _typed_fields(CELL_FILE)
+    is_header = f"destination = '{HEADER_KIND}'"
+    either = {
+        name: f"if({is_header}, {header.get(name, 'NULL')}, {cell.get(name, 'NULL')})"
+        for name in header | cell
+    }
+    values = {
+        "number": F.when(destination == NUMERIC_KIND, to_measure("itm_val_num")),
+        "itm_val_num": F.when(destination == ALPHA_KIND, F.col("itm_val_num")),
+    }
+    return parsed.select("*", *named(**either)).withColumns(values).drop("fields")
 
 
 def folder_manifest(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ when a small JSON commit that lists it appears:
 
     <table>/data/<id>/...               the files of one write
     <table>/commits/00000001.json       the folders that make up version 1
+    <table>/current.txt                 for a CSV table, the folder with its current files
 
 So readers never see half a write, a rerun replaces a table without deleting anything, and an
 upsert writes only the rows that change. A table takes one writer at a time.
@@ -23,21 +24,28 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wardledger.errors import TableNotSavedError
 from wardledger.functions.sql import quoted
+from wardledger.sources.buckets import BUCKET, PAGE_OPTIONS, clustered
 from wardledger.sources.filesystem import Directory
 from wardledger.sources.stage_csv import read_csv, write_csv
 
 PARQUET = "parquet"
 CSV = "csv"
 
-# Each change adds files for readers to open and keys to filter out; after this many, rewrite.
-MAX_CHANGES = 32
+CURRENT = "current.txt"
+
+# Each change adds files for readers to open. This many changes of one generation are merged into
+# one of the next, so that a row is rewritten only a logarithmic number of times.
+MAX_CHANGES = 16
 
 _VERSION = StructField("_version", LongType())
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: a full copy, rows added since, and keys replaced since."""
+    """One version of a table: a full copy, rows added since, and keys replaced since.
+
+    `generations` tells how many merges lie behind each folder that came from one.
+    """
 
     version: int
     schema: dict
@@ -46,8 +54,14 @@ class Commit:
     additions: list[str] = field(default_factory=list)
     replaced_keys: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    generations: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        """The data folders that this version needs."""
+        return list(dict.fromkeys(filter(None, [self.base, *self.additions, *self.replaced_keys])))
+
 
 class SavedTable:
     """A versioned table in one folder. `notes` are a job's own record of what a version holds."""
@@ -77,8 +91,19 @@ class SavedTable:
     def data_folders(self) -> list[str]:
         """The folders that the newest version needs. The others under `data` are history."""
         commit = self._latest()
-        folders = [commit.base, *commit.additions, *commit.replaced_keys] if commit else []
-        return [self._locate(folder) for folder in folders if folder]
+        return list(map(self._locate, commit.folders if commit else []))
+
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The folders that none of the newest versions needs, for a retention job to remove.
+
+        They include those of unfinished writes, so ask while no job is writing the table.
+        """
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept")
+        commits = map(self._load, self._commits.names("*.json")[-keep_versions:])
+        needed = {folder for commit in commits for folder in commit.folders}
+        present = (f"data/{name}" for name in Directory(self.spark, self.path).names("data/*"))
+        return [self._locate(folder) for folder in present if folder not in needed]
 
     def save(
         self,
@@ -101,8 +126,16 @@ class SavedTable:
         schema = rows.schema.jsonValue()
         commit = Commit(version, schema, file_format, base=folder, notes=dict(notes or {}))
         self._publish(commit)
+        if file_format == CSV:
+            pointer = f"{self._locate(folder)}\n".encode()
+            Directory(self.spark, self.path).write_bytes(CURRENT, pointer, overwrite=True)
         return self._rows(commit)
 
+    def create(self, schema: StructType) -> None:
+        """Make the table readable, without any rows, unless it exists."""
+        if self._latest() is None:
+            self._publish(Commit(1, schema.jsonValue()))
+
     def append(self, rows: DataFrame, *, notes: Mapping[str, Any] | None = None) -> None:
         """Add rows to the table, creating it if need be."""
         self._publish_change(self._with_addition(rows, notes))
@@ -132,8 +165,23 @@ class SavedTable:
 
     def _publish_change(self, commit: Commit) -> None:
         self._publish(commit)
-        if len(commit.additions) >= MAX_CHANGES:
-            self.save(self._rows(commit), file_format=commit.file_format, notes=commit.notes)
+        schema, generation = StructType.fromJson(commit.schema), 0
+        while len(rows := _of_generation(commit, commit.additions, generation)) >= MAX_CHANGES:
+            keys = _of_generation(commit, commit.replaced_keys, generation)
+            latest = replace(commit, base=None, additions=rows, replaced_keys=keys)
+            merged = [self._write_stamped(self._stamped_rows(latest, schema))]
+            if keys:
+                merged.append(self._write_stamped(self._last_replaced(latest, schema)))
+            generation += 1
+            older = {name: age for name, age in commit.generations.items() if age >= generation}
+            commit = replace(
+                commit,
+                version=commit.version + 1,
+                additions=[name for name in commit.additions if name in older] + merged[:1],
+                replaced_keys=[name for name in commit.replaced_keys if name in older] + merged[1:],
+                generations=older | dict.fromkeys(merged, generation),
+            )
+            self._publish(commit)
 
     def _with_addition(self, rows: DataFrame, notes: Mapping[str, Any] | None) -> Commit:
         previous = self._latest() or Commit(0, rows.schema.jsonValue())
@@ -149,26 +197,38 @@ class SavedTable:
         )
 
     def _write_change(self, rows: DataFrame, version: int) -> str:
+        stamp = F.lit(version).cast(_VERSION.dataType)
+        return self._write_stamped(rows.withColumn(_VERSION.name, stamp))
+
+    def _write_stamped(self, rows: DataFrame) -> str:
         folder = _new_folder()
-        stamped = rows.withColumn(_VERSION.name, F.lit(version).cast(_VERSION.dataType))
-        stamped.write.parquet(self._locate(folder))
+        bucketed = BUCKET in rows.columns
+        writer = clustered(rows).write.options(**PAGE_OPTIONS) if bucketed else rows.write
+        writer.parquet(self._locate(folder))
         return folder
 
     def _rows(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        if not commit.additions:
+        if commit.base and not commit.additions:
             return self._read_base(commit, schema)
+        return self._stamped_rows(commit, schema).drop(_VERSION.name)
+
+    def _stamped_rows(self, commit: Commit, schema: StructType) -> DataFrame:
+        """The rows whose key no later change has replaced, with the version that added each."""
         rows = self._read_changes(commit.additions, schema.fields)
         if commit.base:
             base = self._read_base(commit, schema)
             rows = rows.unionByName(base.withColumn(_VERSION.name, F.lit(0)))
-        if commit.replaced_keys:
-            keys = self._read_changes(commit.replaced_keys, [schema[name] for name in commit.key])
-            last_replaced = keys.groupBy(*commit.key).agg(F.max(_VERSION.name).alias("in_version"))
-            same_key = [f"row.{quoted(name)} <=> replaced.{quoted(name)}" for name in commit.key]
-            outdated = " AND ".join([*same_key, f"row.{_VERSION.name} < replaced.in_version"])
-            rows = rows.alias("row").join(last_replaced.alias("replaced"), F.expr(outdated), "anti")
-        return rows.drop(_VERSION.name)
+        if not commit.replaced_keys:
+            return rows
+        same_key = [f"row.{quoted(name)} <=> replaced.{quoted(name)}" for name in commit.key]
+        outdated = " AND ".join([*same_key, f"row.{_VERSION.name} < replaced.{_VERSION.name}"])
+        replaced = self._last_replaced(commit, schema).alias("replaced")
+        return rows.alias("row").join(replaced, F.expr(outdated), "anti")
+
+    def _last_replaced(self, commit: Commit, schema: StructType) -> DataFrame:
+        keys = self._read_changes(commit.replaced_keys, [schema[name] for name in commit.key])
+        return keys.groupBy(*commit.key).agg(F.max(_VERSION.name).alias(_VERSION.name))
 
     def _read_base(self, commit: Commit, schema: StructType) -> DataFrame:
         if commit.file_format == CSV:
@@ -194,6 +254,10 @@ class SavedTable:
         self._commits.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
 
 
+def _of_generation(commit: Commit, folders: Sequence[str], generation: int) -> list[str]:
+    return [folder for folder in folders if commit.generations.get(folder, 0) == generation]
+
+
 def _commit_name(version: int) -> str:
     return f"{version:08d}.json"
 
@@ -213,6 +277,14 @@ class Store:
         """The table of this name, whether or not it has been saved yet."""
         return SavedTable(self.spark, self.path(name))
 
+    def tables(self) -> list[SavedTable]:
+        """Every saved table, also in a folder of results."""
+        root = Directory(self.spark, self.root)
+        tops = root.names("*")
+        names = [*tops, *(f"{top}/{name}" for top in tops for name in root.names(f"{top}/*"))]
+        tables = (self.table(name) for name in names if root.contains(f"{name}/data"))
+        return [table for table in tables if table.version()]
+
     def path(self, *names: str) -> str:
         """A path inside the store."""
         return posixpath.join(self.root, *names)

@@ -11,13 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.forms import study_folders
 from wardledger.functions.periods import period_days
-from wardledger.functions.sql import named
-from wardledger.operators.extraction import attach_variables, pivot_cells, report_header
-from wardledger.operators.harmonization import dated_headers, harmonize
-from wardledger.operators.joins import broadcast_if_small, lookup, rows_matching
-from wardledger.operators.panel import STRICT, PanelRules
-from wardledger.operators.restatement import resolve_touched
-from wardledger.schemas import HOSPITAL_YEAR, PANEL_KEY, REPORT_KEY
+from wardledger.functions.sql import named, quoted
+from wardledger.operators.extraction import (
+    attach_variables,
+    mapped_cells,
+    pivot_cells,
+    report_header,
+)
+from wardledger.operators.harmonization import dated_headers, harmonize, type_dates
+from wardledger.operators.joins import broadcast_if_small, lookup
+from wardledger.operators.panel import STRICT, UNIQUE, PanelRules, build_panel, pass_reports
+from wardledger.schemas import FOLDER_KEY, HOSPITAL_YEAR, PANEL_KEY, REPORT_KEY
+from wardledger.sources.buckets import bucket, in_buckets_of, save_by_bucket
 from wardledger.sources.scratch import materialize
 from wardledger.sources.store import Store
 from wardledger.sources.tables import NUMERIC, Filings
@@ -60,16 +65,24 @@ def assemble_measures(
     without a header are left out.
     """
     filings = filings.within(study_folders())
-    known = materialize(report_header(filings.headers).select(*REPORT_KEY).distinct())
-    measures = pivot_cells(filings, variable_map.for_source(NUMERIC))
-    return start_upserts(
-        measures,
-        REPORT_KEY,
-        store,
-        REPORT_MEASURES,
-        interval,
-        prepare=lambda batch: lookup(batch, known, REPORT_KEY, "semi"),
-    )
+    variable_map = variable_map.for_source(NUMERIC)
+    known = report_header(filings.headers).select(*REPORT_KEY).distinct()
+    known = save_by_bucket(known, REPORT_KEY)
+
+    # A stream in update mode allows one aggregate, so a report's state holds all its variables.
+    def agreed(index: int) -> str:
+        low, high = (f"{f}(value) FILTER (WHERE variable_index = {index})" for f in ("min", "max"))
+        return f"if({low} = {high}, {low}, NULL)"
+
+    def with_header(batch: DataFrame) -> DataFrame:
+        batch = materialize(batch)
+        return lookup(batch, in_buckets_of(known, batch, REPORT_KEY), REPORT_KEY, "semi")
+
+    values = named(**{name: agreed(index) for index, name in enumerate(variable_map.names())})
+    cells = mapped_cells(filings.numeric_cells, variable_map, NUMERIC)
+    measures = cells.groupBy("report", *FOLDER_KEY).agg(*values)
+    measures = measures.select(*REPORT_KEY, *map(quoted, variable_map.names()))
+    return start_upserts(measures, REPORT_KEY, store, REPORT_MEASURES, interval, with_header)
 
 
 def maintain_panel(
@@ -83,25 +96,25 @@ def maintain_panel(
 
     The cells are pivoted once. Each batch adds its reports to `live_reports`, and the
     hospital-years it touches are resolved again from all their reports. Keeping those in a table
-    instead of per-key state lets a chain's year spread over many tasks.
+    instead of per-key state lets a chain's year spread over many tasks. Variables and reports are
+    laid out by key bucket, so a small batch reads only the pages that hold its keys.
     """
     filings = filings.within(study_folders())
-    variables = materialize(pivot_cells(filings, variable_map))
+    variables = save_by_bucket(pivot_cells(filings, variable_map), REPORT_KEY)
     reports, panel = store.table(LIVE_REPORTS), store.table(LIVE_PANEL)
+    shaped = harmonize(attach_variables(report_header(filings.headers), variables))
+    panel.create(pass_reports(shaped.withColumn("rule", F.lit(UNIQUE))).schema.toNullable())
 
     def take_batch(headers: DataFrame, batch_id: int) -> None:
         # A batch is replayed if the stream stopped before its end, and must not be added twice.
         if reports.note("batch_id") != batch_id:
-            own_variables = rows_matching(variables, headers, REPORT_KEY)
+            own_variables = in_buckets_of(variables, headers, REPORT_KEY)
             arrived = harmonize(attach_variables(headers, own_variables))
-            arrived = arrived.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            reports.append(arrived, notes={"batch_id": batch_id})
-        seen = reports.read()
-        in_batch = seen.where(F.col("batch_id") == batch_id)
-        touched = broadcast_if_small(in_batch.select(*HOSPITAL_YEAR).distinct())
-        panel.upsert(
-            resolve_touched(seen, touched, rules), PANEL_KEY, touched=touched.toDF(*PANEL_KEY)
-        )
+            reports.append(arrived.select("*", bucket(HOSPITAL_YEAR)), notes={"batch_id": batch_id})
+        touched = broadcast_if_small(type_dates(headers).select(*HOSPITAL_YEAR).distinct())
+        nearby = in_buckets_of(reports.read(), touched, HOSPITAL_YEAR)
+        resolved = build_panel(lookup(nearby, touched, HOSPITAL_YEAR, "semi"), rules)
+        panel.upsert(resolved, PANEL_KEY, touched=touched.toDF(*PANEL_KEY))
 
     writer = report_header(filings.headers).writeStream.foreachBatch(take_batch)
     return start(writer, store, LIVE_PANEL, interval)

@@ -1,77 +1,61 @@
 """Streams over delivered CSV lines."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardledger.forms import ALPHA_KIND, FORMS, HEADER_KIND, NUMERIC_KIND
-from wardledger.functions.sql import named
+from wardledger.forms import ALPHA_KIND, HEADER_KIND, NUMERIC_KIND
 from wardledger.operators.extraction import report_header
-from wardledger.schemas import FOLDER_KEY, INPUT_TABLES, REPORT_KEY
+from wardledger.schemas import INPUT_TABLES, REPORT_KEY
 from wardledger.sources import deliveries
 from wardledger.sources.inline import inline_table
 from wardledger.sources.store import Store
 from wardledger.streaming.sinks import start, start_upserts
 
 LATEST_HEADERS = "latest_headers"
-
-QUARANTINE = "ingested_quarantine"
-TYPED_TABLES = {
-    HEADER_KIND: "ingested_headers",
-    NUMERIC_KIND: "ingested_numeric_cells",
-    ALPHA_KIND: "ingested_alpha_cells",
-}
-_CONTENTS = {
-    TYPED_TABLES[HEADER_KIND]: deliveries.scan_reports,
-    TYPED_TABLES[NUMERIC_KIND]: deliveries.scan_numeric_cells,
-    TYPED_TABLES[ALPHA_KIND]: deliveries.scan_alpha_cells,
-    QUARANTINE: deliveries.rejected_lines,
+INGESTED_LINES = "ingested_lines"
+
+# The four tables that lines go to, and the batch scan whose rows each one holds.
+DESTINATIONS = {
+    HEADER_KIND: deliveries.scan_reports,
+    NUMERIC_KIND: deliveries.scan_numeric_cells,
+    ALPHA_KIND: deliveries.scan_alpha_cells,
+    deliveries.REJECTED: deliveries.rejected_lines,
 }
 
 
-def ingest_lines(
-    lines: DataFrame, store: Store, interval: str | None = None
-) -> list[StreamingQuery]:
+def ingest_lines(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append every line to one of three typed tables, or to the quarantine with the reason.
 
-    These are Spark's Parquet sinks, whose logs make each line count exactly once across restarts.
+    The tables are the partitions of one Parquet sink. So a line is read and parsed once, and the
+    sink's log makes it count exactly once across restarts.
     """
-    streams = []
-    for name, select in _CONTENTS.items():
-        writer = select(lines).writeStream.format("parquet").option("path", store.path(name))
-        streams.append(start(writer, store, name, interval))
-    return streams
+    writer = deliveries.sort_lines(lines).writeStream.format("parquet").partitionBy("destination")
+    return start(writer.option("path", store.path(INGESTED_LINES)), store, INGESTED_LINES, interval)
+
 
+def _no_lines(store: Store) -> DataFrame:
+    return inline_table(store.spark, [], INPUT_TABLES["delivery_lines"].toDDL())
 
-def read_ingested(store: Store, name: str) -> DataFrame:
+
+def _ingested(store: Store) -> DataFrame:
+    schema = deliveries.sort_lines(_no_lines(store)).schema
+    return store.spark.read.schema(schema).parquet(store.path(INGESTED_LINES))
+
+
+def read_ingested(store: Store, destination: str) -> DataFrame:
     """One of the four tables that `ingest_lines` fills; it is empty until a line has come."""
-    no_lines = inline_table(store.spark, [], INPUT_TABLES["delivery_lines"].toDDL())
-    return store.spark.read.schema(_CONTENTS[name](no_lines).schema).parquet(store.path(name))
+    rows = _ingested(store).where(F.col("destination") == destination)
+    if destination == NUMERIC_KIND:
+        rows = rows.withColumn("itm_val_num", F.col("number"))
+    return rows.select(DESTINATIONS[destination](_no_lines(store)).columns)
 
 
 def ingest_counts(store: Store) -> DataFrame:
     """Per delivered file, how many of its lines the saved tables hold as accepted and rejected."""
-    files = [
-        (form.version, year, kind, form.file_path(year, kind))
-        for form in FORMS
-        for year in form.years
-        for kind in TYPED_TABLES
-    ]
-    schema = "form_version STRING, folder_year INT, kind STRING, file_path STRING"
-    paths = F.broadcast(inline_table(store.spark, files, schema))
-
-    typed = (
-        read_ingested(store, name).selectExpr("delivered_on", *FOLDER_KEY, f"'{kind}' AS kind")
-        for kind, name in TYPED_TABLES.items()
-    )
-    accepted = reduce(DataFrame.unionByName, typed).join(paths, [*FOLDER_KEY, "kind"])
-    outcomes = accepted.selectExpr("delivered_on", "file_path", "true AS good").unionByName(
-        read_ingested(store, QUARANTINE).selectExpr("delivered_on", "file_path", "false AS good")
-    )
-    counts = named(accepted="count_if(good)", rejected="count_if(NOT good)")
-    return outcomes.groupBy("delivered_on", "file_path").agg(*counts)
+    rejected = F.col("destination") == deliveries.REJECTED
+    counts = F.count_if(~rejected).alias("accepted"), F.count_if(rejected).alias("rejected")
+    return _ingested(store).groupBy("delivered_on", "file_path").agg(*counts)
 
 
 def track_latest_headers(

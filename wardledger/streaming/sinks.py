@@ -34,18 +34,16 @@ def start_upserts(
     A batch that is replayed after a stop upserts the same rows again, which changes nothing.
     """
     table = store.table(name)
+    table.create(updates.schema)
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda batch, _: table.upsert(prepare(batch), key)
     )
     return start(writer, store, name, interval)
 
 
-def wait_for(*streams: StreamingQuery) -> None:
-    """Block until all streams have ended. If one fails, stop the others and raise its error."""
+def wait_for(stream: StreamingQuery) -> None:
+    """Block until the stream has ended, and raise its error if it has one."""
     try:
-        running = list(streams)
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(1)]
+        stream.awaitTermination()
     finally:
-        for stream in streams:
-            stream.stop()
+        stream.stop()
