@@ -5,10 +5,19 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_rows
-from tests.building import cell, delivery, filings, frame, header, write_tables, write_year_folders
+from tests.building import (
+    cell,
+    csv_line,
+    delivery,
+    filings,
+    frame,
+    header,
+    write_tables,
+    write_year_folders,
+)
 from tests.comparing import assert_matches_statement, assert_same_rows
 from wardledger import cli
-from wardledger.errors import DataQualityError
+from wardledger.errors import DataQualityError, StaleTableError
 from wardledger.forms import FORM_2010
 from wardledger.operators.extraction import extract_wide
 from wardledger.operators.harmonization import harmonize
@@ -18,7 +27,7 @@ from wardledger.plans.extraction import run_extraction, wide_table
 from wardledger.plans.panel import load_snapshot, panel_table, save_snapshot
 from wardledger.plans.study import run_study
 from wardledger.sources.inline import inline_table
-from wardledger.sources.store import CSV, SavedTable, Store
+from wardledger.sources.store import CSV, CURRENT, SavedTable, Store
 from wardledger.sources.variable_map import STANDARD_MAP
 from wardledger.sources.year_folders import scan_year_folders
 
@@ -43,7 +52,7 @@ class TestExtraction:
     def test_year_folders_become_saved_tables_that_a_rerun_replaces(self, store, tmp_path, caplog):
         for rows in (self.ROWS, [header(2, folder=2013)]):
             raw = scan_year_folders(store.spark, write_year_folders(tmp_path / "raw", rows))
-            wide = run_extraction(raw, STANDARD_MAP, FORM_2010, store)
+            [wide] = run_extraction(raw, STANDARD_MAP, [FORM_2010], store)
         expected = [(1, 2012, None, 5.0, "01234"), (2, 2013, None, None, None)]
         assert_same_rows(wide.select("report", "year", "beds", "tot_charges", "zip"), expected)
         assert_same_rows(wide_table(store, FORM_2010, CSV).read(), wide)
@@ -53,7 +62,7 @@ class TestExtraction:
 
     def test_a_strict_run_saves_no_wide_table_from_junk(self, spark, store):
         with pytest.raises(DataQualityError):
-            run_extraction(filings(spark, self.ROWS), STANDARD_MAP, FORM_2010, store, strict=True)
+            run_extraction(filings(spark, self.ROWS), STANDARD_MAP, [FORM_2010], store, strict=True)
         assert wide_table(store, FORM_2010).version() is None
 
 
@@ -151,8 +160,10 @@ class TestCommandLine:
 
     def test_the_lenient_panel_is_an_ordered_csv_file(self, spark, store, tmp_path):
         raw = write_year_folders(tmp_path / "raw", self.ROWS)
+        store.table("panel_lenient").save(spark.range(1), file_format=CSV)
         cli.main(["panel", "--lenient", "--input", raw, "--output", store.root])
-        files = sorted(Path(store.path("panel_lenient")).rglob("*.csv"))
+        current = Path(store.path("panel_lenient", CURRENT)).read_text().strip()
+        files = sorted(Path(current).glob("*.csv"))
         rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
         keys = [(row["provider_number"], row["year"]) for row in rows]
         assert keys == [("a", "2012"), ("a", "2013"), ("b", "2012")]
@@ -169,3 +180,63 @@ class TestCommandLine:
         assert saved == ["a", "a", "b", None]
         refreshed = store.table(deliveries.PANEL).read().select("provider_number")
         assert_same_rows(refreshed, [("a",), ("a",), ("c",), (None,)])
+
+    def test_deliveries_notice_a_newer_extraction_and_survive_a_rebuild(self, store, tmp_path):
+        late = write_year_folders(tmp_path / "late", [header(1, "restated"), header(2, "late")])
+        deliver = [
+            "deliver", "--input", late, "--delivered-on", "2020-01-17", "--output", store.root
+        ]
+
+        def extract(*rows: dict) -> None:
+            raw = write_year_folders(tmp_path / "raw", rows)
+            cli.main(["extract", "--input", raw, "--output", store.root])
+
+        extract(header(1, "first"))
+        cli.main(deliver)
+        extract(header(2, "found"), header(3, "corrected"))
+        with pytest.raises(StaleTableError):
+            cli.main(deliver)
+        cli.main([*deliver, "--rebuild"])
+        expected = [("restated", "replaced"), ("late", "replaced"), ("corrected", "kept")]
+        reports, panel = (
+            store.table(name).read() for name in (deliveries.REPORTS, deliveries.PANEL)
+        )
+        assert_same_rows(reports.select("provider_number", "action"), expected)
+        assert_same_rows(panel.select("provider_number"), [row[:1] for row in expected])
+
+    @pytest.mark.parametrize("job", ["panel", "study"])
+    def test_years_and_names_are_options_and_bad_lines_are_set_aside(self, store, tmp_path, job):
+        # The damaged lines are made up for the test.
+        bad = ["2,too,short", csv_line(cell(1, "beds", "1")) + ",250", "one,X,1,1,unmapped"]
+        good = [header(1), cell(1, "tot_charges", "5"), cell(1, "street", "12 Main St\nSuite 4")]
+        folder = tmp_path / "raw" / "v2010" / "Year 2021"
+        folder.mkdir(parents=True)
+        for kind, row, line in zip(("RPT", "NMRC", "ALPHA"), good, bad, strict=True):
+            (folder / f"h_2021_{kind}.CSV").write_text(f"{csv_line(row)}\n{line}\n")
+        options = [
+            "--years", "v2010=2020-2021", "--folder-prefix", "Year ", "--file-prefix", "v2010=h"
+        ]
+        command = [job, "--input", str(tmp_path / "raw"), "--output", store.root, *options]
+        with pytest.raises(DataQualityError, match="does not fit"):
+            cli.main([*command, "--strict"])
+        assert wide_table(store, FORM_2010).version() is None
+        cli.main(command)
+        saved = panel_table(store).read().select("beds", "tot_charges", "street")
+        assert_same_rows(saved, [(None, 5.0, "12 Main St\nSuite 4")])
+        assert_same_rows(store.table("bad_lines_v2010").read(), [("v2010", 2021, b) for b in bad])
+        assert_same_rows(store.table("folder_gaps_v2010").read(), [("v2010", 2020, 0, 0, 0)])
+
+    def test_a_strict_panel_build_stops_at_an_unreadable_date(self, store, tmp_path):
+        raw = write_year_folders(tmp_path / "raw", [header(1, end="PENDING")])
+        with pytest.raises(DataQualityError, match="PENDING"):
+            cli.main(["panel", "--strict", "--input", raw, "--output", store.root])
+
+    def test_retention_lists_only_what_no_kept_version_needs(self, spark, store, capsys):
+        table, written = store.table("results/t"), []
+        for size in range(3):
+            table.save(spark.range(size))
+            written += table.data_folders()
+        table.append(spark.range(1))
+        cli.main(["expired", "--keep-versions", "3", "--output", store.root])
+        assert capsys.readouterr().out.splitlines() == written[:1]
+        assert all(Path(folder).is_dir() for folder in written)

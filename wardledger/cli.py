@@ -8,14 +8,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from wardledger.forms import FORMS
-from wardledger.operators.harmonization import harmonize
+from wardledger.forms import FOLDER_PREFIX, FORMS, Form
 from wardledger.operators.panel import STRICT, PanelRules
 from wardledger.operators.prices import SAMPLE_YEAR
 from wardledger.plans import deliveries
 from wardledger.plans.analysis import LENIENT_STUDY, STRICT_STUDY, Variant, run_analysis
 from wardledger.plans.extraction import run_extraction
-from wardledger.plans.panel import read_wide_tables, run_panel_build
+from wardledger.plans.panel import run_panel_build
 from wardledger.plans.study import run_study
 from wardledger.session import create_session
 from wardledger.sources.deliveries import read_delivery
@@ -26,7 +25,7 @@ from wardledger.streaming import filings as filing_streams
 from wardledger.streaming import lines as line_streams
 from wardledger.streaming.sinks import wait_for
 
-_FORMS = {form.version: form for form in FORMS}
+_VERSIONS = [form.version for form in FORMS]
 _STREAMS = ("lines", "headers", "duplicates", "measures", "panel")
 
 
@@ -40,18 +39,45 @@ def _with_limits(rules: PanelRules, options: argparse.Namespace) -> PanelRules:
     )
 
 
+def _forms(options: argparse.Namespace) -> list[Form]:
+    """Both forms, with the years and names that the options give them."""
+    years, prefixes = dict(options.years or []), dict(options.file_prefix or [])
+    return [
+        replace(
+            form,
+            years=years.get(form.version, form.years),
+            file_prefix=prefixes.get(form.version, form.file_prefix),
+            folder_prefix=options.folder_prefix,
+        )
+        for form in FORMS
+    ]
+
+
+def _form_setting(text: str) -> tuple[str, str]:
+    version, _, value = text.partition("=")
+    if version not in _VERSIONS or not value:
+        raise argparse.ArgumentTypeError(f"expected FORM=VALUE, with one of {', '.join(_VERSIONS)}")
+    return version, value
+
+
+def _form_years(text: str) -> tuple[str, range]:
+    version, span = _form_setting(text)
+    first, _, last = span.partition("-")
+    return version, range(int(first), int(last or first) + 1)
+
+
 def extract(options: argparse.Namespace, store: Store) -> None:
-    """Save the wide table of each form, with its quarantined cells and folder gaps."""
-    filings, variable_map = open_input(store.spark, options.input)
-    for version in options.form or _FORMS:
-        run_extraction(filings, variable_map, _FORMS[version], store, strict=options.strict)
+    """Save the wide table of each form, with its quarantined cells, bad lines and folder gaps."""
+    forms = [form for form in _forms(options) if form.version in (options.form or _VERSIONS)]
+    filings, variable_map = open_input(store.spark, options.input, forms)
+    run_extraction(filings, variable_map, forms, store, strict=options.strict)
 
 
 def panel(options: argparse.Namespace, store: Store) -> None:
     """Extract both forms and save the hospital-year panel."""
-    variant = _variant(options)
-    rules = _with_limits(variant.rules, options)
-    run_panel_build(*open_input(store.spark, options.input), store, rules, variant.file_format)
+    variant, forms = _variant(options), _forms(options)
+    rules, raw = _with_limits(variant.rules, options), open_input(store.spark, options.input, forms)
+    run_panel_build(*raw, store, rules, variant.file_format, forms=forms, strict=options.strict)
 
 
 def report(options: argparse.Namespace, store: Store) -> DataFrame:
@@ -62,7 +88,8 @@ def report(options: argparse.Namespace, store: Store) -> DataFrame:
 def study(options: argparse.Namespace, store: Store) -> DataFrame:
     """Go from raw filings to the saved effect table; run it again to resume."""
     rules = _with_limits(STRICT, options)
-    return run_study(store.spark, options.input, store.root, rules, options.year)
+    reading = {"forms": _forms(options), "strict": options.strict}
+    return run_study(store.spark, options.input, store.root, rules, options.year, **reading)
 
 
 def deliver(options: argparse.Namespace, store: Store) -> None:
@@ -71,7 +98,7 @@ def deliver(options: argparse.Namespace, store: Store) -> None:
         lines = read_delivery(store.spark, options.input, options.delivered_on)
     else:
         lines = read_table(store.spark, options.input, "delivery_lines")
-    deliveries.start_report_table(harmonize(read_wide_tables(store)), store)
+    deliveries.start_from_extraction(store, rebuild=options.rebuild)
     delivered = deliveries.take_in(lines, read_variable_map(store.spark, options.input), store)
     deliveries.merge_deliveries(delivered, store)
     deliveries.refresh_panel(store, _with_limits(STRICT, options))
@@ -85,7 +112,7 @@ def stream(options: argparse.Namespace, store: Store) -> None:
         return stream_table(store.spark, options.input, table)
 
     if options.table == "lines":
-        wait_for(*line_streams.ingest_lines(arriving("delivery_lines"), store, interval))
+        wait_for(line_streams.ingest_lines(arriving("delivery_lines"), store, interval))
     elif options.table == "headers":
         wait_for(line_streams.track_latest_headers(arriving("delivery_lines"), store, interval))
     elif options.table == "duplicates":
@@ -100,6 +127,13 @@ def stream(options: argparse.Namespace, store: Store) -> None:
         wait_for(filing_streams.maintain_panel(filings, variable_map, store, interval=interval))
 
 
+def expired(options: argparse.Namespace, store: Store) -> None:
+    """Print the data folders that only older versions need, one per line. Nothing is removed."""
+    for table in store.tables():
+        for folder in table.expired_folders(options.keep_versions):
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardledger", description="Hospital cost report jobs.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
@@ -129,17 +163,29 @@ def _parser() -> argparse.ArgumentParser:
     variant.add_argument("--lenient", action="store_true", help="use the lenient rules and CSV")
     year.add_argument("--year", type=int, default=SAMPLE_YEAR, help="year of the cross-section")
 
-    command = add(extract, source)
-    command.add_argument("--form", action="append", choices=_FORMS, help="default: both")
-    command.add_argument("--strict", action="store_true", help="fail on junk numbers or dates")
-    add(panel, source, variant, limits)
+    raw = argparse.ArgumentParser(add_help=False, parents=[source])
+    raw.add_argument("--strict", action="store_true", help="fail on bad lines, numbers or dates")
+    raw.add_argument(
+        "--years", action="append", type=_form_years, help="folder years, as in v2010=2010-2020"
+    )
+    raw.add_argument("--folder-prefix", default=FOLDER_PREFIX, help="start of a year folder's name")
+    raw.add_argument(
+        "--file-prefix", action="append", type=_form_setting, help="as in v2010=hosp10"
+    )
+
+    command = add(extract, raw)
+    command.add_argument("--form", action="append", choices=_VERSIONS, help="default: both")
+    add(panel, raw, variant, limits)
     add(report, variant, year)
-    add(study, source, limits, year)
-    add(deliver, source, limits).add_argument(
+    add(study, raw, limits, year)
+    command = add(deliver, source, limits)
+    command.add_argument(
         "--delivered-on",
         type=datetime.date.fromisoformat,
         help="read the input as one day's year folders, not as a delivery_lines table",
     )
+    command.add_argument("--rebuild", action="store_true", help="take up a newer extraction")
+    add(expired).add_argument("--keep-versions", type=int, required=True, help="newest per table")
     command = add(stream, source)
     command.add_argument("table", choices=_STREAMS)
     command.add_argument("--interval", help="keep polling, such as '5 minutes'; default: catch up")

@@ -8,8 +8,13 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from wardledger.errors import StaleTableError
+from wardledger.forms import FORMS
 from wardledger.operators import restatement
+from wardledger.operators.harmonization import harmonize
 from wardledger.operators.panel import STRICT, PanelRules, build_panel
+from wardledger.plans.extraction import wide_table
+from wardledger.plans.panel import read_wide_tables
 from wardledger.schemas import FOLDER_KEY, PANEL_KEY, REPORT_KEY
 from wardledger.session import run_together
 from wardledger.sources.deliveries import folder_manifest, rejected_lines
@@ -23,6 +28,8 @@ REPORTS = "current_reports"
 PANEL = "current_panel"
 QUARANTINE = "quarantined_lines"
 MANIFEST = "delivered_folders"
+# The note with the versions of the wide tables that the reports started from.
+_EXTRACTION = "extraction"
 
 
 def quarantine_lines(lines: DataFrame, store: Store) -> DataFrame:
@@ -64,6 +71,27 @@ def start_report_table(reports: DataFrame, store: Store) -> None:
         table.save(restatement.as_first_filed(reports))
 
 
+def start_from_extraction(store: Store, *, rebuild: bool = False) -> None:
+    """Start the report table from the saved wide tables, or check that it still rests on them.
+
+    After a newer extraction this raises `StaleTableError`. With `rebuild`, it instead starts again
+    from that extraction, with the reports that were delivered so far merged in.
+    """
+    table = store.table(REPORTS)
+    notes = {_EXTRACTION: [wide_table(store, form).version() for form in FORMS]}
+    if table.note(_EXTRACTION) == notes[_EXTRACTION]:
+        return
+    reports = restatement.as_first_filed(harmonize(read_wide_tables(store)))
+    if table.version() is not None:
+        if not rebuild:
+            raise StaleTableError(f"{table.path} is older than the extraction; rebuild it")
+        delivered = table.read().where("delivered_on IS NOT NULL").drop("action")
+        changes = materialize(restatement.newer_reports(reports, delivered))
+        unchanged = reports.join(changes, list(REPORT_KEY), "anti")
+        reports = unchanged.unionByName(changes, allowMissingColumns=True)
+    table.save(reports, notes=notes)
+
+
 def merge_deliveries(delivered: DataFrame, store: Store) -> DataFrame:
     """Let each report's latest delivery replace its saved rows, and return the whole table.
 
@@ -82,13 +110,14 @@ def refresh_panel(store: Store, rules: PanelRules = STRICT) -> DataFrame:
 
     The panel notes which version of the reports it reflects. Only the hospital-years that reports
     have left or entered since then are resolved and written. The first call builds it whole, and
-    so does a call with other rules.
+    so does a call with other rules or after the reports were rebuilt.
     """
     reports, panel = store.table(REPORTS), store.table(PANEL)
     version = reports.version()
     current = reports.read(version)
     notes = {"reports_version": version, "rules": asdict(rules)}
-    if panel.note("rules") != notes["rules"]:
+    notes[_EXTRACTION] = reports.note(_EXTRACTION)
+    if any(panel.note(name) != notes[name] for name in ("rules", _EXTRACTION)):
         return panel.save(build_panel(current, rules), notes=notes)
 
     reflected = panel.note("reports_version")
