@@ -4,12 +4,16 @@ import threading
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tests.building import cell, header, write_tables, write_year_folders
 from tests.comparing import assert_matches_statement
+from tests.measuring import records_read, stage_figures
 from wardledger.forms import study_folders
+from wardledger.operators.cell_profiles import cell_totals, dated_values
 from wardledger.operators.extraction import extract_wide
 from wardledger.operators.panel import classify_reports
-from wardledger.queries import audits, descriptive, panel, size_effects
+from wardledger.queries import audits, descriptive, extraction, panel, size_effects, study
 from wardledger.sources.inputs import read_filings
 from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import Filings
@@ -115,3 +119,61 @@ def test_results_stay_whole_when_shuffle_files_are_lost(spark, as_if_large, tiny
     finally:
         finished.set()
         losses.join()
+
+
+@pytest.mark.parametrize("query", [panel.build_panel, study.run_study])
+def test_a_build_reads_the_raw_cells_once(spark, tmp_path, query):
+    rows = []
+    for form, year in study_folders():
+        rows += [header(1, form=form, folder=year), cell(1, "zip", "01234", form, year)]
+        rows += [cell(1, "beds", "50", form, year)] * 1000
+    folder = write_tables(tmp_path, rows)
+    assert records_read(spark, lambda: query(spark, folder).collect()) < 1.1 * len(rows)
+
+
+def test_the_study_opens_only_its_own_year_folders(spark, tmp_path):
+    rows = [header(1), cell(1, "beds", "5"), *[cell(1, "beds", "5", folder=2018)] * 50]
+    folder = write_year_folders(tmp_path, rows)
+    assert records_read(spark, extraction.harmonize_reports(spark, folder).collect) == 2
+
+
+def test_cell_totals_shuffle_the_cells_once_and_split_a_huge_report(spark, as_if_large):
+    folder = ("'v2010' AS form_version", "2012 AS folder_year")
+    cells = spark.range(0, 90_000, numPartitions=16).selectExpr(
+        *folder,
+        "if(id % 3 = 0, 7, id DIV 300) AS rpt_rec_num",
+        "'H000000' AS wksht_cd",
+        "string(id % 300) AS line_num",
+        "'00100' AS clmn_num",
+        "'50' AS itm_val_num",
+    )
+    reports = spark.range(300).selectExpr(*folder, "id AS report", "2012 AS fyear")
+    cells, reports = materialize(cells), materialize(reports)
+    shuffled = stage_figures(spark, cell_totals(cells, reports).collect, "shuffleWriteRecords")
+    assert [rows for rows in shuffled if rows > 20_000] == [90_000]
+
+    distinct = cells.withColumn("line_num", F.monotonically_increasing_id().cast("string"))
+    assert largest_task_share(dated_values(materialize(distinct), reports, salts=16)) < 0.15
+
+
+@pytest.mark.parametrize(
+    ("query", "checkpoints"),
+    [
+        (descriptive.hospitals_per_year, 0),
+        (descriptive.distinct_providers, 0),
+        (descriptive.analysis_sample, 1),
+        (descriptive.price_distribution, 1),
+    ],
+)
+def test_queries_write_few_checkpoints(spark, tiny_tables, monkeypatch, query, checkpoints):
+    frames, written = type(spark.range(1)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: written.append(1) or checkpoint(rows))
+    # A path of its own keeps a panel that other tests share from being used.
+    query(spark, f"{tiny_tables}/.").collect()
+    assert len(written) == checkpoints
+
+
+def test_passing_and_merging_share_one_scan_of_the_cells(spark, as_if_large, tmp_path):
+    folder = write_tables(tmp_path, [header(1), header(2), *[cell(1, "beds", "50")] * 10_000])
+    assert records_read(spark, lambda: descriptive.analysis_sample(spark, folder)) < 11_000

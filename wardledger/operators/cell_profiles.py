@@ -12,7 +12,6 @@ from wardledger.operators.input_audits import (
     tagged_rows,
     with_variable_name,
 )
-from wardledger.operators.joins import lookup
 from wardledger.schemas import CELL_ADDRESS, CELL_KEY, FOLDER_KEY, REPORT_KEY
 from wardledger.sources.tables import Filings
 from wardledger.sources.variable_map import VariableMap
@@ -64,25 +63,39 @@ def address_catalog(numeric_cells: DataFrame, variable_map: VariableMap) -> Data
     return with_variable_name(catalog, variable_map)
 
 
-def cell_totals(numeric_cells: DataFrame, reports: DataFrame) -> DataFrame:
+def cell_totals(numeric_cells: DataFrame, reports: DataFrame, salts: int = 16) -> DataFrame:
     """Per form, fiscal year and address, the number of reports with a value and their total.
 
     A report counts once, in the latest fiscal year of its header rows. Its value follows the
     rules of extraction: junk is ignored, and copies that differ give none.
     """
+    return (
+        dated_values(numeric_cells, reports, salts)
+        .groupBy("form_version", "fyear", *CELL_ADDRESS)
+        .agg(*named(reports="count(*)", total="sum(value)"))
+    )
+
+
+def dated_values(numeric_cells: DataFrame, reports: DataFrame, salts: int) -> DataFrame:
+    """Each cell's agreed `value` with its report's `fyear`, from a single shuffle of the cells.
+
+    Cells are dealt by report and by a salt from their address. That brings copies together, serves
+    the join once the years are repeated for each salt, and cuts a huge report into `salts` parts.
+    """
+    dealt_by = ["report", *FOLDER_KEY, "salt"]
     years = reports.groupBy(*REPORT_KEY).agg(F.max("fyear").alias("fyear")).dropna(subset="fyear")
-    values = (
+    years = years.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    salt = F.pmod(F.hash(*CELL_ADDRESS), salts)
+    return (
         numeric_cells.withColumnRenamed("rpt_rec_num", "report")
-        .withColumn("value", to_measure("itm_val_num"))
-        .groupBy(*CELL_KEY)
+        .withColumns({"value": to_measure("itm_val_num"), "salt": salt})
+        .dropna(subset="value")
+        .repartition(*dealt_by)
+        .join(years, dealt_by)
+        .groupBy(*dealt_by, "fyear", *CELL_ADDRESS)
         .agg(*named(value="min(value)", highest="max(value)"))
         .where("value = highest")
     )
-    return (
-        lookup(values, years, REPORT_KEY, "inner")
-        .groupBy("form_version", "fyear", *CELL_ADDRESS)
-        .agg(*named(reports="count(*)", total="sum(value)"))
-    )
 
 
 def report_sizes(filings: Filings) -> DataFrame:

@@ -35,9 +35,9 @@ def duplicate_hospitals_per_year(reports: DataFrame) -> DataFrame:
     return filed.groupBy("fyear").agg(*named(hospitals="count_if(count > 1)"))
 
 
-def hospitals_per_year(panel: DataFrame) -> DataFrame:
-    """Panel rows per year. Tied primary reports each count."""
-    return panel.groupBy("year").agg(*named(hosp_count="count(*)"))
+def hospitals_per_year(panel: DataFrame, rows: str = "1") -> DataFrame:
+    """Panel rows per year, of which each row stands for `rows`. Tied primary reports all count."""
+    return panel.groupBy("year").agg(*named(hosp_count=f"sum({rows})"))
 
 
 def distinct_providers(panel: DataFrame) -> DataFrame:

@@ -79,6 +79,12 @@ STRICT = PanelRules()
 LENIENT = PanelRules(lenient=True)
 
 
+def _of_longest(column: str) -> str:
+    """SQL for a column's value in the group's longest period, or in the last to end of those."""
+    # Ordering by one number, not by a struct, keeps this a hash aggregate.
+    return f"max_by({column}, days * 10000000L + unix_date(fy_end))"
+
+
 def with_group_stats(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
     """Add each report's `days`, and the counts and extremes of its hospital-year.
 
@@ -86,15 +92,13 @@ def with_group_stats(reports: DataFrame, rules: PanelRules = STRICT) -> DataFram
     the `longest_ends_last`. Null providers and years form groups too.
     """
     reports = reports.withColumn("days", period_days())
-    # Ordering by one number, not by a struct, keeps this a hash aggregate.
-    end_of_longest = "max_by(fy_end, days * 10000000L + unix_date(fy_end))"
     stats = reports.groupBy(*HOSPITAL_YEAR).agg(
         *named(
             total_reports="count(*)",
             total_days=rules.guard("coalesce(sum(days), 0)", "days"),
             max_days=rules.guard("max(days)", "days"),
             max_date="max(fy_end)",
-            longest_ends_last=f"{end_of_longest} = max(fy_end)",
+            longest_ends_last=f"{_of_longest('fy_end')} = max(fy_end)",
         )
     )
     return lookup(reports, stats, HOSPITAL_YEAR)
@@ -184,12 +188,10 @@ def _merged(column: str, rules: PanelRules) -> str:
 def resolve_reports(classified: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
     """The panel rows of classified reports. Only those that are merged are shuffled again.
 
-    The reports are computed once here, not once for passing and once more for merging.
+    The reports are read once for passing and once for merging. For those of `classify_filings`,
+    both reads share one scan and shuffle of the cells, unless a later filter tells them apart.
     """
-    decision = (*HOSPITAL_YEAR, *REPORT_KEY, "rule", "days", "total_days")
-    used = classified.where(f"rule NOT IN ('{SUPERSEDED}', '{UNDATED}')")
-    used = materialize(used.selectExpr(*decision, *_value_columns(classified)))
-    return pass_reports(used).unionByName(merge_reports(used, rules))
+    return pass_reports(classified).unionByName(merge_reports(classified, rules))
 
 
 def build_panel(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
@@ -198,7 +200,33 @@ def build_panel(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
     The reports are read twice, so they should be saved or materialized. From raw filings, resolve
     the result of `classify_filings` instead.
     """
-    return resolve_reports(classify_reports(reports, rules), rules)
+    decision = (*HOSPITAL_YEAR, *REPORT_KEY, "rule", "days", "total_days")
+    used = classify_reports(reports, rules).where(f"rule NOT IN ('{SUPERSEDED}', '{UNDATED}')")
+    return resolve_reports(materialize(used.selectExpr(*decision, *_value_columns(used))), rules)
+
+
+def panel_row_counts(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
+    """`provider_number, year, panel_rows` of the panel that `build_panel` would give.
+
+    Counting needs no join: reports of one period fare alike, and all primary ones have one period.
+    """
+    if rules.lenient:
+        reports = reports.dropna(subset=list(HOSPITAL_YEAR))
+    periods = reports.groupBy(*HOSPITAL_YEAR, "fy_end", period_days().alias("days")).count()
+    years = periods.groupBy(*HOSPITAL_YEAR).agg(
+        *named(
+            filed="sum(count)",
+            undated="false" if rules.lenient else "bool_or(days IS NULL)",
+            total_days="coalesce(sum(days * count), 0)",
+            has_primary=f"{_of_longest('fy_end')} = max(fy_end)"
+            f" AND max(days) > {rules.full_year_days:d}",
+            tied=_of_longest("count"),
+        )
+    )
+    siblings = "int(filed > tied)" if rules.lenient else "0"
+    rows = f"if(total_days >= {rules.max_total_days:d} AND has_primary, tied + {siblings}, 1)"
+    kept = years.where("filed = 1 OR NOT undated")
+    return kept.selectExpr("provider_number", "fyear AS year", f"{rows} AS panel_rows")
 
 
 def sort_panel(panel: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wardledger.functions.sql import double_literal, named
 from wardledger.operators.features import one_hot
 from wardledger.operators.percentiles import with_group_percentiles
-from wardledger.sources.scratch import materialize
 
 STUDY_YEARS = range(2008, 2016)
 # The first year with penalties.
@@ -148,10 +147,9 @@ def analysis_sample(
     """One year's hospitals with price, penalty and bed quartile: the units of all estimators.
 
     Quartiles are cut among that year's plausible prices. `keep` names further panel columns to
-    carry along. The panel is computed once here, so the sample is cheap to read again.
+    carry along. The sample is a filter of the panel, which should be saved or materialized.
     """
-    prices = valid_prices(panel.where(F.col("year") == year), limits)
-    prices = materialize(prices.select(*SAMPLE_COLUMNS, *keep))
+    prices = valid_prices(panel.where(F.col("year") == year), limits).select(*SAMPLE_COLUMNS, *keep)
     placed = with_bed_quartile(prices, by=(), drop_largest=drop_largest)
     sample = placed.where("bed_quart IS NOT NULL").drop(*QUARTILE_CUTS)
     return one_hot(sample, "bed_quart", dict(zip(QUARTILE_DUMMIES, QUARTILES, strict=True)))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.operators import counts, distributions, prices, sketches
-from wardledger.operators.panel import build_panel
+from wardledger.operators.panel import panel_row_counts
 from wardledger.operators.prices import PRICE_INPUTS, SAMPLE_YEAR, STUDY_YEARS
 from wardledger.plans.analysis import LENIENT_STUDY, STRICT_STUDY
 from wardledger.queries.loading import study_headers, study_panel, study_prices, study_sample
 from wardledger.schemas import PANEL_KEY
-from wardledger.sources.scratch import materialize
 
 
 def version_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +32,13 @@ def duplicate_hospitals_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def hospitals_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per study year, the panel's hospitals once multiple reports are resolved."""
-    return counts.hospitals_per_year(build_panel(study_headers(spark, folder, STUDY_YEARS)))
+    counted = panel_row_counts(study_headers(spark, folder, STUDY_YEARS))
+    return counts.hospitals_per_year(counted, "panel_rows")
 
 
 def distinct_providers(spark: SparkSession, folder: str) -> DataFrame:
     """The exact number of hospitals in the panel over the study's years."""
-    return counts.distinct_providers(build_panel(study_headers(spark, folder, STUDY_YEARS)))
+    return counts.distinct_providers(panel_row_counts(study_headers(spark, folder, STUDY_YEARS)))
 
 
 def approx_distinct_providers(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def approx_distinct_providers(spark: SparkSession, folder: str) -> DataFrame:
 def trimmed_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Total charges and their logarithms, without each year's lowest and highest percent."""
     charges = study_panel(spark, folder, ["tot_charges"]).select(*PANEL_KEY, "tot_charges")
-    return distributions.trim_charges(materialize(charges))
+    return distributions.trim_charges(charges)
 
 
 def charge_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def price_filter_attrition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _price_columns(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return materialize(study_prices(spark, folder).select("year", *columns))
+    return study_prices(spark, folder).select("year", *columns)
 
 
 def price_distribution(spark: SparkSession, folder: str) -> DataFrame:

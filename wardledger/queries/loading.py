@@ -19,7 +19,7 @@ from wardledger.operators.prices import (
 from wardledger.plans.analysis import STRICT_STUDY, Variant
 from wardledger.schemas import VARIABLES
 from wardledger.sources.inputs import read_filings, read_raw_table, read_variable_map
-from wardledger.sources.scratch import new_scratch_folder
+from wardledger.sources.scratch import materialize, new_scratch_folder
 from wardledger.sources.store import Store
 from wardledger.sources.tables import Filings
 
@@ -54,10 +54,13 @@ def study_panel(
     years: range | None = STUDY_YEARS,
     rules: PanelRules = STRICT,
 ) -> DataFrame:
-    """The panel's periods and given variables, for the given fiscal years or, with None, all."""
+    """The panel's periods and given variables, for the given fiscal years or, with None, all.
+
+    It is materialized, so that what follows may read it several times.
+    """
     variable_map = read_variable_map(spark, folder).only(variables)
     classified = classify_filings(read_filings(spark, folder), variable_map, rules, years)
-    return resolve_reports(classified.drop("date_processed", "date_created"), rules)
+    return materialize(resolve_reports(classified.drop("date_processed", "date_created"), rules))
 
 
 def study_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ from wardledger.queries.loading import (
     study_sample,
     study_sample_with_state,
 )
-from wardledger.sources.scratch import materialize
 
 # The top quartile is the regression's base level.
 _LEVELS = QUARTILES[:-1]
@@ -39,7 +38,7 @@ def ate_table_formatted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _moments_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    prices = materialize(study_prices(spark, folder).select("year", "beds", "price", "penalty"))
+    prices = study_prices(spark, folder).select("year", "beds", "price", "penalty")
     return quartile_moments(with_bed_quartile(prices), "year")
 
 
@@ -68,9 +67,10 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def ate_ols(spark: SparkSession, folder: str) -> DataFrame:
     """All coefficients of the interacted regression; that of `penalty` is the average effect."""
-    regressors = {name: name for name in ("penalty", *_DUMMIES, *_INTERACTIONS)}
-    fit = regression.least_squares(design_matrix(spark, folder), "price", regressors)
-    return regression.coefficient_table(spark, fit)
+    moments = quartile_moments(study_sample(spark, folder))
+    fit = regression.saturated_regression(moments, "bed_quart", QUARTILES)
+    terms = (regression.INTERCEPT, "penalty", *_DUMMIES, *_INTERACTIONS)
+    return regression.coefficient_table(spark, dict(zip(terms, fit, strict=True)))
 
 
 def propensity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,6 @@ from wardledger.queries.loading import (
 )
 from wardledger.schemas import PANEL_KEY
 from wardledger.session import run_together
-from wardledger.sources.scratch import materialize
 
 BY_SIZE = Design(outcome="price", treatment="penalty", covariates=("beds", "mcare_discharges"))
 NEARLY_CLOSEST = Slack(relative=0.09, absolute=0.009)
@@ -112,7 +111,6 @@ def propensity_model(spark: SparkSession, folder: str, design: Design = BY_SIZE)
 def score_later_years(spark: SparkSession, folder: str, design: Design = BY_SIZE) -> DataFrame:
     """Later years' hospitals, scored by the sample year's model after it is saved and reloaded."""
     panel = study_panel(spark, folder, PRICE_INPUTS, range(SAMPLE_YEAR, STUDY_YEARS.stop))
-    panel = materialize(panel.select(*PANEL_KEY, *PRICE_INPUTS))
     fitted = fit_propensity(analysis_sample(panel), design.treatment, design.covariates)
     saved = scratch_store(spark).table("propensity_model").save(fitted.to_frame(spark))
     score = PropensityModel.from_frame(saved).probability()
