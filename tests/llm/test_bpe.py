@@ -52,6 +52,19 @@ def test_generated_texts_get_the_ids_of_tiktoken(library_encoding, texts):
     assert encoded(RANKS, texts) == [library_encoding.encode_ordinary(text) for text in texts]
 
 
+def test_every_code_point_has_the_class_that_tiktoken_gives_it(pretokenizer):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    single_bytes = {bytes([value]): value for value in range(256)}
+    for pattern, example in [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\t")]:
+        matcher = tiktoken.Encoding(
+            "", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
+        expected = bytes(matcher.encode_ordinary("".join(characters))).decode()
+        pairs = Texts.of(pa.array([example + character for character in characters]))
+        pieces = np.diff(np.searchsorted(pretokenizer.split(pairs), pairs.offsets))
+        assert "".join(characters[at] for at in np.flatnonzero(pieces == 1)) == expected
+
+
 def test_a_full_cache_changes_no_id(library_encoding, monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_PIECES", 5)
     expected = [library_encoding.encode_ordinary(text or "") for text in AWKWARD_TEXTS]

@@ -7,14 +7,15 @@ The pieces are the matches of
 Each code point gets a class, and each class is a transition function of a small automaton.
 Composing functions is associative, so one prefix scan gives the state before every character of a
 batch. State and class then tell whether a piece begins there. Letters and numbers are those of
-Python's Unicode database.
+Arrow's Unicode tables.
 """
 
 import sys
-import unicodedata
 from enum import IntEnum
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from wardledger.llm.texts import Texts
 
@@ -45,9 +46,15 @@ class State(IntEnum):
     TWO_LETTERS_DUE = 7
 
 
-# What may follow an apostrophe, and the white space that is in no Unicode separator category.
+# What may follow an apostrophe.
 _CONTRACTIONS = {Kind.SHORT_CONTRACTION: "s t m d", Kind.LONG_CONTRACTION: "re ve ll"}
-_CONTROL_BLANKS = "\t\n\v\f\r\x85"
+_CLASS_TESTS = {
+    Kind.LETTER: pc.utf8_is_alpha,
+    Kind.NUMBER: pc.utf8_is_numeric,
+    Kind.BLANK: pc.utf8_is_space,
+}
+# Controls that Arrow counts as white space, though Unicode does not.
+_INFORMATION_SEPARATORS = range(0x1C, 0x20)
 
 
 def _step(state: State, kind: Kind) -> tuple[State, bool]:
@@ -72,10 +79,12 @@ class Pretokenizer:
     """The class of every code point, and the automaton's functions with their compositions."""
 
     def __init__(self):
-        by_category = {"L": Kind.LETTER, "N": Kind.NUMBER, "Z": Kind.BLANK}
-        categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-        self._kinds = np.fromiter((by_category.get(c[0], 0) for c in categories), np.uint8)
-        self._kinds[list(map(ord, _CONTROL_BLANKS))] = Kind.BLANK
+        points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+        characters = pa.array(map(chr, points.tolist()))
+        self._kinds = np.zeros(sys.maxunicode + 1, np.uint8)
+        for kind, belongs in _CLASS_TESTS.items():
+            self._kinds[points[belongs(characters).to_numpy(False)]] = kind
+        self._kinds[_INFORMATION_SEPARATORS] = Kind.OTHER
 
         # A symbol is a kind, plus len(Kind) at a text's first character, which ignores the state.
         steps = [[_step(state, kind) for state in State] for kind in Kind]
