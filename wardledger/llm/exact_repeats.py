@@ -65,8 +65,10 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_bytes: int, crowd: int
     places = tasks.save_scratch(lookup(places, shared, ["anchor"], "semi"), "shared-anchors")
 
     # Equal excerpts become one with a count, so a passage in many documents is sorted once.
-    example = (F.first(name).alias(name) for name in [*_TEXT, "start", "size"])
-    excerpts = places.groupBy(*_EXCERPT).agg(copies, *example)
+    example = F.min(F.struct(*_TEXT, "start", "size")).alias("example")
+    excerpts = places.groupBy(*_EXCERPT).agg(copies, example).select(
+        *_EXCERPT, "copies", "example.*"
+    )
     excerpts = excerpts.join(texts.dropDuplicates(_TEXT), _TEXT)
     cut = F.expr("substring(CAST(text AS BINARY), start + 1, size)").alias("text")
     excerpts = tasks.save_scratch(excerpts.select(*_EXCERPT, "copies", cut), "excerpts")
@@ -78,7 +80,9 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_bytes: int, crowd: int
     )
 
 
-def _spans_in_excerpts(excerpts: DataFrame, length: int, anchor_bytes: int, crowd: int) -> DataFrame:
+def _spans_in_excerpts(
+    excerpts: DataFrame, length: int, anchor_bytes: int, crowd: int
+) -> DataFrame:
     """The repeated spans of each distinct excerpt.
 
     The excerpts of an anchor with too many contexts become a corpus of their own, with longer
