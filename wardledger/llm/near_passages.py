@@ -77,12 +77,12 @@ def remove_near_passages(
     along, except those named like an added one.
     """
     rows = tasks.CarriedRows(docs, keep, _ADDED)
-    buckets = tasks.partitions_for(docs.sparkSession, tasks.text_bytes(docs), _TEXT_BYTES_PER_BUCKET)
+    buckets = tasks.bucket_count(docs, _TEXT_BYTES_PER_BUCKET)
     # Sorting makes a task that is run again cut the same chunks.
     ordered = rows.texts.sortWithinPartitions("id", "digest")
     windows = tasks.map_batches(ordered, functools.partial(_sign, passages, buckets), _PARCELS)
-    collisions = tasks.map_buckets(windows, buckets, functools.partial(_collide, buckets), _PARCELS)
-    candidates = tasks.map_buckets(collisions, buckets, _list_candidates, _CANDIDATES)
+    collisions = tasks.map_buckets(windows, functools.partial(_collide, buckets), _PARCELS)
+    candidates = tasks.map_buckets(collisions, _list_candidates, _CANDIDATES)
 
     sources = rows.texts.dropDuplicates(["id", "digest"]).toDF("source_id", "source_digest", "text")
     excerpt = "substring(CAST(text AS BINARY), source_start + 1, source_end - source_start)"
@@ -141,8 +141,8 @@ def _pair_with_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _by_document(collisions: np.ndarray, buckets: int):
-    place = collisions["place"]
-    spread = arrays.mix(arrays.mix(place["id"].astype(np.uint64)) + place["digest"].astype(np.uint64))
+    doc_id, digest = (collisions["place"][field].astype(np.uint64) for field in ("id", "digest"))
+    spread = arrays.mix(arrays.mix(doc_id) + digest)
     return tasks.parcels(arrays.bucket_of(spread, buckets), collisions=collisions)
 
 

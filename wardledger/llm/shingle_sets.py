@@ -43,7 +43,7 @@ def reduced_sets(docs: DataFrame, shingle_words: int, similarity: Fraction) -> D
     first, and their `weights`. Two similar sets have a token in common among their first `probes`.
     `family` is a min-hash of the rest, which similar sets tend to share. Other sets have no probes.
     """
-    buckets = tasks.partitions_for(docs.sparkSession, tasks.text_bytes(docs), _TEXT_BYTES_PER_BUCKET)
+    buckets = tasks.bucket_count(docs, _TEXT_BYTES_PER_BUCKET)
     # Sorting makes a task that is run again cut the same chunks.
     ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", F.hash("text"))
     requests = tasks.map_batches(
@@ -52,7 +52,7 @@ def reduced_sets(docs: DataFrame, shingle_words: int, similarity: Fraction) -> D
         f"bucket int, shingles binary, holders binary, counts binary, chunk long, {_DOCUMENTS}",
     )
     schema = f"bucket long, replies binary, {_DOCUMENTS}"
-    replies = tasks.map_buckets(requests, buckets, _name_tokens, schema)
+    replies = tasks.map_buckets(requests, _name_tokens, schema)
     return tasks.map_groups(replies, ["bucket"], functools.partial(_assemble, similarity), _SETS)
 
 
@@ -71,6 +71,7 @@ def _send_shingles(shingle_words: int, buckets: int, batches: Iterator[pa.Record
         members = doc[arrays.ranges(bounds[example], counts[example])]
         members = np.append(np.arange(len(docs)), members)
         held = np.append(np.arange(len(docs)), np.repeat(holder[example], counts[example]))
+        held, held_offsets = held[np.argsort(members)], arrays.offsets_of(np.bincount(members))
 
         digests = np.zeros(len(docs), np.uint64)
         np.add.at(digests, doc, shingles)
@@ -78,7 +79,7 @@ def _send_shingles(shingle_words: int, buckets: int, batches: Iterator[pa.Record
             doc_id=docs["doc_id"],
             size=np.bincount(doc, minlength=len(docs)),
             digest=digests.view(np.int64),
-            holders=arrays.to_lists(held[np.argsort(members)], arrays.offsets_of(np.bincount(members))),
+            holders=arrays.to_lists(held, held_offsets),
         )
         yield {
             "bucket": arrays.bucket_of(_marks(np.array([chunk])), buckets),
@@ -151,8 +152,8 @@ def _assemble(similarity: Fraction, parcels: pa.Table):
     tokens["weight"] = np.add.reduceat(replies["weight"], starts)
 
     holders, offsets = arrays.from_lists(docs.field("holders"))
-    doc = arrays.owners(offsets)
-    low, high = (np.searchsorted(tokens["holder"], holders.to_numpy(), s) for s in ("left", "right"))
+    holders, doc = holders.to_numpy(), arrays.owners(offsets)
+    low, high = (np.searchsorted(tokens["holder"], holders, side) for side in ("left", "right"))
     running = arrays.offsets_of(tokens["weight"])
     shared = np.add.reduceat(running[high] - running[low], offsets[:-1])
     needed = -(-size * similarity.numerator // similarity.denominator)

@@ -1,6 +1,7 @@
 """Running NumPy code in Spark tasks, and keeping intermediate tables in the shared folder."""
 
 import io
+import itertools
 import posixpath
 import weakref
 import zipfile
@@ -75,20 +76,27 @@ def parcels(buckets: np.ndarray, **records: np.ndarray) -> Columns:
     """A row per bucket with the raw bytes of its records, which spares Spark a row per record."""
     order = arrays.stable_order(buckets.view(np.uint64) << 24)
     bounds = arrays.run_offsets(buckets[order])
-    packed = {name: arrays.to_binary(values.take(order), bounds) for name, values in records.items()}
+    packed = {name: arrays.to_binary(rows.take(order), bounds) for name, rows in records.items()}
     return {"bucket": buckets[order[bounds[:-1]]]} | packed
 
 
 def map_buckets(
-    frame: DataFrame, buckets: int, compute: Callable[[pa.Table], Iterable[Columns]], schema: str
+    frame: DataFrame, compute: Callable[[pa.Table], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Give each bucket's parcels to a task of its own. The caller sizes the buckets."""
+    """Deal buckets evenly to tasks, which hold the parcels of one bucket at a time."""
 
     def run(batches):
-        if batches := list(batches):
-            yield from compute(pa.Table.from_batches(batches))
+        def runs():
+            for batch in batches:
+                bounds = arrays.run_offsets(batch["bucket"].to_numpy()).tolist()
+                yield from (batch[start:end] for start, end in itertools.pairwise(bounds))
 
-    return map_batches(frame.repartitionById(buckets, "bucket"), run, schema)
+        for _, own in itertools.groupby(runs(), lambda rows: rows["bucket"][0].as_py()):
+            yield from compute(pa.Table.from_batches(own))
+
+    partitions = shuffle_partitions(frame.sparkSession)
+    dealt = frame.repartitionById(partitions, F.col("bucket") % partitions)
+    return map_batches(dealt.sortWithinPartitions("bucket"), run, schema)
 
 
 def chunks(
@@ -191,14 +199,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(spark: SparkSession, size: int, size_per_task: int) -> int:
-    """The session's number of shuffle partitions, or more if tasks would exceed their size."""
-    return max(shuffle_partitions(spark), -(-size // size_per_task))
-
-
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts together."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def bucket_count(docs: DataFrame, bytes_per_bucket: int) -> int:
+    """One bucket per shuffle partition, or more if a bucket would stand for too much text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_partitions(docs.sparkSession), -(-size // bytes_per_bucket))
 
 
 def _parsed(schema: str | StructType) -> StructType:
