@@ -114,4 +114,5 @@ def test_held_out_accuracy(spark, small_tables, query, label):
     labels = queries.read_corpus_table(spark, small_tables, "labels")
     rows = query(spark, small_tables).join(labels, "doc_id").where("held_out").toPandas()
     right = rows.predicted == rows[label]
-    assert len(rows) > 80 and right.mean() >= 0.93 and right.groupby(rows[label]).mean().min() >= 0.7
+    assert len(rows) > 80 and right.mean() >= 0.93
+    assert right.groupby(rows[label]).mean().min() >= 0.7

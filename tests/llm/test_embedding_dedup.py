@@ -39,8 +39,12 @@ def test_range_search_widens_until_it_has_all_of_a_crowd():
 
 def test_links_thresholds_and_odd_rows(spark):
     # A cosine of 0.98 is an angle of 11.48 degrees.
-    rows = [(3, at_angle(0), 1), (2, at_angle(11.4), 1), (4, at_angle(22.8), 1), (1, at_angle(34.4), 1)]
-    rows += [(5, at_angle(0), 2), (5, at_angle(0), 2), (None, [7.0, 0.0], 2), (6, [1.0, 0.0, 0.0], 2)]
+    rows = [
+        (3, at_angle(0), 1), (2, at_angle(11.4), 1), (4, at_angle(22.8), 1), (1, at_angle(34.4), 1)
+    ]
+    rows += [
+        (5, at_angle(0), 2), (5, at_angle(0), 2), (None, [7.0, 0.0], 2), (6, [1.0, 0.0, 0.0], 2)
+    ]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows += [(10 + n, vector, 1) for n, vector in enumerate(unusable)]
     rows += [(30, at_angle(0), None), (31, at_angle(0), None)]
@@ -57,18 +61,26 @@ def test_recall_over_many_shards_with_a_crowd_larger_than_any(spark):
     vectors = (unit(centres) + rng.normal(0, 0.022, centres.shape)).astype(np.float32)
     labels = origin % 2
     frame = documents(spark, zip(range(len(origin)), vectors.tolist(), labels.tolist()), SCHEMA)
-    result = embedding_components(frame, 0.98, GraphSearch(shard_size=150)).orderBy("vec_id").toPandas()
+    result = embedding_components(
+        frame, 0.98, GraphSearch(shard_size=150)
+    ).orderBy("vec_id").toPandas()
 
     units = unit(vectors.astype(float))
-    truth = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
-    links, firsts = truth.sum(axis=1), np.array(smallest_reachable(len(units), zip(*np.nonzero(truth))))
+    truth = (units @ units.T >= 0.98) & (
+        labels[:, None] == labels
+    ) & ~np.eye(len(units), dtype=bool)
+    links, firsts = truth.sum(axis=1), np.array(
+        smallest_reachable(len(units), zip(*np.nonzero(truth)))
+    )
     assert (result.n_links <= links).all() and (firsts[result.component_id] == firsts).all()
     recall = (result.n_links[links > 0] / links[links > 0]).mean()
     assert recall > 0.97 and result.audited_recall[0] == pytest.approx(recall, abs=0.02)
 
 
 def test_vectors_of_one_direction_are_still_split(spark):
-    nodes = spark.range(1, 601).selectExpr("0L AS cell", "id AS node", "array(id * 1D, 0D) AS vector")
+    nodes = spark.range(1, 601).selectExpr(
+        "0L AS cell", "id AS node", "array(id * 1D, 0D) AS vector"
+    )
     sizes = overlapping_shards(nodes, 100, seed=0).groupBy("shard").count()
     assert sizes.agg({"count": "max"}).first()[0] <= 100
 

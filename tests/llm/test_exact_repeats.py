@@ -13,7 +13,9 @@ from wardledger.llm.exact_repeats import remove_exact_repeats
 from wardledger.llm.suffix_array import COVER, PERIOD, SuffixSorter
 
 COLUMNS = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
-REPETITIVE = st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff\0b"]), st.integers(1, 200)))
+REPETITIVE = st.lists(
+    st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff\0b"]), st.integers(1, 200))
+)
 
 
 def brute_force(rows, length: int) -> list[tuple]:
@@ -68,10 +70,14 @@ def test_odd_rows_and_crowded_anchors_match_brute_force(spark, length, crowd):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "x")]])
 def test_tables_without_any_window(spark, rows):
-    assert as_tuples(remove_exact_repeats(documents(spark, rows)), *COLUMNS) == brute_force(rows, 400)
+    assert as_tuples(
+        remove_exact_repeats(documents(spark, rows)), *COLUMNS
+    ) == brute_force(rows, 400)
 
 
 def test_the_query_matches_brute_force(spark, tiny_tables):
     rows = queries.read_corpus_table(spark, tiny_tables, "documents").select("doc_id", "text")
-    expected = [(*r[:4], hashlib.sha256(r[4]).hexdigest()) for r in brute_force(rows.collect(), 400)]
+    expected = [
+        (*r[:4], hashlib.sha256(r[4]).hexdigest()) for r in brute_force(rows.collect(), 400)
+    ]
     assert as_tuples(queries.repeated_bytes(spark, tiny_tables)) == in_order(expected)

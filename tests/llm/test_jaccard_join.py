@@ -3,7 +3,15 @@ import random
 
 import pytest
 
-from tests.llm.corpora import as_tuples, documents, edited, in_order, prose, smallest_reachable, words
+from tests.llm.corpora import (
+    as_tuples,
+    documents,
+    edited,
+    in_order,
+    prose,
+    smallest_reachable,
+    words,
+)
 from wardledger.llm import queries
 from wardledger.llm.components import EDGE_SCHEMA, connected_components
 from wardledger.llm.jaccard_join import drop_near_duplicates, jaccard_components
@@ -41,9 +49,13 @@ def test_crowds_boilerplate_and_odd_rows_match_brute_force(spark, percent, width
     base, banner, long = prose(rng, 150), prose(rng, 60), prose(rng, 100_000)
     texts = [edited(rng, base, rng.randint(1, 5)) for _ in range(150)]
     texts += [f"{banner} {prose(rng, rng.randint(1, 25))}" for _ in range(60)]
-    texts += itertools.accumulate(range(40), lambda t, _: edited(rng, t, 2), initial=prose(rng, 100))
+    texts += itertools.accumulate(
+        range(40), lambda t, _: edited(rng, t, 2), initial=prose(rng, 100)
+    )
     texts += [" ".join(rng.choices("abc", k=rng.randint(1, 9))) for _ in range(80)]
-    texts += [None, None, "", " \n", "Two  WORDS", "two\twords", "É", "é", long, edited(rng, long, 9)]
+    texts += [
+        None, None, "", " \n", "Two  WORDS", "two\twords", "É", "é", long, edited(rng, long, 9)
+    ]
     rng.shuffle(texts)
     rows = [*enumerate(texts), (None, base), (None, "alone"), (7, banner), (7, banner)]
     docs = documents(spark, rows).selectExpr("*", "1 AS size", "2 AS component_id")

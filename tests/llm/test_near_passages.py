@@ -11,7 +11,9 @@ from wardledger.llm.near_passages import remove_near_passages
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(1, 12), max_size=40), min_size=1, max_size=4), st.integers(1, 9))
+@given(
+    st.lists(st.lists(st.integers(1, 12), max_size=40), min_size=1, max_size=4), st.integers(1, 9)
+)
 def test_runs_hold_every_passage_once_under_its_min_hashes(texts, width):
     shingles = arrays.mix(np.array(sum(texts, []), np.uint64))
     offsets, seeds = arrays.offsets_of(list(map(len, texts))), np.array([3, 5], np.uint64)
@@ -38,7 +40,9 @@ def test_later_copies_of_fifty_words_go_and_shorter_ones_stay(spark):
 def test_near_copies_are_found_and_distant_ones_are_left(spark):
     rng = random.Random(11)
     passages = [prose(rng, 100) for _ in range(100)]
-    versions = [passages, [edited(rng, p, 2) for p in passages], [edited(rng, p, 25) for p in passages]]
+    versions = [
+        passages, [edited(rng, p, 2) for p in passages], [edited(rng, p, 25) for p in passages]
+    ]
     texts = [f"{prose(rng, 60)} {passage} {prose(rng, 60)}" for own in versions for passage in own]
     result = remove_near_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     first, near, distant = np.reshape([row.n_removed_words for row in result], (3, 100))
@@ -72,7 +76,9 @@ def test_the_query_removes_the_passages_that_brute_force_finds(spark, small_tabl
         covered = {width: np.zeros(len(parts), bool) for width in (5, 50)}
         for width, marks in covered.items():
             for at in range(len(parts) - width + 1):
-                if first_holder.setdefault(hash((*parts[at : at + width],)), doc.doc_id) != doc.doc_id:
+                if first_holder.setdefault(
+                    hash((*parts[at : at + width],)), doc.doc_id
+                ) != doc.doc_id:
                     marks[at : at + width] = True
         assert row.n_words == len(parts) and 0.8 * row.n_removed_words <= covered[5].sum()
         due += covered[50].sum()

@@ -26,7 +26,9 @@ def brute_force(docs, asked, k: int) -> list[tuple]:
     def score(query: Counter, own: Counter) -> float:
         damping = 1.2 * (0.25 + 0.75 * own.total() / mean)
         return math.fsum(
-            math.log(1 + (len(docs) - df[t] + 0.5) / (df[t] + 0.5)) * own[t] * 2.2 / (own[t] + damping)
+            math.log(
+                1 + (len(docs) - df[t] + 0.5) / (df[t] + 0.5)
+            ) * own[t] * 2.2 / (own[t] + damping)
             for t in query.keys() & own.keys()
         )
 
@@ -38,7 +40,9 @@ def brute_force(docs, asked, k: int) -> list[tuple]:
 
 
 def assert_same_hits(result, expected) -> None:
-    found, expected = (sorted(rows, key=lambda r: repr(r[:2])) for rows in (result.collect(), expected))
+    found, expected = (
+        sorted(rows, key=lambda r: repr(r[:2])) for rows in (result.collect(), expected)
+    )
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-6)
 
@@ -46,7 +50,9 @@ def assert_same_hits(result, expected) -> None:
 def test_pruning_skips_most_documents_and_changes_no_result():
     rng = np.random.default_rng(13)
     shares = np.geomspace(0.9, 0.002, 400)[:, None]
-    impacts = (rng.random((400, 3000)) < shares) * np.ceil(rng.integers(1, 4, (400, 3000)) / shares**0.3)
+    impacts = (rng.random((400, 3000)) < shares) * np.ceil(
+        rng.integers(1, 4, (400, 3000)) / shares**0.3
+    )
     lists, docs = np.nonzero(impacts)
     offsets = arrays.offsets_of(np.bincount(lists, minlength=400))
     shard = Shard(np.arange(3000), offsets, docs, impacts[lists, docs].astype(np.float32))
@@ -84,6 +90,8 @@ def test_no_documents_or_no_queries_give_no_hits(spark, docs, asked):
 
 
 def test_the_query_matches_brute_force(spark, tiny_tables):
-    docs = queries.read_corpus_table(spark, tiny_tables, "documents").select("doc_id", "text").collect()
+    docs = queries.read_corpus_table(
+        spark, tiny_tables, "documents"
+    ).select("doc_id", "text").collect()
     expected = brute_force(docs, [doc for doc in docs if doc.doc_id % 50 == 0], 10)
     assert_same_hits(queries.similar_documents(spark, tiny_tables), expected)

@@ -1,10 +1,12 @@
 import random
 import re
 
+import duckdb
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import as_tuples, documents, in_order
+from wardledger.llm import queries
 from wardledger.llm.texts import Texts
 from wardledger.llm.url_filter import ALLOW, BLOCK, Automaton, Rule, judge_urls
 
@@ -65,3 +67,12 @@ def test_globs_over_many_words_match_like_regular_expressions():
     found = Automaton([[glob] for glob in globs]).first_match(Texts.of(pa.array(texts)))
     assert found.tolist() == expected
     assert len(set(expected)) > 50
+
+
+def test_the_query_matches_its_statement(spark, small_tables, tmp_path):
+    pages = queries.read_corpus_table(spark, small_tables, "pages").select("page_id", "url")
+    pages = pages.union(documents(spark, [(None, case[0]) for case in CASES], pages.schema))
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    expected = duckdb.connect().register("pages", pages.toArrow()).sql(queries.URL_VERDICTS_SQL)
+    result = queries.url_verdicts(spark, str(tmp_path))
+    assert (result.columns, as_tuples(result)) == (expected.columns, in_order(expected.fetchall()))

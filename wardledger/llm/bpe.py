@@ -27,7 +27,10 @@ _SHORT_PIECE_BYTES = 64
 
 
 def encode(
-    docs: DataFrame, vocabulary_path: str, round_trip: bool = False, keep: Sequence[str] | None = None
+    docs: DataFrame,
+    vocabulary_path: str,
+    round_trip: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add `n_tokens`, `token_ids` and `token_offsets`, the byte at which each token begins.
 
@@ -54,7 +57,9 @@ def encode(
     return with_computed(docs, "text", compute, added + ", decoded binary" * round_trip, keep)
 
 
-def decode(encoded: DataFrame, vocabulary_path: str, keep: Sequence[str] | None = None) -> DataFrame:
+def decode(
+    encoded: DataFrame, vocabulary_path: str, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` spell. Null is empty; an unknown id is an error."""
     shared = encoded.sparkSession.sparkContext.broadcast(load_codec(vocabulary_path))
 
@@ -151,7 +156,8 @@ class Codec:
             stays = np.repeat(~done, lengths)
             stays[at + 1] = False
             stays = np.flatnonzero(stays)
-            ids, ranks, pending, lengths = ids[stays], ranks[stays], pending[~done], lengths[~done] - 1
+            ids, ranks = ids[stays], ranks[stays]
+            pending, lengths = pending[~done], lengths[~done] - 1
 
     @functools.cached_property
     def _rank_by_pair(self) -> dict[int, int]:

@@ -27,9 +27,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         lowest = F.min_by("other", F.xxhash64(F.lit(len(merges)), "other")).alias("merged")
         merges.append(tasks.save_scratch(around.groupBy("node").agg(lowest), "merges"))
         for _ in range(2):
-            edges = lookup(edges, merges[-1], ["node"]).selectExpr("other AS node", "merged AS other")
-        edges = edges.where("node != other")
-        edges = edges.selectExpr("least(node, other) node", "greatest(node, other) other").distinct()
+            edges = lookup(edges, merges[-1], ["node"])
+            edges = edges.selectExpr("other AS node", "merged AS other")
+        edges = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        edges = edges.where("node != other").distinct()
 
     labels = tasks.map_batches(edges.coalesce(1), _finish, "node long, component long")
     for merge in reversed(merges):

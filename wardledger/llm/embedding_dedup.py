@@ -43,7 +43,7 @@ class GraphSearch:
 def embedding_components(
     embeddings: DataFrame, similarity: float = 0.98, settings: GraphSearch = GraphSearch()
 ) -> DataFrame:
-    """`vec_id, n_links, component_id, kept, audited_recall` for each `vec_id, embedding, label` row.
+    """`vec_id, n_links, component_id, kept, audited_recall` per `vec_id, embedding, label` row.
 
     Rows of equal label and length link when their cosine is `similarity` or more, never below it.
     `component_id` is the smallest `vec_id` reachable by the links found, and `kept` marks that row.
@@ -160,9 +160,11 @@ def _count_links(nodes: DataFrame, similarity: float, tile_size: int) -> DataFra
 
     cores, rims = tiles.where("core"), tiles.where("NOT core")
     core_sizes = cores.groupBy("component").agg(F.sum("copies").alias("reached"))
-    reached = lookup(cores, core_sizes, ["component"]).selectExpr("explode(members.node)", "reached")
+    reached = lookup(cores, core_sizes, ["component"])
+    reached = reached.selectExpr("explode(members.node)", "reached")
     for left, right in ((rims, tiles), (cores, rims)):
-        pairs = lookup(left, right.selectExpr("component", "members AS others"), ["component"], "inner")
+        others = right.selectExpr("component", "members AS others")
+        pairs = lookup(left, others, ["component"], "inner")
         compare = functools.partial(_compare_tiles, similarity)
         reached = tasks.map_batches(pairs, compare, "node long, reached long").union(reached)
     reached = reached.groupBy("node").agg(F.sum("reached").alias("reached"))
@@ -174,14 +176,15 @@ def _compare_tiles(similarity: float, batches):
     for batch in batches:
         found = []
         for members, others in zip(batch["members"], batch["others"]):
-            (node, _, left), (other, copies, right) = members.values.flatten(), others.values.flatten()
+            node, _, left = members.values.flatten()
+            other, copies, right = others.values.flatten()
             node, linked = node.to_numpy(), _cosines(matrix(left), matrix(right)) >= similarity
             found.append((node, (linked | (node[:, None] == other.to_numpy())) @ copies.to_numpy()))
         yield dict(zip(("node", "reached"), map(np.concatenate, zip(*found))))
 
 
 def _audit(nodes: DataFrame, similarity: float, queries: int) -> float:
-    """Compare `queries` vectors, drawn by hash, with all others. Without true links, recall is 1."""
+    """Compare `queries` vectors, drawn by hash, with all others. Without links, recall is 1."""
     columns = ["cell", "node", "copies", "n_links", "vector"]
     sample = nodes.orderBy(F.xxhash64("cell", "vector")).limit(queries).select(columns).toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(sample)

@@ -44,7 +44,7 @@ class Pass:
         self.logits = self._pooled + weights["output_bias"]
 
     def _run(self, side: int) -> list[tuple]:
-        """Fill in one direction's states. Padding closes the update gate, and so changes nothing."""
+        """Fill in one direction's states. Padding closes the update gate, so it changes nothing."""
         reading, recurrent, bias = (self._weights[n][side] for n in ("input", "recurrent", "bias"))
         state, trace, units = np.zeros_like(self._states[0, 0]), [], self._units
         for step in range(len(self._inputs))[_DIRECTIONS[side]]:

@@ -31,7 +31,10 @@ _SAME_SET = ["digest", "size", "family"]
 
 
 def jaccard_components(
-    docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, group_tokens: int = GROUP_TOKENS
+    docs: DataFrame,
+    similarity: float = 0.8,
+    shingle_words: int = 5,
+    group_tokens: int = GROUP_TOKENS,
 ) -> DataFrame:
     """`doc_id, n_shingles, component_id` and `component_size` for every `doc_id, text` row.
 

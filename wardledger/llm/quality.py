@@ -89,7 +89,7 @@ def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
 
 
 def fit_network(pooled: np.ndarray, labels: np.ndarray) -> tuple[Weights, float]:
-    """The network's weights, and the temperature that calibrates it on rows that it has not seen."""
+    """The network's weights, and the temperature that calibrates it on rows it has not seen."""
     rng = np.random.default_rng(0)
     weights = {
         "hidden": rng.normal(0, 0.1 / _FEATURES**0.5, (_FEATURES, _HIDDEN_UNITS)),
@@ -134,7 +134,8 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def _forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hidden = np.maximum(np.einsum("rf,fh->rh", inputs, weights["hidden"]) + weights["hidden_bias"], 0)
+    # Unlike a matrix product, this rounds a row alike wherever it lies in a batch.
+    hidden = (np.einsum("rf,fh->rh", inputs, weights["hidden"]) + weights["hidden_bias"]).clip(0)
     return hidden, (hidden * weights["output"]).sum(axis=1) + weights["output_bias"]
 
 

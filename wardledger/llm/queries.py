@@ -38,6 +38,28 @@ URL_RULES = (
     Rule(BLOCK, "com/de/"),
 )
 
+# What `url_verdicts` returns, in DuckDB's dialect and without any automaton.
+URL_VERDICTS_SQL = """
+WITH rules(host, path, verdict) AS (
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+           ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+), parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT parts.*, best.rule, coalesce(best.verdict, 'allow') AS verdict
+FROM parts LEFT JOIN LATERAL (
+    SELECT rules.host || rules.path AS rule, verdict
+    FROM rules
+    WHERE ends_with('.' || parts.host, '.' || rules.host) AND starts_with(parts.path, rules.path)
+    ORDER BY length(rule) DESC
+    LIMIT 1
+) AS best ON true
+"""
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
@@ -86,7 +108,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links and class among those of its label, at a cosine of 0.98."""
-    return embedding_dedup.embedding_components(read_corpus_table(spark, folder, "embeddings"), 0.98)
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return embedding_dedup.embedding_components(embeddings, similarity=0.98)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

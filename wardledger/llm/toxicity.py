@@ -238,10 +238,11 @@ def _learn(
     words, places = np.unique(sequence, return_inverse=True)
     counts = windows.gram_offsets[words + 1] - windows.gram_offsets[words]
     grams = windows.grams[arrays.ranges(windows.gram_offsets[words], counts)]
-    inputs = model.embed(windows.words[words], grams, arrays.offsets_of(counts)).take(places, axis=0)
+    inputs = model.embed(windows.words[words], grams, arrays.offsets_of(counts))[places]
     # Some windows shrink around their most blamed word, so that short texts are learnt too.
     centre = np.where(present, inputs.sum(axis=2), -np.inf).argmax(axis=0)
-    reach = np.where(rng.random(len(chosen)) < _SHRUNK_SHARE, rng.integers(0, 5, len(chosen)), WINDOW_WORDS)
+    shrunk = rng.random(len(chosen)) < _SHRUNK_SHARE
+    reach = np.where(shrunk, rng.integers(0, 5, len(chosen)), WINDOW_WORDS)
     present &= np.abs(np.arange(WINDOW_WORDS)[:, None] - centre) <= reach
     # Others lose their word embeddings, as unseen words do, and must go by the characters alone.
     known = rng.random((len(chosen), 1)) >= _UNSEEN_SHARE

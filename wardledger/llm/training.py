@@ -17,8 +17,8 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     """`doc_id, label` outside the held-out fold. Null labels and ids that conflict are left out."""
     known = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     known = known.where(F.col("doc_id").isNotNull() & ~is_held_out() & F.col("label").isin(0, 1))
-    agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
-    return agreed.where("label = most").drop("most")
+    extremes = F.min("label").alias("label"), F.max("label").alias("most")
+    return known.groupBy("doc_id").agg(*extremes).where("label = most").drop("most")
 
 
 def draw(labels: DataFrame, rows: int) -> DataFrame:

@@ -122,8 +122,8 @@ def _add_reverse_edges(vectors: np.ndarray, graph: np.ndarray, batch: np.ndarray
     order = np.lexsort((_distances(vectors, batch, graph[batch])[row, place], ends))
     bounds = arrays.run_offsets(ends[order])
     ends, rank = ends[order][bounds[:-1]], arrays.ranges(0, np.diff(bounds))
-    offered = np.full((len(ends), degree), -1)
-    offered[arrays.owners(bounds)[rank < degree], rank[rank < degree]] = batch[row[order]][rank < degree]
+    offered, nearest = np.full((len(ends), degree), -1), rank < degree
+    offered[arrays.owners(bounds)[nearest], rank[nearest]] = batch[row[order]][nearest]
     candidates = -np.sort(-np.hstack([graph[ends], offered]), axis=1)
     graph[ends] = candidates[:, :degree]
     overflowing = np.flatnonzero(candidates[:, degree] >= 0)

@@ -34,8 +34,8 @@ def unit_matrix(column: pa.Array) -> np.ndarray:
 def overlapping_shards(nodes: DataFrame, shard_size: int, seed: int) -> DataFrame:
     """`shard, node, vector` for `cell, node, vector` rows; a shard lies within one cell.
 
-    At each split a vector's main copy goes to its nearest centroid, and leaves a spare copy with the
-    second nearest. Close vectors on two sides of a border thus still meet.
+    At each split a vector's main copy goes to its nearest centroid, and leaves a spare copy with
+    the second nearest. Close vectors on two sides of a border thus still meet.
     """
     rows = nodes.selectExpr("cell AS shard", "node", "vector", "true AS main")
     finished = []
