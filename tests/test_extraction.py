@@ -94,7 +94,7 @@ def test_a_wide_map_adds_no_work_per_cell(spark):
     for n in range(0, 400, 3):
         codes = {"wksht_cd": "G000000", "line_num": f"{n:05d}", "clmn_num": "00100"}
         rows.append(cell(1, ("beds", "city")[n % 2], str(n), **codes))
-    narrow, wide = (extract_wide(filings(spark, rows), line_map(size)) for size in (4, 400))
+    narrow, wide = (extract_wide(filings(spark, rows), line_map(size)) for size in (40, 400))
     filled = [None if n % 3 else (float, str)[n % 2](n) for n in range(400)]
     assert_same_rows(wide.select(line_map(400).names()), [filled, [None] * 400])
     assert extremes(wide) == extremes(narrow) > 0

@@ -28,7 +28,7 @@ SEPARATED = "the covariates separate the arms"
 SINGULAR = "the covariates are collinear, or separate part of the arms"
 
 # Newton's method doubles its digits with each step, so one more after a change this small is exact.
-_SETTLED_CHANGE = 1e-6
+_SETTLED_CHANGE = 1e-4
 # A step that costs no unit more than this share of another's gain could be repeated for ever.
 _NEGLIGIBLE_LOSS = 1e-12
 

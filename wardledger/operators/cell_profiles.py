@@ -63,7 +63,7 @@ def address_catalog(numeric_cells: DataFrame, variable_map: VariableMap) -> Data
     return with_variable_name(catalog, variable_map)
 
 
-def cell_totals(numeric_cells: DataFrame, reports: DataFrame, salts: int = 16) -> DataFrame:
+def cell_totals(numeric_cells: DataFrame, reports: DataFrame, salts: int = 8) -> DataFrame:
     """Per form, fiscal year and address, the number of reports with a value and their total.
 
     A report counts once, in the latest fiscal year of its header rows. Its value follows the
@@ -85,13 +85,15 @@ def dated_values(numeric_cells: DataFrame, reports: DataFrame, salts: int) -> Da
     dealt_by = ["report", *FOLDER_KEY, "salt"]
     years = reports.groupBy(*REPORT_KEY).agg(F.max("fyear").alias("fyear")).dropna(subset="fyear")
     years = years.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    # Coming out of a generator, the number is parsed once, and not again for the filter.
+    value = F.explode(F.array(to_measure("itm_val_num")))
     salt = F.pmod(F.hash(*CELL_ADDRESS), salts)
     return (
         numeric_cells.withColumnRenamed("rpt_rec_num", "report")
-        .withColumns({"value": to_measure("itm_val_num"), "salt": salt})
+        .withColumns({"value": value, "salt": salt})
         .dropna(subset="value")
         .repartition(*dealt_by)
-        .join(years, dealt_by)
+        .join(years.hint("shuffle_hash"), dealt_by)
         .groupBy(*dealt_by, "fyear", *CELL_ADDRESS)
         .agg(*named(value="min(value)", highest="max(value)"))
         .where("value = highest")

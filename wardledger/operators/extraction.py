@@ -1,13 +1,13 @@
 """From sparse worksheet cells to one wide row per report header.
 
-All variables of a cell table come out of one filtered scan, at a cost per cell that does not depend
-on their number. An aggregate keeps the least and the greatest value per report and variable. These
-combine on the map side, and they are equal exactly if all copies of a cell agree. A second gathers
-each report's agreed values, of which there are no more than the map has variables.
+All variables of a cell table come out of one filtered scan. An aggregate keeps each variable's
+least and greatest value, per report and block of a few variables, so that a cell costs the same
+however wide the map is. These extremes combine on the map side, and they are equal exactly if all
+copies of a cell agree. A report's blocks are then gathered into one row.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import BAD_LINE, CELL_SOURCES, NUMERIC, Filings
 from wardledger.sources.variable_map import VariableMap
 
+BLOCK_VARIABLES = 16
+
 # The header fields that the study uses, by their names in the wide tables.
 HEADER_FIELDS = {
     "provider_number": "prvdr_num",
@@ -57,54 +59,71 @@ def mapped_cells(cells: DataFrame, variable_map: VariableMap, source: str) -> Da
         return f"{code} IN ({', '.join(listed) or 'NULL'})"
 
     is_bad = f"{BAD_LINE} IS NOT NULL" if BAD_LINE in cells.columns else "false"
-    entries = variable_map.to_frame(cells.sparkSession).where(F.col("cell_source") == source)
     # The join alone would do, but only the lists reach the scan and let it skip row groups.
     return (
         cells.where(f"{' AND '.join(map(is_listed, CELL_ADDRESS))} OR {is_bad}")
         .withColumns({c: F.expr(f"if({is_bad}, NULL, {c})") for c in ("wksht_cd", "itm_val_num")})
-        .join(entries, ["form_version", *CELL_ADDRESS], "left")
+        .join(wanted.to_frame(cells.sparkSession), ["form_version", *CELL_ADDRESS], "left")
         .where(f"variable_index IS NOT NULL OR {is_bad}")
         .withColumnRenamed("rpt_rec_num", "report")
         .withColumn("value", cell_value(source))
     )
 
 
-def _value_ranges(
-    filings: Filings, variable_map: VariableMap, key: Sequence[str], **further_keys: str
+def _blocks(
+    cells: DataFrame, variable_map: VariableMap, source: str, key: Sequence[str], **further: str
 ) -> DataFrame:
-    """Per key and `variable_index`, the `low` and `high` value in a struct per source."""
-    if not variable_map.entries:
-        raise ValueError("The variable map is empty")
-
-    def of_source(source: str) -> DataFrame:
-        cells = mapped_cells(filings.cells(source), variable_map, source)
-        grouped = cells.groupBy(*ids_first(cells, key), "variable_index", *named(**further_keys))
-        return grouped.agg(*named(**{source: "struct(min(value) AS low, max(value) AS high)"}))
-
-    per_source = map(of_source, variable_map.sources())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_source)
+    """Per key and `block`, the `agreed` values, and its `conflicts` among nulls."""
+    names = variable_map.for_source(source).names()
+    name_list = f"array({', '.join(map(text_literal, names))})"
+    agreed, conflicts = {}, {}
+    for slot in range(min(len(names), BLOCK_VARIABLES)):
+        low, high = (f"{extreme}(value) FILTER (WHERE slot = {slot})" for extreme in ("min", "max"))
+        agreed[f"agreed{slot}"] = f"if({low} = {high}, {low}, NULL)"
+        name = f"get({name_list}, block * {BLOCK_VARIABLES} + {slot})"
+        conflicts[f"{low} <> {high}"] = _dispute(name, "'conflict'", low, high)
+    listed = ", ".join(f"if({differ}, {dispute}, NULL)" for differ, dispute in conflicts.items())
+    values = named(**agreed, conflicts=f"if({' OR '.join(conflicts)}, array({listed}), NULL)")
+    block = f"int(variable_index DIV {BLOCK_VARIABLES})" if len(names) > BLOCK_VARIABLES else "0"
+    place = named(block=block, slot=f"variable_index % {BLOCK_VARIABLES}", **further)
+    cells = mapped_cells(cells, variable_map, source).select("*", *place)
+    return cells.groupBy(*ids_first(cells, key), *further, "block").agg(*values)
+
+
+def _dispute(variable: str, reason: str, filed: str, also_filed: str = "NULL") -> str:
+    return (
+        f"named_struct('variable_name', {variable}, 'reason', {reason},"
+        f" 'filed', string({filed}), 'also_filed', string({also_filed}))"
+    )
 
 
 def _gather(
-    ranges: DataFrame, variable_map: VariableMap, key: Sequence[str], **further: str
+    filings: Filings, variable_map: VariableMap, key: Sequence[str], **further: str
 ) -> DataFrame:
-    """Per key and source, a map from `variable_index` to the value on which all copies agree."""
-    agreed = {
-        source: f"map_from_entries(collect_list(struct(variable_index, {source}.low))"
-        f" FILTER (WHERE {source}.low = {source}.high))"
-        for source in variable_map.sources()
-    }
-    # A report's variables lie in different partitions, so nothing would combine before the shuffle.
-    key = ids_first(ranges, key)
-    return ranges.repartition(*key).groupBy(*key).agg(*named(**agreed, **further))
-
+    """Per key, a column for each variable, and `_conflicts_<source>` for each source."""
+    if not variable_map.entries:
+        raise ValueError("The variable map is empty")
 
-def _variable_columns(
-    gathered: DataFrame, variable_map: VariableMap, key: Sequence[str]
-) -> DataFrame:
-    source = {entry.variable_name: entry.cell_source for entry in variable_map.entries}
-    values = {name: f"{source[name]}[{index}]" for index, name in enumerate(variable_map.names())}
-    return gathered.select(*key, *named(**values))
+    def of_source(source: str) -> DataFrame:
+        names = variable_map.for_source(source).names()
+        rows = _blocks(filings.cells(source), variable_map, source, key, **further)
+        value = "agreed{1}"
+        # A lone block is the report's row already.
+        if len(names) > BLOCK_VARIABLES:
+            slots = ", ".join(f"agreed{slot}" for slot in range(BLOCK_VARIABLES))
+            gathered = named(
+                blocks=f"map_from_entries(collect_list(struct(block, array({slots}))))",
+                conflicts="flatten(collect_list(conflicts))",
+            )
+            rows = rows.groupBy(*ids_first(rows, key), *further).agg(*gathered)
+            value = "blocks[{0}][{1}]"
+        columns = {name: value.format(*divmod(n, BLOCK_VARIABLES)) for n, name in enumerate(names)}
+        columns[f"_conflicts_{source}"] = "coalesce(conflicts, array())"
+        return rows.select(*key, *further, *named(**columns))
+
+    # Both aggregates are partitioned alike, so joining them takes no shuffle.
+    per_source = map(of_source, variable_map.sources())
+    return reduce(lambda left, right: left.join(right, [*key, *further], "full"), per_source)
 
 
 def pivot_cells(
@@ -115,8 +134,7 @@ def pivot_cells(
     Nulls and junk are ignored, and equal copies of a cell count once. Copies that differ give
     null, since nothing says which is right. A cell table that the map doesn't use is not read.
     """
-    gathered = _gather(_value_ranges(filings, variable_map, key), variable_map, key)
-    return _variable_columns(gathered, variable_map, key)
+    return _gather(filings, variable_map, key).select(*key, *map(quoted, variable_map.names()))
 
 
 def attach_variables(
@@ -145,7 +163,7 @@ class Extraction(NamedTuple):
     `quarantine` has the report, variable and address of each mapped cell that gave no value, and a
     `reason`. For 'junk', `filed` is the text. For 'conflict', `filed` and `also_filed` are the
     extreme values. `bad_lines` has the folder and `line_text` of each distinct CSV line that does
-    not fit its file. `supplied` has the folders in which both kinds of cells gave some value.
+    not fit its file. `supplied` has the folders that hold mapped cells of both kinds.
     """
 
     wide: DataFrame
@@ -157,40 +175,35 @@ class Extraction(NamedTuple):
 def extract_with_quarantine(filings: Filings, variable_map: VariableMap) -> Extraction:
     """Scan the cells once, now. Reading the results does not scan them again."""
     # Each junk text or bad line is a group of its own, beside that of its report's other cells.
-    aside = f"""
-        CASE WHEN variable_index IS NULL THEN struct(NULL AS variable_index, {BAD_LINE} AS filed)
-             WHEN value IS NULL AND itm_val_num <> ''
-             THEN struct(variable_index, itm_val_num AS filed)
-        END
-    """
-    sources, as_read = variable_map.sources(), filings.with_bad_lines()
-
-    def of_own_source(value: str) -> str:
-        return f"coalesce({', '.join(value.format(source) for source in sources)})"
-
-    conflicts = (
-        f"collect_list(struct(variable_index, {of_own_source('string({}.low)')} AS filed,"
-        f" {of_own_source('string({}.high)')} AS also_filed))"
-        f" FILTER (WHERE {of_own_source('{0}.low <> {0}.high')})"
+    is_junk = "value IS NULL AND itm_val_num <> ''"
+    aside = {
+        "_variable": f"if({is_junk}, variable_name, '')",
+        "_text": f"if({is_junk}, itm_val_num, coalesce({BAD_LINE}, ''))",
+    }
+    as_read = filings.with_bad_lines()
+    gathered = materialize(_gather(as_read, variable_map, REPORT_KEY, **aside))
+    usable = gathered.where("_text = ''")
+    variables = usable.select(*REPORT_KEY, *map(quoted, variable_map.names()))
+
+    conflicts = {source: f"_conflicts_{source}" for source in variable_map.sources()}
+    junk = _dispute("_variable", "'junk'", "_text")
+    disputes = f"flatten(array_compact(array({', '.join(conflicts.values())})))"
+    disputed = gathered.selectExpr(
+        *REPORT_KEY, f"inline(if(_text = '', {disputes}, array({junk})))"
     )
-    ranges = _value_ranges(as_read, variable_map, REPORT_KEY, aside=aside)
-    gathered = _gather(ranges, variable_map, [*REPORT_KEY, "aside"], conflicts=conflicts)
-    gathered = materialize(gathered)
-    usable, set_aside = gathered.where("aside IS NULL"), gathered.where("aside IS NOT NULL")
-
-    junk = set_aside.selectExpr(*REPORT_KEY, "'junk' AS reason", "aside.*", "NULL AS also_filed")
-    conflicting = usable.selectExpr(*REPORT_KEY, "'conflict' AS reason", "inline(conflicts)")
     entries = variable_map.to_frame(gathered.sparkSession)
-    disputed = conflicting.union(junk).join(entries, ["form_version", "variable_index"])
+    disputed = disputed.join(entries, ["form_version", "variable_name"])
     described = ("variable_name", "cell_source", *CELL_ADDRESS, "reason", "filed", "also_filed")
-    bad_cells = set_aside.where("aside.variable_index IS NULL").select(*FOLDER_KEY, "aside.filed")
-    bad_headers = as_read.headers.where(F.col(BAD_LINE).isNotNull()).select(*FOLDER_KEY, BAD_LINE)
-    variables = _variable_columns(usable, variable_map, REPORT_KEY)
-    filled = [f"bool_or(size({s}) > 0)" if s in sources else "false" for s in CELL_SOURCES]
+
+    bad_lines = as_read.headers.dropna(subset=BAD_LINE).select(*FOLDER_KEY, BAD_LINE).distinct()
+    if filings.as_read:
+        bad_cells = gathered.where("_variable = '' AND _text <> ''")
+        bad_lines = bad_lines.union(bad_cells.select(*FOLDER_KEY, "_text"))
+    filled = [f"count({conflicts[s]}) > 0" if s in conflicts else "false" for s in CELL_SOURCES]
     return Extraction(
         wide=attach_variables(report_header(filings.headers), variables),
         quarantine=disputed.select(*REPORT_KEY, *described),
-        bad_lines=bad_headers.distinct().union(bad_cells).toDF(*FOLDER_KEY, "line_text"),
+        bad_lines=bad_lines.toDF(*FOLDER_KEY, "line_text"),
         supplied=usable.groupBy(*FOLDER_KEY).agg(*named(both=" AND ".join(filled))).where("both"),
     )
 

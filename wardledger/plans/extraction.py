@@ -3,6 +3,7 @@
 import functools
 import logging
 import threading
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -88,8 +89,8 @@ class Extractor:
         """Count the rows of only those folders that the extraction did not show to be complete."""
         folders = study_folders([form])
         headed = self._filings.within(folders).headers.select(*FOLDER_KEY).distinct()
-        complete = supplied.join(headed, list(FOLDER_KEY)).select(*FOLDER_KEY).collect()
-        doubtful = sorted(set(folders) - set(map(tuple, complete)))
+        signs = Counter(map(tuple, headed.union(supplied.select(*FOLDER_KEY)).collect()))
+        doubtful = [folder for folder in folders if signs[folder] < 2]
         for gap in table.save(folder_gaps(self._filings, doubtful)).take(len(doubtful)):
             lacking = ", ".join(count for count in ROW_COUNTS if gap[count] == 0)
             logger.warning("Folder %s of form %s has no %s", gap.folder_year, form.version, lacking)

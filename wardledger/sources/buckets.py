@@ -1,18 +1,22 @@
 """Laying rows out by a hash of their key, so that a few keys can be read without all the others.
 
-Rows are sorted by bucket within small Parquet pages, whose statistics let a scan skip every page
-without a wanted bucket. Unlike a folder per bucket, that leaves no small files.
+Each Parquet file is sorted by bucket. Its Bloom filter and the statistics of its small pages let a
+scan skip whatever lacks a wanted bucket. Unlike a folder per bucket, that leaves no small files.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from wardledger.sources.scratch import new_scratch_folder
 
 BUCKET = "key_bucket"
-PAGE_OPTIONS = {"parquet.page.row.count.limit": "1000"}
+_PARQUET_OPTIONS = {
+    "parquet.page.row.count.limit": "1000",
+    f"parquet.bloom.filter.enabled#{BUCKET}": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
 # A list of more buckets than this would be too long for a filter, and the whole table is scanned.
 MAX_LISTED_BUCKETS = 2000
 
@@ -22,15 +26,15 @@ def bucket(key: Sequence[str]) -> Column:
     return F.hash(*key).alias(BUCKET)
 
 
-def clustered(rows: DataFrame) -> DataFrame:
-    """Rows that have a bucket, with those of each bucket next to each other."""
-    return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+def bucket_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that lays out rows which have a bucket. It needs no shuffle."""
+    return rows.sortWithinPartitions(BUCKET).write.options(**_PARQUET_OPTIONS)
 
 
 def save_by_bucket(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Compute the rows once into the shared folder, laid out for `in_buckets_of`."""
     rows, path = rows.select("*", bucket(key)), new_scratch_folder(rows.sparkSession, "by-bucket")
-    clustered(rows).write.options(**PAGE_OPTIONS).parquet(path)
+    bucket_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

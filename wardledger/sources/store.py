@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wardledger.errors import TableNotSavedError
 from wardledger.functions.sql import quoted
-from wardledger.sources.buckets import BUCKET, PAGE_OPTIONS, clustered
+from wardledger.sources.buckets import BUCKET, bucket_writer
 from wardledger.sources.filesystem import Directory
 from wardledger.sources.stage_csv import read_csv, write_csv
 
@@ -202,8 +202,7 @@ class SavedTable:
 
     def _write_stamped(self, rows: DataFrame) -> str:
         folder = _new_folder()
-        bucketed = BUCKET in rows.columns
-        writer = clustered(rows).write.options(**PAGE_OPTIONS) if bucketed else rows.write
+        writer = bucket_writer(rows) if BUCKET in rows.columns else rows.write
         writer.parquet(self._locate(folder))
         return folder
 
