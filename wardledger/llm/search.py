@@ -24,6 +24,7 @@ QUERY_BLOCK_TERMS = 2**19
 # Scores are counted in whole multiples of this.
 _SCORE_UNIT = 2.0**-30
 _MERGE_FAN_IN = 1024
+_TERM_RANGES = 16
 _INDEX = (
     "doc_ids array<long>, lengths binary, n_words long, "
     "terms array<long>, frequencies array<int>, docs binary, counts binary"
@@ -101,27 +102,39 @@ def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = arrays.stable_order(words.hashes)
     terms, docs = words.hashes[order], arrays.owners(words.offsets)[order]
     bounds = arrays.run_offsets(terms, docs)
-    return terms[bounds[:-1]], docs[bounds[:-1]].astype(np.int32), np.diff(bounds).astype(np.int32)
+    return terms[bounds[:-1]], docs[bounds[:-1]], np.diff(bounds)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 def _invert(shard: pa.RecordBatch):
-    parts, first = [], 0
+    """Sort the postings of small chunks, then merge them one range of terms at a time."""
+    runs, lengths = [[] for _ in range(_TERM_RANGES)], np.empty(0)
     for chunk in tasks.chunks([shard], budget=2**19):
         terms, docs, counts = _postings(chunk["text"])
-        parts.append((terms, docs + first, counts))
-        first += len(chunk)
-    terms, docs, counts = map(np.concatenate, zip(*parts))
-    del parts
-    order = arrays.stable_order(terms)
-    bounds = arrays.run_offsets(terms[order])
+        cuts = np.searchsorted(arrays.bucket_of(terms, _TERM_RANGES), range(1, _TERM_RANGES))
+        columns = terms, _narrowed(docs + len(lengths)), _narrowed(counts)
+        for own, *run in zip(runs, *(np.split(column, cuts) for column in columns)):
+            own.append(run)
+        lengths = np.append(lengths, np.bincount(docs, counts, len(chunk)))
+
+    def merge(own: list) -> tuple:
+        terms, docs, counts = map(np.concatenate, zip(*own))
+        order = arrays.stable_order(terms)
+        bounds = arrays.run_offsets(terms[order])
+        return terms[order[bounds[:-1]]], np.diff(bounds), docs[order], counts[order]
+
+    terms, frequencies, docs, counts = map(np.concatenate, zip(*map(merge, runs)))
     return {
         "doc_ids": [shard["id"].to_numpy()],
-        "lengths": [np.bincount(docs, counts, len(shard)).tobytes()],
-        "n_words": [counts.sum()],
-        "terms": [terms[order[bounds[:-1]]].view(np.int64)],
-        "frequencies": [np.diff(bounds).astype(np.int32)],
-        "docs": [docs[order].tobytes()],
-        "counts": [counts[order].tobytes()],
+        "lengths": [lengths.tobytes()],
+        "n_words": [int(lengths.sum())],
+        "terms": [terms.view(np.int64)],
+        "frequencies": [frequencies.astype(np.int32)],
+        "docs": [docs.tobytes()],
+        "counts": [counts.tobytes()],
     }
 
 
@@ -181,11 +194,14 @@ def _search_shards(k: int, scoring: Bm25, mean_length: float, batches: Iterator[
 
 def _scored_shard(row: pa.RecordBatch, idf: np.ndarray, scoring: Bm25, mean_length: float) -> Shard:
     frequencies = row["frequencies"].flatten().to_numpy()
-    docs, counts = (arrays.from_binary(row[name], np.int32)[0] for name in ("docs", "counts"))
+    offsets = arrays.offsets_of(frequencies)
+    packed = (arrays.from_binary(row[name], np.uint8)[0] for name in ("docs", "counts"))
+    docs, counts = (values.view(f"<u{len(values) // offsets[-1]}") for values in packed)
     lengths = arrays.from_binary(row["lengths"], np.float64)[0]
-    impacts = (scoring.k1 * (1 - scoring.b + scoring.b * lengths / mean_length))[docs]
-    impacts += counts
-    np.divide(counts, impacts, out=impacts)
-    impacts *= np.repeat(idf * (scoring.k1 + 1) / _SCORE_UNIT, frequencies)
-    impacts = np.ceil(impacts, out=impacts).astype(np.float32)
-    return Shard(row["doc_ids"].flatten().to_numpy(), arrays.offsets_of(frequencies), docs, impacts)
+    damping = scoring.k1 * (1 - scoring.b + scoring.b * lengths / mean_length)
+    impacts = np.empty(len(docs), np.float32)
+    for lists in arrays.weighted_slices(frequencies, 2**17):
+        own = slice(offsets[lists.start], offsets[lists.stop])
+        weights = np.repeat(idf[lists] * (scoring.k1 + 1) / _SCORE_UNIT, frequencies[lists])
+        impacts[own] = np.ceil(weights * counts[own] / (counts[own] + damping[docs[own]]))
+    return Shard(row["doc_ids"].flatten().to_numpy(), offsets, docs, impacts)

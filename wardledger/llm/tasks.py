@@ -47,6 +47,7 @@ def map_batches(
     def run(batches):
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield _record_batch(columns, layout)
+        release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -195,6 +196,12 @@ def save_scratch(frame: DataFrame, purpose: str, rows_per_file: int = 0) -> Data
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Hand freed memory back, so that a long-lived process does not stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -18,7 +18,9 @@ from wardledger.llm import arrays
 BLOCK_DOCS = 16
 # A list with this share of the shard's documents is long, and is stored for probing by document.
 _LONG_LIST_SHARE = 1 / 16
+# Beyond these limits on memory, further lists count as short: they are traversed in full.
 _MAX_LONG_LIST_CELLS = 2**23
+_MAX_LONG_LISTS = 4096
 # Lagging lists may fill this much of the threshold. Any more leaves the block test little to prune.
 _LAGGING_SHARE = 0.6
 # Bounds are summed in single precision, which errs by far less than this factor.
@@ -37,12 +39,13 @@ class Shard:
         self._lengths = np.diff(offsets)
         self._width = -(-len(ids) // BLOCK_DOCS) * BLOCK_DOCS
         long = np.flatnonzero(self._lengths > max(1, len(ids) * _LONG_LIST_SHARE))
-        long = long[np.argsort(-self._lengths[long])][: min(_MAX_LONG_LIST_CELLS // self._width, 4096)]
+        room = min(_MAX_LONG_LIST_CELLS // self._width, _MAX_LONG_LISTS)
+        long = long[np.argsort(-self._lengths[long])][:room]
         self._row = np.full(len(self._lengths), -1)
         self._row[long] = np.arange(len(long))
         self._long = np.zeros((len(long), self._width), np.float32)
-        postings = arrays.ranges(offsets[long], self._lengths[long])
-        self._long[np.repeat(self._row[long], self._lengths[long]), docs[postings]] = impacts[postings]
+        for row, start, end in zip(self._long, offsets[long], offsets[long + 1]):
+            row[docs[start:end]] = impacts[start:end]
         self._block_maxima = self._long[:, ::BLOCK_DOCS].copy()
         for place in range(1, BLOCK_DOCS):
             np.maximum(self._block_maxima, self._long[:, place::BLOCK_DOCS], out=self._block_maxima)
@@ -50,7 +53,7 @@ class Shard:
         self.evaluated = 0
 
     def top(self, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the `k` best documents in these lists; of equals, the smaller id."""
+        """The ids and scores of the `k` best documents in these lists; ties go by id."""
         rows = self._row[lists]
         short, rows = lists[rows < 0], np.sort(rows[rows >= 0])
         postings = arrays.ranges(self._offsets[short], self._lengths[short])
