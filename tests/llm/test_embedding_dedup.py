@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import as_tuples, documents, in_order, smallest_reachable
-from wardledger.llm import queries, vamana
+from wardledger.llm import embedding_dedup, queries, vamana
+from wardledger.llm.components import EDGE_SCHEMA
 from wardledger.llm.embedding_dedup import GraphSearch, embedding_components
 from wardledger.llm.vector_shards import overlapping_shards
 
@@ -26,12 +27,13 @@ def test_pruning_drops_an_edge_that_a_shorter_one_stands_in_for():
     assert kept.tolist() == [[1, 3, -1]]
 
 
-def test_range_search_widens_until_it_has_all_of_a_crowd():
+def test_a_crowd_at_the_medoid_traps_no_search():
     rng = np.random.default_rng(15)
-    centres = rng.normal(size=(600, 32))[[*range(600), *range(100), *[0] * 30, *[1] * 100]]
+    centres = rng.normal(size=(600, 32))[[*range(600), *range(100), *[0] * 30, *[1] * 700]]
     vectors = unit(centres + rng.normal(0, 0.05, centres.shape)).astype(np.float32)
     found = np.zeros((len(vectors),) * 2, bool)
-    for left, right in vamana.range_search(vectors, vamana.build_graph(vectors, 16, 16), 0.02, 16):
+    graph = vamana.build_graph(vectors, degree=16, beam=16, radius=0.02)
+    for left, right in vamana.range_search(vectors, graph, radius=0.02, beam=16):
         found[left, right] = found[right, left] = True
     truth = vectors @ vectors.T >= 0.98
     assert not (found & ~truth).any() and (found.sum(axis=1) / truth.sum(axis=1)).mean() > 0.97
@@ -85,13 +87,18 @@ def test_vectors_of_one_direction_are_still_split(spark):
     assert sizes.agg({"count": "max"}).first()[0] <= 100
 
 
-def test_a_recall_that_stays_short_is_reported(spark):
-    rng = np.random.default_rng(17)
-    vectors = np.tile(rng.normal(size=(300, 32)), (2, 1)) + rng.normal(0, 0.05, (600, 32))
-    frame = documents(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+def test_a_search_that_finds_too_little_is_widened_and_then_reported(spark, monkeypatch):
+    beams = []
+
+    def find_nothing(shards, similarity, degree, beam):
+        beams.append(beam)
+        return documents(spark, [], EDGE_SCHEMA)
+
+    monkeypatch.setattr(embedding_dedup, "_search_links", find_nothing)
+    frame = documents(spark, [(n, at_angle(n), 1) for n in range(3)], SCHEMA)
     with pytest.warns(UserWarning, match="recall"):
-        result = embedding_components(frame, 0.98, GraphSearch(degree=1, beam=1, attempts=2))
-    assert result.first().audited_recall < 0.9
+        result = embedding_components(frame, 0.98, GraphSearch(attempts=2))
+    assert (beams, result.first().audited_recall) == ([16, 32], 0)
 
 
 def test_no_vectors_give_no_rows(spark):

@@ -83,7 +83,7 @@ def embedding_components(
 
 
 def _search_links(shards: DataFrame, similarity: float, degree: int, beam: int) -> DataFrame:
-    build = functools.partial(_build_shard, degree, beam)
+    build = functools.partial(_build_shard, degree, beam, 1 - similarity)
     lists = tasks.map_groups(shards, ["shard"], build, "node long, neighbours array<long>")
     united = F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours")
     graph = shards.join(lists.groupBy("node").agg(united), "node")
@@ -91,9 +91,10 @@ def _search_links(shards: DataFrame, similarity: float, degree: int, beam: int)
     return tasks.map_groups(graph, ["shard"], search, EDGE_SCHEMA)
 
 
-def _build_shard(degree: int, beam: int, shard: pa.Table):
+def _build_shard(degree: int, beam: int, radius: float, shard: pa.Table):
     shard = _in_content_order(shard)
-    graph = vamana.build_graph(unit_matrix(shard["vector"]).astype(np.float32), degree, beam)
+    vectors = unit_matrix(shard["vector"]).astype(np.float32)
+    graph = vamana.build_graph(vectors, degree, beam, radius)
     node, offsets = shard["node"].to_numpy(), arrays.offsets_of((graph >= 0).sum(axis=1))
     return {"node": node, "neighbours": arrays.to_lists(node[graph[graph >= 0]], offsets)}
 

@@ -13,22 +13,28 @@ from wardledger.llm import arrays
 ALPHA = 1.2
 _BATCH = 512
 _MAX_BEAM = 64
+_CROWD = 2
 
 
 def medoid(vectors: np.ndarray) -> int:
     return int(np.argmax(vectors @ vectors.mean(axis=0)))
 
 
-def build_graph(vectors: np.ndarray, degree: int, beam: int) -> np.ndarray:
-    """Insert the vectors in batches that double: search, prune, and offer the edges back."""
+def build_graph(vectors: np.ndarray, degree: int, beam: int, radius: float) -> np.ndarray:
+    """Insert the vectors in batches that double: search, prune, and offer the edges back.
+
+    A crowd of near duplicates would fill the beam of every search that passes it. So a vector that
+    already finds several within `radius` gets edges to them, but none lead back to it.
+    """
     graph = np.full((len(vectors), degree), -1)
     start = medoid(vectors)
     waiting = np.random.default_rng(0).permutation(np.delete(np.arange(len(vectors)), start))
     while len(waiting):
         batch, waiting = np.split(waiting, [min(len(vectors) - len(waiting), _BATCH)])
         search = GreedySearch(vectors, graph, batch, np.full((len(batch), 1), start))
-        graph[batch] = robust_prune(vectors, batch, search.run(beam)[0], degree)
-        _add_reverse_edges(vectors, graph, batch)
+        found, distances = search.run(beam)
+        graph[batch] = robust_prune(vectors, batch, found, degree)
+        _add_reverse_edges(vectors, graph, batch[(distances <= radius).sum(axis=1) < _CROWD])
     return graph
 
 
@@ -55,9 +61,9 @@ def robust_prune(
 def range_search(vectors: np.ndarray, graph: np.ndarray, radius: float, beam: int):
     """Yield arrays of (vector, other vector) within `radius`, by greedy search from the medoid.
 
-    A vector's own neighbours join the medoid as entry points. While a search's whole beam lies
-    within the radius there may be more, so the beam is doubled and the search goes on. A beam that
-    is still full at its widest has met a dense crowd, for which a scan of the shard is cheaper.
+    A vector's own neighbours join the medoid as entry points. While most of a search's beam lies
+    within the radius there may be more, so the beam is doubled and the search goes on. Where the
+    widest is not enough, or no edge leads to a vector, it is compared with the whole shard.
     """
     entries = np.hstack([np.full((len(vectors), 1), medoid(vectors)), graph])
     entries[:, 1:][graph == entries[:, :1]] = -1
@@ -67,10 +73,11 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, radius: float, beam: in
             found, distances = search.run(width)
             row, place = np.nonzero(distances <= radius)
             yield search.queries[row], found[row, place]
-            search.narrow((distances <= radius).all(axis=1))
+            search.narrow((distances <= radius).mean(axis=1) > 0.5)
             width *= 2
-        row, other = np.nonzero(1 - vectors[search.queries] @ vectors.T <= radius)
-        yield search.queries[row], other
+        scanned = np.union1d(search.queries, np.setdiff1d(batch, graph))
+        row, other = np.nonzero(1 - vectors[scanned] @ vectors.T <= radius)
+        yield scanned[row], other
 
 
 class GreedySearch:
