@@ -68,6 +68,17 @@ def test_odd_rows_and_crowded_anchors_match_brute_force(spark, length, crowd):
     assert as_tuples(result, *COLUMNS) == brute_force(rows, length)
 
 
+def test_repeats_are_found_across_the_stretches_of_a_long_text(spark):
+    long = random.Random(5).randbytes(1_200_000).hex()
+    around = [(2**20 - 399, 2**20 + 1), (2**21 - 1, 2**21 + 399)]
+    rows = [
+        (1, long), (2, "|".join(long[start:end] for start, end in around)), (3, "z" * 1_500_000)
+    ]
+    result = remove_exact_repeats(documents(spark, rows)).orderBy("doc_id").select("spans")
+    spans = [list(map(tuple, row.spans)) for row in result.collect()]
+    assert spans == [around, [(0, 400), (401, 801)], [(0, 1_500_000)]]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "x")]])
 def test_tables_without_any_window(spark, rows):
     assert as_tuples(

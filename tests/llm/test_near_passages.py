@@ -63,6 +63,12 @@ def test_a_passage_in_most_documents_and_odd_rows(spark):
     assert as_tuples(result, "doc_id", "text") == in_order(expected + unchanged)
 
 
+def test_one_word_over_and_over_takes_no_quadratic_time(spark):
+    docs = documents(spark, [(1, "la " * 400_000), (2, "la " * 500_000 + "end")])
+    result = remove_near_passages(docs)
+    assert as_tuples(result, "doc_id", "n_removed_words") == [(1, 0), (2, 500_000)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_near_passages(documents(spark, [])).count() == 0
 

@@ -10,6 +10,7 @@ from wardledger.llm import queries
 from wardledger.llm.texts import Texts
 from wardledger.llm.url_filter import ALLOW, BLOCK, Automaton, Rule, judge_urls
 
+# The rules and the sites are made up for the test.
 RULES = [
     Rule(ALLOW, "org/"),
     Rule(BLOCK, "example.org/es/"),

@@ -10,6 +10,9 @@ import numpy as np
 from wardledger.llm import arrays
 
 _POSITION = np.uint64(2**32 - 1)
+# Multiplying by the first scatters positions, and by the second restores them.
+_SCATTER = 0x9E3779B1
+_RESTORE = pow(_SCATTER, -1, 2**32)
 
 
 def compact_windows(
@@ -17,15 +20,17 @@ def compact_windows(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, node, end) of the tree nodes whose interval spans `width` or more, in text order.
 
-    The trees of all texts grow together, a level per pass. Of equal hashes the leftmost is on top.
+    The trees of all texts grow together, a level per pass. Equal hashes are ranked by their
+    scattered positions, which keeps the tree of a repetitive text shallow.
     """
-    keys = np.append(hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64), _POSITION)
+    scattered = np.arange(len(hashes), dtype=np.uint32) * _SCATTER
+    keys = np.append(hashes & ~_POSITION | scattered, _POSITION)
     starts, ends = offsets[:-1], offsets[1:]
     levels = [np.empty((3, 0), np.int64)]
     while (wide := ends - starts >= width).any():
         starts, ends = starts[wide], ends[wide]
         lowest = np.minimum.reduceat(keys[: ends[-1] + 1], _interleave(starts, ends))[::2]
-        nodes = (lowest & _POSITION).view(np.int64)
+        nodes = (lowest * _RESTORE & _POSITION).view(np.int64)
         levels.append(np.stack([starts, nodes, ends]))
         starts, ends = _interleave(starts, nodes + 1), _interleave(nodes, ends)
     windows = np.concatenate(levels, axis=1)

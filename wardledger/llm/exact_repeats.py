@@ -22,6 +22,8 @@ from wardledger.llm.texts import Texts, octets
 from wardledger.operators.joins import lookup
 
 SHARD_BYTES = 2**20
+# A text longer than this is searched for anchors one stretch at a time.
+_STRETCH_BYTES = 2**20
 _ADDED = (
     "n_bytes long, n_removed long, n_spans long, "
     "spans array<struct<start: long, end: long>>, kept binary"
@@ -58,7 +60,7 @@ def remove_exact_repeats(
 def _repeated_spans(texts: DataFrame, length: int, anchor_bytes: int, crowd: int) -> DataFrame:
     """Spans `start, end` of the `id, digest, text` rows that together cover just their repeats."""
     find = functools.partial(_find_excerpts, length, anchor_bytes)
-    schema = "id long, digest int, start int, size int, extra int, anchor long, fingerprint long"
+    schema = "id long, digest long, start int, size int, extra int, anchor long, fingerprint long"
     places = tasks.save_scratch(tasks.map_batches(texts, find, schema), "anchors")
     copies = F.sum(F.when(F.col("extra") > 0, 2).otherwise(1)).alias("copies")
     shared = places.groupBy("anchor").agg(copies).where("copies > 1").select("anchor")
@@ -100,7 +102,7 @@ def _spans_in_excerpts(
     if crowded.isEmpty():
         return sort(excerpts)
     corpus = lookup(excerpts, crowded, ["anchor"], "semi")
-    corpus = corpus.withColumns({"id": F.col("fingerprint"), "digest": F.hash("anchor")})
+    corpus = corpus.withColumns({"id": F.col("anchor"), "digest": F.col("fingerprint")})
     corpus = tasks.save_scratch(corpus, "crowded-excerpts")
     longer = length - (length - anchor_bytes) // 8
     among = _repeated_spans(corpus.select(*_TEXT, "text"), length, longer, crowd)
@@ -117,22 +119,25 @@ def _find_excerpts(length: int, anchor_bytes: int, batches: Iterator[pa.RecordBa
     """
     for batch in tasks.chunks(batches, budget=2**18):
         texts = Texts.of(batch["text"])
-        windows = np.maximum(texts.lengths - length + 1, 0)
-        starts = arrays.ranges(texts.offsets[:-1], windows)
-        anchors = _smallest_hash_ahead(texts.data, length - anchor_bytes + 1)[starts]
-        runs = arrays.run_offsets(anchors)
-        starts, anchors, sizes = starts[runs[:-1]], anchors[runs[:-1]], np.diff(runs) + length - 1
-        doc = np.searchsorted(texts.offsets, starts, "right") - 1
-        fingerprints = _fingerprints(texts.data, starts, starts + sizes)
-        runs = arrays.run_offsets(doc, fingerprints)
-        first, last = runs[:-1], runs[1:] - 1
-        yield {name: batch[name].take(doc[first]) for name in _TEXT} | {
-            "start": starts[first] - texts.offsets[doc[first]],
-            "size": sizes[first],
-            "extra": starts[last] - starts[first],
-            "anchor": _fingerprints(texts.data, anchors[first], anchors[first] + anchor_bytes),
-            "fingerprint": fingerprints[first],
-        }
+        for low in range(0, len(texts.data), _STRETCH_BYTES):
+            data = texts.data[low : low + _STRETCH_BYTES + length - 1]
+            offsets = texts.offsets - low
+            bounds = offsets.clip(0, len(data))
+            starts = arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
+            anchors = _smallest_hash_ahead(data, length - anchor_bytes + 1)[starts]
+            runs = arrays.run_offsets(anchors)
+            starts, anchors = starts[runs[:-1]], anchors[runs[:-1]]
+            sizes, doc = np.diff(runs) + length - 1, np.searchsorted(offsets, starts, "right") - 1
+            fingerprints = _fingerprints(data, starts, starts + sizes)
+            runs = arrays.run_offsets(doc, fingerprints)
+            first, last = runs[:-1], runs[1:] - 1
+            yield {name: batch[name].take(doc[first]) for name in _TEXT} | {
+                "start": starts[first] - offsets[doc[first]],
+                "size": sizes[first],
+                "extra": starts[last] - starts[first],
+                "anchor": _fingerprints(data, anchors[first], anchors[first] + anchor_bytes),
+                "fingerprint": fingerprints[first],
+            }
 
 
 def _smallest_hash_ahead(data: bytes, width: int) -> np.ndarray:

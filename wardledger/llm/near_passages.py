@@ -24,13 +24,13 @@ from wardledger.llm import arrays, tasks
 from wardledger.llm.compact_windows import signature_runs
 from wardledger.llm.texts import Texts
 
-_PLACE = np.dtype([("id", "<i8"), ("digest", "<i4"), ("start", "<i4"), ("end", "<i4")])
+_PLACE = np.dtype([("id", "<i8"), ("digest", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _WINDOW = np.dtype([("signature", "<u8"), ("place", _PLACE)])
 _COLLISION = np.dtype([("place", _PLACE), ("source", _PLACE)])
 _PARCELS = "bucket int, windows binary, collisions binary"
 _CANDIDATES = (
-    "id long, digest int, start int, end int, "
-    "source_id long, source_digest int, source_start int, source_end int"
+    "id long, digest long, start int, end int, "
+    "source_id long, source_digest long, source_start int, source_end int"
 )
 _ADDED = (
     "n_words long, n_removed_words long, n_spans long, "

@@ -149,7 +149,7 @@ class CarriedRows:
         self._rows = docs.select(
             *(named(name).alias(f"_{number}") for number, name in enumerate(self._kept)),
             F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("id"),
-            F.hash("text").alias("digest"),
+            F.xxhash64("text").alias("digest"),
             F.col("text").alias("text"),
         )
         self.texts = self._rows.select("id", "digest", "text")
