@@ -11,7 +11,7 @@ from tests.comparing import assert_matches_statement
 from tests.measuring import records_read, stage_figures
 from wardledger.forms import study_folders
 from wardledger.operators.cell_profiles import cell_totals, dated_values
-from wardledger.operators.extraction import extract_wide
+from wardledger.operators.extraction import attach_cell_copies, extract_wide
 from wardledger.operators.panel import classify_reports
 from wardledger.queries import audits, descriptive, extraction, panel, size_effects, study
 from wardledger.sources.inputs import read_filings
@@ -177,3 +177,22 @@ def test_queries_write_few_checkpoints(spark, tiny_tables, monkeypatch, query, c
 def test_passing_and_merging_share_one_scan_of_the_cells(spark, as_if_large, tmp_path):
     folder = write_tables(tmp_path, [header(1), header(2), *[cell(1, "beds", "50")] * 10_000])
     assert records_read(spark, lambda: descriptive.analysis_sample(spark, folder)) < 11_000
+
+
+def test_a_cell_filed_for_a_third_of_all_rows_is_shown_by_many_tasks(spark, as_if_large):
+    folder = ("'v2010' AS form_version", "2012 AS folder_year")
+    address = ("'S300001' AS wksht_cd", "'01400' AS line_num", "'00200' AS clmn_num")
+    cells = spark.range(0, 90_000, numPartitions=16).selectExpr(
+        *folder, *address, "if(id % 3 = 0, 7, id) AS rpt_rec_num", "string(id) AS itm_val_num"
+    )
+    reports = spark.range(90_000).selectExpr(*folder, "id AS report")
+    shown = attach_cell_copies(reports, Filings(*[materialize(cells)] * 3), STANDARD_MAP, "beds")
+    assert largest_task_share(shown) < 0.1
+
+
+def test_a_saved_key_with_a_third_of_all_rows_is_read_by_many_tasks(spark, store, as_if_large):
+    rows = spark.range(0, 90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 7, id) AS key", "id")
+    table = store.table("t")
+    table.save(rows)
+    table.upsert(rows.where("key % 3 = 2"), ["key"])
+    assert largest_task_share(table.read()) < 0.1
