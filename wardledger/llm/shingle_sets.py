@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wardledger.llm import arrays, tasks
 from wardledger.llm.texts import Texts
 
-CHUNK_BYTES = 2**23
+CHUNK_BYTES = 6 * 2**20
 _TEXT_BYTES_PER_BUCKET = 2**24
 # A holder's number is that of its chunk, followed by this many bits.
 _HOLDER_BITS = 24
