@@ -225,7 +225,11 @@ def attach_cell_copies(
 
     This shows what was filed where `attach_variables` gives a single value or null.
     """
-    return reports.join(select_cell(filings, variable_map, name), list(REPORT_KEY), "left")
+    copies = select_cell(filings, variable_map, name)
+    # Adaptive execution splits many copies of a cell in an inner join, but not in an outer one.
+    without = lookup(reports, copies.select(*REPORT_KEY).distinct(), REPORT_KEY, "anti")
+    filed = lookup(reports, copies, REPORT_KEY, "inner")
+    return filed.unionByName(without, allowMissingColumns=True)
 
 
 def add_missing_columns(reports: DataFrame, variables: Sequence[str]) -> DataFrame:
