@@ -22,7 +22,7 @@ class Mixture:
         self.window = window
         self.size = sum(sizes)
         queues = [(size, Fraction(weight)) for size, weight in zip(sizes, weights)]
-        dry_at = sorted({0, *(size / weight for size, weight in queues)})
+        dry_at = sorted({0, *(size / weight for size, weight in queues if size)})
         self._marks = [[min(size, int(at * weight)) for size, weight in queues] for at in dry_at]
         self._starts = [sum(mark) for mark in self._marks]
 
