@@ -40,6 +40,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     If they hold one class, every score is close to it; without any, close to 1.
     """
     vectors = word_vectors(docs)
+    tasks.release_memory()
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def compute(texts: pa.Array):

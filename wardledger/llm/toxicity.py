@@ -130,7 +130,9 @@ def fit_toxicity(
     short = docs.where(F.octet_length("text") <= max_text_bytes)
     sample = training.with_texts(clean.union(toxic), short).toArrow().sort_by("doc_id")
     toxic_share = labels.agg(F.avg("label")).first()[0]
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), toxic_share)
+    model = train(sample["text"].combine_chunks(), sample["label"].to_numpy(), toxic_share)
+    tasks.release_memory()
+    return model
 
 
 def score_toxicity(
