@@ -223,7 +223,9 @@ class TestCommandLine:
         cli.main(command)
         saved = panel_table(store).read().select("beds", "tot_charges", "street")
         assert_same_rows(saved, [(None, 5.0, "12 Main St\nSuite 4")])
-        assert_same_rows(store.table("bad_lines_v2010").read(), [("v2010", 2021, b) for b in bad])
+        files = [f"v2010/Year 2021/h_2021_{kind}.CSV" for kind in ("RPT", "NMRC", "ALPHA")]
+        set_aside = [("v2010", 2021, *entry) for entry in zip(files, bad, strict=True)]
+        assert_same_rows(store.table("bad_lines_v2010").read(), set_aside)
         assert_same_rows(store.table("folder_gaps_v2010").read(), [("v2010", 2020, 0, 0, 0)])
 
     def test_a_strict_panel_build_stops_at_an_unreadable_date(self, store, tmp_path):

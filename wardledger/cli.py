@@ -8,14 +8,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from wardledger.forms import FOLDER_PREFIX, FORMS, Form
+from wardledger.forms import ALPHA_KIND, FILE_KINDS, FILE_NAMES, FOLDER_PREFIX, FORMS, Form
 from wardledger.operators.panel import STRICT, PanelRules
 from wardledger.operators.prices import SAMPLE_YEAR
 from wardledger.plans import deliveries
 from wardledger.plans.analysis import LENIENT_STUDY, STRICT_STUDY, Variant, run_analysis
 from wardledger.plans.extraction import run_extraction
+from wardledger.plans.gate import OnFault
 from wardledger.plans.panel import run_panel_build
+from wardledger.plans.publication import publish_panel
 from wardledger.plans.study import run_study
+from wardledger.plans.vintages import run_vintages
 from wardledger.session import create_session
 from wardledger.sources.deliveries import read_delivery
 from wardledger.sources.inputs import open_input, read_variable_map
@@ -48,11 +51,18 @@ def _forms(options: argparse.Namespace) -> list[Form]:
             years=years.get(form.version, form.years),
             file_prefix=prefixes.get(form.version, form.file_prefix),
             folder_prefix=options.folder_prefix,
+            root_prefix=options.root_prefix,
+            file_names=tuple(options.file_names),
+            multiline_kinds=tuple(options.multiline),
         )
         for form in FORMS
     ]
 
 
+def _reading(options: argparse.Namespace) -> dict:
+    return {"forms": _forms(options), "strict": options.strict, "on_fault": options.on_fault}
+
+
 def _form_setting(text: str) -> tuple[str, str]:
     version, _, value = text.partition("=")
     if version not in _VERSIONS or not value:
@@ -77,7 +87,14 @@ def panel(options: argparse.Namespace, store: Store) -> None:
     """Extract both forms and save the hospital-year panel."""
     variant, forms = _variant(options), _forms(options)
     rules, raw = _with_limits(variant.rules, options), open_input(store.spark, options.input, forms)
-    run_panel_build(*raw, store, rules, variant.file_format, forms=forms, strict=options.strict)
+    run_panel_build(*raw, store, rules, variant.file_format, **_reading(options))
+
+
+def publish(options: argparse.Namespace, store: Store) -> None:
+    """Go from raw filings to the panel as CSV files at a fixed path, for other tools."""
+    rules, reading = _with_limits(_variant(options).rules, options), _reading(options)
+    paths = (options.input, options.to)
+    publish_panel(store.spark, *paths, rules=rules, work_path=store.root, **reading)
 
 
 def report(options: argparse.Namespace, store: Store) -> DataFrame:
@@ -88,10 +105,17 @@ def report(options: argparse.Namespace, store: Store) -> DataFrame:
 def study(options: argparse.Namespace, store: Store) -> DataFrame:
     """Go from raw filings to the saved effect table; run it again to resume."""
     rules = _with_limits(STRICT, options)
-    reading = {"forms": _forms(options), "strict": options.strict}
+    reading = _reading(options)
     return run_study(store.spark, options.input, store.root, rules, options.year, **reading)
 
 
+def vintages(options: argparse.Namespace, store: Store) -> DataFrame:
+    """Save the effect table as it stood before all deliveries and after each."""
+    raw, rules = open_input(store.spark, options.input), _with_limits(STRICT, options)
+    lines = read_table(store.spark, options.input, "delivery_lines")
+    return run_vintages(*raw, lines, store, rules, options.year).orderBy("as_of", "estimator")
+
+
 def deliver(options: argparse.Namespace, store: Store) -> None:
     """Merge later deliveries into the extracted reports, and refresh the panel."""
     if options.delivered_on:
@@ -172,12 +196,34 @@ def _parser() -> argparse.ArgumentParser:
     raw.add_argument(
         "--file-prefix", action="append", type=_form_setting, help="as in v2010=hosp10"
     )
+    raw.add_argument("--root-prefix", default="", help="start of a form's folder name, as in raw_")
+    raw.add_argument(
+        "--file-names", nargs=3, default=FILE_NAMES, metavar=FILE_KINDS, help="may hold {year}"
+    )
+    raw.add_argument(
+        "--multiline",
+        nargs="*",
+        choices=FILE_KINDS,
+        default=[ALPHA_KIND],
+        help="the kinds of file that may hold quoted line breaks",
+    )
+    gated = argparse.ArgumentParser(add_help=False, parents=[raw])
+    gated.add_argument(
+        "--on-fault",
+        type=OnFault,
+        choices=list(OnFault),
+        default=OnFault.CONTINUE,
+        help="at a bad date or junk number: read it as null, stop, or set its report aside",
+    )
 
     command = add(extract, raw)
     command.add_argument("--form", action="append", choices=_VERSIONS, help="default: both")
-    add(panel, raw, variant, limits)
+    add(panel, gated, variant, limits)
+    command = add(publish, gated, variant, limits)
+    command.add_argument("--to", required=True, help="folder for the panel's CSV files")
     add(report, variant, year)
-    add(study, raw, limits, year)
+    add(study, gated, limits, year)
+    add(vintages, source, limits, year)
     command = add(deliver, source, limits)
     command.add_argument(
         "--delivered-on",

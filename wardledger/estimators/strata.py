@@ -134,13 +134,15 @@ def stratified_effects(moments: DataFrame, strata: int, by: Sequence[str] = ())
     return cells.groupBy(*by).agg(*named(**sums)).select(*by, "n", "n_treated", *named(**guarded))
 
 
-def effect_table(effects: DataFrame, errors: Mapping[str, str]) -> DataFrame:
-    """The row of `stratified_effects` as one row of `ate` and `se` per estimator."""
+def effect_table(
+    effects: DataFrame, errors: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each row of `stratified_effects` as a row per estimator: `keep`, `ate` and `se`."""
     rows = [
         f"struct({text_literal(estimator)} AS estimator, ate, {se} AS se)"
         for estimator, se in errors.items()
     ]
-    return effects.selectExpr(f"inline(array({', '.join(rows)}))")
+    return effects.selectExpr(*keep, f"inline(array({', '.join(rows)}))")
 
 
 def effects_on_overlap(moments: DataFrame, by: Sequence[str]) -> DataFrame:

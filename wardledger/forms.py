@@ -12,23 +12,37 @@ ALPHA_KIND = "ALPHA"
 FILE_KINDS = (HEADER_KIND, NUMERIC_KIND, ALPHA_KIND)
 
 FOLDER_PREFIX = "HospitalFY"
+FILE_NAMES = tuple(f"{{prefix}}_{{year}}_{kind}.CSV" for kind in FILE_KINDS)
 
 Folder = tuple[str, int]
 
 
 @dataclass(frozen=True)
 class Form:
-    """A form version, the year folders that the study reads, and its variables in table order."""
+    """A form version, the year folders that the study reads, and its variables in table order.
+
+    `file_names` has a name for each of `FILE_KINDS`, in which `{prefix}` and `{year}` are filled in.
+    Files of the `multiline_kinds` may hold quoted line breaks, and so cannot be split over tasks.
+    """
 
     version: str
     file_prefix: str
     years: range
     variables: tuple[str, ...]
     folder_prefix: str = FOLDER_PREFIX
+    root_prefix: str = ""
+    file_names: tuple[str, ...] = FILE_NAMES
+    multiline_kinds: tuple[str, ...] = (ALPHA_KIND,)
+
+    @property
+    def root(self) -> str:
+        """The name of the folder that holds this form's year folders."""
+        return self.root_prefix + self.version
 
     def file_path(self, year: int, kind: str) -> str:
         """The path of one file, relative to the root of the year folders."""
-        return f"{self.version}/{self.folder_prefix}{year}/{self.file_prefix}_{year}_{kind}.CSV"
+        name = self.file_names[FILE_KINDS.index(kind)].format(prefix=self.file_prefix, year=year)
+        return f"{self.root}/{self.folder_prefix}{year}/{name}"
 
 
 FORM_1996 = Form("v1996", "hosp", range(1998, 2012), ("beds", *COMMON_FLOWS, *ADDRESS))

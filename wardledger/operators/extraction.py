@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.forms import Form
+from wardledger.forms import ALPHA_KIND, HEADER_KIND, NUMERIC_KIND, Form
 from wardledger.functions.parsing import empty_to_null, to_measure
 from wardledger.functions.sql import named, quoted, text_literal
 from wardledger.operators.joins import ids_first, lookup
@@ -162,8 +162,8 @@ class Extraction(NamedTuple):
 
     `quarantine` has the report, variable and address of each mapped cell that gave no value, and a
     `reason`. For 'junk', `filed` is the text. For 'conflict', `filed` and `also_filed` are the
-    extreme values. `bad_lines` has the folder and `line_text` of each distinct CSV line that does
-    not fit its file. `supplied` has the folders that hold mapped cells of both kinds.
+    extreme values. `bad_lines` has the folder, `file_kind` and `line_text` of each distinct CSV line
+    that does not fit its file. `supplied` has the folders that hold mapped cells of both kinds.
     """
 
     wide: DataFrame
@@ -195,15 +195,19 @@ def extract_with_quarantine(filings: Filings, variable_map: VariableMap) -> Extr
     disputed = disputed.join(entries, ["form_version", "variable_name"])
     described = ("variable_name", "cell_source", *CELL_ADDRESS, "reason", "filed", "also_filed")
 
-    bad_lines = as_read.headers.dropna(subset=BAD_LINE).select(*FOLDER_KEY, BAD_LINE).distinct()
+    bad_headers = as_read.headers.dropna(subset=BAD_LINE)
+    bad_lines = bad_headers.select(*FOLDER_KEY, F.lit(HEADER_KIND), BAD_LINE).distinct()
     if filings.as_read:
         bad_cells = gathered.where("_variable = '' AND _text <> ''")
-        bad_lines = bad_lines.union(bad_cells.select(*FOLDER_KEY, "_text"))
+        for source, present in conflicts.items():
+            kind = F.lit(NUMERIC_KIND if source == NUMERIC else ALPHA_KIND)
+            own = bad_cells.where(f"{present} IS NOT NULL")
+            bad_lines = bad_lines.union(own.select(*FOLDER_KEY, kind, "_text"))
     filled = [f"count({conflicts[s]}) > 0" if s in conflicts else "false" for s in CELL_SOURCES]
     return Extraction(
         wide=attach_variables(report_header(filings.headers), variables),
         quarantine=disputed.select(*REPORT_KEY, *described),
-        bad_lines=bad_lines.toDF(*FOLDER_KEY, "line_text"),
+        bad_lines=bad_lines.toDF(*FOLDER_KEY, "file_kind", "line_text"),
         supplied=usable.groupBy(*FOLDER_KEY).agg(*named(both=" AND ".join(filled))).where("both"),
     )
 

@@ -108,6 +108,12 @@ def with_variable_name(cells: DataFrame, variable_map: VariableMap) -> DataFrame
     return cells.join(names, address, "left")
 
 
+def junk_numbers(numeric_cells: DataFrame, variable_map: VariableMap) -> DataFrame:
+    """The numeric cells whose text is no finite number, with any `variable_name` mapped there."""
+    junk = numeric_cells.where((F.col("itm_val_num") != "") & to_measure("itm_val_num").isNull())
+    return with_variable_name(junk, variable_map)
+
+
 def invalid_measures(
     numeric_cells: DataFrame, variable_map: VariableMap, *, strict: bool = False
 ) -> DataFrame:
@@ -115,8 +121,7 @@ def invalid_measures(
 
     With `strict`, raises `DataQualityError` if any of them is mapped.
     """
-    junk = numeric_cells.where((F.col("itm_val_num") != "") & to_measure("itm_val_num").isNull())
-    listed = with_variable_name(junk, variable_map).selectExpr(
+    listed = junk_numbers(numeric_cells, variable_map).selectExpr(
         *FOLDER_KEY,
         "rpt_rec_num AS report",
         *CELL_ADDRESS,

@@ -10,8 +10,10 @@ The first of four rules that applies decides, and becomes the panel row's `sourc
    averaged by the days that each covers.
 
 The rules need only the headers. The panel gets whichever of the study's variables are present.
+With columns `by`, each of their values has a panel of its own, and all are resolved in one plan.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -85,14 +87,16 @@ def _of_longest(column: str) -> str:
     return f"max_by({column}, days * 10000000L + unix_date(fy_end))"
 
 
-def with_group_stats(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
+def with_group_stats(
+    reports: DataFrame, rules: PanelRules = STRICT, by: Sequence[str] = ()
+) -> DataFrame:
     """Add each report's `days`, and the counts and extremes of its hospital-year.
 
     These are `total_reports`, `total_days`, `max_days`, the latest end `max_date`, and whether
     the `longest_ends_last`. Null providers and years form groups too.
     """
     reports = reports.withColumn("days", period_days())
-    stats = reports.groupBy(*HOSPITAL_YEAR).agg(
+    stats = reports.groupBy(*HOSPITAL_YEAR, *by).agg(
         *named(
             total_reports="count(*)",
             total_days=rules.guard("coalesce(sum(days), 0)", "days"),
@@ -101,7 +105,7 @@ def with_group_stats(reports: DataFrame, rules: PanelRules = STRICT) -> DataFram
             longest_ends_last=f"{_of_longest('fy_end')} = max(fy_end)",
         )
     )
-    return lookup(reports, stats, HOSPITAL_YEAR)
+    return lookup(reports, stats, [*HOSPITAL_YEAR, *by])
 
 
 def with_report_number(reports: DataFrame) -> DataFrame:
@@ -109,7 +113,9 @@ def with_report_number(reports: DataFrame) -> DataFrame:
     return with_row_number(reports, HOSPITAL_YEAR, [*REPORT_KEY, "fy_end", "days"], "report_number")
 
 
-def classify_reports(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
+def classify_reports(
+    reports: DataFrame, rules: PanelRules = STRICT, by: Sequence[str] = ()
+) -> DataFrame:
     """Add the group statistics, the `rule` that takes each report, and its `weight` if averaged."""
     if rules.lenient:
         reports = reports.dropna(subset=list(HOSPITAL_YEAR))
@@ -123,7 +129,7 @@ def classify_reports(reports: DataFrame, rules: PanelRules = STRICT) -> DataFram
              ELSE '{WEIGHTED}' END
     """
     weight = f"if(rule = '{WEIGHTED}', try_divide(days, total_days), NULL)"
-    classified = with_group_stats(reports, rules).withColumn("rule", F.expr(rule))
+    classified = with_group_stats(reports, rules, by).withColumn("rule", F.expr(rule))
     return classified.withColumn("weight", F.expr(weight))
 
 
@@ -151,14 +157,16 @@ def _value_columns(reports: DataFrame) -> list[str]:
     return [column for column in (*DATES, *VARIABLES) if column in present]
 
 
-def pass_reports(classified: DataFrame) -> DataFrame:
+def pass_reports(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The panel rows of lone and primary reports, which keep their values as filed."""
     return classified.where(f"rule IN ('{UNIQUE}', '{PRIMARY}')").selectExpr(
-        "provider_number", "fyear AS year", *_value_columns(classified), "rule AS source"
+        "provider_number", "fyear AS year", *_value_columns(classified), "rule AS source", *by
     )
 
 
-def merge_reports(classified: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
+def merge_reports(
+    classified: DataFrame, rules: PanelRules = STRICT, by: Sequence[str] = ()
+) -> DataFrame:
     """The panel rows that sum or average several reports."""
     columns = _value_columns(classified)
     return (
@@ -168,9 +176,9 @@ def merge_reports(classified: DataFrame, rules: PanelRules = STRICT) -> DataFram
             f"if(rule = '{WEIGHTED}', days, 1) AS multiplier",
             f"if(rule = '{WEIGHTED}', total_days, 1) AS divisor",
         )
-        .groupBy(*HOSPITAL_YEAR, "rule", "divisor")
+        .groupBy(*HOSPITAL_YEAR, *by, "rule", "divisor")
         .agg(*named(**{column: _merged(column, rules) for column in columns}))
-        .selectExpr("provider_number", "fyear AS year", *columns, "rule AS source")
+        .selectExpr("provider_number", "fyear AS year", *columns, "rule AS source", *by)
     )
 
 
@@ -185,35 +193,42 @@ def _merged(column: str, rules: PanelRules) -> str:
     return flow if column in PAYMENTS else rules.guard(flow, column)
 
 
-def resolve_reports(classified: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
+def resolve_reports(
+    classified: DataFrame, rules: PanelRules = STRICT, by: Sequence[str] = ()
+) -> DataFrame:
     """The panel rows of classified reports. Only those that are merged are shuffled again.
 
     The reports are read once for passing and once for merging. For those of `classify_filings`,
     both reads share one scan and shuffle of the cells, unless a later filter tells them apart.
     """
-    return pass_reports(classified).unionByName(merge_reports(classified, rules))
+    return pass_reports(classified, by).unionByName(merge_reports(classified, rules, by))
 
 
-def build_panel(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
+def build_panel(
+    reports: DataFrame, rules: PanelRules = STRICT, by: Sequence[str] = ()
+) -> DataFrame:
     """The hospital-year panel of harmonized reports, in no particular order.
 
     The reports are read twice, so they should be saved or materialized. From raw filings, resolve
     the result of `classify_filings` instead.
     """
-    decision = (*HOSPITAL_YEAR, *REPORT_KEY, "rule", "days", "total_days")
-    used = classify_reports(reports, rules).where(f"rule NOT IN ('{SUPERSEDED}', '{UNDATED}')")
-    return resolve_reports(materialize(used.selectExpr(*decision, *_value_columns(used))), rules)
+    decision = (*HOSPITAL_YEAR, *by, *REPORT_KEY, "rule", "days", "total_days")
+    used = classify_reports(reports, rules, by).where(f"rule NOT IN ('{SUPERSEDED}', '{UNDATED}')")
+    used = materialize(used.selectExpr(*decision, *_value_columns(used)))
+    return resolve_reports(used, rules, by)
 
 
-def panel_row_counts(reports: DataFrame, rules: PanelRules = STRICT) -> DataFrame:
+def panel_row_counts(
+    reports: DataFrame, rules: PanelRules = STRICT, by: Sequence[str] = ()
+) -> DataFrame:
     """`provider_number, year, panel_rows` of the panel that `build_panel` would give.
 
     Counting needs no join: reports of one period fare alike, and all primary ones have one period.
     """
     if rules.lenient:
         reports = reports.dropna(subset=list(HOSPITAL_YEAR))
-    periods = reports.groupBy(*HOSPITAL_YEAR, "fy_end", period_days().alias("days")).count()
-    years = periods.groupBy(*HOSPITAL_YEAR).agg(
+    periods = reports.groupBy(*HOSPITAL_YEAR, *by, "fy_end", period_days().alias("days")).count()
+    years = periods.groupBy(*HOSPITAL_YEAR, *by).agg(
         *named(
             filed="sum(count)",
             undated="false" if rules.lenient else "bool_or(days IS NULL)",
@@ -226,7 +241,7 @@ def panel_row_counts(reports: DataFrame, rules: PanelRules = STRICT) -> DataFram
     siblings = "int(filed > tied)" if rules.lenient else "0"
     rows = f"if(total_days >= {rules.max_total_days:d} AND has_primary, tied + {siblings}, 1)"
     kept = years.where("filed = 1 OR NOT undated")
-    return kept.selectExpr("provider_number", "fyear AS year", f"{rows} AS panel_rows")
+    return kept.selectExpr("provider_number", "fyear AS year", f"{rows} AS panel_rows", *by)
 
 
 def sort_panel(panel: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.forms import Form, study_folders
+from wardledger.forms import FILE_KINDS, Form, study_folders
 from wardledger.operators.extraction import Extraction, extract_with_quarantine, form_table
 from wardledger.operators.input_audits import ROW_COUNTS, folder_gaps, invalid_dates, refuse_any
 from wardledger.schemas import FOLDER_KEY
@@ -26,6 +26,14 @@ def wide_table(store: Store, form: Form, file_format: str = PARQUET) -> SavedTab
     return store.table(f"wide_{form.version}" + ("_csv" if file_format == CSV else ""))
 
 
+def _with_file_path(bad_lines: DataFrame, form: Form) -> DataFrame:
+    paths = F.lit([form.file_path(year, kind) for year in form.years for kind in FILE_KINDS])
+    folder = F.array_position(F.lit(list(form.years)), F.col("folder_year")) - 1
+    file = folder * len(FILE_KINDS) + F.array_position(F.lit(list(FILE_KINDS)), F.col("file_kind"))
+    path = F.element_at(paths, file.cast("int")).alias("file_path")
+    return bad_lines.select(*FOLDER_KEY, path, "line_text")
+
+
 class Extractor:
     """Saves the tables of any of `forms` from one scan of the cells, made when first needed.
 
@@ -59,8 +67,8 @@ class Extractor:
         """Save one form's wide table and return it as saved. A rerun replaces all outputs.
 
         Beside it, `quarantined_cells_<form>` lists the mapped cells that gave no value,
-        `bad_lines_<form>` the CSV lines that do not fit their file, and `folder_gaps_<form>` the
-        year folders that lack a kind of rows.
+        `bad_lines_<form>` the CSV lines that do not fit, each with its file, and
+        `folder_gaps_<form>` the year folders that lack a kind of rows.
         """
         with self._scanning:
             own = F.col("form_version") == form.version
@@ -80,7 +88,7 @@ class Extractor:
             self._store.spark,
             lambda: save_wide(form_table(wide, form)),
             lambda: table("quarantined_cells").save(found.quarantine),
-            lambda: table("bad_lines").save(found.bad_lines),
+            lambda: table("bad_lines").save(_with_file_path(found.bad_lines, form)),
             lambda: self._report_gaps(form, found.supplied, table("folder_gaps")),
         )
         return wide_table(self._store, form, file_formats[0]).read()

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardledger.forms import FORMS, Form
+from wardledger.forms import FORMS, Form, study_folders
 from wardledger.functions.periods import in_years
 from wardledger.operators.harmonization import count_unreadable_dates, harmonize, union_forms
 from wardledger.operators.panel import STRICT, PanelRules, build_panel, sort_panel
 from wardledger.plans.extraction import run_extraction, wide_table
+from wardledger.plans.gate import OnFault, pass_gate
 from wardledger.schemas import DATES
 from wardledger.session import run_together
 from wardledger.sources.store import PARQUET, SavedTable, Store
@@ -38,11 +39,14 @@ def run_panel_build(
     *,
     forms: Sequence[Form] = FORMS,
     strict: bool = False,
+    on_fault: OnFault = OnFault.CONTINUE,
 ) -> DataFrame:
     """Extract both forms, then build the panel from their saved tables and return it as saved.
 
-    `forms` may give them other years. With `strict`, unreadable input stops the job.
+    `forms` may give them other years. With `strict`, unreadable input stops the job. `on_fault` puts
+    the quality gate first. A build that stops leaves the earlier wide tables and panel as they are.
     """
+    filings = pass_gate(filings.within(study_folders(forms)), variable_map, store, on_fault)
     run_extraction(filings, variable_map, forms, store, file_formats=[file_format], strict=strict)
     return save_panel(store, rules, file_format)
 

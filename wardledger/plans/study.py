@@ -9,12 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.forms import FORMS, Form
+from wardledger.forms import FORMS, Form, study_folders
 from wardledger.functions.sql import named
 from wardledger.operators.panel import STRICT, PanelRules
 from wardledger.operators.prices import SAMPLE_YEAR, analysis_sample
 from wardledger.plans.analysis import STRICT_STUDY, save_effect_table
 from wardledger.plans.extraction import Extractor, wide_table
+from wardledger.plans.gate import FAULTS, OnFault, admitted_filings, inspect_filings
 from wardledger.plans.panel import panel_table, save_panel
 from wardledger.session import run_together
 from wardledger.sources.filesystem import Directory
@@ -31,7 +32,7 @@ class Stage:
     name: str
     output: SavedTable
     control_column: str
-    run: Callable[[], DataFrame]
+    run: Callable[[], object]
 
     def complete(self, progress: Directory, *depends_on: object) -> int:
         """Run the stage unless it has finished on the same inputs; return its output's version.
@@ -69,17 +70,25 @@ def run_study(
     *,
     forms: Sequence[Form] = FORMS,
     strict: bool = False,
+    on_fault: OnFault = OnFault.CONTINUE,
 ) -> DataFrame:
     """Run the five stages, each on the saved outputs of earlier ones, and summarise them.
 
     After a stop, call it again with the same arguments: finished stages are not redone, and a
     half-written output is never read. The result has `stage`, `row_count` and `control_total`.
     `forms` may give both forms other years and file names. With `strict`, unreadable input stops
-    the job.
+    the job. `on_fault` puts the quality gate first; input that has passed is not inspected again.
     """
     filings, variable_map = open_input(spark, input_path, forms)
     store = Store(spark, output_path)
     progress = Directory(spark, store.path("progress"))
+    fingerprint = input_fingerprint(spark, input_path, forms)
+    raw = (fingerprint, sorted(variable_map.entries), *forms, strict, str(on_fault))
+    if on_fault != OnFault.CONTINUE:
+        filings = filings.within(study_folders(forms))
+        inspect = partial(inspect_filings, filings, variable_map, store, on_fault)
+        Stage("quality_gate", store.table(FAULTS), "report", inspect).complete(progress, raw)
+        filings = admitted_filings(filings, store, on_fault)
     extractor = Extractor(filings, variable_map, forms, store, strict=strict)
 
     extractions = [
@@ -108,7 +117,6 @@ def run_study(
         lambda: save_effect_table(sample_table.read(), store),
     )
 
-    raw = (input_fingerprint(spark, input_path), sorted(variable_map.entries), *forms, strict)
     wide_versions = run_together(
         spark, *[partial(stage.complete, progress, raw) for stage in extractions]
     )

@@ -2,11 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardledger.errors import DataQualityError
+from wardledger.estimators.fixed_effects import two_way_fixed_effects
+from wardledger.operators.faults import BAD_DATE, BAD_NUMBER
 from wardledger.plans import study
 from wardledger.plans.analysis import LENIENT_STUDY, STRICT_STUDY, Variant, run_analysis
-from wardledger.plans.panel import run_panel_build
-from wardledger.queries.loading import scratch_store
-from wardledger.sources.inputs import open_input
+from wardledger.plans.gate import FAULTS, OnFault, pass_gate
+from wardledger.plans.panel import panel_table, run_panel_build
+from wardledger.plans.vintages import run_vintages
+from wardledger.queries.loading import scratch_store, study_filings, study_prices
+from wardledger.sources.inline import inline_table
+from wardledger.sources.inputs import open_input, read_variable_map
+from wardledger.sources.tables import Filings, read_table
+
+_GATED_BUILD = (
+    "run STRING, outcome STRING, header_rows BIGINT, bad_dates BIGINT, bad_numbers BIGINT,"
+    " panel_rows BIGINT, control_total DOUBLE"
+)
 
 
 def _build_and_analyze(spark: SparkSession, folder: str, variant: Variant) -> DataFrame:
@@ -29,3 +41,40 @@ def analysis_report_lenient(spark: SparkSession, folder: str) -> DataFrame:
 def run_study(spark: SparkSession, folder: str) -> DataFrame:
     """The row count and control total of each stage from raw filings to the effect table."""
     return study.run_study(spark, folder, scratch_store(spark).root)
+
+
+def study_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved effect table before all deliveries and after each, to show how they revise it."""
+    lines = read_table(spark, folder, "delivery_lines")
+    return run_vintages(*open_input(spark, folder), lines, scratch_store(spark))
+
+
+def ate_fixed_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """The penalty's effect on price from changes within hospitals, over all the study's years."""
+    prices = study_prices(spark, folder)
+    effect = two_way_fixed_effects(prices, "price", "penalty", "provider_number", "year")
+    return effect.withColumnRenamed("n_units", "n_hospitals")
+
+
+def panel_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Two builds in one store that stop at faults: of the screened reports, then of all as filed.
+
+    Each row shows whether its build saved a panel, and what the store holds afterwards.
+    """
+    filings, variable_map = study_filings(spark, folder), read_variable_map(spark, folder)
+    store = scratch_store(spark)
+
+    def build(run: str, taken: Filings) -> tuple:
+        try:
+            run_panel_build(taken, variable_map, store, on_fault=OnFault.STOP)
+            outcome = "saved"
+        except DataQualityError:
+            outcome = "stopped"
+        kinds = [f"count_if(kind = '{kind}')" for kind in (BAD_DATE, BAD_NUMBER)]
+        faults = store.table(FAULTS).read().selectExpr(*kinds).first()
+        saved = panel_table(store).read().selectExpr("count(*)", "sum(tot_charges)").first()
+        return run, outcome, taken.headers.count(), *faults, *saved
+
+    screened = pass_gate(filings, variable_map, store, OnFault.SCREEN)
+    runs = [build("screened", screened), build("as_filed", filings)]
+    return inline_table(spark, runs, _GATED_BUILD)

@@ -29,6 +29,17 @@ class Directory:
     def _child(self, name: str):
         return self._hadoop_path(posixpath.join(self.path, name))
 
+    def exists(self) -> bool:
+        """Whether anything lies at the folder's path."""
+        return self._fs.exists(self._hadoop_path(self.path))
+
+    def move_to(self, path: str) -> None:
+        """Give the folder another path on the same file system, where nothing lies yet."""
+        source, target = self._hadoop_path(self.path), self._hadoop_path(path)
+        self._fs.mkdirs(self._fs.makeQualified(target).getParent())
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise OSError(f"Could not move {self.path} to {path}")
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder lies at this relative path."""
         return self._fs.exists(self._child(name))

@@ -17,14 +17,15 @@ _RAW_TABLES = {
     "numeric_cells": NUMERIC_KIND,
     "alpha_cells": ALPHA_KIND,
 }
-_FORM_FOLDERS = tuple(form.version for form in FORMS)
 
 
-def _is_in_year_folders(spark: SparkSession, path: str, name: str) -> bool:
+def _is_in_year_folders(
+    spark: SparkSession, path: str, name: str, forms: Sequence[Form] = FORMS
+) -> bool:
     directory = Directory(spark, path)
     if directory.contains(f"{name}.parquet"):
         return False
-    if any(map(directory.contains, _FORM_FOLDERS)):
+    if any(directory.contains(form.root) for form in forms):
         return True
     raise FileNotFoundError(f"{path} holds neither {name}.parquet nor year folders")
 
@@ -38,7 +39,7 @@ def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_filings(spark: SparkSession, path: str, forms: Sequence[Form] = FORMS) -> Filings:
     """The headers and both kinds of cells under `path`, of all years. `forms` name their files."""
-    if any(_is_in_year_folders(spark, path, name) for name in _RAW_TABLES):
+    if any(_is_in_year_folders(spark, path, name, forms) for name in _RAW_TABLES):
         return scan_year_folders(spark, path, forms)
     return Filings(*(read_table(spark, path, name) for name in _RAW_TABLES))
 
@@ -59,10 +60,10 @@ def open_input(
     return read_filings(spark, path, forms), read_variable_map(spark, path)
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> int | None:
+def input_fingerprint(spark: SparkSession, path: str, forms: Sequence[Form] = FORMS) -> int | None:
     """A hash of the names, sizes and times of change of the filings' files. No content is read."""
     directory = Directory(spark, path)
-    candidates = (*(f"{name}.parquet" for name in _RAW_TABLES), *_FORM_FOLDERS)
+    candidates = (*(f"{name}.parquet" for name in _RAW_TABLES), *(form.root for form in forms))
     parts = [posixpath.join(path, name) for name in candidates if directory.contains(name)]
     files = spark.read.load(parts, "binaryFile", recursiveFileLookup=True)
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

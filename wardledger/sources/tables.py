@@ -1,7 +1,7 @@
 """The raw input as Parquet tables: `<folder>/<table>.parquet`, each a file or a directory."""
 
 import posixpath
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,12 +43,12 @@ class Filings:
     def within(self, folders: Collection[Folder]) -> "Filings":
         """The filings of these year folders only."""
         wanted = in_folders(folders)
-        return Filings(
-            self.headers.where(wanted),
-            self.numeric_cells.where(wanted),
-            self.alpha_cells.where(wanted),
-            self.as_read and self.as_read.within(folders),
-        )
+        return self.transform(lambda table: table.where(wanted))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Filings":
+        """The filings with the same step applied to each table."""
+        tables = map(step, (self.headers, self.numeric_cells, self.alpha_cells))
+        return Filings(*tables, self.as_read and self.as_read.transform(step))
 
 
 def in_folders(folders: Iterable[Folder]) -> Column:

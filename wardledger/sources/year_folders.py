@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardledger.forms import ALPHA_KIND, FILE_KINDS, FOLDER_PREFIX, FORMS, HEADER_KIND, Form
+from wardledger.forms import FILE_KINDS, FOLDER_PREFIX, FORMS, HEADER_KIND, Form
 from wardledger.schemas import CELL_FILE, HEADER_FILE
 from wardledger.sources.filesystem import Directory
 from wardledger.sources.tables import BAD_LINE, Filings
@@ -39,27 +39,29 @@ def scan_files(
     inferred. A file may also be a directory of parts. A line that does not fit its schema is in
     `BAD_LINE`, which is null for all others.
 
-    Quoted text cells may hold line breaks, so each of their files is read by one task. Headers and
-    numeric cells may not, and their files are split.
+    A file that may hold quoted line breaks is read by one task. Unless the form says otherwise,
+    only those of text cells may, and the files of headers and numeric cells are split.
     """
     fields = HEADER_FILE if kind == HEADER_KIND else CELL_FILE
     schema = StructType(list(fields)).add(BAD_LINE, "string")
     directory = Directory(spark, root)
 
     def scan_form(form: Form) -> DataFrame:
-        folders = f"{form.version}/{form.folder_prefix}"
+        folders = f"{form.root}/{form.folder_prefix}"
         years = [int(name[-4:]) for name in directory.names(folders + "[0-9]" * 4)]
         files = filter(directory.contains, (form.file_path(year, kind) for year in years))
-        reader = spark.read.options(**_DIALECT, **(_MULTILINE if kind == ALPHA_KIND else {}))
+        multiline = kind in form.multiline_kinds
+        reader = spark.read.options(**_DIALECT, **(_MULTILINE if multiline else {}))
         rows = reader.csv([posixpath.join(root, file) for file in files], schema)
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         year = folder_year(path, f"/{folders}")
-        return rows.withColumns({"form_version": F.lit(form.version), "folder_year": year})
+        columns = {"form_version": F.lit(form.version), "folder_year": year}
+        if multiline:
+            last = fields.names[-1]
+            columns[last] = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+        return rows.withColumns(columns)
 
     rows = reduce(DataFrame.unionByName, map(scan_form, forms))
-    if kind == ALPHA_KIND:
-        text = F.regexp_replace("itm_val_num", r"\r\z", "")
-        rows = rows.withColumn("itm_val_num", F.nullif(text, F.lit("")))
     unnumbered = F.when(F.isnull("rpt_rec_num"), F.to_csv(F.struct(*fields.names)))
     return rows.withColumn(BAD_LINE, F.rtrim(F.coalesce(BAD_LINE, unnumbered), F.lit("\r\n")))
 
