@@ -63,6 +63,32 @@ def test_a_passage_in_most_documents_and_odd_rows(spark):
     assert as_tuples(result, "doc_id", "text") == in_order(expected + unchanged)
 
 
+def test_no_verbatim_repeat_hides_behind_earlier_parts_of_it(spark):
+    rng = random.Random(13)
+    passages = [prose(rng, 50) for _ in range(40)]
+    parts = [passage.rsplit(" ", 1)[0] + " other" for passage in passages]
+    firsts = [f"{part} {whole}" for part, whole in zip(parts[:20], passages)] + passages[20:]
+    texts = [*parts[20:], *firsts, *passages]
+    result = remove_near_passages(documents(spark, enumerate(texts)).repartition(3))
+    expected = enumerate([*parts[20:], *firsts, *[""] * len(passages)])
+    assert as_tuples(result, "doc_id", "text") == in_order(expected)
+
+
+def test_every_verbatim_repeat_goes_among_copies_of_edited_copies(spark):
+    rng = random.Random(14)
+    texts = [prose(rng, 150)]
+    for _ in range(300):
+        texts.append(edited(rng, rng.choice(texts), 4))
+    result = remove_near_passages(documents(spark, enumerate(texts)).repartition(4))
+    first_holder = {}
+    for row in result.orderBy("doc_id").collect():
+        parts = texts[row.doc_id].encode().split()
+        starts = arrays.offsets_of([len(part) + 1 for part in parts])
+        for at in range(len(parts) - 49):
+            if first_holder.setdefault(tuple(parts[at : at + 50]), row.doc_id) != row.doc_id:
+                assert any(a <= starts[at] and starts[at + 50] - 1 <= b for a, b in row.spans)
+
+
 def test_one_word_over_and_over_takes_no_quadratic_time(spark):
     docs = documents(spark, [(1, "la " * 400_000), (2, "la " * 500_000 + "end")])
     result = remove_near_passages(docs)
@@ -89,4 +115,4 @@ def test_the_query_removes_the_passages_that_brute_force_finds(spark, small_tabl
         assert row.n_words == len(parts) and 0.8 * row.n_removed_words <= covered[5].sum()
         due += covered[50].sum()
         missed += max(0, covered[50].sum() - row.n_removed_words)
-    assert due > 10_000 and missed <= 0.002 * due
+    assert due > 10_000 and missed == 0

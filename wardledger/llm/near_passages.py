@@ -6,10 +6,16 @@
    bucket, and no bucket's windows are ever paired with each other.
 3. An interval join over all signatures unites the collisions of two documents into candidates.
 4. Each candidate is aligned with its source, and verified by exact Jaccard similarity.
+5. The earliest window of a signature may hold only a part of what later ones share. So the passages
+   of candidates that no source holds verbatim collide again, under a hash of all their shingles.
+
+No verbatim repeat escapes. Every window whose signature two documents share is in a candidate, the
+earliest with itself as the source, so a passage's first copy always reaches the last step.
 """
 
 import bisect
 import functools
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wardledger.llm import arrays, tasks
 from wardledger.llm.compact_windows import signature_runs
-from wardledger.llm.texts import Texts
+from wardledger.llm.texts import Texts, Words
 
 _PLACE = np.dtype([("id", "<i8"), ("digest", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _WINDOW = np.dtype([("signature", "<u8"), ("place", _PLACE)])
@@ -36,6 +42,7 @@ _ADDED = (
     "n_words long, n_removed_words long, n_spans long, "
     "spans array<struct<start: long, end: long>>, source_doc_ids array<long>, text string"
 )
+_OWN = "(id = source_id AND digest = source_digest)"
 _TEXT_BYTES_PER_BUCKET = 2**25
 _CHUNK_BYTES = 2**23
 
@@ -69,7 +76,8 @@ def remove_near_passages(
     Words lie between ASCII white space, and A to Z count as a to z. Adds `n_words`,
     `n_removed_words`, the removed byte `spans` of the input, their number `n_spans`, and
     `source_doc_ids`, earlier documents that hold them. Which of several such documents is named
-    can depend on the partitioning. Repeats within one document stay.
+    can depend on the partitioning. Every verbatim repeat is cut, and a near one with the odds that
+    `Passages` states. Repeats within one document stay.
 
     Every row gives one row. A null text becomes empty, and a text of any length is read whole.
     Rows that agree in `doc_id` and text are one document and get one result; other ties are ordered
@@ -81,17 +89,29 @@ def remove_near_passages(
     # Sorting makes a task that is run again cut the same chunks.
     ordered = rows.texts.sortWithinPartitions("id", "digest")
     windows = tasks.map_batches(ordered, functools.partial(_sign, passages, buckets), _PARCELS)
-    collisions = tasks.map_buckets(windows, functools.partial(_collide, buckets), _PARCELS)
-    candidates = tasks.map_buckets(collisions, _list_candidates, _CANDIDATES)
+    candidates = _collisions(windows, buckets)
 
-    sources = rows.texts.dropDuplicates(["id", "digest"]).toDF("source_id", "source_digest", "text")
+    texts = rows.texts.dropDuplicates(["id", "digest"])
+    sources = texts.toDF("source_id", "source_digest", "text")
     excerpt = "substring(CAST(text AS BINARY), source_start + 1, source_end - source_start)"
-    found = (
-        candidates.join(sources, ["source_id", "source_digest"])
-        .groupBy("id", "digest")
-        .agg(F.expr(f"collect_list(struct(start, end, source_id, {excerpt} AS excerpt)) AS found"))
-    )
-    return rows.finish(tasks.save_scratch(found, "passages"), functools.partial(_verify, passages))
+    with_sources = candidates.join(sources, ["source_id", "source_digest"])
+    found = _per_document(with_sources, "source_digest", f"if({_OWN}, NULL, {excerpt}) AS excerpt")
+    verify = functools.partial(_verify, passages, buckets)
+    verified = tasks.map_batches(texts.join(found, ["id", "digest"]), verify, _PARCELS)
+
+    repeats = _collisions(tasks.save_scratch(verified, "verified"), buckets).where(f"NOT {_OWN}")
+    return rows.finish(tasks.save_scratch(_per_document(repeats), "passages"), _cut)
+
+
+def _collisions(parcels: DataFrame, buckets: int) -> DataFrame:
+    """A row per stretch of a document whose windows collide with those of one source."""
+    collided = tasks.map_buckets(parcels, functools.partial(_collide, buckets), _PARCELS)
+    return tasks.map_buckets(collided, _list_candidates, _CANDIDATES)
+
+
+def _per_document(stretches: DataFrame, *further: str) -> DataFrame:
+    fields = ", ".join(["start", "end", "source_id", *further])
+    return stretches.groupBy("id", "digest").agg(F.expr(f"collect_list(struct({fields})) AS found"))
 
 
 def _sign(passages: Passages, buckets: int, batches: Iterator[pa.RecordBatch]):
@@ -102,30 +122,67 @@ def _sign(passages: Passages, buckets: int, batches: Iterator[pa.RecordBatch]):
         chunk = chunk.filter(arrays.run_heads(chunk["id"].to_numpy(), chunk["digest"].to_numpy()))
         parts = tasks.chunks([chunk], budget=2**19)
         windows = np.concatenate([_windows(part, passages, seeds) for part in parts])
-        earliest, collisions = _pair_with_earliest(windows)
-        yield tasks.parcels(arrays.bucket_of(earliest["signature"], buckets), windows=earliest)
-        yield _by_document(_join_intervals(collisions), buckets)
+        yield from _dispatch(windows, buckets)
+
+
+def _dispatch(windows: np.ndarray, buckets: int):
+    earliest, collisions = _pair_with_earliest(windows)
+    yield tasks.parcels(arrays.bucket_of(earliest["signature"], buckets), windows=earliest)
+    yield _by_document(_join_intervals(collisions), buckets)
+
+
+class _Shingled:
+    """The shingles of a batch of documents. A passage goes by the number of its first shingle."""
+
+    def __init__(self, docs: pa.RecordBatch, passages: Passages):
+        self._docs, self._passages = docs, passages
+        self._texts = Texts.of(docs["text"])
+        self._words = self._texts.words()
+        self.shingles, self.offsets = self._words.shingles(passages.shingle_words)
+        self._to_word = self._words.offsets - self.offsets
+
+    def places(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The document and the bytes that each run of passages covers."""
+        doc = np.searchsorted(self.offsets, first, "right") - 1
+        to_word, origin = self._to_word[doc], self._texts.offsets[doc]
+        places = np.empty(len(doc), _PLACE)
+        for field in ("id", "digest"):
+            places[field] = self._docs[field].to_numpy()[doc]
+        places["start"] = self._words.starts[first + to_word] - origin
+        places["end"] = self._words.ends[last + to_word + self._passages.min_words - 1] - origin
+        return places
+
+    def windows(self, signature: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        windows = np.empty(len(signature), _WINDOW)
+        windows["signature"], windows["place"] = signature, self.places(first, last)
+        return windows
+
+    def shingle_ranges(self, stretches: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, end = _word_ranges(self._texts, self._words, stretches, doc)
+        overhang = self._passages.shingle_words - 1
+        return first - self._to_word[doc], end - self._to_word[doc] - overhang
+
+
+def _word_ranges(texts: Texts, words: Words, stretches: pa.Array, doc: np.ndarray):
+    """The words of the batch at which stretches, given in bytes of their texts, start and end."""
+    return tuple(
+        np.searchsorted(words.starts, texts.offsets[doc] + stretches.field(side).to_numpy())
+        for side in ("start", "end")
+    )
 
 
 def _windows(docs: pa.RecordBatch, passages: Passages, seeds: np.ndarray) -> np.ndarray:
     """Each run of passages with one signature, and the bytes that it covers."""
-    texts = Texts.of(docs["text"])
-    words = texts.words()
-    shingles, offsets = words.shingles(passages.shingle_words)
-    runs = [signature_runs(shingles, offsets, passages.width, own) for own in seeds]
-    signature, first, last = map(np.concatenate, zip(*runs))
-    doc = np.searchsorted(offsets, first, "right") - 1
-    to_word = (words.offsets - offsets)[doc]
-    windows = np.empty(len(doc), _WINDOW)
-    windows["signature"], place = signature, windows["place"]
-    place["id"], place["digest"] = docs["id"].to_numpy()[doc], docs["digest"].to_numpy()[doc]
-    place["start"] = words.starts[first + to_word] - texts.offsets[doc]
-    place["end"] = words.ends[last + to_word + passages.min_words - 1] - texts.offsets[doc]
-    return windows
+    batch = _Shingled(docs, passages)
+    runs = [signature_runs(batch.shingles, batch.offsets, passages.width, own) for own in seeds]
+    return batch.windows(*map(np.concatenate, zip(*runs)))
 
 
 def _pair_with_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of each signature's earliest document, and the collisions of all others."""
+    """The windows of each signature's earliest document, and collisions with the first of them.
+
+    All windows of a signature collide, those of that document too, if several documents share it.
+    """
     order = arrays.stable_order(np.ascontiguousarray(windows["signature"]))
     heads = arrays.run_heads(windows["signature"][order])
     shared = ~(heads & np.roll(heads, -1))
@@ -135,8 +192,9 @@ def _pair_with_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows, places = rows[order], places.take(order)
     sources = places.take(arrays.run_offsets(group)[group])
     later = (places["id"] != sources["id"]) | (places["digest"] != sources["digest"])
-    collisions = np.empty(later.sum(), _COLLISION)
-    collisions["place"], collisions["source"] = places[later], sources[later]
+    colliding = np.isin(group, group[later], kind="table")
+    collisions = np.empty(colliding.sum(), _COLLISION)
+    collisions["place"], collisions["source"] = places[colliding], sources[colliding]
     return np.delete(windows, rows[later]), collisions
 
 
@@ -178,29 +236,62 @@ def _list_candidates(parcels: pa.Table):
     }
 
 
-def _verify(passages: Passages, texts: Texts, found: pa.Array):
-    """Check the candidates of a batch of texts, and cut out what holds."""
-    candidates, offsets = arrays.from_lists(found)
-    doc, words = arrays.owners(offsets), texts.words()
-    shingles, shingle_offsets = words.shingles(passages.shingle_words)
-    excerpts = Texts.of(candidates.field("excerpt")).words()
-    theirs, their_offsets = excerpts.shingles(passages.shingle_words)
-    first_word, end_word = (
-        np.searchsorted(words.starts, texts.offsets[doc] + candidates.field(side).to_numpy())
-        for side in ("start", "end")
-    )
-    to_shingle, overhang = (shingle_offsets - words.offsets)[doc], passages.shingle_words - 1
-
-    removed, sources = [], [set() for _ in range(len(texts))]
-    for at, source in enumerate(candidates.field("source_id").to_pylist()):
-        own = shingles[first_word[at] + to_shingle[at] : end_word[at] + to_shingle[at] - overhang]
-        other = theirs[their_offsets[at] : their_offsets[at + 1]]
+def _verify(passages: Passages, buckets: int, batches: Iterator[pa.RecordBatch]):
+    for docs in tasks.chunks(batches, budget=2**20):
+        repeats, unsettled = _check_candidates(docs, passages)
+        yield _by_document(repeats, buckets)
+        yield from _dispatch(unsettled, buckets)
+
+
+def _check_candidates(docs: pa.RecordBatch, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches that repeat their source, and a window per passage that none holds verbatim."""
+    batch, width = _Shingled(docs, passages), passages.width
+    candidates, offsets = arrays.from_lists(docs["found"])
+    starts, ends = batch.shingle_ranges(candidates, arrays.owners(offsets))
+    theirs, bounds = Texts.of(candidates.field("excerpt")).words().shingles(passages.shingle_words)
+
+    candidate, passage, content = _hash_passages(batch.shingles, starts, ends, width)
+    holder, _, held = _hash_passages(theirs, bounds[:-1], bounds[1:], width)
+    verbatim = pc.is_in(
+        content + candidate.view(np.uint64), pa.array(held + holder.view(np.uint64))
+    ).to_numpy(zero_copy_only=False)
+    copied, copied_from = passage[verbatim], candidate[verbatim]
+    runs = arrays.run_offsets(copied_from, copied - np.arange(len(copied)))
+    stretches = list(zip(copied_from[runs[:-1]], copied[runs[:-1]], copied[runs[1:] - 1]))
+
+    unsettled = np.isin(passage, copied, invert=True, kind="table")
+    for at in np.unique(candidate[unsettled & (np.diff(bounds) > 0)[candidate]]).tolist():
+        own, other = batch.shingles[starts[at] : ends[at]], theirs[bounds[at] : bounds[at + 1]]
         for start, end in similar_stretches(own.tolist(), other.tolist(), passages):
-            removed.append((first_word[at] + start, first_word[at] + end + overhang, doc[at]))
-            sources[doc[at]].add(source)
+            stretches.append((at, starts[at] + start, starts[at] + end - width))
+
+    source, first, last = np.array(stretches, np.int64).reshape(-1, 3).T
+    repeats = np.zeros(len(source), _COLLISION)
+    repeats["place"] = batch.places(first, last)
+    for field in ("id", "digest"):
+        repeats["source"][field] = candidates.field(f"source_{field}").to_numpy()[source]
+    left, once = np.unique(passage[unsettled], return_index=True)
+    return repeats, batch.windows(content[unsettled][once], left, left)
+
+
+def _hash_passages(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int):
+    """(range, first shingle, sum of all its shingles) of every passage within these ranges."""
+    counts = np.maximum(ends - starts - width + 1, 0)
+    first = arrays.ranges(starts, counts)
+    sums = np.zeros(len(shingles) + 1, np.uint64)
+    np.cumsum(shingles, out=sums[1:])
+    return np.repeat(np.arange(len(counts)), counts), first, sums[first + width] - sums[first]
+
+
+def _cut(texts: Texts, found: pa.Array):
+    """Cut the repeated stretches out of a batch of texts."""
+    repeats, offsets = arrays.from_lists(found)
+    doc, words = arrays.owners(offsets), texts.words()
+    low, high = _word_ranges(texts, words, repeats, doc)
+    source_ids = repeats.field("source_id").to_pylist()
+    sources = [set(source_ids[start:end]) for start, end in itertools.pairwise(offsets.tolist())]
 
     # Adding the document's number keeps spans of neighbouring documents apart.
-    low, high, doc = np.array(removed, np.int64).reshape(-1, 3).T
     low, high = arrays.merge_intervals(low + doc, high + doc)
     offsets = np.searchsorted(low, words.offsets + np.arange(len(texts) + 1))
     doc = arrays.owners(offsets)
