@@ -50,7 +50,8 @@ def test_a_treatment_that_the_indicators_explain_has_no_effect_at_any_size(spark
     for treatment, defined in [("week > 3", False), ("(week > 3) <> (id = 1)", True)]:
         treated = rows.selectExpr("*", f"{treatment} AS advertised")
         fit = two_way_fixed_effects(treated, "sales", "advertised", "shop", "week").first()
-        assert (fit.n_switchers, fit.ate is not None, fit.se is not None) == (5000, defined, defined)
+        assert fit.n_switchers == 5000
+        assert (fit.ate is not None) == (fit.se is not None) == defined
 
 
 def test_no_rows_one_period_and_too_many(spark):

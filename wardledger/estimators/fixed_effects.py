@@ -39,8 +39,8 @@ def two_way_fixed_effects(
     `rows` is read twice. More than `max_periods` periods are refused, never cut.
     """
     design = Design(outcome, treatment)
-    columns = named(unit=quoted(unit), label=f"string({quoted(period)})", arm=design.arm, y=design.y)
-    cases = design.complete_cases(rows).select(*columns).dropna()
+    keys = named(unit=quoted(unit), label=f"string({quoted(period)})")
+    cases = design.complete_cases(rows).select(*keys, *named(arm=design.arm, y=design.y)).dropna()
     labels = sorted(row.label for row in cases.select("label").distinct().take(max_periods + 1))
     if len(labels) > max_periods:
         raise ValueError(f"{period} has more than {max_periods} values")
@@ -93,7 +93,8 @@ def _period_effects(histories: DataFrame, periods: int) -> tuple[np.ndarray, np.
         centered="array(sum(n * (arm - mean_arm)), sum(n * (y - mean_y)))",
     )
     cells = histories.selectExpr("mean_arm", "mean_y", "shares", "inline(cells)")
-    _, overlap, centered = map(np.array, zip(*sorted(cells.groupBy("period").agg(*totals).collect())))
+    per_period = sorted(cells.groupBy("period").agg(*totals).collect())
+    _, overlap, centered = map(np.array, zip(*per_period))
 
     connected = overlap > 0
     for _ in range(periods.bit_length()):

@@ -21,7 +21,7 @@ Folder = tuple[str, int]
 class Form:
     """A form version, the year folders that the study reads, and its variables in table order.
 
-    `file_names` has a name for each of `FILE_KINDS`, in which `{prefix}` and `{year}` are filled in.
+    `file_names` has a name for each of `FILE_KINDS`, with `{prefix}` and `{year}` to be filled in.
     Files of the `multiline_kinds` may hold quoted line breaks, and so cannot be split over tasks.
     """
 

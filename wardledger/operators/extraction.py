@@ -162,8 +162,8 @@ class Extraction(NamedTuple):
 
     `quarantine` has the report, variable and address of each mapped cell that gave no value, and a
     `reason`. For 'junk', `filed` is the text. For 'conflict', `filed` and `also_filed` are the
-    extreme values. `bad_lines` has the folder, `file_kind` and `line_text` of each distinct CSV line
-    that does not fit its file. `supplied` has the folders that hold mapped cells of both kinds.
+    extreme values. `bad_lines` has the folder, `file_kind` and `line_text` of each distinct CSV
+    line that does not fit its file. `supplied` has the folders that hold mapped cells of both kinds.
     """
 
     wide: DataFrame

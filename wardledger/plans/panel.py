@@ -43,8 +43,8 @@ def run_panel_build(
 ) -> DataFrame:
     """Extract both forms, then build the panel from their saved tables and return it as saved.
 
-    `forms` may give them other years. With `strict`, unreadable input stops the job. `on_fault` puts
-    the quality gate first. A build that stops leaves the earlier wide tables and panel as they are.
+    `forms` may give them other years. With `strict`, unreadable input stops the job. `on_fault`
+    puts the quality gate first. A build that stops leaves the earlier tables as they are.
     """
     filings = pass_gate(filings.within(study_folders(forms)), variable_map, store, on_fault)
     run_extraction(filings, variable_map, forms, store, file_formats=[file_format], strict=strict)

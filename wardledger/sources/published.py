@@ -27,7 +27,7 @@ def publish_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Each file has a header line, and the files' names follow the order of the rows. They are written
     under `<path>.editions`, and then change places with the earlier edition, which is kept there.
-    So readers never see a mix of two; a stop between both moves leaves the path empty until a rerun.
+    So the path never holds a mix of two; a stop between both moves leaves it empty until a rerun.
     """
     spark, path = rows.sparkSession, path.rstrip("/")
     check_destination(spark, path)
