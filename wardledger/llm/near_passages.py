@@ -89,12 +89,12 @@ def remove_near_passages(
     # Sorting makes a task that is run again cut the same chunks.
     ordered = rows.texts.sortWithinPartitions("id", "digest")
     windows = tasks.map_batches(ordered, functools.partial(_sign, passages, buckets), _PARCELS)
-    candidates = _collisions(windows, buckets)
+    candidates = tasks.save_scratch(_collisions(windows, buckets), "candidates")
 
     texts = rows.texts.dropDuplicates(["id", "digest"])
     sources = texts.toDF("source_id", "source_digest", "text")
     excerpt = "substring(CAST(text AS BINARY), source_start + 1, source_end - source_start)"
-    with_sources = candidates.join(sources, ["source_id", "source_digest"])
+    with_sources = candidates.hint("merge").join(sources, ["source_id", "source_digest"])
     found = _per_document(with_sources, "source_digest", f"if({_OWN}, NULL, {excerpt}) AS excerpt")
     verify = functools.partial(_verify, passages, buckets)
     verified = tasks.map_batches(texts.join(found, ["id", "digest"]), verify, _PARCELS)
