@@ -100,7 +100,8 @@ def remove_near_passages(
     verified = tasks.map_batches(texts.join(found, ["id", "digest"]), verify, _PARCELS)
 
     repeats = _collisions(tasks.save_scratch(verified, "verified"), buckets).where(f"NOT {_OWN}")
-    return rows.finish(tasks.save_scratch(_per_document(repeats), "passages"), _cut)
+    # Like the candidates, the repeats grow with the corpus, so they are joined alike at any size.
+    return rows.finish(tasks.save_scratch(_per_document(repeats), "passages").hint("merge"), _cut)
 
 
 def _collisions(parcels: DataFrame, buckets: int) -> DataFrame:
