@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -8,6 +9,22 @@ from tests.llm.corpora import as_tuples, documents, edited, in_order, prose
 from wardledger.llm import arrays, queries
 from wardledger.llm.compact_windows import signature_runs
 from wardledger.llm.near_passages import remove_near_passages
+from wardledger.llm.passage_partners import choose_probes, count_holders, pair_with_holders
+from wardledger.llm.texts import Texts
+
+
+def signatures_of(passage: list[str]) -> set[tuple]:
+    shingles = Texts.of(pa.array([" ".join(passage)])).words().shingles(5)[0]
+    seeds = arrays.mix(np.arange(1, 7, dtype=np.uint64) * arrays.GOLDEN_GAMMA) | 1
+    return {tuple((shingles * seed).min() for seed in own) for own in seeds.reshape(3, 2)}
+
+
+def shingles_of(words: list) -> list[int]:
+    return [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)]
+
+
+def jaccard(left: list[int], right: list[int]) -> float:
+    return len({*left} & {*right}) / len({*left, *right})
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -89,6 +106,45 @@ def test_every_verbatim_repeat_goes_among_copies_of_edited_copies(spark):
                 assert any(a <= starts[at] and starts[at + 50] - 1 <= b for a, b in row.spans)
 
 
+def test_edited_copies_around_a_frequent_line_meet_their_true_source(spark):
+    # The line and the words around it are made up for the test.
+    line = [f"line{at}" for at in range(40)]
+    texts = [line + [f"own{n}x{at}" for at in range(10)] for n in range(150)]
+    texts += [[*line, f"edit{n}", *words[41:]] for n, words in enumerate(texts[50:])]
+    shingles = list(map(shingles_of, texts))
+    due = {
+        (n, 50, (source,))
+        for n, own in enumerate(shingles)
+        for source in range(n)
+        if jaccard(own, shingles[source]) >= 0.8
+    }
+    docs = documents(spark, enumerate(map(" ".join, texts))).repartition(3)
+    result = remove_near_passages(docs).where("n_spans > 0").collect()
+    cut = {(row.doc_id, row.n_removed_words, tuple(row.source_doc_ids)) for row in result}
+    signatures = list(map(signatures_of, texts))
+    colliding = {copy for copy in due if signatures[copy[0]] & signatures[copy[2][0]]}
+    assert len(due) == 100 and colliding <= cut <= due and len(cut) >= 95
+
+
+def test_a_frequent_line_alone_pairs_no_regions(spark):
+    line = " ".join(f"line{at}" for at in range(49))
+    rows = [(n, 0, f"before{n} {line} after{n % 199}".encode(), None) for n in range(200)]
+    schema = "region long, start int, excerpt binary, found array<struct<start: int, end: int>>"
+    regions = documents(spark, rows, schema)
+    counts = count_holders(regions, 5, buckets=4)
+    probes = choose_probes(regions, counts, 5, 46, 0.8)
+    assert as_tuples(pair_with_holders(probes, counts, len(rows))) == [(199, 0)]
+
+
+def test_a_source_behind_many_holders_of_each_of_its_shingles_is_found(spark):
+    words = [f"word{at}" for at in range(50)]
+    copy = [*words[:25], "edit", *words[26:]]
+    texts = [text for n in range(20) for text in ([*words[:49], f"a{n}"], [f"b{n}", *words[1:]])]
+    docs = documents(spark, enumerate(map(" ".join, [*texts, words, copy])))
+    result = remove_near_passages(docs).where("n_spans > 0")
+    assert as_tuples(result, "doc_id", "n_removed_words", "source_doc_ids") == [(41, 50, [40])]
+
+
 def test_one_word_over_and_over_takes_no_quadratic_time(spark):
     docs = documents(spark, [(1, "la " * 400_000), (2, "la " * 500_000 + "end")])
     result = remove_near_passages(docs)

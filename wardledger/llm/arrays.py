@@ -84,6 +84,11 @@ def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, n
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def last_at_least(values: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """For each floor, the last place whose value reaches it, or -1."""
+    return len(values) - 1 - np.maximum.accumulate(values[::-1]).searchsorted(floors)
+
+
 def weighted_slices(weights: np.ndarray, budget: int) -> list[slice]:
     """Consecutive slices that each weigh less than the budget plus their last item."""
     cuts = run_offsets(offsets_of(weights)[:-1] // budget).tolist()

@@ -8,9 +8,11 @@
 4. Each candidate is aligned with its source, and verified by exact Jaccard similarity.
 5. The earliest window of a signature may hold only a part of what later ones share. So the passages
    of candidates that no source holds verbatim collide again, under a hash of all their shingles.
+6. A document's candidates unite into regions, and equal regions collapse into the earliest. What is
+   still uncut is verified against every earlier region that `passage_partners` cannot rule out.
 
 No verbatim repeat escapes. Every window whose signature two documents share is in a candidate, the
-earliest with itself as the source, so a passage's first copy always reaches the last step.
+earliest with itself as the source, so a passage's first copy always reaches the last two steps.
 """
 
 import bisect
@@ -28,12 +30,20 @@ from pyspark.sql import functions as F
 
 from wardledger.llm import arrays, tasks
 from wardledger.llm.compact_windows import signature_runs
+from wardledger.llm.passage_partners import (
+    choose_probes,
+    count_holders,
+    may_repeat,
+    pair_with_holders,
+)
 from wardledger.llm.texts import Texts, Words
 
 _PLACE = np.dtype([("id", "<i8"), ("digest", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _WINDOW = np.dtype([("signature", "<u8"), ("place", _PLACE)])
 _COLLISION = np.dtype([("place", _PLACE), ("source", _PLACE)])
 _PARCELS = "bucket int, windows binary, collisions binary"
+_REGIONS = "id long, digest long, start int, excerpt binary"
+_REPEATS = "id long, digest long, start int, end int, source_id long"
 _CANDIDATES = (
     "id long, digest long, start int, end int, "
     "source_id long, source_digest long, source_start int, source_end int"
@@ -45,6 +55,8 @@ _ADDED = (
 _OWN = "(id = source_id AND digest = source_digest)"
 _TEXT_BYTES_PER_BUCKET = 2**25
 _CHUNK_BYTES = 2**23
+# Most copies are settled by a few early holders, so each pass tries this many times more of them.
+_HOLDER_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -97,9 +109,16 @@ def remove_near_passages(
     with_sources = candidates.hint("merge").join(sources, ["source_id", "source_digest"])
     found = _per_document(with_sources, "source_digest", f"if({_OWN}, NULL, {excerpt}) AS excerpt")
     verify = functools.partial(_verify, passages, buckets)
-    verified = tasks.map_batches(texts.join(found, ["id", "digest"]), verify, _PARCELS)
-
-    repeats = _collisions(tasks.save_scratch(verified, "verified"), buckets).where(f"NOT {_OWN}")
+    with_found = texts.join(found, ["id", "digest"])
+    verified = tasks.map_batches(with_found, verify, f"{_PARCELS}, {_REGIONS}")
+    verified = tasks.save_scratch(verified, "verified")
+
+    parcels = verified.where("bucket IS NOT NULL").select("bucket", "windows", "collisions")
+    repeats = _collisions(parcels, buckets).where(f"NOT {_OWN}")
+    repeats = repeats.select("id", "digest", "start", "end", "source_id")
+    repeats = tasks.save_scratch(repeats, "repeats")
+    regions = verified.where("bucket IS NULL").select("id", "digest", "start", "excerpt")
+    repeats = _complete_repeats(_distinct_regions(regions), repeats, passages, buckets)
     # Like the candidates, the repeats grow with the corpus, so they are joined alike at any size.
     return rows.finish(tasks.save_scratch(_per_document(repeats), "passages").hint("merge"), _cut)
 
@@ -110,6 +129,83 @@ def _collisions(parcels: DataFrame, buckets: int) -> DataFrame:
     return tasks.map_buckets(collided, _list_candidates, _CANDIDATES)
 
 
+def _distinct_regions(regions: DataFrame) -> DataFrame:
+    """The regions that equal none of an earlier document, numbered in order as `region`."""
+    regions = regions.withColumn("content", F.xxhash64("excerpt"))
+    firsts = regions.groupBy("content").agg(F.expr("min(struct(id, digest)) AS first"))
+    firsts = firsts.select("content", "first.*").hint("merge")
+    regions = regions.join(firsts, ["content", "id", "digest"], "semi").drop("content")
+    order, partitions = ["id", "digest", "start"], tasks.shuffle_partitions(regions.sparkSession)
+    regions = regions.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    regions = regions.withColumn("region", F.monotonically_increasing_id())
+    return tasks.save_scratch(regions, "regions")
+
+
+def _complete_repeats(
+    regions: DataFrame, repeats: DataFrame, passages: Passages, buckets: int
+) -> DataFrame:
+    """Add to `repeats` until each region is settled or has met all holders of its probes."""
+    counts = tasks.save_scratch(count_holders(regions, passages.shingle_words, buckets), "holders")
+    sources = regions.selectExpr(
+        "region AS partner", "id AS source_id", "digest AS source_digest", "excerpt AS source"
+    )
+    rules = passages.shingle_words, passages.width, passages.similarity
+    partitions = tasks.shuffle_partitions(regions.sparkSession)
+    verify, earliest = functools.partial(_verify_partners, passages), _HOLDER_GROWTH
+    while True:
+        pending = regions.join(_per_document(repeats).hint("merge"), ["id", "digest"], "left")
+        probes = tasks.save_scratch(choose_probes(pending, counts, *rules), "probes")
+        most_holders = probes.agg(F.max("earlier")).first()[0]
+        if most_holders is None:
+            return repeats
+        pairs = pair_with_holders(probes, counts, earliest).join(sources.hint("merge"), "partner")
+        pairs = pairs.repartition(partitions, "region").join(pending.hint("merge"), "region")
+        pairs = pairs.where(f"NOT {_OWN}").sortWithinPartitions("region", "partner")
+        further = tasks.map_batches(pairs, verify, _REPEATS)
+        repeats = repeats.union(tasks.save_scratch(further, "repeats"))
+        if most_holders <= earliest:
+            return repeats
+        regions = regions.join(probes.where(F.col("earlier") > earliest), "region", "semi")
+        earliest *= _HOLDER_GROWTH
+
+
+def _verify_partners(passages: Passages, batches: Iterator[pa.RecordBatch]):
+    """Try each region's partners from the earliest on, and give the stretches that cut more."""
+    region, shingle = None, np.ones(passages.shingle_words, bool)
+    for pairs in tasks.chunks(tasks.chunks(batches, "source", 2**19), "excerpt", 2**20):
+        theirs, bounds = Texts.of(pairs["source"]).words().shingles(len(shingle))
+        numbers, stretches = pairs["region"].to_numpy(), []
+        for first, stop in itertools.pairwise(arrays.run_offsets(numbers).tolist()):
+            if numbers[first] != region:
+                region, origin = numbers[first], pairs["start"][first].as_py()
+                words = Texts.of(pairs["excerpt"][first : first + 1]).words()
+                own = words.shingles(len(shingle))[0]
+                starts, ends = words.starts + origin, words.ends + origin
+                uncut = np.ones(len(starts), bool)
+                for cut in pairs["found"][first].as_py() or []:
+                    uncut[slice(*starts.searchsorted((cut["start"], cut["end"])))] = False
+            possible = may_repeat(
+                own,
+                np.convolve(uncut, shingle, "valid"),
+                theirs[bounds[first] : bounds[stop]],
+                bounds[first : stop + 1] - bounds[first],
+                passages.width,
+                passages.similarity,
+            )
+            for at in first + np.flatnonzero(possible):
+                other = theirs[bounds[at] : bounds[at + 1]]
+                for start, end in similar_stretches(own.tolist(), other.tolist(), passages):
+                    end += len(shingle) - 1
+                    if uncut[start:end].any():
+                        uncut[start:end] = False
+                        stretches.append((at, starts[start], ends[end - 1]))
+                if not uncut.any():
+                    break
+        pair, low, high = np.array(stretches, np.int64).reshape(-1, 3).T.copy()
+        keys = {name: pairs[name].take(pair) for name in ("id", "digest", "source_id")}
+        yield keys | {"start": low, "end": high}
+
+
 def _per_document(stretches: DataFrame, *further: str) -> DataFrame:
     fields = ", ".join(["start", "end", "source_id", *further])
     return stretches.groupBy("id", "digest").agg(F.expr(f"collect_list(struct({fields})) AS found"))
@@ -158,6 +254,14 @@ class _Shingled:
         windows["signature"], windows["place"] = signature, self.places(first, last)
         return windows
 
+    def regions(self, first: np.ndarray, last: np.ndarray) -> tasks.Columns:
+        """The text of each run of passages, in the columns of _REGIONS."""
+        places = self.places(first, last)
+        origin = self._texts.offsets[np.searchsorted(self.offsets, first, "right") - 1]
+        bounds = zip((origin + places["start"]).tolist(), (origin + places["end"]).tolist())
+        columns = {field: places[field].copy() for field in ("id", "digest", "start")}
+        return columns | {"excerpt": [self._texts.data[start:end] for start, end in bounds]}
+
     def shingle_ranges(self, stretches: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first, end = _word_ranges(self._texts, self._words, stretches, doc)
         overhang = self._passages.shingle_words - 1
@@ -239,16 +343,20 @@ def _list_candidates(parcels: pa.Table):
 
 def _verify(passages: Passages, buckets: int, batches: Iterator[pa.RecordBatch]):
     for docs in tasks.chunks(batches, budget=2**20):
-        repeats, unsettled = _check_candidates(docs, passages)
+        repeats, unsettled, regions = _check_candidates(docs, passages)
         yield _by_document(repeats, buckets)
         yield from _dispatch(unsettled, buckets)
+        yield regions
 
 
-def _check_candidates(docs: pa.RecordBatch, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches that repeat their source, and a window per passage that none holds verbatim."""
+def _check_candidates(
+    docs: pa.RecordBatch, passages: Passages
+) -> tuple[np.ndarray, np.ndarray, tasks.Columns]:
+    """The stretches that repeat their source, and the windows and regions none holds verbatim."""
     batch, width = _Shingled(docs, passages), passages.width
     candidates, offsets = arrays.from_lists(docs["found"])
-    starts, ends = batch.shingle_ranges(candidates, arrays.owners(offsets))
+    doc = arrays.owners(offsets)
+    starts, ends = batch.shingle_ranges(candidates, doc)
     theirs, bounds = Texts.of(candidates.field("excerpt")).words().shingles(passages.shingle_words)
 
     candidate, passage, content = _hash_passages(batch.shingles, starts, ends, width)
@@ -260,6 +368,12 @@ def _check_candidates(docs: pa.RecordBatch, passages: Passages) -> tuple[np.ndar
     runs = arrays.run_offsets(copied_from, copied - np.arange(len(copied)))
     stretches = list(zip(copied_from[runs[:-1]], copied[runs[:-1]], copied[runs[1:] - 1]))
 
+    # Adding the document's number keeps regions of neighbouring documents apart.
+    low, high = arrays.merge_intervals(starts + doc, ends + doc)
+    of_region = np.searchsorted(batch.offsets + np.arange(len(batch.offsets)), low, "right") - 1
+    regions = set(zip(low - of_region, high - of_region - width)) - {run[1:] for run in stretches}
+    regions = batch.regions(*np.array(sorted(regions), np.int64).reshape(-1, 2).T)
+
     unsettled = np.isin(passage, copied, invert=True, kind="table")
     for at in np.unique(candidate[unsettled & (np.diff(bounds) > 0)[candidate]]).tolist():
         own, other = batch.shingles[starts[at] : ends[at]], theirs[bounds[at] : bounds[at + 1]]
@@ -272,7 +386,7 @@ def _check_candidates(docs: pa.RecordBatch, passages: Passages) -> tuple[np.ndar
     for field in ("id", "digest"):
         repeats["source"][field] = candidates.field(f"source_{field}").to_numpy()[source]
     left, once = np.unique(passage[unsettled], return_index=True)
-    return repeats, batch.windows(content[unsettled][once], left, left)
+    return repeats, batch.windows(content[unsettled][once], left, left), regions
 
 
 def _hash_passages(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int):
