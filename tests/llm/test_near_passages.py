@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -8,8 +9,13 @@ from hypothesis import strategies as st
 from tests.llm.corpora import as_tuples, documents, edited, in_order, prose
 from wardledger.llm import arrays, queries
 from wardledger.llm.compact_windows import signature_runs
-from wardledger.llm.near_passages import remove_near_passages
-from wardledger.llm.passage_partners import choose_probes, count_holders, pair_with_holders
+from wardledger.llm.near_passages import Passages, remove_near_passages, similar_stretches
+from wardledger.llm.passage_partners import (
+    choose_probes,
+    count_holders,
+    may_repeat,
+    pair_with_holders,
+)
 from wardledger.llm.texts import Texts
 
 
@@ -145,6 +151,40 @@ def test_a_source_behind_many_holders_of_each_of_its_shingles_is_found(spark):
     assert as_tuples(result, "doc_id", "n_removed_words", "source_doc_ids") == [(41, 50, [40])]
 
 
+def test_a_similar_stretch_across_the_middle_edit_is_found():
+    source = list(range(83))
+    copy = [-word if word in (10, 41, 72) else word for word in source]
+    assert list(similar_stretches(shingles_of(copy), shingles_of(source), Passages())) == [(11, 68)]
+
+
+def test_a_line_that_the_source_holds_twice_is_aligned_with_either_copy():
+    line, ending = list(range(40)), list(range(40, 50))
+    own = shingles_of([*line, -1, *ending[1:]])
+    other = shingles_of([*line, *range(100, 160), *line, *ending])
+    assert list(similar_stretches(own, other, Passages())) == [(0, 46)]
+
+
+def test_stretches_cover_what_trying_all_aligned_ones_covers():
+    rng, source = random.Random(15), list(range(1, 161))
+    other = shingles_of(source)
+    for _ in range(60):
+        copy = list(source)
+        for edit in range(rng.randint(2, 8)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 2)] = [-edit] * rng.randint(0, 2)
+        own = shingles_of(copy)
+        aligned = [(at, other.index(shingle)) for at, shingle in enumerate(own) if shingle in other]
+        due = set()
+        for (start, low), (last, high) in itertools.combinations(aligned, 2):
+            if last - start >= 45 and jaccard(own[start : last + 1], other[low : high + 1]) >= 0.8:
+                due.update(range(start, last + 1))
+        found = similar_stretches(own, other, Passages())
+        assert {at for stretch in found for at in range(*stretch)} == due
+        mine, theirs = (np.array(side).view(np.uint64) for side in (own, other))
+        bounds = arrays.offsets_of([len(other)])
+        assert may_repeat(mine, np.ones(len(own), bool), theirs, bounds, 46, 0.8)[0] == bool(due)
+
+
 def test_one_word_over_and_over_takes_no_quadratic_time(spark):
     docs = documents(spark, [(1, "la " * 400_000), (2, "la " * 500_000 + "end")])
     result = remove_near_passages(docs)

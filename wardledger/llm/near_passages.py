@@ -429,24 +429,65 @@ def similar_stretches(
 ) -> Iterator[tuple[int, int]]:
     """Ranges of the shingles `own` that are long enough, and similar enough to a range of `other`.
 
-    All exact matches are tried as one passage first. A passage that fails is cut at its widest gap.
+    They cover every such stretch that begins and ends in an exact match. Where `other` holds a
+    shingle twice, the matches depend on the side from which they are aligned, so both are tried.
     """
-    matches = _exact_matches(own, other)
-    pending = [matches] if matches else []
-    while pending:
-        chain = pending.pop()
-        start, end = min(match[0] for match in chain), chain[-1][1]
-        if end - start < passages.width:
+    if set(other).isdisjoint(own[passages.width - 1 :]):
+        return
+    found = list(_aligned_stretches(own, other, passages))
+    yield from found
+    if found != [(0, len(own))] and len(set(other)) < len(other):
+        for start, end in _aligned_stretches(own[::-1], other[::-1], passages):
+            yield len(own) - end, len(own) - start
+
+
+def _aligned_stretches(
+    own: list[int], other: list[int], passages: Passages
+) -> Iterator[tuple[int, int]]:
+    """The longest similar stretch from each exact match on, unless earlier ones cover it.
+
+    A shingle added to both sides never lowers their similarity, so a stretch that ends within a
+    match lies in a similar one that takes the whole match.
+    """
+    matches, covered = _exact_matches(own, other), 0
+    furthest = _furthest_matches(own, other, matches, passages.similarity)
+    for (start, _, low, _), first, last in sorted(zip(matches, itertools.count(), furthest)):
+        needed = max(covered + 1, start + passages.width)
+        if last < first or matches[last][1] < needed:
             continue
-        mine = set(own[start:end])
-        theirs = set(other[min(match[2] for match in chain) : max(match[3] for match in chain)])
-        common = len(mine & theirs)
-        if common / (len(mine) + len(theirs) - common) >= passages.similarity:
-            yield start, end
-        else:
-            gaps = [max(b[0] - a[1], abs(b[2] - a[3])) for a, b in zip(chain, chain[1:])]
-            cut = 1 + max(range(len(gaps)), key=lambda at: (gaps[at], -abs(2 * at - len(gaps))))
-            pending += [chain[:cut], chain[cut:]]
+        mine, theirs, union, end, high = set(), set(), set(), start, low
+        for _, next_end, their_start, their_end in matches[first : last + 1]:
+            added, their_added = own[end:next_end], other[their_start:low] + other[high:their_end]
+            end, low, high = next_end, min(low, their_start), max(high, their_end)
+            mine.update(added)
+            theirs.update(their_added)
+            union.update(added, their_added)
+            common = len(mine) + len(theirs) - len(union)
+            if end >= needed and common / len(union) >= passages.similarity:
+                covered = end
+        if covered >= needed:
+            yield start, covered
+
+
+def _furthest_matches(
+    own: list[int], other: list[int], matches: list[tuple[int, int, int, int]], similarity: float
+) -> list[int]:
+    """For each match, one beyond which no stretch from it is similar. This only saves work."""
+    if len(matches) <= 4:
+        return [len(matches) - 1] * len(matches)
+
+    def missing_before(shingles: list[int], held: list[int]) -> np.ndarray:
+        places = dict(zip(shingles, itertools.count()))
+        missing = np.zeros(len(shingles), bool)
+        missing[[places[shingle] for shingle in places.keys() - held]] = True
+        return arrays.offsets_of(missing)
+
+    # A shingle that the other side lacks altogether counts once; all others count as common.
+    mine = (1 - similarity) * np.arange(len(own) + 1) - missing_before(own, other)
+    theirs = similarity * missing_before(other, own)
+    start, end, low, high = np.array(matches).T
+    floors = mine[start] - theirs[low] - 1e-3
+    return arrays.last_at_least(mine[end] - theirs[high], floors).tolist()
 
 
 def _exact_matches(own: list[int], other: list[int]) -> list[tuple[int, int, int, int]]:
