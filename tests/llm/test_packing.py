@@ -71,6 +71,21 @@ def test_every_window_has_the_target_mix_until_a_source_runs_dry(spark):
         assert abs(sum(counts) - 100 * weight * dry) < 3
 
 
+def test_sources_beyond_the_largest_keep_their_shares_in_every_window(spark, ids_of):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 150), f"source{n // 2}" if n > 1 else None) for n in range(160)]
+    packing = Packing(1, windows_per_block=3)
+    pieces = pack_documents(documents(spark, rows, SCHEMA), VOCABULARY, packing).collect()
+    lengths = sequence_lengths(pieces)
+    mix, ids = np.zeros((len(lengths), 80)), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert piece.start == len(ids[piece.doc_id])
+        ids[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
+        mix[piece.sequence_id, piece.doc_id // 2] += piece.length
+    assert ids == {n: ids_of(text) for n, text, _ in rows} and set(lengths[:-1]) == {2048}
+    assert np.abs(mix - np.outer(lengths, mix.sum(axis=0) / mix.sum())).max() < 8
+
+
 def test_odd_rows_are_all_packed_whatever_the_partitioning(spark, ids_of):
     rng = random.Random(3)
     rows = [(1, None, "a"), (2, "", None), (None, "no id", "b"), (4, prose(rng, 3000), "a")]

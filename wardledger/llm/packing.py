@@ -25,6 +25,7 @@ PIECE_SCHEMA = (
     "sequence_id long, offset long, token_ids binary"
 )
 _SEQUENCES_PER_GROUP = 256
+_ORDER = ["doc_id", "checksum", "row"]
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,9 @@ class Packing:
     `weights` gives the target share of each source; sources that it does not name share one queue,
     whose weight is that of the key None, or else the smallest. Without `weights`, the targets are
     the corpus's own token shares, the only ones that can hold to the last window; the `max_queues`
-    largest sources then get a queue each and the rest share one. The targets hold within every
-    window of `sequences_per_window` sequences; a longer window cuts documents less often.
+    largest sources then get a queue each and the rest share one, which a second round-robin fills
+    by their own shares. The targets hold within every window of `sequences_per_window` sequences;
+    a longer window cuts documents less often.
     """
 
     end_id: int
@@ -55,17 +57,23 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, packing: Packing) -> D
 
     A document is its BPE ids and then `end_id`. A piece holds `length` of them from `start` on, as
     little-endian 32-bit `token_ids`, and lies at `offset` in its sequence. Every id is in exactly
-    one piece, and every sequence but the last is full. A queue gives its documents by `doc_id`.
+    one piece, and every sequence but the last is full. A source gives its documents by `doc_id`.
 
     A null or empty text is `end_id` alone, and a long one spans many sequences. Null sources go to
     the shared queue. Every row is packed, also with a null or repeated `doc_id`; ties are ordered
     by a hash of the ids. Other columns are ignored, and no rows give no pieces.
     """
     tokens, stored_id = _tokenize(docs, vocabulary_path, packing.end_id)
-    queue, mixture = _queues(tokens, packing)
+    queue, mixture, pooled = _queues(tokens, packing)
+    entries, order = tokens.select(queue, *_ORDER, "doc_tokens", F.lit(0).alias("skip")), _ORDER
+    if pooled:
+        turns = _take_turns(tokens.where(queue == 0), mixture)
+        entries = entries.where("queue > 0").unionByName(turns, allowMissingColumns=True)
+        order = ["turn", "lane", *_ORDER]
+    placed = _place_in_queues(entries, order).select("row", "queue", "doc_tokens", "skip", "place")
     block_tokens = mixture.window * packing.windows_per_block
     cuts = map_groups(
-        _deal_to_blocks(_place_in_queues(tokens, queue), mixture, block_tokens),
+        _deal_to_blocks(placed, mixture, block_tokens),
         ["block"],
         functools.partial(_cut_block, mixture, block_tokens, packing.sequence_length),
         "row long, cuts array<struct<start: long, length: long, position: long>>",
@@ -148,13 +156,14 @@ def _tokenize(docs: DataFrame, vocabulary_path: str, end_id: int) -> tuple[DataF
     return save_scratch(tokens, "tokens"), stored_id
 
 
-def _queues(tokens: DataFrame, packing: Packing) -> tuple[Column, Mixture]:
-    """The number of each row's queue, and the stream of those queues. The shared one is 0."""
-    total = F.sum("doc_tokens").alias("tokens")
+def _queues(tokens: DataFrame, packing: Packing) -> tuple[Column, Mixture, bool]:
+    """Each row's queue, their stream, and whether sources with targets share the queue 0."""
+    total, pooled = F.sum("doc_tokens").alias("tokens"), False
     if packing.weights is None:
         sources = tokens.where(F.col("source").isNotNull()).groupBy("source").agg(total)
-        largest = sources.orderBy(F.desc("tokens"), "source").take(packing.max_queues)
-        names = sorted(row.source for row in largest)
+        largest = sources.orderBy(F.desc("tokens"), "source").take(packing.max_queues + 1)
+        names = sorted(row.source for row in largest[: packing.max_queues])
+        pooled = len(largest) > len(names)
     else:
         names = sorted(name for name in packing.weights if name is not None)
     place = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
@@ -164,13 +173,57 @@ def _queues(tokens: DataFrame, packing: Packing) -> tuple[Column, Mixture]:
     if packing.weights is not None:
         smallest = min(packing.weights.values())
         weights = [packing.weights.get(name, smallest) for name in [None, *names]]
-    return queue, Mixture(sizes, weights, packing.sequence_length * packing.sequences_per_window)
+    window = packing.sequence_length * packing.sequences_per_window
+    return queue, Mixture(sizes, weights, window), pooled
 
 
-def _place_in_queues(tokens: DataFrame, queue: Column) -> DataFrame:
-    """Add `place`, the tokens ahead of each document in its queue. Ranges split a large queue."""
-    order = ["queue", "doc_id", "checksum", "row"]
-    ranged = tokens.select(queue, *order[1:], "doc_tokens").repartitionByRange(*order)
+def _take_turns(tokens: DataFrame, mixture: Mixture) -> DataFrame:
+    """Cut the shared queue's documents by a deficit round-robin with a `turn` per window.
+
+    Each turn credits a source its share of one window. An entry is the `doc_tokens` after the
+    first `skip` of a document. The opening deficits differ, so that small sources do not all give
+    in the same turns.
+    """
+    size, window = mixture.size, mixture.window
+    # A null source has a lane of its own.
+    lane = F.coalesce(F.concat(F.lit(":"), "source"), F.lit("")).alias("queue")
+    docs = tokens.select(lane, *_ORDER, "doc_tokens")
+    totals = docs.groupBy("queue").agg(F.sum("doc_tokens").alias("total"))
+    totals = totals.withColumn("deficit", F.pmod(F.xxhash64("queue"), F.lit(size)))
+
+    def entries(batch: pa.RecordBatch):
+        columns = (batch[name].to_pylist() for name in ("place", "doc_tokens", "total", "deficit"))
+        for doc, (place, length, total, deficit) in enumerate(zip(*columns)):
+            skip = 0
+            while skip < length:
+                turn = ((place + skip + 1) * size - deficit - 1) // (total * window)
+                end = min(length, ((turn + 1) * total * window + deficit) // size - place)
+                yield doc, turn, skip, end - skip
+                skip = end
+
+    def run(batches):
+        for batch in batches:
+            for rows in arrays.weighted_slices(batch["doc_tokens"].to_numpy(), 2**18):
+                doc, turn, skip, length = map(np.array, zip(*entries(batch[rows])))
+                yield {name: batch[rows][name].take(doc) for name in _ORDER} | {
+                    "queue": np.zeros_like(doc),
+                    "turn": turn,
+                    "lane": batch[rows]["queue"].take(doc),
+                    "doc_tokens": length,
+                    "skip": skip,
+                }
+
+    return map_batches(
+        _place_in_queues(docs, _ORDER).join(totals, "queue"),
+        run,
+        "queue long, turn long, lane string, doc_id long, checksum long, row long, "
+        "doc_tokens long, skip long",
+    )
+
+
+def _place_in_queues(entries: DataFrame, order: list[str]) -> DataFrame:
+    """Add `place`, the tokens ahead of each entry in its queue. Ranges split a large queue."""
+    ranged = entries.repartitionByRange("queue", *order)
     ranged = save_scratch(ranged.withColumn("part", F.spark_partition_id()), "queues")
 
     def ahead(column: str, window) -> Column:
@@ -179,9 +232,9 @@ def _place_in_queues(tokens: DataFrame, queue: Column) -> DataFrame:
 
     parts = ranged.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens"))
     parts = parts.withColumn("before", ahead("tokens", Window.partitionBy("queue").orderBy("part")))
-    within = ahead("doc_tokens", Window.partitionBy("queue", "part").orderBy(*order[1:]))
+    within = ahead("doc_tokens", Window.partitionBy("queue", "part").orderBy(*order))
     place = (F.col("before") + within).alias("place")
-    return ranged.join(parts, ["queue", "part"]).select("row", "queue", "doc_tokens", place)
+    return ranged.join(parts, ["queue", "part"]).select(*entries.columns, place)
 
 
 def _deal_to_blocks(placed: DataFrame, mixture: Mixture, block_tokens: int) -> DataFrame:
@@ -202,7 +255,8 @@ def _deal_to_blocks(placed: DataFrame, mixture: Mixture, block_tokens: int) -> D
             rows = batch.take(np.repeat(np.arange(len(batch)), counts))
             yield dict(zip(rows.column_names, rows.columns), block=arrays.ranges(first, counts))
 
-    return map_batches(placed, run, "row long, queue long, doc_tokens long, place long, block long")
+    schema = "row long, queue long, doc_tokens long, skip long, place long, block long"
+    return map_batches(placed, run, schema)
 
 
 def _cut_block(mixture: Mixture, block_tokens: int, sequence_length: int, docs: pa.Table):
@@ -223,12 +277,13 @@ def _cut_block(mixture: Mixture, block_tokens: int, sequence_length: int, docs:
 
     turn = np.searchsorted(position, cuts, "right") - 1
     cut_address = address[turn] + cuts - position[turn]
-    order = np.argsort(cut_address)
-    doc = np.searchsorted(doc_address, cut_address[order], "right") - 1
+    doc = np.searchsorted(doc_address, cut_address, "right") - 1
+    row = docs["row"].to_numpy()[doc]
+    order = np.argsort(row, kind="stable")
     pieces = arrays.to_structs(
-        start=cut_address[order] - doc_address[doc],
+        start=(cut_address - doc_address[doc] + docs["skip"].to_numpy()[doc])[order],
         length=np.diff(cuts, append=end)[order],
         position=cuts[order],
     )
-    bounds = arrays.run_offsets(doc)
-    return {"row": docs["row"].take(doc[bounds[:-1]]), "cuts": arrays.to_lists(pieces, bounds)}
+    bounds = arrays.run_offsets(row[order])
+    return {"row": row[order[bounds[:-1]]], "cuts": arrays.to_lists(pieces, bounds)}
