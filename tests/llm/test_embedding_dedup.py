@@ -101,6 +101,21 @@ def test_a_search_that_finds_too_little_is_widened_and_then_reported(spark, monk
     assert (beams, result.first().audited_recall) == ([16, 32], 0)
 
 
+def test_the_audit_draws_on_until_it_meets_a_rare_link(spark, monkeypatch):
+    no_links = documents(spark, [], EDGE_SCHEMA)
+    monkeypatch.setattr(embedding_dedup, "_search_links", lambda *_: no_links)
+    rows = [(n, at_angle(n), 1) for n in (1, *range(0, 360, 30))]
+    settings = GraphSearch(audit_queries=3, attempts=1)
+    with pytest.warns(UserWarning, match="recall"):
+        result = embedding_components(documents(spark, rows, SCHEMA), 0.98, settings)
+    assert result.first().audited_recall == 0
+
+
+def test_recall_is_null_where_nothing_links(spark):
+    result = embedding_components(documents(spark, [(n, at_angle(n), 1) for n in (0, 90)], SCHEMA))
+    assert result.first().audited_recall is None and ("audited_recall", "double") in result.dtypes
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_components(documents(spark, [], SCHEMA)).count() == 0
 

@@ -30,7 +30,10 @@ _SEARCH_MARGIN = 1e-4
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """The index's settings. Each further attempt deals new shards and doubles the beam."""
+    """The index's settings. Each further attempt deals new shards and doubles the beam.
+
+    The audit draws `audit_queries` vectors at a time, until `audit_linked` have a true link.
+    """
 
     shard_size: int = 2048
     degree: int = 16
@@ -38,6 +41,7 @@ class GraphSearch:
     audit_queries: int = 1024
     target_recall: float = 0.9
     attempts: int = 3
+    audit_linked: int = 100
 
 
 def embedding_components(
@@ -48,6 +52,7 @@ def embedding_components(
     Rows of equal label and length link when their cosine is `similarity` or more, never below it.
     `component_id` is the smallest `vec_id` reachable by the links found, and `kept` marks that row.
     `audited_recall` is the mean share of its true links that a sampled vector was found to have.
+    It is null if no two distinct vectors link, as there is then nothing to measure.
 
     A null label links with nothing, nor does a vector that is null, empty, zero or has a null or
     non-finite component. Every row gives one row; repeated rows link with each other, and a row
@@ -70,8 +75,8 @@ def embedding_components(
         links = _search_links(shards, similarity, settings.degree, settings.beam << attempt)
         nodes = tasks.save_scratch(with_components(nodes, links), "linked-vectors")
         counted = tasks.save_scratch(_count_links(nodes, similarity, settings.shard_size), "links")
-        recall = _audit(counted, similarity, settings.audit_queries)
-        if recall >= settings.target_recall:
+        recall = _audit(counted, similarity, settings.audit_queries, settings.audit_linked)
+        if recall is None or recall >= settings.target_recall:
             break
     else:
         warnings.warn(f"The audited recall is only {recall:.3f}", stacklevel=2)
@@ -79,7 +84,7 @@ def embedding_components(
     linked = lookup(rows, counted, ["label", "vector"]).select("vec_id", "n_links", "component_id")
     result = linked.union(embeddings.where(~usable).selectExpr("vec_id", "0L", "vec_id"))
     kept = F.expr("coalesce(vec_id = component_id, false)")
-    return result.withColumns({"kept": kept, "audited_recall": F.lit(recall)})
+    return result.withColumns({"kept": kept, "audited_recall": F.lit(recall).cast("double")})
 
 
 def _search_links(shards: DataFrame, similarity: float, degree: int, beam: int) -> DataFrame:
@@ -184,10 +189,25 @@ def _compare_tiles(similarity: float, batches):
         yield dict(zip(("node", "reached"), map(np.concatenate, zip(*found))))
 
 
-def _audit(nodes: DataFrame, similarity: float, queries: int) -> float:
-    """Compare `queries` vectors, drawn by hash, with all others. Without links, recall is 1."""
-    columns = ["cell", "node", "copies", "n_links", "vector"]
-    sample = nodes.orderBy(F.xxhash64("cell", "vector")).limit(queries).select(columns).toArrow()
+def _audit(nodes: DataFrame, similarity: float, queries: int, linked: int) -> float | None:
+    """Draw blocks of `queries` vectors by hash, until `linked` have a true link or none is left.
+
+    The rarer links are, the nearer this comes to comparing all pairs.
+    """
+    nodes = nodes.select("cell", "node", "copies", "n_links", "vector")
+    left = drawn = nodes.withColumn("draw", F.xxhash64("cell", "vector"))
+    recalls = []
+    while len(sample := left.orderBy("draw", "node").limit(queries).toArrow()):
+        recalls += _recalls(nodes, sample, similarity)
+        if len(recalls) >= linked or len(sample) < queries:
+            break
+        draw, node = (sample[name][-1].as_py() for name in ("draw", "node"))
+        left = drawn.where(f"draw > {draw} OR draw = {draw} AND node > {node}")
+    return float(np.mean(recalls)) if recalls else None
+
+
+def _recalls(nodes: DataFrame, sample: pa.Table, similarity: float) -> list[float]:
+    """The share of its true links that was found, for each sampled vector that has any."""
     shared = nodes.sparkSession.sparkContext.broadcast(sample)
 
     def count(batches):
@@ -202,8 +222,8 @@ def _audit(nodes: DataFrame, similarity: float, queries: int) -> float:
                     reached[cells[0] == cell] += linked @ part["copies"].to_numpy()
         yield {"query": np.flatnonzero(reached), "reached": reached[reached > 0]}
 
-    counts = tasks.map_batches(nodes.select(columns), count, "query long, reached long")
+    counts = tasks.map_batches(nodes, count, "query long, reached long")
     truth = counts.groupBy("query").sum("reached").collect()
     # Exact copies need no search, so they do not count towards its recall.
     found = sample["n_links"].to_numpy() + 1 - sample["copies"].to_numpy()
-    return float(np.mean([found[query] / reached for query, reached in sorted(truth)] or [1.0]))
+    return [found[query] / reached for query, reached in sorted(truth)]
