@@ -11,15 +11,21 @@ from wardledger.forms import Folder
 from wardledger.functions.parsing import parse_date, to_measure
 from wardledger.functions.sql import named
 from wardledger.operators.extraction import HEADER_FIELDS, cell_value
-from wardledger.operators.joins import broadcast_if_small
 from wardledger.schemas import CELL_ADDRESS, CELL_KEY, DATES, FOLDER_KEY, REPORT_KEY
 from wardledger.session import run_together
 from wardledger.sources.inline import inline_table
+from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import ALPHA, NUMERIC, Filings
 from wardledger.sources.variable_map import VariableMap
 
 ROW_COUNTS = ("header_rows", "numeric_rows", "alpha_rows")
 
+# A cell's place in a Bloom filter: one of 2**20 words, and four bits of that word.
+_FILTER_WORD = "shiftrightunsigned(cell_hash, 44)"
+_FILTER_BITS = " | ".join(
+    f"shiftleft(1L, int(shiftright(cell_hash, {shift}) & 63))" for shift in (0, 6, 12, 18)
+)
+
 
 def tagged_rows(filings: Filings) -> DataFrame:
     """The rows of all three raw tables: key, address, and a 1 in their own of `ROW_COUNTS`.
@@ -63,14 +69,17 @@ def orphan_cells(filings: Filings) -> DataFrame:
 
 
 def possibly_repeated(cells: DataFrame) -> DataFrame:
-    """All rows of every cell that is filed more than once, and any that share a hash with another.
+    """All rows of every cell that is filed more than once, and those of a few other cells.
 
     Repeats are rare. Finding them by hash shuffles eight bytes per cell, and leaves few rows for
-    the caller to group by their real key.
+    the caller to group by their real key. The repeated hashes go back to the cells as a Bloom
+    filter of bounded size, so that the cells are not shuffled however many of them repeat.
     """
     hashed = cells.withColumn("cell_hash", F.xxhash64(*CELL_KEY))
     suspects = hashed.groupBy("cell_hash").count().where("count > 1").drop("count")
-    return hashed.join(broadcast_if_small(suspects), "cell_hash", "semi").drop("cell_hash")
+    words = suspects.groupBy(*named(word=_FILTER_WORD)).agg(*named(bits=f"bit_or({_FILTER_BITS})"))
+    is_marked = F.expr(f"{_FILTER_WORD} = word AND (({_FILTER_BITS}) & ~bits) = 0")
+    return hashed.join(F.broadcast(materialize(words)), is_marked, "semi").drop("cell_hash")
 
 
 def repeated_cells(filings: Filings) -> DataFrame:

@@ -6,6 +6,7 @@ from wardledger.operators import cell_profiles, input_audits, sketches
 from wardledger.operators.extraction import extract_with_quarantine
 from wardledger.queries.loading import study_filings, study_headers
 from wardledger.sources.inputs import read_filings, read_raw_table, read_variable_map
+from wardledger.sources.sizing import sized_session
 
 
 def variable_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,7 @@ def orphan_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The cells filed more than once in a report, with harmless copies told from conflicts."""
-    return input_audits.repeated_cells(read_filings(spark, folder))
+    return input_audits.repeated_cells(read_filings(sized_session(spark, folder), folder))
 
 
 def invalid_measure_audit(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:

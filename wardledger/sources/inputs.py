@@ -60,6 +60,15 @@ def open_input(
     return read_filings(spark, path, forms), read_variable_map(spark, path)
 
 
+def input_bytes(spark: SparkSession, path: str, forms: Sequence[Form] = FORMS) -> tuple[int, int]:
+    """The size of the filings under `path`: that of Parquet tables, and that of year folders."""
+    directory = Directory(spark, path)
+    return (
+        sum(directory.size_of(f"{name}.parquet") for name in _RAW_TABLES),
+        sum(directory.size_of(form.root) for form in forms),
+    )
+
+
 def input_fingerprint(spark: SparkSession, path: str, forms: Sequence[Form] = FORMS) -> int | None:
     """A hash of the names, sizes and times of change of the filings' files. No content is read."""
     directory = Directory(spark, path)
