@@ -2,12 +2,17 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tests.building import cell, write_year_folders
 from tests.comparing import assert_matches_statement
 from tests.measuring import stage_figures
+from wardledger.forms import NUMERIC_KIND
 from wardledger.operators.input_audits import possibly_repeated
 from wardledger.queries import audits
 from wardledger.sources import sizing
+from wardledger.sources.filesystem import Directory
+from wardledger.sources.year_folders import scan_files
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -60,3 +65,17 @@ def test_over_a_million_repeats_are_found_without_shuffling_the_cells(spark, set
 
 def test_the_repeat_audit_sizes_its_tasks(spark, settings, small_tasks, tiny_tables):
     assert_tasks_follow_the_input(spark, settings, audits.repeated_cell_audit, tiny_tables)
+
+
+@pytest.mark.parametrize("name", ["plain", "a b+c"])
+def test_csv_rows_get_their_year_without_decoding_a_path(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(F, "url_decode", lambda _: F.lit(""))
+    rows = [cell(1, "beds", "5", folder=year) for year in (2011, 2012)]
+    scanned = scan_files(spark, write_year_folders(tmp_path / name, rows), NUMERIC_KIND)
+    assert sorted(row.folder_year for row in scanned.collect()) == [2011, 2012]
+
+
+def test_csv_rows_get_their_year_under_another_spelling_of_the_path(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Directory, "uri_of", lambda *_: "other:/spelling")
+    scanned = scan_files(spark, write_year_folders(tmp_path, [cell(1, "beds", "5")]), NUMERIC_KIND)
+    assert [row.folder_year for row in scanned.collect()] == [2012]

@@ -164,12 +164,14 @@ class Extraction(NamedTuple):
     `reason`. For 'junk', `filed` is the text. For 'conflict', `filed` and `also_filed` are the
     extreme values. `bad_lines` has the folder, `file_kind` and `line_text` of each distinct CSV
     line that does not fit its file. `supplied` has the folders that hold mapped cells of both kinds.
+    `variables` has the rows of `pivot_cells`.
     """
 
     wide: DataFrame
     quarantine: DataFrame
     bad_lines: DataFrame
     supplied: DataFrame
+    variables: DataFrame
 
 
 def extract_with_quarantine(filings: Filings, variable_map: VariableMap) -> Extraction:
@@ -209,6 +211,7 @@ def extract_with_quarantine(filings: Filings, variable_map: VariableMap) -> Extr
         quarantine=disputed.select(*REPORT_KEY, *described),
         bad_lines=bad_lines.toDF(*FOLDER_KEY, "file_kind", "line_text"),
         supplied=usable.groupBy(*FOLDER_KEY).agg(*named(both=" AND ".join(filled))).where("both"),
+        variables=variables,
     )
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.forms import FILE_KINDS, Form, study_folders
-from wardledger.operators.extraction import Extraction, extract_with_quarantine, form_table
+from wardledger.operators.extraction import (
+    Extraction,
+    attach_variables,
+    extract_with_quarantine,
+    form_table,
+    report_header,
+)
 from wardledger.operators.input_audits import ROW_COUNTS, folder_gaps, invalid_dates, refuse_any
 from wardledger.schemas import FOLDER_KEY
 from wardledger.session import run_together
@@ -74,7 +80,9 @@ class Extractor:
             own = F.col("form_version") == form.version
             found = Extraction(*(table.where(own) for table in self._extraction))
         names = self._variable_map.for_form(form.version).names()
-        wide = found.wide.drop(*set(self._variable_map.names()) - set(names))
+        # A filter on the joined rows would not keep the other forms' variables out of the shuffle.
+        wide = attach_variables(report_header(self._filings.headers).where(own), found.variables)
+        wide = wide.drop(*set(self._variable_map.names()) - set(names))
 
         def table(name: str) -> SavedTable:
             return self._store.table(f"{name}_{form.version}")

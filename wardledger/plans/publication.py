@@ -11,6 +11,7 @@ from wardledger.plans.extraction import run_extraction
 from wardledger.plans.gate import OnFault, pass_gate
 from wardledger.sources.inputs import read_filings, read_variable_map
 from wardledger.sources.published import check_destination, publish_csv
+from wardledger.sources.sizing import sized_session
 from wardledger.sources.store import PARQUET, Store
 from wardledger.sources.variable_map import VariableMap
 
@@ -35,6 +36,7 @@ def publish_panel(
     `Extractor.save`. After a rerun, only the new panel lies at `output_path`.
     """
     check_destination(spark, output_path)
+    spark = sized_session(spark, input_path, forms)
     store = Store(spark, work_path or f"{output_path.rstrip('/')}.work")
     variable_map = variable_map or read_variable_map(spark, input_path)
     filings = read_filings(spark, input_path, forms).within(study_folders(forms))

@@ -30,6 +30,18 @@ def folder_year(path: Column | str, folder_prefix: str = FOLDER_PREFIX) -> Colum
     return F.substring(F.substring_index(path, folder_prefix, -1), 1, 4).try_cast("int")
 
 
+def _year_of_file(directory: Directory, folders: str) -> Column:
+    """The year that follows the relative path `folders` in the URI of each row's file.
+
+    This runs several times for every row, and decoding a URI costs more than parsing the row. So
+    the year is taken from its known place, unless the file system spells the URI differently.
+    """
+    uri, prefix = F.col("_metadata.file_path"), directory.uri_of(folders)
+    in_place = F.substring(uri.cast("binary"), len(prefix.encode()) + 1, 4).cast("string")
+    decoded = folder_year(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), f"/{folders}")
+    return F.coalesce(F.when(uri.startswith(prefix), in_place.try_cast("int")), decoded)
+
+
 def scan_files(
     spark: SparkSession, root: str, kind: str, forms: Sequence[Form] = FORMS
 ) -> DataFrame:
@@ -53,12 +65,12 @@ def scan_files(
         multiline = kind in form.multiline_kinds
         reader = spark.read.options(**_DIALECT, **(_MULTILINE if multiline else {}))
         rows = reader.csv([posixpath.join(root, file) for file in files], schema)
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        year = folder_year(path, f"/{folders}")
+        year = _year_of_file(directory, folders)
         columns = {"form_version": F.lit(form.version), "folder_year": year}
         if multiline:
             last = fields.names[-1]
-            columns[last] = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+            trimmed = F.when(F.col(last).endswith("\r"), F.regexp_replace(last, r"\r\z", ""))
+            columns[last] = F.nullif(trimmed.otherwise(F.col(last)), F.lit(""))
         return rows.withColumns(columns)
 
     rows = reduce(DataFrame.unionByName, map(scan_form, forms))
