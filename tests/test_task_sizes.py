@@ -79,3 +79,7 @@ def test_csv_rows_get_their_year_under_another_spelling_of_the_path(spark, tmp_p
     monkeypatch.setattr(Directory, "uri_of", lambda *_: "other:/spelling")
     scanned = scan_files(spark, write_year_folders(tmp_path, [cell(1, "beds", "5")]), NUMERIC_KIND)
     assert [row.folder_year for row in scanned.collect()] == [2012]
+
+
+def test_the_report_profile_sizes_its_tasks(spark, settings, small_tasks, tiny_tables):
+    assert_tasks_follow_the_input(spark, settings, audits.report_cell_profile, tiny_tables)

@@ -111,6 +111,7 @@ def report_sizes(filings: Filings) -> DataFrame:
         possibly_repeated(rows.where("header_rows = 0"))
         .groupBy(*CELL_KEY)
         .agg(*named(surplus="count(*) - 1"))
+        .where("surplus > 0")
         .drop(*CELL_ADDRESS)
     )
     sizes = sum_row_counts(

@@ -29,7 +29,7 @@ def cell_totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The size of every report, which shows empty and oversized filings."""
-    return cell_profiles.report_sizes(read_filings(spark, folder))
+    return cell_profiles.report_sizes(read_filings(sized_session(spark, folder), folder))
 
 
 def approx_worksheet_profile(spark: SparkSession, folder: str) -> DataFrame:
