@@ -83,3 +83,7 @@ def test_csv_rows_get_their_year_under_another_spelling_of_the_path(spark, tmp_p
 
 def test_the_report_profile_sizes_its_tasks(spark, settings, small_tasks, tiny_tables):
     assert_tasks_follow_the_input(spark, settings, audits.report_cell_profile, tiny_tables)
+
+
+def test_the_address_catalog_sizes_its_tasks(spark, settings, small_tasks, tiny_tables):
+    assert_tasks_follow_the_input(spark, settings, audits.cell_address_catalog, tiny_tables)

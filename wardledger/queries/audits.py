@@ -17,6 +17,7 @@ def variable_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_address_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric address in use with its reach and range, for choosing new variables."""
+    spark = sized_session(spark, folder)
     cells = read_raw_table(spark, folder, "numeric_cells")
     return cell_profiles.address_catalog(cells, read_variable_map(spark, folder))
 
