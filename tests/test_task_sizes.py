@@ -9,7 +9,7 @@ from tests.comparing import assert_matches_statement
 from tests.measuring import stage_figures
 from wardledger.forms import NUMERIC_KIND
 from wardledger.operators.input_audits import possibly_repeated
-from wardledger.queries import audits
+from wardledger.queries import audits, streams
 from wardledger.sources import sizing
 from wardledger.sources.filesystem import Directory
 from wardledger.sources.year_folders import scan_files
@@ -87,3 +87,7 @@ def test_the_report_profile_sizes_its_tasks(spark, settings, small_tasks, tiny_t
 
 def test_the_address_catalog_sizes_its_tasks(spark, settings, small_tasks, tiny_tables):
     assert_tasks_follow_the_input(spark, settings, audits.cell_address_catalog, tiny_tables)
+
+
+def test_the_live_panel_sizes_its_tasks(spark, settings, small_tasks, tiny_tables):
+    assert_tasks_follow_the_input(spark, settings, streams.stream_panel, tiny_tables)
