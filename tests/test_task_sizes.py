@@ -8,6 +8,7 @@ from tests.building import cell, write_year_folders
 from tests.comparing import assert_matches_statement
 from tests.measuring import stage_figures
 from wardledger.forms import NUMERIC_KIND
+from wardledger.operators.cell_profiles import dated_values
 from wardledger.operators.input_audits import possibly_repeated
 from wardledger.queries import audits, streams
 from wardledger.sources import sizing
@@ -91,3 +92,15 @@ def test_the_address_catalog_sizes_its_tasks(spark, settings, small_tasks, tiny_
 
 def test_the_live_panel_sizes_its_tasks(spark, settings, small_tasks, tiny_tables):
     assert_tasks_follow_the_input(spark, settings, streams.stream_panel, tiny_tables)
+
+
+def test_the_yearly_total_sizes_its_tasks(spark, settings, small_tasks, tiny_tables):
+    assert_tasks_follow_the_input(spark, settings, audits.cell_totals_by_year, tiny_tables)
+
+
+def test_a_larger_report_is_cut_into_more_parts(spark):
+    cells = numbered_cells(spark, 300_000, "7L", "string(id)")
+    reports = numbered_cells(spark, 1, "7L").withColumn("fyear", F.lit(2012))
+    values = dated_values(cells.withColumnRenamed("report", "rpt_rec_num"), reports, salts=8)
+    parts = [part["count"] for part in values.groupBy("salt").count().collect()]
+    assert sum(parts) == 300_000 and max(parts) < 12_000

@@ -12,10 +12,14 @@ from wardledger.operators.input_audits import (
     tagged_rows,
     with_variable_name,
 )
+from wardledger.operators.joins import broadcast_if_small
 from wardledger.schemas import CELL_ADDRESS, CELL_KEY, FOLDER_KEY, REPORT_KEY
 from wardledger.sources.tables import Filings
 from wardledger.sources.variable_map import VariableMap
 
+# A report with more cells than this is cut into parts of about this size or less.
+CELLS_PER_PART = 10_000
+
 
 def variable_coverage(filings: Filings, variable_map: VariableMap) -> DataFrame:
     """Per folder and mapped variable, the share of distinct reports that have a usable value."""
@@ -80,20 +84,30 @@ def dated_values(numeric_cells: DataFrame, reports: DataFrame, salts: int) -> Da
     """Each cell's agreed `value` with its report's `fyear`, from a single shuffle of the cells.
 
     Cells are dealt by report and by a salt from their address. That brings copies together, serves
-    the join once the years are repeated for each salt, and cuts a huge report into `salts` parts.
+    the join once the years are repeated for each salt, and cuts a huge report into `salts` parts,
+    or into as many more as its size needs. An ordinary report has a single salt.
     """
     dealt_by = ["report", *FOLDER_KEY, "salt"]
+    cells = numeric_cells.withColumnRenamed("rpt_rec_num", "report")
+    huge = cells.groupBy(*REPORT_KEY).count().where(F.col("count") > CELLS_PER_PART)
+    needed = f"int(greatest({salts:d}, ceil(count / {CELLS_PER_PART:d}))) AS parts"
+    huge = broadcast_if_small(huge.selectExpr(*REPORT_KEY, needed))
+
+    def with_parts(rows: DataFrame) -> DataFrame:
+        return rows.join(huge, list(REPORT_KEY), "left").fillna({"parts": 1})
+
     years = reports.groupBy(*REPORT_KEY).agg(F.max("fyear").alias("fyear")).dropna(subset="fyear")
-    years = years.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    years = with_parts(years).withColumn("salt", F.expr("explode(sequence(0, parts - 1))"))
     # Coming out of a generator, the number is parsed once, and not again for the filter.
     value = F.explode(F.array(to_measure("itm_val_num")))
-    salt = F.pmod(F.hash(*CELL_ADDRESS), salts)
+    salt = F.pmod(F.hash(*CELL_ADDRESS), F.col("parts"))
     return (
-        numeric_cells.withColumnRenamed("rpt_rec_num", "report")
+        with_parts(cells)
         .withColumns({"value": value, "salt": salt})
         .dropna(subset="value")
+        .select(*dealt_by, *CELL_ADDRESS, "value")
         .repartition(*dealt_by)
-        .join(years.hint("shuffle_hash"), dealt_by)
+        .join(years.drop("parts").hint("shuffle_hash"), dealt_by)
         .groupBy(*dealt_by, "fyear", *CELL_ADDRESS)
         .agg(*named(value="min(value)", highest="max(value)"))
         .where("value = highest")
