@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import as_tuples, documents, edited, in_order, prose
+from tests.measuring import stage_figures
 from wardledger.llm import arrays, queries
 from wardledger.llm.compact_windows import signature_runs
 from wardledger.llm.near_passages import Passages, remove_near_passages, similar_stretches
@@ -142,6 +143,15 @@ def test_a_frequent_line_alone_pairs_no_regions(spark):
     assert as_tuples(pair_with_holders(probes, counts, len(rows))) == [(199, 0)]
 
 
+def test_holder_counts_need_no_row_per_region_and_bucket(spark):
+    rows = [(n, " ".join(f"word{n // 2}x{at}" for at in range(60)).encode()) for n in range(1000)]
+    counts, found = count_holders(documents(spark, rows, "region long, excerpt binary"), 5, 16), []
+    shuffled = stage_figures(spark, lambda: found.extend(counts.collect()), "shuffleWriteRecords")
+    assert max(shuffled) <= len(rows)
+    earlier = {row.region: np.frombuffer(row.counts, np.int64)[1::2].tolist() for row in found}
+    assert earlier == {n: [n % 2] * 56 for n in range(1000)}
+
+
 def test_a_source_behind_many_holders_of_each_of_its_shingles_is_found(spark):
     words = [f"word{at}" for at in range(50)]
     copy = [*words[:25], "edit", *words[26:]]
