@@ -38,6 +38,14 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(parts)
 
 
+def barely_distinct(count: int) -> list[str]:
+    """Versions of one text whose two own words keep all their passages a little too far apart."""
+    return [
+        " ".join(f"own{n}x{at}" if at in (25, 45) else f"word{at}" for at in range(70))
+        for n in range(count)
+    ]
+
+
 def documents(spark: SparkSession, rows, schema: str = DOC_SCHEMA) -> DataFrame:
     return spark.createDataFrame(list(rows), schema)
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import as_tuples, documents, edited, in_order, prose
+from tests.llm.corpora import as_tuples, barely_distinct, documents, edited, in_order, prose
 from tests.measuring import stage_figures
 from wardledger.llm import arrays, queries
 from wardledger.llm.compact_windows import signature_runs
@@ -161,6 +161,16 @@ def test_a_source_behind_many_holders_of_each_of_its_shingles_is_found(spark):
     assert as_tuples(result, "doc_id", "n_removed_words", "source_doc_ids") == [(41, 50, [40])]
 
 
+def test_near_copies_that_no_source_settles_are_not_shuffled_pair_by_pair(spark):
+    docs, cut = documents(spark, enumerate(barely_distinct(1000))), []
+
+    def remove():
+        cut.extend(remove_near_passages(docs).where("n_spans > 0").collect())
+
+    assert max(stage_figures(spark, remove, "shuffleWriteRecords")) <= 50 * 1000
+    assert not cut
+
+
 def test_a_similar_stretch_across_the_middle_edit_is_found():
     source = list(range(83))
     copy = [-word if word in (10, 41, 72) else word for word in source]
