@@ -1,5 +1,7 @@
 """More input gives more tasks, and neither larger ones nor a plan that shuffles more per row."""
 
+import gzip
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +9,14 @@ from pyspark.sql import functions as F
 from tests.building import cell, write_year_folders
 from tests.comparing import assert_matches_statement
 from tests.measuring import stage_figures
-from wardledger.forms import NUMERIC_KIND
+from wardledger.forms import FORM_2010, NUMERIC_KIND
 from wardledger.operators.cell_profiles import dated_values
+from wardledger.operators.extraction import pivot_cells
 from wardledger.operators.input_audits import possibly_repeated
 from wardledger.queries import audits, streams
 from wardledger.sources import sizing
 from wardledger.sources.filesystem import Directory
+from wardledger.sources.inputs import open_input
 from wardledger.sources.year_folders import scan_files
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -55,6 +59,24 @@ def test_a_sized_session_keeps_finer_settings(spark, settings, small_tasks, tiny
     assert sized.get("spark.sql.files.maxPartitionBytes") == str(sizing.TASK_BYTES)
 
 
+def test_compressed_csv_parts_are_not_packed_into_large_tasks(spark, small_tasks, tmp_path):
+    parts = tmp_path / FORM_2010.file_path(2012, NUMERIC_KIND)
+    parts.mkdir(parents=True)
+    lines = "".join(f"{n},S300001,01400,00200,{n * n}\n" for n in range(3000))
+    count = 4 * spark.sparkContext.defaultParallelism + 10
+    for number in range(count):
+        (parts / f"part-{number}.csv.gz").write_bytes(gzip.compress(lines.encode()))
+    scanned = scan_files(sizing.sized_session(spark, str(tmp_path)), str(tmp_path), NUMERIC_KIND)
+    per_task = scanned.groupBy(F.spark_partition_id()).count().collect()
+    assert [row["count"] for row in per_task] == [3000] * count
+
+
+def test_each_cell_table_is_shuffled_once_into_its_variables(spark, settings, tiny_tables):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    variables = pivot_cells(*open_input(spark, tiny_tables))
+    assert sum(map(bool, stage_figures(spark, variables.collect, "shuffleWriteRecords"))) == 2
+
+
 def test_over_a_million_repeats_are_found_without_shuffling_the_cells(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     found = possibly_repeated(numbered_cells(spark, 2_500_000, "if(id < 2200000, id DIV 2, id)"))

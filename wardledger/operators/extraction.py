@@ -73,21 +73,26 @@ def mapped_cells(cells: DataFrame, variable_map: VariableMap, source: str) -> Da
 def _blocks(
     cells: DataFrame, variable_map: VariableMap, source: str, key: Sequence[str], **further: str
 ) -> DataFrame:
-    """Per key and `block`, the `agreed` values, and its `conflicts` among nulls."""
+    """Per key and `block`, the `agreed` values, and its `conflicts` among nulls.
+
+    A lone block has no number, so its rows stay partitioned by the key alone.
+    """
     names = variable_map.for_source(source).names()
     name_list = f"array({', '.join(map(text_literal, names))})"
-    agreed, conflicts = {}, {}
+    agreed, conflicts, first = {}, {}, "0"
+    if len(names) > BLOCK_VARIABLES:
+        further["block"] = f"int(variable_index DIV {BLOCK_VARIABLES})"
+        first = f"block * {BLOCK_VARIABLES}"
     for slot in range(min(len(names), BLOCK_VARIABLES)):
         low, high = (f"{extreme}(value) FILTER (WHERE slot = {slot})" for extreme in ("min", "max"))
         agreed[f"agreed{slot}"] = f"if({low} = {high}, {low}, NULL)"
-        name = f"get({name_list}, block * {BLOCK_VARIABLES} + {slot})"
+        name = f"get({name_list}, {first} + {slot})"
         conflicts[f"{low} <> {high}"] = _dispute(name, "'conflict'", low, high)
     listed = ", ".join(f"if({differ}, {dispute}, NULL)" for differ, dispute in conflicts.items())
     values = named(**agreed, conflicts=f"if({' OR '.join(conflicts)}, array({listed}), NULL)")
-    block = f"int(variable_index DIV {BLOCK_VARIABLES})" if len(names) > BLOCK_VARIABLES else "0"
-    place = named(block=block, slot=f"variable_index % {BLOCK_VARIABLES}", **further)
+    place = named(slot=f"variable_index % {BLOCK_VARIABLES}", **further)
     cells = mapped_cells(cells, variable_map, source).select("*", *place)
-    return cells.groupBy(*ids_first(cells, key), *further, "block").agg(*values)
+    return cells.groupBy(*ids_first(cells, key), *further).agg(*values)
 
 
 def _dispute(variable: str, reason: str, filed: str, also_filed: str = "NULL") -> str:

@@ -17,6 +17,7 @@ _RAW_TABLES = {
     "numeric_cells": NUMERIC_KIND,
     "alpha_cells": ALPHA_KIND,
 }
+_COMPRESSED_PART = "*.{gz,bz2,deflate,lz4,snappy,zst}"
 
 
 def _is_in_year_folders(
@@ -69,6 +70,12 @@ def input_bytes(spark: SparkSession, path: str, forms: Sequence[Form] = FORMS) -
     )
 
 
+def has_compressed_parts(spark: SparkSession, path: str, forms: Sequence[Form] = FORMS) -> bool:
+    """Whether a file in the year folders under `path` is a directory of compressed parts."""
+    directory = Directory(spark, path)
+    return any(directory.has_match(f"{form.root}/*/*/{_COMPRESSED_PART}") for form in forms)
+
+
 def input_fingerprint(spark: SparkSession, path: str, forms: Sequence[Form] = FORMS) -> int | None:
     """A hash of the names, sizes and times of change of the filings' files. No content is read."""
     directory = Directory(spark, path)
